@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from perdiem import schema as c
 from perdiem.functions.money import or_zero, round_cents
-from perdiem.functions.parsing import parse
+from perdiem.functions.parsing import parsed_column
 from perdiem.operators.frames import union_all
+from perdiem.plans.silver import with_text_columns
 from perdiem.session import run_concurrently
 from perdiem.sources.layer import Layer
 
@@ -27,12 +28,13 @@ def parse_losses(raw: DataFrame, entity: c.Entity) -> DataFrame:
             F.lit(name).alias("column_name"),
             rows.alias("row_count"),
             (rows - F.count(name)).alias("nulls_before"),
-            (rows - F.count(parse(F.col(name), kind))).alias("nulls_after"),
+            (rows - F.count(parsed_column(name, kind))).alias("nulls_after"),
         )
         for name, kind in entity.typed_columns.items()
     ]
     return (
-        raw.agg(F.array(*per_column).alias("columns"))
+        with_text_columns(raw, entity.typed_columns)
+        .agg(F.array(*per_column).alias("columns"))
         .select(F.lit(entity.table).alias("table_name"), F.inline("columns"))
         .withColumn("parse_failures", F.col("nulls_after") - F.col("nulls_before"))
     )

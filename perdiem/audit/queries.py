@@ -10,7 +10,7 @@ from perdiem.operators.frames import union_all
 from perdiem.plans.fact import summarize_legs, with_measures
 from perdiem.plans.metrics import spend_by_agency_year
 from perdiem.plans.records import Records
-from perdiem.plans.silver import clean
+from perdiem.plans.silver import typed
 from perdiem.sources.layer import Layer
 from perdiem.sources.line_archive import read_archive
 from perdiem.workspace import cut_lineage, new_folder
@@ -34,7 +34,7 @@ def quality_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_trip_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store passing and failing trips apart and return the failing ones with their reasons."""
-    trips = cut_lineage(clean(Records(spark, data_dir).raw(c.TRIPS), c.TRIPS))
+    trips = cut_lineage(Records(spark, data_dir).silver(c.TRIPS))
     target = Layer(spark, new_folder(spark, "trip-gate"))
     _, quarantined = quality.gate_trips(with_measures(trips), target)
     return quarantined.select(c.TRIP_ID, c.AGENCY, c.START, c.END, c.VALUE, quality.FAILED_RULES)
@@ -53,12 +53,13 @@ def quality_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         c.TICKETS.table: records.tickets(),
         c.LEGS.table: records.legs(),
     }
-    return quality.orphan_rows(records.raw(c.TRIPS), details)
+    return quality.orphan_rows(records.stored(c.TRIPS), details)
 
 
 def duplicate_payments_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where duplicated payments come from and how much they would overstate spend."""
-    return quality.duplicate_payments(Records(spark, data_dir).with_repeats(c.PAYMENTS))
+    raw = Records(spark, data_dir).raw(c.PAYMENTS)
+    return quality.duplicate_payments(typed(raw, c.PAYMENTS).drop(*c.LINEAGE))
 
 
 def spend_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ The results are the same whatever the session's ANSI mode, time zone or date par
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,10 @@ _PARSERS = {
 }
 
 
-def parse(text: Column, kind: Kind) -> Column:
-    """Read ``text`` as a value of the given kind."""
-    return text if kind is Kind.TEXT else _PARSERS[kind](text)
+@cache
+def parsed_column(name: str, kind: Kind) -> Column:
+    """Read the named text column as a date, time, amount or flag, keeping its name.
+
+    Building an expression takes hundreds of calls to the JVM, so each is built only once.
+    """
+    return _PARSERS[kind](F.col(name)).alias(name)

@@ -44,12 +44,12 @@ def drop_copies(rows: DataFrame, provenance: Sequence[str]) -> DataFrame:
     return first.select(*stated, "_first.*").select(*rows.columns)
 
 
-def distinct_narrowed(rows: DataFrame, keep_text: Sequence[str]) -> DataFrame:
-    """Return the distinct rows, with all text but ``keep_text`` replaced by one digest.
+def narrowed(rows: DataFrame, keep_text: Sequence[str]) -> DataFrame:
+    """Replace all text but ``keep_text`` by one digest, leaving distinct rows distinct.
 
-    Every column still decides what is distinct, but unneeded text stays out of the shuffle.
+    Every column then still decides what is a repeat, but unneeded text stays out of the shuffle.
     """
-    return rows.select(*_identity(rows, rows.columns), *keep_text).distinct()
+    return rows.select(*_identity(rows, rows.columns), *keep_text)
 
 
 def absent_from(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:

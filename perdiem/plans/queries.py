@@ -16,21 +16,14 @@ from perdiem.plans.export import export_metrics
 from perdiem.plans.fact import trip_fact
 from perdiem.plans.gold import FACT_TABLE, build_gold
 from perdiem.plans.records import Records
-from perdiem.plans.silver import build_silver, clean, with_text_columns
+from perdiem.plans.silver import build_silver, with_text_columns
 from perdiem.plans.trip_store import partition_sizes, read_trip_store, write_trip_store
 from perdiem.sources.catalog import GoldSchema
 from perdiem.sources.layer import Layer
-from perdiem.sources.line_archive import read_archive, restore_files
+from perdiem.sources.line_archive import restored_source
 from perdiem.workspace import cut_lineage, new_folder
 
 
-def restored_source(spark: SparkSession, data_dir: str) -> str:
-    """Lay out the files of the line archive in a new source folder and return its path."""
-    source_dir = new_folder(spark, "source")
-    restore_files(read_archive(spark, data_dir), source_dir)
-    return source_dir
-
-
 def bronze_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trip files of all years into one raw table and return its known columns."""
     source_dir = restored_source(spark, data_dir)
@@ -52,7 +45,7 @@ def partitioned_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver_table(spark: SparkSession, data_dir: str, entity: c.Entity) -> DataFrame:
-    cleaned = clean(Records(spark, data_dir).raw(entity), entity)
+    cleaned = Records(spark, data_dir).silver(entity)
     return Layer(spark, new_folder(spark, "silver")).overwrite(entity.table, cleaned)
 
 
@@ -84,8 +77,7 @@ def silver_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each cleaned trip with its net value, calendar, duration and principal leg."""
     records = Records(spark, data_dir)
-    trips = clean(records.raw(c.TRIPS), c.TRIPS)
-    fact = trip_fact(trips, records.legs(), hot_ids=records.hot_trip_ids())
+    fact = trip_fact(records.silver(c.TRIPS), records.legs(), hot_ids=records.hot_trip_ids())
     return GoldSchema(spark).publish(FACT_TABLE, fact)
 
 

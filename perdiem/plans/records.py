@@ -1,56 +1,81 @@
-"""Cleaned records computed straight from Bronze, for a report that is run on its own."""
+"""Cleaned records for a report that is run on its own, from a Bronze or a Silver folder."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from perdiem.operators.dedup import distinct_narrowed
+from perdiem.operators.dedup import narrowed
 from perdiem.operators.joins import HotKeys, find_hot_keys
 from perdiem.plans.fact import trip_fact, with_measures
-from perdiem.plans.silver import typed
+from perdiem.plans.silver import clean, is_typed, typed
 from perdiem.schema import LEGS, LINEAGE, PAYMENTS, TICKETS, TRIP_ID, TRIPS, Entity
 from perdiem.sources.layer import Layer
 
 
 class Records:
-    """The rows that Silver and the fact would hold, without lineage and without storing them.
+    """The rows of Silver and of the fact, whichever of the two layers the folder holds.
+
+    Silver tables, known by their column types, are taken as they are, so a report reads just the
+    columns it uses. That is the way to run many reports on the same data.
 
-    Finding duplicates takes every business column, which defeats Spark's column pruning. Trips
-    are wide, so a report names the text columns that it needs and the rest is shuffled as a
-    digest. Dates, flags and amounts are always there.
+    Bronze tables are cleaned on the way. Finding duplicates takes every business column, which
+    defeats Spark's column pruning. Trips are wide, so a report names the text columns that it
+    needs and the rest is shuffled as a digest. Dates, flags and amounts are always there.
     """
 
-    def __init__(self, spark: SparkSession, bronze_dir: str):
-        self._bronze = Layer(spark, bronze_dir)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._layer = Layer(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
-    def raw(self, entity: Entity) -> DataFrame:
-        """Return a Bronze table, listing its files only once."""
+    def stored(self, entity: Entity) -> DataFrame:
+        """Return a table as the folder has it, listing its files only once."""
         if entity.table not in self._opened:
-            self._opened[entity.table] = self._bronze.read(entity.table)
+            self._opened[entity.table] = self._layer.read(entity.table)
         return self._opened[entity.table]
 
+    def raw(self, entity: Entity) -> DataFrame:
+        """Return a Bronze table, for a report about what cleaning removes."""
+        if self._is_silver(entity):
+            raise ValueError(f"{self._layer.path(entity.table)} is cleaned, but raw rows are needed.")
+        return self.stored(entity)
+
+    def silver(self, entity: Entity) -> DataFrame:
+        """Return each record once, with all its columns and its lineage."""
+        return self.stored(entity) if self._is_silver(entity) else clean(self.raw(entity), entity)
+
     def with_repeats(self, entity: Entity) -> DataFrame:
-        """Return typed rows, repeats included. This spares a shuffle where they do not matter."""
-        return typed(self.raw(entity), entity).drop(*LINEAGE)
+        """Return typed rows that may repeat. This spares a shuffle where repeats do not matter."""
+        rows = self.stored(entity) if self._is_silver(entity) else typed(self.raw(entity), entity)
+        return rows.drop(*LINEAGE)
 
     def payments(self) -> DataFrame:
-        return self.with_repeats(PAYMENTS).distinct()
+        return self._once(self.with_repeats(PAYMENTS), PAYMENTS)
 
     def tickets(self) -> DataFrame:
-        return self.with_repeats(TICKETS).distinct()
+        return self._once(self.with_repeats(TICKETS), TICKETS)
 
     def legs(self) -> DataFrame:
-        return self.with_repeats(LEGS).distinct()
+        return self._once(self.with_repeats(LEGS), LEGS)
 
     def trips(self, *text_columns: str) -> DataFrame:
         """Return the rows of the fact without the columns that come from legs."""
-        return with_measures(distinct_narrowed(self.with_repeats(TRIPS), text_columns))
+        return with_measures(self._narrow_trips(text_columns))
 
     def fact(self, *text_columns: str) -> DataFrame:
         """Return the rows of the fact, with the trip id and the given text columns."""
-        trips = distinct_narrowed(self.with_repeats(TRIPS), (TRIP_ID, *text_columns))
+        trips = self._narrow_trips((TRIP_ID, *text_columns))
         return trip_fact(trips, self.legs(), hot_ids=self.hot_trip_ids())
 
     def hot_trip_ids(self) -> HotKeys:
-        return find_hot_keys(self.raw(TRIPS), TRIP_ID)
+        return find_hot_keys(self.stored(TRIPS), TRIP_ID)
+
+    def _narrow_trips(self, text_columns: Sequence[str]) -> DataFrame:
+        return self._once(narrowed(self.with_repeats(TRIPS), text_columns), TRIPS)
+
+    def _once(self, rows: DataFrame, entity: Entity) -> DataFrame:
+        return rows if self._is_silver(entity) else rows.distinct()
+
+    def _is_silver(self, entity: Entity) -> bool:
+        return is_typed(self.stored(entity), entity)

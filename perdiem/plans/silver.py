@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdiem.functions.parsing import parse
+from perdiem.functions.parsing import parsed_column
 from perdiem.operators.dedup import drop_copies
 from perdiem.operators.frames import row_counts
 from perdiem.schema import (
@@ -38,18 +38,19 @@ def with_text_columns(raw: DataFrame, names: Iterable[str]) -> DataFrame:
     return raw.withColumns(dict.fromkeys(missing, F.lit(None).cast("string"))) if missing else raw
 
 
+def is_typed(rows: DataFrame, entity: Entity) -> bool:
+    """Tell a Silver table from a Bronze one, in which everything that a record states is text."""
+    return any(name in entity.typed_columns and type_ != "string" for name, type_ in rows.dtypes)
+
+
 def typed(raw: DataFrame, entity: Entity) -> DataFrame:
     """Type a raw table or stream, keeping every row. Invalid values become null."""
-    complete = with_text_columns(raw, entity.columns)
-    kinds = {**entity.columns}
-    kinds.update({name: Kind.TEXT for name in business_columns(raw) if name not in kinds})
-    return complete.select(
-        *(
-            name if kind is Kind.TEXT else parse(F.col(name), kind).alias(name)
-            for name, kind in kinds.items()
-        ),
-        *LINEAGE,
-    )
+    known = [
+        name if kind is Kind.TEXT else parsed_column(name, kind)
+        for name, kind in entity.columns.items()
+    ]
+    others = [name for name in business_columns(raw) if name not in entity.columns]
+    return with_text_columns(raw, entity.columns).select(*known, *others, *LINEAGE)
 
 
 def clean(raw: DataFrame, entity: Entity) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from perdiem.sources.deliveries import PART_PREFIX
 from perdiem.sources.layer import Layer
 from perdiem.sources.storage import Storage, for_each_file
+from perdiem.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,13 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layer(spark, data_dir).read(ARCHIVE_TABLE)
 
 
+def restored_source(spark: SparkSession, data_dir: str) -> str:
+    """Lay out all files of a data folder's archive in a new source folder and return its path."""
+    source_dir = new_folder(spark, "source")
+    restore_files(read_archive(spark, data_dir), source_dir)
+    return source_dir
+
+
 def restore_files(lines: DataFrame, source_dir: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Lay archived files out in ``source_dir``, byte for byte. Existing files are an error.
 
