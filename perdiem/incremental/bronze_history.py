@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from perdiem.operators.frames import union_all
 from perdiem.schema import ENTITIES, RUN_NO, SOURCE_PATH, SOURCE_YEAR, Entity
 from perdiem.session import run_concurrently
-from perdiem.sources.deliveries import inspect_files, list_files, read_files, rejections
+from perdiem.sources.deliveries import inspect_files, list_files, read_files, relative_path
 from perdiem.sources.journal import Journal
 from perdiem.sources.layer import Layer
 
@@ -38,18 +38,23 @@ class BronzeHistory:
             runs = self.journal(entity).entries()
             loaded = {path for run in runs for path in run["loaded"]}
             listed = list_files(self._spark, source_dir, entity)
-            self.load(entity, [path for path in listed if path not in loaded], len(runs) + 1)
+            new = [path for path in listed if relative_path(path, entity) not in loaded]
+            self.load(entity, new, run_no=len(runs) + 1)
 
         run_concurrently(self._spark, catch_up, entities)
 
     def load(self, entity: Entity, paths: Sequence[str], run_no: int) -> None:
         """Store the given files as an entity's run ``run_no``."""
         files = inspect_files(self._spark, paths)
-        loaded = [file.path for file in files if not file.problem]
+        loaded = [relative_path(file.path, entity) for file in files if not file.problem]
         if loaded or not self._tables.exists(entity.table):
             rows = read_files(self._spark, files, entity, datetime.now(UTC))
             self._tables.overwrite_partition(entity.table, rows, RUN_NO, run_no)
-        rejected = [{"path": path, "problem": why} for path, why in rejections(files).items()]
+        rejected = [
+            {"path": relative_path(file.path, entity), "problem": file.problem}
+            for file in files
+            if file.problem
+        ]
         entry = {RUN_NO: run_no, "loaded": loaded, "rejected": rejected}
         self.journal(entity).record(run_no, entry)
 

@@ -40,33 +40,23 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return each ``node`` that is linked to another, with some member of its ``component``.
 
-    In every step each node merges into the neighbour, or itself, that comes first in a fresh
-    pseudo-random order. The graph shrinks by a constant factor whatever its shape, so even a long
-    chain takes a logarithmic number of steps. The merges are then traced back from the last.
+    In every step each node merges into a leader at most two links away, chosen by a fresh
+    pseudo-random order. A star collapses at once and any other shape shrinks by a constant factor,
+    so even a long chain takes a logarithmic number of steps. The merges are then traced back.
     """
     links = cut_lineage(_both_directions(edges))
-    steps: list[tuple[DataFrame, HotKeys]] = []
-    while not steps or not links.isEmpty():
-        hubs = find_hot_keys(links, "node")
-        leaders = cut_lineage(_choose_leaders(links, seed=len(steps)))
-        steps.append((leaders, hubs))
-        half_merged = salted_join(links, leaders, "node", hubs).select(
-            F.col("neighbor").alias("node"),
-            F.col("node").alias("via"),
-            F.col("leader").alias("source"),
-        )
-        merged = salted_join(half_merged, leaders, "node", hubs)
-        links = cut_lineage(
-            merged.where(F.col("source") != F.col("leader"))
-            .select(F.col("source").alias("node"), F.col("leader").alias("neighbor"))
-            .distinct()
-        )
-
-    components = steps.pop()[0].withColumnRenamed("leader", "component")
-    for leaders, hubs in reversed(steps):
-        # Only a node with many neighbours can have become the leader of many.
+    steps: list[tuple[DataFrame, int]] = []
+    while size := links.count():
+        hubs = find_hot_keys(links, "node", size)
+        leaders = cut_lineage(_choose_leaders(links, hubs, seed=len(steps)))
+        steps.append((leaders, size))
+        links = cut_lineage(_links_between_leaders(links, leaders, hubs))
+
+    components = links.select("node", F.col("neighbor").alias("component")).limit(0)
+    for leaders, size in reversed(steps):
         of_leader = components.withColumnRenamed("node", "leader")
-        components = salted_join(leaders, of_leader, "leader", hubs, "left").select(
+        crowded = find_hot_keys(leaders, "leader", size)
+        components = salted_join(leaders, of_leader, "leader", crowded, "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return cut_lineage(components)
@@ -77,12 +67,21 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.where("source != target").select(directions.alias("node", "neighbor")).distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    own, neighbor = (
-        F.struct(F.xxhash64(F.lit(seed), name).alias("order"), F.col(name).alias("node"))
-        for name in ("node", "neighbor")
-    )
-    return links.groupBy("node").agg(F.min(F.least(own, neighbor))["node"].alias("leader"))
+def _choose_leaders(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Follow each node to its first neighbour, and on to that one's first if it comes earlier."""
+    ranked = F.struct(F.xxhash64(F.lit(seed), "neighbor").alias("order"), "neighbor")
+    firsts = links.groupBy("node").agg(F.min(ranked).alias("first"))
+    one_away = firsts.withColumn("via", F.col("first.neighbor"))
+    two_away = salted_join(one_away, firsts.toDF("via", "second"), "via", hubs)
+    return two_away.select("node", F.least("first", "second")["neighbor"].alias("leader"))
+
+
+def _links_between_leaders(links: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
+    # The replaced node stays in the row, so that the links into a hub still get different salts.
+    from_leader = salted_join(links, leaders.toDF("node", "source"), "node", hubs)
+    merged = salted_join(from_leader, leaders.toDF("neighbor", "target"), "neighbor", hubs)
+    between = merged.where("source != target").select("source", "target")
+    return between.toDF("node", "neighbor").distinct()
 
 
 def pagerank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:

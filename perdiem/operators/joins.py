@@ -27,13 +27,16 @@ class HotKeys:
     salts: int = 1
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: str, most_rows: int | None = None) -> HotKeys:
     """Estimate from a sample of the key column which keys, null included, need splitting.
 
     The estimate only steers where rows go, never which rows match. Keys beyond the thousand
-    most frequent hold under a thousandth of the rows each and are joined unsplit.
+    most frequent hold under a thousandth of the rows each and are joined unsplit. Where the rows
+    are known to number ``most_rows`` at most, and one task can take them all, no job is run.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if most_rows is not None and most_rows <= limit:
+        return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     hottest = (
         rows.select(key)

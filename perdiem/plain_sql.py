@@ -13,11 +13,18 @@ from pathlib import Path
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
-def statement(name: str, *more_folders: Path) -> str:
-    """Return the named statement, preceded by all those that it reads."""
+def _files(*more_folders: Path) -> dict[str, Path]:
     folders = (Path(__file__).parent, *more_folders)
-    files = {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
+
+
+def statement_names() -> set[str]:
+    return set(_files())
 
+
+def statement(name: str, *more_folders: Path) -> str:
+    """Return the named statement, preceded by all those that it reads."""
+    files = _files(*more_folders)
     texts, reads, pending = {}, {}, [name]
     while pending:
         current = pending.pop()

@@ -63,11 +63,21 @@ def delivery_pattern(entity: Entity) -> str:
 
 
 def list_files(spark: SparkSession, source_dir: str, entity: Entity) -> list[str]:
-    """Return the full paths of all files that hold records of ``entity``."""
+    """Return the full paths of all files that hold records of ``entity``.
+
+    A missing source folder is an error, so that a mistyped path cannot empty the tables.
+    """
     storage, pattern = Storage(spark, source_dir), delivery_pattern(entity)
-    return storage.files(source_dir, pattern) + storage.files(
-        source_dir, f"{pattern}/{PART_PREFIX}*"
-    )
+    if not storage.exists(source_dir):
+        raise FileNotFoundError(f"There is no source folder {source_dir}.")
+    parts = storage.files(source_dir, f"{pattern}/{PART_PREFIX}*")
+    return storage.files(source_dir, pattern) + parts
+
+
+def relative_path(path: str, entity: Entity) -> str:
+    """Return a listed file's path below the source folder, which stays if that folder moves."""
+    depth = 2 if path.endswith(entity.file_suffix) else 3
+    return "/".join(path.split("/")[-depth:])
 
 
 def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[DeliveredFile]:

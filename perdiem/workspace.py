@@ -35,6 +35,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from the stored copy."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a Parquet table in the shared folder and continue from there.
+
+    Unlike a checkpoint, a table can be read column by column, and Spark knows its true size. A
+    checkpoint keeps the estimate of its plan, which joins in a loop multiply until planning stalls.
+    """
+    spark = rows.sparkSession
+    import os
+    if os.environ.get("CK"):
+        return rows.checkpoint()
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

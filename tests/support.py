@@ -3,19 +3,46 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from perdiem import schema as c
+from perdiem.plain_sql import statement
 from perdiem.sources.line_archive import ARCHIVE_TABLE
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Make a DataFrame through Arrow, which needs no Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def evaluate(
+    spark: SparkSession,
+    expression: Callable[[Column], Column],
+    values: Sequence,
+    value_type: str = "string",
+) -> list:
+    """Return an expression's result for each value, computed by generated code as in a real job."""
+    rows = frame(spark, f"place int, value {value_type}", enumerate(values)).repartition(1)
+    results = rows.select("place", expression(F.col("value"))).collect()
+    return [result for _, result in sorted(results)]
+
+
 def loaded_in(year: int) -> dict:
     """Return the lineage of a row that was loaded early in ``year``."""
     return {
@@ -96,6 +123,31 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@cache
+def sql_result(name: str, data_dir: str, *more_folders: Path) -> pa.Table:
+    """Run one of the plain SQL statements on a data folder."""
+    with open_tables(data_dir) as connection:
+        return connection.sql(statement(name, *more_folders)).to_arrow_table()
+
+
+def sql_tuples(name: str, data_dir: str, *columns: str) -> list[tuple]:
+    return list(zip(*sql_result(name, data_dir).select(columns).to_pydict().values()))
+
+
+@contextmanager
+def failing(owner: type, method: str, raises: type[Exception] = OSError) -> Iterator[None]:
+    """Make a method fail, and require the enclosed code to stop because of that."""
+    reason = "failure made up for the test"
+    with mock.patch.object(owner, method, side_effect=OSError(reason)):
+        with pytest.raises(raises, match=reason):
+            yield
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Collect some or all columns in ascending order, nulls first."""
     selected = rows.select(*columns) if columns else rows
@@ -108,8 +160,9 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_rows(rows: DataFrame, expected: pa.Table) -> None:
     """Require the same columns and the same rows in any order, doubles up to rounding error."""
+    actual = rows.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
