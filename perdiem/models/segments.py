@@ -41,10 +41,10 @@ def segment_travelers(trips: DataFrame, segments: int = 5, restarts: int = 3) ->
     """
     habits = cut_lineage(traveler_habits(trips))
     features = _features()
-    size, *norms = habits.agg(
-        F.count("*"), *(F.array(F.avg(feature), sample_stddev(feature)) for feature in features)
+    norms = habits.agg(
+        *(F.array(F.avg(feature), sample_stddev(feature)) for feature in features)
     ).first()
-    if size == 0:
+    if not any(stddev for _, stddev in norms):
         return habits.withColumn("segment", F.lit(0))
 
     standardised = [
@@ -54,7 +54,9 @@ def segment_travelers(trips: DataFrame, segments: int = 5, restarts: int = 3) ->
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
+        learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+        return learner.fit(points)
 
     fits = run_concurrently(trips.sparkSession, fit, range(restarts))
-    return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    tightest = min(fits, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perdiem.functions.keys import KEY_HASH, key_hash, text_digest
+
 TEXT_DIGEST = "text_digest"
 RECORD_KEY = "record_key"
 
 
-def text_digest(columns: Iterable[str]) -> Column:
-    """Return the SHA-256 of whole text values, framed by their lengths so none can blend."""
-    framed = []
-    for name in sorted(columns):
-        framed += [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string"), F.col(name)]
-    return F.unhex(F.sha2(F.concat_ws(":", *framed), 256))
-
-
 def _identity(rows: DataFrame, columns: Iterable[str]) -> list[Column]:
     types = dict(rows.dtypes)
     text = [name for name in columns if types[name] == "string"]
@@ -40,10 +36,28 @@ def drop_copies(rows: DataFrame, provenance: Sequence[str]) -> DataFrame:
     Copies collapse before the shuffle, and a task that is run again keeps the same one.
     """
     stated = [name for name in rows.columns if name not in provenance]
-    first = rows.groupBy(*stated).agg(F.min(F.struct(*provenance)).alias("_first"))
+    records = rows.groupBy(key_hash(*stated), *stated)
+    first = records.agg(F.min(F.struct(*provenance)).alias("_first"))
     return first.select(*stated, "_first.*").select(*rows.columns)
 
 
+def thin_copies(keyed: DataFrame) -> DataFrame:
+    """Keep one row per ``record_key`` in each Arrow batch, without a shuffle and without state.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so it would otherwise send
+    all copies of a record, however many, to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.Table.from_struct_array(batch[RECORD_KEY])
+            numbered = keys.append_column("_row", pa.array(np.arange(len(batch))))
+            records = numbered.group_by(keys.column_names, use_threads=False)
+            yield batch.take(records.aggregate([("_row", "min")])["_row_min"].combine_chunks())
+
+    return keyed.mapInArrow(thin, keyed.schema)
+
+
 def narrowed(rows: DataFrame, keep_text: Sequence[str]) -> DataFrame:
     """Replace all text but ``keep_text`` by one digest, leaving distinct rows distinct.
 
@@ -62,15 +76,14 @@ def absent_from(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -
         known.unionByName(rows.limit(0), allowMissingColumns=True),
     )
     key = record_key(rows, [name for name in rows.columns if name not in ignore])
-    return (
-        rows.withColumn(RECORD_KEY, key)
-        .join(known.select(key.alias(RECORD_KEY)), RECORD_KEY, "left_anti")
-        .drop(RECORD_KEY)
+    rows, known = (
+        side.withColumn(RECORD_KEY, key).select("*", key_hash(RECORD_KEY)) for side in (rows, known)
     )
+    return rows.join(known, [KEY_HASH, RECORD_KEY], "left_anti").drop(KEY_HASH, RECORD_KEY)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
     """Keep each key's greatest row, comparing ``first`` and then the other columns in order."""
     rest = [name for name in rows.columns if name not in (*keys, *first)]
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*first, *rest)).alias("_best"))
+    best = rows.groupBy(key_hash(*keys), *keys).agg(F.max(F.struct(*first, *rest)).alias("_best"))
     return best.select(*keys, "_best.*").select(*rows.columns)

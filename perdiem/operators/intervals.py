@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perdiem.functions.keys import key_hash
+from perdiem.operators.joins import find_hot_keys, hot_key_rows, salted_join
+from perdiem.workspace import cut_lineage
+
 _CELL_DAYS = 8
 
+# About this many pairs can be tested in the time that it takes to shuffle and join one row.
+_PAIRS_PER_ROW = 100
+
 # Six words of 61 bits hold one bit for every day of a leap year.
 _WORD_DAYS = 61
 _WORDS = 6
@@ -21,25 +29,32 @@ def overlapping_pairs(
 
     Two periods overlap exactly when one starts during the other. The join therefore matches the
     short calendar cells that a period covers with the one cell where another starts. That spreads
-    a busy key over the calendar and keeps the work in proportion to the pairs returned.
+    a busy key over the calendar and keeps the work in proportion to the pairs returned. A cell in
+    which very many of one key's periods start is shared among tasks as well.
     """
 
     def cell(day: str) -> Column:
         return F.floor(F.unix_date(day) / _CELL_DAYS)
 
+    periods = cut_lineage(periods.select(*keys, label, start, end))
     period = F.struct(F.col(start).alias("start"), F.col(label).alias("label"), F.col(end))
-    running = periods.select(
-        *keys, F.explode(F.sequence(cell(start), cell(end))).alias("cell"), period.alias("earlier")
-    )
-    starting = periods.select(*keys, cell(start).alias("cell"), period.alias("later"))
+    slot = F.struct(*keys, "cell")
+
+    def placed(cells: Column, role: str) -> DataFrame:
+        in_cells = periods.withColumn("cell", cells)
+        return in_cells.select(key_hash(slot), slot.alias("slot"), period.alias(role))
+
+    running = placed(F.explode(F.sequence(cell(start), cell(end))), "earlier")
+    starting = placed(cell(start), "later")
+    limit = math.isqrt(_PAIRS_PER_ROW * hot_key_rows(periods.sparkSession))
 
     earlier, later = F.col("earlier"), F.col("later")
     last_shared_day = F.least(earlier[end], later[end])
     return (
-        running.join(starting, [*keys, "cell"])
+        salted_join(starting, running, "slot", find_hot_keys(starting, "slot", limit=limit))
         .where((earlier < later) & (later["start"] <= earlier[end]))
         .select(
-            *keys,
+            *(F.col("slot")[key].alias(key) for key in keys),
             F.least(earlier["label"], later["label"]).alias("label_a"),
             F.greatest(earlier["label"], later["label"]).alias("label_b"),
             later["start"].alias("overlap_start"),

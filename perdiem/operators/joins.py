@@ -1,13 +1,15 @@
-"""Many-to-one joins that withstand hot keys. Pack a compound or nullable key into a struct."""
+"""Joins that withstand hot keys. Pack a compound or nullable key into a struct."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perdiem.functions.keys import KEY_HASH
+
 BROADCAST_BYTES_SETTING = "spark.perdiem.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS_SETTING = "spark.perdiem.hotKeyRows"
@@ -27,14 +29,21 @@ class HotKeys:
     salts: int = 1
 
 
-def find_hot_keys(rows: DataFrame, key: str, most_rows: int | None = None) -> HotKeys:
-    """Estimate from a sample of the key column which keys, null included, need splitting.
+def hot_key_rows(spark: SparkSession) -> int:
+    """Return the number of rows beyond which a key is split among tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def find_hot_keys(
+    rows: DataFrame, key: str, most_rows: int | None = None, limit: int | None = None
+) -> HotKeys:
+    """Estimate from a sample which keys, null included, have over ``limit`` rows to split.
 
     The estimate only steers where rows go, never which rows match. Keys beyond the thousand
     most frequent hold under a thousandth of the rows each and are joined unsplit. Where the rows
     are known to number ``most_rows`` at most, and one task can take them all, no job is run.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = limit or hot_key_rows(rows.sparkSession)
     if most_rows is not None and most_rows <= limit:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
@@ -56,20 +65,22 @@ def find_hot_keys(rows: DataFrame, key: str, most_rows: int | None = None) -> Ho
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Inner- or left-join ``rows`` to a ``table`` with one row per key, splitting the hot keys.
+    """Inner- or left-join ``rows`` to a ``table``, splitting the keys that are hot in ``rows``.
 
-    A hot key's rows are spread over ``hot.salts`` tasks and its table row is copied to each. The
+    A hot key's rows are spread over ``hot.salts`` tasks and its table rows are copied to each. The
     salt is a hash of the row, so a task that is run again sends every row to the same place.
+    Where both sides carry the ``key_hash`` of their key, it leads the join and is then dropped.
     """
+    leading = [KEY_HASH] if KEY_HASH in rows.columns and KEY_HASH in table.columns else []
     if not hot.hashes:
-        return rows.join(table, key, how)
+        return rows.join(table, [*leading, key], how).drop(*leading)
     is_hot = F.xxhash64(key).isin(*hot.hashes)
     own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(hot.salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", own_salt)
-        .join(table.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
+        .join(table.withColumn("_salt", every_salt), [*leading, key, "_salt"], how)
+        .drop(*leading, "_salt")
     )
 
 

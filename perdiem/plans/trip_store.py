@@ -7,29 +7,47 @@ and the folders are named by keys derived from them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+import zlib
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from perdiem.schema import AGENCY, SOURCE_YEAR, TRIP_ID
-from perdiem.sources.layer import Layer
+from perdiem.sources.layer import Layer, table_format
+from perdiem.sources.storage import Storage, literal_path
 
 STORE_TABLE = "viagem_por_ano_orgao"
 
-_FOLDER_KEYS = {SOURCE_YEAR: "year_key", AGENCY: "agency_key"}
-
-
-def _folder_key(column: str, value: Column) -> Column:
-    if column == SOURCE_YEAR:
-        return F.concat(F.lit("y"), value)
-    return F.concat(F.lit("a"), F.hex(F.xxhash64(value)))
+# With the schema kept apart, a reader opens no file of a partition that it does not ask for.
+_SCHEMA_FILE = "_schema.json"
+_YEAR_DIGITS = "^[0-9]{0,4}"
 
 
 def write_trip_store(raw_trips: DataFrame, layer: Layer) -> None:
     """Replace the store with the given rows, repeats and lineage included."""
-    keys = {key: _folder_key(column, F.col(column)) for column, key in _FOLDER_KEYS.items()}
-    layer.overwrite(STORE_TABLE, raw_trips.withColumns(keys), partition_by=list(keys))
+    keys = {
+        "year_key": F.concat(F.lit("y"), F.regexp_extract(SOURCE_YEAR, _YEAR_DIGITS, 0)),
+        "agency_key": F.coalesce(F.crc32(AGENCY), F.lit(-1)),
+    }
+    layer.overwrite_all(STORE_TABLE, raw_trips.withColumns(keys), partition_by=list(keys))
+    root = layer.path(STORE_TABLE)
+    Storage(layer.spark, root).write_line(f"{root}/{_SCHEMA_FILE}", raw_trips.schema.json())
+
+
+def _year_folder(year: str) -> str:
+    return f"year_key=y{re.match(_YEAR_DIGITS, year)[0]}"
+
+
+def _agency_folder(agency: str | None) -> str:
+    return f"agency_key={-1 if agency is None else zlib.crc32(agency.encode())}"
+
+
+def _glob(folder_of: Callable[..., str], wanted: Sequence[str | None] | None) -> str:
+    return "*" if wanted is None else "{" + ",".join(map(folder_of, wanted)) + "}"
 
 
 def read_trip_store(
@@ -37,18 +55,23 @@ def read_trip_store(
     years: Sequence[str] | None = None,
     agencies: Sequence[str | None] | None = None,
 ) -> DataFrame:
-    """Read all stored trips, or open only the files of some source years or agencies."""
-    rows = layer.read(STORE_TABLE)
-    for column, wanted in ((SOURCE_YEAR, years), (AGENCY, agencies)):
+    """Read all stored trips, or list and open only the files of some source years or agencies."""
+    root = layer.path(STORE_TABLE)
+    storage = Storage(layer.spark, root)
+    schema = StructType.fromJson(json.loads(storage.first_line(f"{root}/{_SCHEMA_FILE}")))
+    pattern = f"{_glob(_year_folder, years)}/{_glob(_agency_folder, agencies)}"
+    folders = [literal_path(folder) for folder in storage.folders(root, pattern)]
+    rows = layer.spark.read.load(folders, table_format(layer.spark), schema)
+
+    # Different values may share a folder.
+    for column, wanted in ((F.col(SOURCE_YEAR), years), (F.col(AGENCY), agencies)):
         if wanted is not None:
-            keys = [_folder_key(column, F.lit(value).cast("string")) for value in wanted]
-            named = F.col(column).isin(*wanted) | (F.col(column).isNull() & F.lit(None in wanted))
-            rows = rows.where(F.col(_FOLDER_KEYS[column]).isin(*keys) & named)
-    return rows.drop(*_FOLDER_KEYS.values())
+            rows = rows.where(column.isin(*wanted) | (column.isNull() & F.lit(None in wanted)))
+    return rows
 
 
 def partition_sizes(stored: DataFrame) -> DataFrame:
     """Count the rows and distinct trip ids of each source year and agency."""
-    return stored.groupBy(*_FOLDER_KEYS).agg(
+    return stored.groupBy(SOURCE_YEAR, AGENCY).agg(
         F.count("*").alias("row_count"), F.count_distinct(TRIP_ID).alias("trip_ids")
     )

@@ -18,7 +18,6 @@ MAX_CONCURRENT_JOBS = 12
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -45,7 +45,9 @@ class DeliveredFile:
 
     @cached_property
     def problem(self) -> str | None:
-        """Say why the file's fields cannot be told apart by name, if they cannot."""
+        """Say why the file cannot be loaded, if it cannot."""
+        if self.path.rpartition("/")[2].startswith(("_", ".")):
+            return "Spark's readers skip files whose names start with '_' or '.'"
         if not self.headers:
             return "it has no header"
         uses = Counter(self.columns)

@@ -48,12 +48,16 @@ class Layer:
                 raise
             return rows.limit(0)
 
-    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, schema and all, and return it as stored."""
+        self.overwrite_all(table, rows, partition_by=())
+        return self.read(table, rows.schema)
+
+    def overwrite_all(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace a table, also those of its partitions that do not occur in ``rows``."""
         self._writer(rows, partition_by).options(
             overwriteSchema=True, partitionOverwriteMode="static"
         ).save(self.path(table), mode="overwrite")
-        return self.read(table, rows.schema)
 
     def overwrite_partition(self, table: str, rows: DataFrame, column: str, value: int) -> None:
         """Store ``rows``, without a shuffle, as the partition in which ``column`` has ``value``."""

@@ -9,12 +9,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_REQUESTS = 16
+_WITH_CHECKSUM_FILES = "org.apache.hadoop.fs.ChecksumFileSystem"
 
 
 def literal_path(path: str) -> str:
@@ -37,16 +39,26 @@ class Storage:
         self._path = self._hadoop.Path
         self._buffered = jvm.java.io.BufferedReader
         self._decoder = jvm.java.io.InputStreamReader
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(location).getFileSystem(self._conf)
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(conf)
+        # On a local disk Hadoop would put a hidden checksum file beside each file published.
+        if is_instance_of(spark.sparkContext._gateway, self._fs, _WITH_CHECKSUM_FILES):
+            self._fs = self._fs.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def files(self, folder: str, pattern: str) -> list[str]:
         """Return the full paths of the files below ``folder`` that match a glob, in order."""
+        return self._matches(folder, pattern, files=True)
+
+    def folders(self, folder: str, pattern: str) -> list[str]:
+        """Return the full paths of the folders below ``folder`` that match a glob, in order."""
+        return self._matches(folder, pattern, files=False)
+
+    def _matches(self, folder: str, pattern: str, files: bool) -> list[str]:
         matches = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
-        return sorted(match.getPath().toString() for match in matches if match.isFile())
+        return sorted(match.getPath().toString() for match in matches if match.isFile() == files)
 
     def first_line(self, path: str, encoding: str = "UTF-8") -> str:
         """Read a file up to its first line end; an empty file gives ``''``."""
@@ -73,10 +85,16 @@ class Storage:
 
     def replace(self, source: str, target: str) -> None:
         """Publish a newly written file as ``target``, in place of its earlier version."""
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        option_type = getattr(self._hadoop, "Options$Rename")
-        overwrite = option_type.values()[1:]
-        context.rename(self._path(source), self._path(target), overwrite)
+        # The options are NONE and OVERWRITE, and a slice gives the Java array that rename takes.
+        overwrite = getattr(self._hadoop, "Options$Rename").values()[1:]
+        self._hadoop.FileUtil.rename(self._fs, self._path(source), self._path(target), overwrite)
+
+    def scratch_folder(self, parent: str) -> str:
+        """Make a new folder in ``parent`` that is removed when the application ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:

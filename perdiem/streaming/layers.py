@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perdiem.incremental.bronze_history import BronzeHistory
-from perdiem.operators.dedup import RECORD_KEY, record_key
+from perdiem.operators.dedup import RECORD_KEY, record_key, thin_copies
 from perdiem.plans.silver import business_columns, typed
 from perdiem.schema import Entity
 from perdiem.sources.deliveries import PART_PREFIX, delivery_pattern
@@ -58,12 +58,12 @@ def keyed_records(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def first_sightings(keyed: DataFrame) -> DataFrame:
     """Pass each record the first time it appears, however much later its copies come."""
-    return keyed.dropDuplicates([RECORD_KEY]).drop(RECORD_KEY)
+    return thin_copies(keyed).dropDuplicates([RECORD_KEY])
 
 
 def stream_silver(
     raw: DataFrame, entity: Entity, silver: Layer, progress: Progress
 ) -> StreamingQuery:
     """Type a stream of raw rows and append each record once to its Silver table."""
-    records = first_sightings(keyed_records(raw, entity))
+    records = first_sightings(keyed_records(raw, entity)).drop(RECORD_KEY)
     return append_stream(records, silver, entity.table, progress)

@@ -60,7 +60,9 @@ def stream_balances(
         _keyed_trips(raw_trips, c.TRIP_ID, c.VALUE).withColumnRenamed(c.VALUE, "declared_total"),
         payments.select(RECORD_KEY, c.TRIP_ID, or_zero(c.PAID).alias("paid_total")),
     ]
-    entries = union_all(first_sightings(side.dropna(subset=c.TRIP_ID)) for side in sides)
+    entries = union_all(
+        first_sightings(side.dropna(subset=c.TRIP_ID)).drop(RECORD_KEY) for side in sides
+    )
     balances = entries.groupBy(c.TRIP_ID).agg(
         *(round_cents(F.sum(total)).alias(total) for total in ("declared_total", "paid_total"))
     )
@@ -100,5 +102,5 @@ def stream_outlier_alerts(
 
     known = cut_lineage(outliers(history).select(RECORD_KEY))
     arriving = outliers(_keyed_trips(raw_trips, *OUTLIER_COLUMNS))
-    alerts = first_sightings(arriving.join(known, RECORD_KEY, "left_anti"))
+    alerts = first_sightings(arriving).join(known, RECORD_KEY, "left_anti").drop(RECORD_KEY)
     return append_stream(alerts, target, ALERTS_TABLE, progress)

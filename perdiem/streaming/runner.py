@@ -47,9 +47,15 @@ class Progress:
                     spark.conf.unset(key)
 
 
-def read_stream(layer: Layer, table: str, schema: StructType | None = None) -> DataFrame:
-    """Follow a table to which files are added; by default with the schema it has now."""
+def read_stream(
+    layer: Layer, table: str, schema: StructType | None = None, bytes_per_batch: int = 2**38
+) -> DataFrame:
+    """Follow a table to which files are added; by default with the schema it has now.
+
+    A backlog is worked off in batches of ``bytes_per_batch``, so a failure repeats only one.
+    """
     reader = layer.spark.readStream.format(table_format(layer.spark))
+    reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.schema(schema or layer.read(table).schema).load(layer.path(table))
 
 

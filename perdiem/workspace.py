@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perdiem.sources.storage import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -26,12 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors can reach.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="perdiem-"))
-    return configured or context.getCheckpointDir()
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path below the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -39,11 +41,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table can be read column by column, and Spark knows its true size. A
     checkpoint keeps the estimate of its plan, which joins in a loop multiply until planning stalls.
+    The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    import os
-    if os.environ.get("CK"):
-        return rows.checkpoint()
-    folder = new_folder(spark, "step")
+    shared = shared_folder(spark)
+    folder = f"{Storage(spark, shared).scratch_folder(shared)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -63,6 +63,12 @@ def test_files_with_unusable_headers_are_rejected_and_reported(source, load_paym
     assert tuples(result.rows.drop(*c.LINEAGE)) == [("1,00",)]
 
 
+def test_a_file_that_spark_would_skip_is_reported(source, load_payments):
+    deliver(source, "2011/_Pagamento.csv", "Valor", "1,00")
+    (reason,) = load_payments().rejected.values()
+    assert "skip files" in reason
+
+
 def test_a_delivered_column_cannot_pose_as_lineage(source, load_payments):
     deliver(source, "2011/2011_Pagamento.csv", "Valor;Source path;Source year", "1,00;other;1999")
     rows = load_payments().rows.drop(c.INGESTED_AT)

@@ -165,8 +165,12 @@ def test_the_trip_store_gives_back_its_rows_and_opens_only_what_is_asked_for(spa
     unnamed = read_trip_store(store, years=[""], agencies=[None, ""])
     assert tuples(unnamed, c.SOURCE_YEAR, c.AGENCY) == [("", None), ("", "")]
 
-    one_year = read_trip_store(store, years=["2020"])
+    assert read_trip_store(store, years=["1999"]).columns == raw.columns
+    assert read_trip_store(store, agencies=[]).isEmpty()
+
     for file in tmp_path.rglob("part-*"):
         if "2020" not in file.parent.parent.name:
             file.write_bytes(b"made unreadable for the test")
+    one_year = read_trip_store(store, years=["2020"])
     assert tuples(one_year) == tuples(raw.where(F.col(c.SOURCE_YEAR) == "2020"))
+    assert tuples(read_trip_store(store, ["2020"], ["Órgão "]), c.AGENCY) == [("Órgão ",)] * 2

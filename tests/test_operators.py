@@ -32,6 +32,17 @@ def test_the_digest_keeps_apart_text_that_would_blend(spark):
     assert dedup.narrowed(rows, []).distinct().count() == len(pairs)
 
 
+def test_thinning_leaves_every_record_and_few_of_its_copies(spark):
+    number = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(0, 30_000, numPartitions=2).select(
+        F.lit("a").alias("text"), number.cast("double").alias("amount")
+    )
+    keyed = rows.withColumn(dedup.RECORD_KEY, dedup.record_key(rows, rows.columns))
+    thinned = Counter(tuples(dedup.thin_copies(keyed), "amount"))
+    assert thinned.keys() == set(tuples(rows, "amount"))
+    assert thinned[(None,)] <= 4
+
+
 def test_absent_rows_are_found_across_different_columns(spark):
     known = frame(spark, "id string, amount double, load int", [("a", None, 1), (None, 2.0, 1)])
     arriving = [("a", None, None, 2), ("a", None, "new", 2), (None, 2.0, None, 2)]
@@ -178,6 +189,14 @@ def test_overlapping_pairs_match_brute_force(spark, periods):
     assert tuples(found) == sorted(expected)
 
 
+def test_the_pairs_of_one_crowded_day_are_found_by_many_tasks(spark, at_scale):
+    day = date(2020, 1, 1)
+    rows = frame(spark, PERIOD_SCHEMA, [("a", label, day, day) for label in range(300)])
+    found = intervals.overlapping_pairs(rows, ["key"], "label", "first_day", "last_day")
+    assert tuples(found, "label_a", "label_b") == list(combinations(range(300), 2))
+    assert largest_partition_share(found) < 0.5
+
+
 def test_days_covered_match_brute_force(spark, periods):
     days = defaultdict(set)
     for key, _, start, end in periods:
