@@ -79,7 +79,8 @@ def file_statuses(lines: DataFrame) -> DataFrame:
         def add(total: Column, group: Column) -> Column:
             return total + F.when(group["width"].between(fewest, most), group["count"]).otherwise(0)
 
-        return F.when(F.col("status") == "loaded", F.aggregate("widths", F.lit(0).cast("long"), add))
+        lines_counted = F.aggregate("widths", F.lit(0).cast("long"), add)
+        return F.when(F.col("status") == "loaded", lines_counted)
 
     any_number = 2**31 - 1
     return files.withColumn("status", status).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perdiem import schema as c
@@ -40,6 +40,44 @@ def parse_losses(raw: DataFrame, entity: c.Entity) -> DataFrame:
     )
 
 
+def load_drift(raw: DataFrame, entity: c.Entity, threshold: float = 4.0) -> DataFrame:
+    """Compare per typed column each load's share of unusable values with all earlier loads.
+
+    Typing turns what it cannot read into null, so a changed notation would otherwise go unseen.
+    ``z_score`` is that of the test for two proportions, and ``drifted`` marks a rise beyond
+    ``threshold``.
+    """
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            (F.count("*") - F.count(parsed_column(name, kind))).alias("unusable"),
+        )
+        for name, kind in entity.typed_columns.items()
+    ]
+    loads = (
+        with_text_columns(raw, entity.typed_columns)
+        .groupBy(F.lit(entity.table).alias("table_name"), c.INGESTED_AT)
+        .agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
+        .select("table_name", c.INGESTED_AT, "row_count", F.inline("columns"))
+    )
+
+    rows, unusable = F.col("row_count"), F.col("unusable")
+    so_far = Window.partitionBy("column_name").orderBy(c.INGESTED_AT)
+    all_rows, all_unusable = F.sum(rows).over(so_far), F.sum(unusable).over(so_far)
+    share, pooled = unusable / rows, all_unusable / all_rows
+    earlier_share = F.try_divide(all_unusable - unusable, all_rows - rows)
+    variance = pooled * (1 - pooled) * F.try_divide(all_rows / rows, all_rows - rows)
+    return loads.select(
+        "table_name",
+        "column_name",
+        c.INGESTED_AT,
+        rows,
+        share.alias("unusable_share"),
+        earlier_share.alias("earlier_share"),
+        F.try_divide(share - earlier_share, F.sqrt(variance)).alias("z_score"),
+    ).withColumn("drifted", or_zero("z_score") > threshold)
+
+
 def trip_rules() -> dict[str, Column]:
     """Return the basic rules by name, each as the condition under which a trip fails it."""
 

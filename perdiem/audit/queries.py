@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perdiem import schema as c
-from perdiem.audit import estimates, files, outliers, payments, quality, routes, spend, travelers
+from perdiem.audit import (
+    corrections,
+    estimates,
+    files,
+    outliers,
+    payments,
+    quality,
+    routes,
+    screening,
+    spend,
+    travelers,
+    trends,
+)
+from perdiem.incremental.trip_versions import current_trips
 from perdiem.operators.frames import union_all
 from perdiem.plans.fact import summarize_legs, with_measures
-from perdiem.plans.metrics import spend_by_agency_year
+from perdiem.plans.metrics import agency_ranking, spend_by_agency_year
 from perdiem.plans.records import Records
 from perdiem.plans.silver import typed
 from perdiem.sources.layer import Layer
@@ -32,6 +46,12 @@ def quality_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(quality.parse_losses(records.raw(entity), entity) for entity in c.ENTITIES)
 
 
+def quality_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the loads in which a column has far more unusable values than before."""
+    records = Records(spark, data_dir)
+    return union_all(quality.load_drift(records.raw(entity), entity) for entity in c.ENTITIES)
+
+
 def quality_trip_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store passing and failing trips apart and return the failing ones with their reasons."""
     trips = cut_lineage(Records(spark, data_dir).silver(c.TRIPS))
@@ -82,6 +102,55 @@ def trip_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spend_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much superseded versions of trips overstate each agency's yearly spend."""
+    records = Records(spark, data_dir)
+    current = current_trips(records.raw(c.TRIPS))
+    return corrections.corrected_spend(records.trips(c.TRIP_ID, c.AGENCY), current)
+
+
+def cancelled_trips_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the money still to be refunded for trips that did not take place."""
+    records = Records(spark, data_dir)
+    return corrections.paid_but_called_off(current_trips(records.raw(c.TRIPS)), records.payments())
+
+
+def first_digit_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the first digits of each agency's payments against Benford's law."""
+    return screening.first_digit_fit(Records(spark, data_dir).payments())
+
+
+def allowance_overclaims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the trips that claim more in allowances than their days at the usual rate."""
+    return screening.allowance_overclaims(Records(spark, data_dir).fact(c.AGENCY, c.JOB_TITLE))
+
+
+def spend_change_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each yearly change in an agency's spend by number, length and price of trips."""
+    return trends.change_factors(Records(spark, data_dir).trips(c.AGENCY))
+
+
+def fare_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the price level of fares on the same routes from year to year."""
+    return trends.fare_index(Records(spark, data_dir).tickets())
+
+
+def urgency_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what each agency's urgent trips cost beyond comparable regular ones."""
+    return trends.urgency_premium(Records(spark, data_dir).fact(c.AGENCY))
+
+
+def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long it took until each year's trips had all been delivered."""
+    return trends.delivery_delays(with_measures(Records(spark, data_dir).silver(c.TRIPS)))
+
+
+def agency_ranking_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank agencies by spend, with the misspellings of each name counted together."""
+    by_spelling = agency_ranking(Records(spark, data_dir).trips(c.AGENCY))
+    return spend.merge_agency_spellings(by_spelling).orderBy(F.desc(c.SPEND))
+
+
 def spend_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each agency's yearly spend into allowances, tickets, other costs and refunds."""
     return spend.spend_by_component(Records(spark, data_dir).trips(c.AGENCY))
@@ -154,7 +223,13 @@ def top_travelers_per_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of trips that place one traveller on two journeys on the same day."""
-    return travelers.overlapping_trips(Records(spark, data_dir).with_repeats(c.TRIPS))
+    trips = Records(spark, data_dir).with_repeats(c.TRIPS)
+    return travelers.overlapping_trips(with_measures(trips))
+
+
+def split_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stays in one place that were booked as several trips in a row."""
+    return travelers.split_stays(Records(spark, data_dir).fact(c.CPF, c.NAME))
 
 
 def traveler_days_away(spark: SparkSession, data_dir: str) -> DataFrame:

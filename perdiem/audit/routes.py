@@ -31,6 +31,12 @@ def _between_cities(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(c.FROM_CITY).isNotNull() & F.col(c.TO_CITY).isNotNull())
 
 
+def priced_tickets(tickets: DataFrame) -> DataFrame:
+    """Keep the tickets that have a fare and both cities, and add their ``purchase_year``."""
+    priced = _between_cities(tickets).where(F.col(c.FARE) > 0)
+    return priced.withColumn("purchase_year", F.year(c.PURCHASE_DATE))
+
+
 def route_flows(legs: DataFrame) -> DataFrame:
     """Build the origin-destination matrix of legs, distinct trips and daily allowances."""
     return legs.groupBy(*ROUTE).agg(
@@ -47,8 +53,7 @@ def fare_benchmark(tickets: DataFrame) -> DataFrame:
     number give the excess in the same aggregation, without joining the median back to them.
     """
     keys = [c.MODE, *ROUTE, "purchase_year"]
-    priced = _between_cities(tickets).where(F.col(c.FARE) > 0)
-    ranked = ranked_values(priced.withColumn("purchase_year", F.year(c.PURCHASE_DATE)), keys, c.FARE)
+    ranked = ranked_values(priced_tickets(tickets), keys, c.FARE)
 
     fare, copies, size = F.col("value"), F.col("copies"), F.col("size")
     cheaper = F.col("start")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from perdiem import schema as c
 from perdiem.functions.money import HALF_CENT, or_zero, ratio_of_positive, round_cents
+from perdiem.functions.names import comparable_name
 from perdiem.operators.quantiles import ranked_values
 from perdiem.plans.fact import VALUE_COMPONENTS
 from perdiem.plans.metrics import spend_by
@@ -27,6 +28,24 @@ def spend_by_component(trips: DataFrame) -> DataFrame:
     )
 
 
+def merge_agency_spellings(agency_ranking: DataFrame) -> DataFrame:
+    """Add up the agencies whose names differ only in case, blanks, accents or garbled encoding.
+
+    Each is shown under the spelling that most of its trips have.
+    """
+    usual = F.max(F.struct(c.TRIP_COUNT, c.AGENCY))
+    return (
+        agency_ranking.groupBy(comparable_name(F.col(c.AGENCY)).alias("comparable"))
+        .agg(
+            usual[c.AGENCY].alias(c.AGENCY),
+            F.count("*").alias("spellings"),
+            F.sum(c.SPEND).alias(c.SPEND),
+            F.sum(c.TRIP_COUNT).alias(c.TRIP_COUNT),
+        )
+        .drop("comparable")
+    )
+
+
 def yearly_growth(spend_by_agency_year: DataFrame) -> DataFrame:
     """Set each agency's yearly total against the calendar year before and the other agencies."""
     year_before = Window.partitionBy(c.AGENCY).orderBy(c.YEAR).rangeBetween(-1, -1)

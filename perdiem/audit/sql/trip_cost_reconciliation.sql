@@ -5,7 +5,8 @@ WITH declared AS (
     FROM measured_trips GROUP BY ALL
 ),
 paid AS (
-    SELECT identificador_do_processo_de_viagem AS id, round(coalesce(sum(valor), 0), 2) AS paid_total
+    SELECT identificador_do_processo_de_viagem AS id,
+        round(coalesce(sum(valor), 0), 2) AS paid_total
     FROM silver_payments GROUP BY ALL
 ),
 ticketed AS (

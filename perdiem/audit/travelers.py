@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perdiem import schema as c
 from perdiem.operators.frames import leaderboard_per_group
 from perdiem.operators.graph import linked_groups
-from perdiem.operators.intervals import days_covered_per_year, overlapping_pairs
+from perdiem.operators.intervals import days_covered_per_year, merge_periods, overlapping_pairs
 from perdiem.plans.metrics import spend_by, traveler_order
 
 TRAVELER = (c.CPF, c.NAME)
@@ -23,6 +23,18 @@ def _with_valid_period(trips: DataFrame) -> DataFrame:
     return identifiable(trips).where(F.col(c.START) <= F.col(c.END))
 
 
+def _one_period_per_trip(trips: DataFrame, *keys: str) -> DataFrame:
+    """Take the versions of a trip id as one: from first start to last end, at the highest cost."""
+    return (
+        _with_valid_period(trips)
+        .where(F.col(c.TRIP_ID).isNotNull())
+        .groupBy(*keys, c.TRIP_ID)
+        .agg(
+            F.min(c.START).alias(c.START), F.max(c.END).alias(c.END), F.max(c.VALUE).alias(c.SPEND)
+        )
+    )
+
+
 def top_per_agency(trips: DataFrame, size: int = 10) -> DataFrame:
     """List the travellers with the highest spend in each agency and year."""
     group = (c.AGENCY, c.YEAR)
@@ -37,17 +49,25 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
 
     The versions of one trip id count as one period, from the earliest start to the latest end.
     """
-    periods = (
-        _with_valid_period(trips)
-        .where(F.col(c.TRIP_ID).isNotNull())
-        .groupBy(*TRAVELER, c.TRIP_ID)
-        .agg(F.min(c.START).alias(c.START), F.max(c.END).alias(c.END))
-    )
+    periods = _one_period_per_trip(trips, *TRAVELER)
     return overlapping_pairs(periods, TRAVELER, c.TRIP_ID, c.START, c.END).withColumnsRenamed(
         {"label_a": "trip_id_a", "label_b": "trip_id_b"}
     )
 
 
+def split_stays(fact: DataFrame, max_gap_days: int = 2) -> DataFrame:
+    """Find the stays of one traveller in one place that were booked as several trips.
+
+    Splitting a stay keeps each part below the limits on length and cost. By default a weekend may
+    lie between the parts.
+    """
+    stay = (*TRAVELER, c.MAIN_CITY, c.MAIN_STATE)
+    parts = _one_period_per_trip(fact.where(F.col(c.MAIN_CITY).isNotNull()), *stay)
+    counted = parts.withColumn(c.TRIP_COUNT, F.lit(1))
+    stays = merge_periods(counted, stay, c.START, c.END, max_gap_days, [c.TRIP_COUNT, c.SPEND])
+    return stays.where(F.col(c.TRIP_COUNT) > 1)
+
+
 def days_away(trips: DataFrame) -> DataFrame:
     """Count each traveller's distinct days away per year, and the longest unbroken spell."""
     covered = days_covered_per_year(_with_valid_period(trips), TRAVELER, c.START, c.END)

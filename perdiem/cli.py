@@ -9,16 +9,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from perdiem.audit.quality import PASSED_TABLE, QUARANTINE_TABLE, gate_trips
 from perdiem.incremental.bronze_history import BronzeHistory
 from perdiem.incremental.merge import merge_load
-from perdiem.incremental.trip_versions import upsert_trips
+from perdiem.incremental.trip_versions import store_version_history, upsert_trips
 from perdiem.incremental.yearly_refresh import in_years, read_yearly_spend, refresh_changed_years
+from perdiem.operators.frames import row_counts
 from perdiem.plans import dashboard
 from perdiem.plans.bronze import build_bronze
 from perdiem.plans.chain import build_all_layers
+from perdiem.plans.control import control_totals
 from perdiem.plans.export import export_metrics
+from perdiem.plans.fact import with_measures
 from perdiem.plans.gold import build_gold
 from perdiem.plans.silver import build_silver
+from perdiem.plans.trip_store import write_trip_store
 from perdiem.reports import QUERY_MODULES, purpose, queries_of
 from perdiem.schema import ENTITIES, PAYMENTS, TRIPS
 from perdiem.session import build_session
@@ -65,6 +70,32 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return export_metrics(GoldSchema(spark, args.catalog, args.schema), args.target)
 
 
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fail unless the published metrics add up to the published fact."""
+    totals = control_totals(GoldSchema(spark, args.catalog, args.schema))
+    stale = [table.table_name for table in totals.collect() if not table.agrees]
+    if stale:
+        raise SystemExit(f"These tables do not add up to the fact: {', '.join(stale)}")
+    return totals
+
+
+def _gate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the trips that pass the quality rules apart from those that fail them."""
+    trips = with_measures(Layer(spark, args.silver).read(TRIPS.table))
+    passed, quarantined = gate_trips(trips, Layer(spark, args.target))
+    return row_counts({PASSED_TABLE: passed, QUARANTINE_TABLE: quarantined})
+
+
+def _store(spark: SparkSession, args: Namespace) -> None:
+    """Store the raw trips partitioned by source year and agency."""
+    write_trip_store(Layer(spark, args.bronze).read(TRIPS.table), Layer(spark, args.target))
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Store each trip's versions with the period during which each was valid."""
+    store_version_history(Layer(spark, args.bronze).read(TRIPS.table), Layer(spark, args.target))
+
+
 def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
     """Serve one dashboard result from the published metrics."""
     return CHARTS[args.chart](GoldSchema(spark, args.catalog, args.schema))
@@ -106,8 +137,8 @@ def _progress(args: Namespace) -> Progress:
 
 def _stream_bronze(spark: SparkSession, args: Namespace) -> None:
     """Append one table's files to the Bronze history as they land."""
-    entity = TABLES[args.table]
-    layers.stream_bronze(spark, args.source, args.bronze, entity, _progress(args)).awaitTermination()
+    entity, progress = TABLES[args.table], _progress(args)
+    layers.stream_bronze(spark, args.source, args.bronze, entity, progress).awaitTermination()
 
 
 def _stream_silver(spark: SparkSession, args: Namespace) -> None:
@@ -178,6 +209,10 @@ _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {
     "silver": (_silver, ("bronze", "silver", *_RESULT)),
     "gold": (_gold, ("silver", *_CATALOG, *_RESULT)),
     "export": (_export, ("target", *_CATALOG, *_RESULT)),
+    "verify": (_verify, (*_CATALOG, *_RESULT)),
+    "gate": (_gate, ("silver", "target", *_RESULT)),
+    "store": (_store, ("bronze", "target")),
+    "history": (_history, ("bronze", "target")),
     "chart": (_chart, ("chart", *_CATALOG, *_RESULT)),
     "query": (_query, ("query", "data", *_RESULT)),
     "append": (_append, ("source", "bronze", *_RESULT)),

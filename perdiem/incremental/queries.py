@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perdiem.incremental.trip_versions import HISTORY_TABLE, version_history
+from perdiem.incremental.trip_versions import store_version_history
 from perdiem.plans.records import Records
 from perdiem.schema import TRIPS
 from perdiem.sources.layer import Layer
@@ -13,5 +13,5 @@ from perdiem.workspace import new_folder
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each trip's versions with the period during which each was the current one."""
-    history = version_history(Records(spark, data_dir).raw(TRIPS))
-    return Layer(spark, new_folder(spark, "history")).overwrite(HISTORY_TABLE, history)
+    target = Layer(spark, new_folder(spark, "history"))
+    return store_version_history(Records(spark, data_dir).raw(TRIPS), target)

@@ -29,6 +29,11 @@ def _identified(raw_trips: DataFrame) -> DataFrame:
     return trips.where(F.col(c.TRIP_ID).isNotNull())
 
 
+def current_trips(raw_trips: DataFrame) -> DataFrame:
+    """Return the valid row of each trip id, as upserting all loads would leave it."""
+    return greatest_per_key(_identified(raw_trips), [c.TRIP_ID], first=[c.INGESTED_AT])
+
+
 def _id_block() -> Column:
     """Keep neighbouring ids together: they are issued in sequence, so a load touches few blocks."""
     leading_digits = F.left(c.TRIP_ID, F.length(c.TRIP_ID) - _DIGITS_WITHIN_BLOCK)
@@ -80,3 +85,8 @@ def version_history(raw_trips: DataFrame) -> DataFrame:
             c.VALUE,
         )
     )
+
+
+def store_version_history(raw_trips: DataFrame, target: Layer) -> DataFrame:
+    """Replace the history table and return it as stored."""
+    return target.overwrite(HISTORY_TABLE, version_history(raw_trips))

@@ -19,6 +19,7 @@ from perdiem import schema as c
 from perdiem.functions.money import or_zero
 from perdiem.operators.frames import union_all
 from perdiem.operators.joins import find_hot_keys, lookup, salted_join
+from perdiem.plans.fact import is_abroad
 from perdiem.workspace import cut_lineage
 
 SIGNALS = ("cost", "duration", "route", "tickets", "payments")
@@ -51,7 +52,6 @@ def deviations(fact: DataFrame, payments: DataFrame, tickets: DataFrame) -> Data
     ``payments`` are the gaps between what the trip declares and what its details add up to.
     """
     log_days = _signed_log(F.col(c.DURATION))
-    abroad = F.col(c.MAIN_CITY).isNotNull() & F.col(c.MAIN_STATE).isNull()
     base = cut_lineage(
         fact.select(
             c.TRIP_ID,
@@ -60,7 +60,7 @@ def deviations(fact: DataFrame, payments: DataFrame, tickets: DataFrame) -> Data
             c.VALUE,
             c.TICKET_COST,
             log_days.alias("log_days"),
-            F.struct(c.MAIN_MODE, F.floor(3 * log_days), abroad, c.YEAR).alias("peers"),
+            F.struct(c.MAIN_MODE, F.floor(3 * log_days), is_abroad(), c.YEAR).alias("peers"),
             F.struct(c.AGENCY).alias("sender"),
             F.struct(c.MAIN_CITY, c.MAIN_STATE).alias("place"),
         )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from perdiem import schema as c
 from perdiem.functions.money import HALF_CENT, or_zero
+from perdiem.plans.fact import is_abroad
 from perdiem.workspace import cut_lineage
 
 _ATTRIBUTES = (c.AGENCY, c.JOB_TITLE, c.YEAR, c.DURATION, c.MAIN_CITY, c.MAIN_STATE, c.MAIN_MODE)
@@ -26,7 +27,7 @@ _RIDGE = 1e-3
 def _with_features(trips: DataFrame, first_judged_year: int) -> DataFrame:
     log_days = F.when(F.col(c.DURATION) >= 0, F.log2(F.col(c.DURATION) + 1))
     length = F.floor(2 * log_days)
-    abroad = F.col(c.MAIN_CITY).isNotNull() & F.col(c.MAIN_STATE).isNull()
+    abroad = is_abroad()
 
     def category(*values: Column | str) -> Column:
         return F.struct(*values).cast("string")

@@ -54,9 +54,8 @@ def _misspellings(complete: DataFrame) -> DataFrame:
     """
     number, name = F.col("clues.number"), F.col("clues.name")
     spellings = complete.where(F.length(name) >= _SHORTEST_NAME_WITH_TYPOS).select("clues", number)
-    contested = (
-        spellings.groupBy("number").agg((F.min(name) != F.max(name)).alias("several")).where("several")
-    )
+    several = (F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))).alias("several")
+    contested = spellings.groupBy("number").agg(several).where("several")
     candidates = salted_join(spellings, contested, "number", find_hot_keys(spellings, "number"))
     remainders = candidates.select(
         "clues", F.explode(F.sequence(F.lit(1), F.length(name) + 1)).alias("dropped")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perdiem.functions.keys import key_hash
@@ -63,6 +63,33 @@ def overlapping_pairs(
     )
 
 
+def merge_periods(
+    periods: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    max_gap: int,
+    totals: Sequence[str],
+) -> DataFrame:
+    """Join a key's periods that have at most ``max_gap`` days between them, adding up ``totals``.
+
+    Periods that start on the same day are joined before the shuffle. A key's window is then no
+    longer than the calendar, whereas a session window would sort all its periods in one task.
+    """
+    joined = [F.max(end).alias(end), *(F.sum(total).alias(total) for total in totals)]
+    in_time = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins_anew = reached.isNull() | (F.datediff(start, reached) - 1 > max_gap)
+    return (
+        periods.groupBy(*keys, start)
+        .agg(*joined)
+        .withColumn("_new_start", F.when(begins_anew, F.col(start)))
+        .withColumn(start, F.max("_new_start").over(in_time))
+        .groupBy(*keys, start)
+        .agg(*joined)
+    )
+
+
 def days_covered_per_year(
     periods: DataFrame, keys: Sequence[str], start: str, end: str
 ) -> DataFrame:

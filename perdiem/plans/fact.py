@@ -29,6 +29,11 @@ def with_measures(trips: DataFrame) -> DataFrame:
     )
 
 
+def is_abroad() -> Column:
+    """Tell whether a trip's principal destination is foreign: only those cities have no state."""
+    return F.col(c.MAIN_CITY).isNotNull() & F.col(c.MAIN_STATE).isNull()
+
+
 def summarize_legs(legs: DataFrame, order: Column) -> DataFrame:
     """Reduce cleaned legs to one row per trip id: the leg least in ``order``, and totals.
 

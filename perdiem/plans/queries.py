@@ -12,6 +12,7 @@ from perdiem import schema as c
 from perdiem.plans import dashboard, metrics
 from perdiem.plans.bronze import build_bronze, ingest
 from perdiem.plans.chain import build_all_layers
+from perdiem.plans.control import control_totals
 from perdiem.plans.export import export_metrics
 from perdiem.plans.fact import trip_fact
 from perdiem.plans.gold import FACT_TABLE, build_gold
@@ -94,6 +95,12 @@ def gold_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_metrics(GoldSchema(spark), new_folder(spark, "export"))
 
 
+def gold_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the published metrics add up to the trips and the spend of the fact."""
+    gold_run_all(spark, data_dir)
+    return control_totals(GoldSchema(spark))
+
+
 def layers_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all layers from the delivered files and return spend by agency and year."""
     build_all_layers(spark, restored_source(spark, data_dir), new_folder(spark, "lake"))

@@ -38,7 +38,8 @@ class Records:
     def raw(self, entity: Entity) -> DataFrame:
         """Return a Bronze table, for a report about what cleaning removes."""
         if self._is_silver(entity):
-            raise ValueError(f"{self._layer.path(entity.table)} is cleaned, but raw rows are needed.")
+            path = self._layer.path(entity.table)
+            raise ValueError(f"{path} is cleaned, but raw rows are needed.")
         return self.stored(entity)
 
     def silver(self, entity: Entity) -> DataFrame:

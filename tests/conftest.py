@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from perdiem.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from perdiem.plans.silver import build_silver
 from perdiem.session import build_session
 from tests import odd_data
 from tests.support import write_data_folder
@@ -71,6 +72,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("odd"), odd_data.tables(), odd_data.FILES)
 
 
+@pytest.fixture(scope="session")
+def odd_silver_dir(
+    spark: SparkSession, odd_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    folder = str(tmp_path_factory.mktemp("silver"))
+    build_silver(spark, odd_dir, folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"), {}, {})

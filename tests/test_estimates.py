@@ -91,4 +91,5 @@ def test_hub_ranks_match_brute_force(spark, data_dir):
     rows = tuples(queries.city_hub_rank(spark, data_dir))
     expected = brute_force.pagerank(edges, 0.85, 20)
     assert len(rows) == len(expected)
-    assert {(city, state): score for city, state, score in rows} == pytest.approx(expected, rel=1e-9)
+    scores = {(city, state): score for city, state, score in rows}
+    assert scores == pytest.approx(expected, rel=1e-9)

@@ -128,7 +128,8 @@ def test_a_refresh_rewrites_only_the_years_with_new_trips(spark, target):
         (2020, 10.0, 1),
     ]
     assert len(files_of_2018) == 2
-    assert {file for file in data_files(target.folder).items() if "=2018" in file[0]} == files_of_2018
+    files = data_files(target.folder).items()
+    assert {file for file in files if "=2018" in file[0]} == files_of_2018
 
 
 @pytest.mark.parametrize("step", ["overwrite_touched", "append"])

@@ -26,7 +26,8 @@ def load_payments(spark, source, tmp_path):
 
 def test_fields_follow_the_header_of_their_own_file(source, load_payments):
     deliver(source, "2011/2011_Pagamento.csv", "Tipo de pagamento;Valor", "DIÁRIAS;1,00")
-    deliver(source, "2012/2012_Pagamento.csv", "VALOR ;Observação;tipo de Pagamento", "2,00;x;OUTRO")
+    respelled = "VALOR ;Observação;tipo de Pagamento"
+    deliver(source, "2012/2012_Pagamento.csv", respelled, "2,00;x;OUTRO")
     deliver(source, "mais/extra_Pagamento.csv", "Valor", "3,00", line_end="\r\n")
     columns = (c.PAID, c.PAYMENT_TYPE, c.REMARK, c.SOURCE_PATH, c.SOURCE_YEAR)
     assert tuples(load_payments().rows, *columns) == [

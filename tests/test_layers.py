@@ -91,7 +91,8 @@ def gold(spark, odd_dir, tmp_path_factory) -> GoldSchema:
 
 def test_the_gold_stage_publishes_thirteen_managed_tables(spark, gold, odd_dir):
     assert [table.tableType for table in spark.catalog.listTables(gold.schema)] == ["MANAGED"] * 13
-    assert_same_rows(spark.table("odd_gold.gold_fato_viagem"), sql_result("gold_trip_fact", odd_dir))
+    fact = spark.table("odd_gold.gold_fato_viagem")
+    assert_same_rows(fact, sql_result("gold_trip_fact", odd_dir))
 
 
 @pytest.mark.parametrize("metric", metrics.METRICS, ids=lambda metric: metric.table)

@@ -64,7 +64,9 @@ def test_models_never_see_what_they_judge(spark, odd_dir):
         }
     )
     for model in (expected_costs, urgency_probabilities):
-        plain, other = (sorted(r[-1] for r in model(rows, 2024).collect()) for rows in (fact, altered))
+        plain, other = (
+            sorted(row[-1] for row in model(rows, 2024).collect()) for rows in (fact, altered)
+        )
         assert plain and all(0 < value < math.inf for value in plain)
         assert other == pytest.approx(plain, rel=1e-3)
 

@@ -73,7 +73,9 @@ def test_a_salted_join_matches_a_plain_one_and_spreads_hot_keys(spark, at_scale,
 
 
 @pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (5000, False)])
-def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, configure, text_length, broadcast):
+def test_a_lookup_table_is_broadcast_only_within_the_limit(
+    spark, configure, text_length, broadcast
+):
     configure({joins.BROADCAST_BYTES_SETTING: 4000, "spark.sql.autoBroadcastJoinThreshold": -1})
     table = frame(spark, "id long, text string", [(1, "x" * text_length)])
     joined = joins.lookup(spark.range(5), table, "id")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from perdiem.plain_sql import statement_names
-from perdiem.plans.silver import build_silver
 from perdiem.reports import QUERY_MODULES, queries_of
 from tests.support import assert_same_rows, sql_result
 
@@ -25,13 +24,6 @@ def test_result_is_the_same_with_salted_joins(spark, at_scale, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), sql_result(name, odd_dir))
 
 
-@pytest.fixture(scope="module")
-def odd_silver_dir(spark, odd_dir, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("silver"))
-    build_silver(spark, odd_dir, folder)
-    return folder
-
-
 @pytest.mark.parametrize(
     "name", ["gold_trip_fact", "gold_top_destinations", "trip_cost_reconciliation"]
 )
