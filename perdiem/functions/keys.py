@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_HASH = "_key_hash"
 
+# As numbers, dates and times read the same in every time zone.
+_AS_NUMBER = {"date": F.unix_date, "timestamp": F.unix_micros}
+
 
 def key_hash(*keys: Column | str) -> Column:
     """Return a hash to put before ``keys`` in a grouping or join that sorts its rows.
@@ -19,9 +22,20 @@ def key_hash(*keys: Column | str) -> Column:
     return F.xxhash64(*keys).alias(KEY_HASH)
 
 
-def text_digest(columns: Iterable[str]) -> Column:
-    """Return the SHA-256 of whole text values, framed by their lengths so none can blend."""
-    framed = []
+def digest(rows: DataFrame, columns: Iterable[str]) -> Column:
+    """Return a SHA-256 of whole values that is equal in two rows when all ``columns`` are.
+
+    Text is preceded by its length, so that no value can blend into the next or pose as null.
+    """
+
+    def written(value: Column) -> Column:
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    types, parts = dict(rows.dtypes), []
     for name in sorted(columns):
-        framed += [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string"), F.col(name)]
-    return F.unhex(F.sha2(F.concat_ws(":", *framed), 256))
+        if types[name] == "string":
+            parts += [written(F.octet_length(name)), F.col(name)]
+        else:
+            parts.append(written(_AS_NUMBER.get(types[name], F.col)(name)))
+    # Known to be non-null, it is not computed a second time for the null check of a join.
+    return F.coalesce(F.unhex(F.sha2(F.concat_ws(":", *parts), 256)), F.lit(b""))

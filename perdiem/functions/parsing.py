@@ -5,6 +5,7 @@ The results are the same whatever the session's ANSI mode, time zone or date par
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 from pyspark.sql import Column
@@ -21,6 +22,10 @@ DATE_SHAPE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
 TIME_SHAPE = r"^([01]\d|2[0-3]):[0-5]\d\z"
 NUMBER_SHAPE = r"^[-+0-9.,eE\s]++\z"
 
+# Nearly all amounts take one of two shortcuts: they are zero, or too short to overflow.
+_ZERO = "0,00"
+_SHORT_NUMBER_SHAPE = r"^[-+0-9., ]{1,300}+\z"
+
 
 def parse_date(text: Column) -> Column:
     """Read a real date written exactly as ``dd/MM/yyyy``."""
@@ -36,10 +41,10 @@ def parse_time(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """Read a finite number with ``.`` between thousands and ``,`` before the decimals."""
-    plain = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
-    number = F.when(text.rlike(NUMBER_SHAPE), plain).try_cast("double")
-    # x - x is NaN for an overflow and otherwise 0.0, whose addition also turns -0.0 into 0.0.
-    return F.nanvl(number - number + number, F.lit(None))
+    number = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit(".")).try_cast("double")
+    finite = text.rlike(NUMBER_SHAPE) & (F.abs(number) < math.inf)
+    # Adding 0.0 turns -0.0 into 0.0.
+    return F.when(text == _ZERO, 0.0).when(text.rlike(_SHORT_NUMBER_SHAPE) | finite, number + 0.0)
 
 
 def parse_flag(text: Column) -> Column:

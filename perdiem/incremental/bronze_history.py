@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from perdiem.operators.frames import union_all
 from perdiem.schema import ENTITIES, RUN_NO, SOURCE_PATH, SOURCE_YEAR, Entity
 from perdiem.session import run_concurrently
-from perdiem.sources.deliveries import inspect_files, list_files, read_files, relative_path
+from perdiem.sources.deliveries import (
+    inspect_files,
+    list_files,
+    read_files,
+    rejection_report,
+    relative_path,
+)
 from perdiem.sources.journal import Journal
 from perdiem.sources.layer import Layer
 
@@ -50,12 +56,7 @@ class BronzeHistory:
         if loaded or not self._tables.exists(entity.table):
             rows = read_files(self._spark, files, entity, datetime.now(UTC))
             self._tables.overwrite_partition(entity.table, rows, RUN_NO, run_no)
-        rejected = [
-            {"path": relative_path(file.path, entity), "problem": file.problem}
-            for file in files
-            if file.problem
-        ]
-        entry = {RUN_NO: run_no, "loaded": loaded, "rejected": rejected}
+        entry = {RUN_NO: run_no, "loaded": loaded, "rejected": rejection_report(files, entity)}
         self.journal(entity).record(run_no, entry)
 
     def read(self, entity: Entity) -> DataFrame:

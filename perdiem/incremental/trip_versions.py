@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perdiem import schema as c
-from perdiem.operators.dedup import RECORD_KEY, greatest_per_key, record_key
+from perdiem.operators.dedup import RECORD_KEY, greatest_per_key, with_record_key
 from perdiem.plans.fact import with_measures
 from perdiem.plans.silver import business_columns, typed
 from perdiem.sources.layer import Layer
@@ -35,7 +35,7 @@ def current_trips(raw_trips: DataFrame) -> DataFrame:
 
 
 def _id_block() -> Column:
-    """Keep neighbouring ids together: they are issued in sequence, so a load touches few blocks."""
+    """Keep ids issued in sequence together, so that a small load touches few blocks."""
     leading_digits = F.left(c.TRIP_ID, F.length(c.TRIP_ID) - _DIGITS_WITHIN_BLOCK)
     return F.pmod(F.hash(leading_digits), F.lit(_ID_BLOCKS))
 
@@ -44,6 +44,8 @@ def upsert_trips(load: DataFrame, target: Layer) -> None:
     """Insert a raw load's new trips and replace those it corrects, in the blocks that it touches.
 
     An older row never replaces a newer one, so loads may come in any order and more than once.
+    Lost executors do no harm. Should the application itself die in the moment when the new blocks
+    are swapped in, a block may be missing; upserting all of Bronze restores it.
     """
     arriving = _identified(load).withColumn(_ID_BLOCK, _id_block())
     touched = arriving.agg(F.collect_set(_ID_BLOCK)).first()[0]
@@ -71,8 +73,7 @@ def version_history(raw_trips: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(c.TRIP_ID).orderBy(c.INGESTED_AT)
     unchanged = F.col(RECORD_KEY).eqNullSafe(F.lag(RECORD_KEY).over(in_time))
     return (
-        with_measures(per_load)
-        .withColumn(RECORD_KEY, record_key(per_load, business_columns(per_load)))
+        with_measures(with_record_key(per_load, business_columns(per_load)))
         .withColumn("unchanged", unchanged)
         .where(~F.col("unchanged"))
         .select(

@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perdiem.functions.keys import KEY_HASH, key_hash, text_digest
+from perdiem.functions.keys import digest, key_hash
 
 TEXT_DIGEST = "text_digest"
 RECORD_KEY = "record_key"
 
 
-def _identity(rows: DataFrame, columns: Iterable[str]) -> list[Column]:
-    types = dict(rows.dtypes)
-    text = [name for name in columns if types[name] == "string"]
-    others = sorted(name for name in columns if types[name] != "string")
-    return [text_digest(text).alias(TEXT_DIGEST), *map(F.col, others)]
-
-
-def record_key(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """Return a fixed-width key that is equal in two rows when all ``columns`` are.
-
-    It stands in for long text in shuffles and in streaming state.
-    """
-    return F.struct(*_identity(rows, columns))
+def with_record_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the ``record_key``: 32 bytes that stand in for ``columns`` in shuffles and in state."""
+    return rows.withColumn(RECORD_KEY, digest(rows, columns))
 
 
 def drop_copies(rows: DataFrame, provenance: Sequence[str]) -> DataFrame:
@@ -50,10 +40,8 @@ def thin_copies(keyed: DataFrame) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.Table.from_struct_array(batch[RECORD_KEY])
-            numbered = keys.append_column("_row", pa.array(np.arange(len(batch))))
-            records = numbered.group_by(keys.column_names, use_threads=False)
-            yield batch.take(records.aggregate([("_row", "min")])["_row_min"].combine_chunks())
+            keys = batch[RECORD_KEY]
+            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
 
     return keyed.mapInArrow(thin, keyed.schema)
 
@@ -63,7 +51,9 @@ def narrowed(rows: DataFrame, keep_text: Sequence[str]) -> DataFrame:
 
     Every column then still decides what is a repeat, but unneeded text stays out of the shuffle.
     """
-    return rows.select(*_identity(rows, rows.columns), *keep_text)
+    unneeded = [name for name, type_ in rows.dtypes if type_ == "string" and name not in keep_text]
+    kept = [name for name in rows.columns if name not in unneeded]
+    return rows.select(digest(rows, unneeded).alias(TEXT_DIGEST), *kept)
 
 
 def absent_from(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
@@ -75,11 +65,9 @@ def absent_from(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -
         rows.unionByName(known.limit(0), allowMissingColumns=True),
         known.unionByName(rows.limit(0), allowMissingColumns=True),
     )
-    key = record_key(rows, [name for name in rows.columns if name not in ignore])
-    rows, known = (
-        side.withColumn(RECORD_KEY, key).select("*", key_hash(RECORD_KEY)) for side in (rows, known)
-    )
-    return rows.join(known, [KEY_HASH, RECORD_KEY], "left_anti").drop(KEY_HASH, RECORD_KEY)
+    stated = [name for name in rows.columns if name not in ignore]
+    known_keys = with_record_key(known, stated).select(RECORD_KEY)
+    return with_record_key(rows, stated).join(known_keys, RECORD_KEY, "left_anti").drop(RECORD_KEY)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = ()) -> DataFrame:

@@ -109,6 +109,9 @@ def pagerank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     nodes_stood_for = F.when(F.col("id") == _POOL, dead_ends).otherwise(1)
 
     scores = flows.select("id").distinct().withColumn("score", nodes_stood_for / size)
+    if few_nodes:
+        # Grouped by receiver once, the flows are summed without a shuffle in every iteration.
+        flows = flows.repartition("to")
     for iteration in range(1, iterations + 1):
         received = F.sum(F.col("score") * F.col("share"))
         scores = (

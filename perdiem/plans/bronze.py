@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -12,8 +13,15 @@ from pyspark.sql import functions as F
 from perdiem.operators.frames import union_all
 from perdiem.schema import ENTITIES, SOURCE_YEAR, Entity
 from perdiem.session import run_concurrently
-from perdiem.sources.deliveries import inspect_files, list_files, read_files, rejections
+from perdiem.sources.deliveries import (
+    inspect_files,
+    list_files,
+    read_files,
+    rejection_report,
+    rejections,
+)
 from perdiem.sources.layer import Layer
+from perdiem.sources.storage import Storage
 
 
 @dataclass(frozen=True)
@@ -28,12 +36,18 @@ class Ingested:
 def ingest(
     spark: SparkSession, source_dir: str, bronze_dir: str, entities: Sequence[Entity] = ENTITIES
 ) -> list[Ingested]:
-    """Replace each entity's Bronze table with its files of all years, without any shuffle."""
-    bronze, started_at = Layer(spark, bronze_dir), datetime.now(UTC)
+    """Replace each entity's Bronze table with its files of all years, without any shuffle.
+
+    The files that were kept out are listed in ``rejected/<table>.json`` beside the tables.
+    """
+    bronze, storage = Layer(spark, bronze_dir), Storage(spark, bronze_dir)
+    started_at = datetime.now(UTC)
 
     def load(entity: Entity) -> Ingested:
         files = inspect_files(spark, list_files(spark, source_dir, entity))
         stored = bronze.overwrite(entity.table, read_files(spark, files, entity, started_at))
+        report = json.dumps(rejection_report(files, entity))
+        storage.write_line(f"{bronze_dir}/rejected/{entity.table}.json", report)
         return Ingested(entity.table, stored, rejections(files))
 
     return run_concurrently(spark, load, entities)

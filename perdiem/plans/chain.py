@@ -71,13 +71,17 @@ def run_stages(
     ``retries`` allows each named stage that many further attempts in this call. When they are
     used up its error is raised, and later stages do not start.
     """
+    retries = retries or {}
+    if unknown := retries.keys() - {stage.name for stage in stages}:
+        raise ValueError(f"There is no stage to retry named {', '.join(sorted(unknown))}.")
+
     journal = Journal(spark, journal_dir)
     earlier = journal.entries()
     done = {entry["stage"] for entry in earlier if entry["outcome"] == SUCCEEDED}
     attempts = Counter(entry["stage"] for entry in earlier)
 
     for stage in stages:
-        retries_left = (retries or {}).get(stage.name, 0)
+        retries_left = retries.get(stage.name, 0)
         while stage.name not in done:
             attempts[stage.name] += 1
             try:

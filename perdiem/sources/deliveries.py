@@ -15,7 +15,8 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cache, cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ log = logging.getLogger(__name__)
 
 PART_PREFIX = "part-"
 
+# Up to this many files are opened one by one for their header. More are left to the executors.
+MOST_FILES_OPENED = 2_000
+
+
+@cache
+def _column_names(headers: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(map(safe_name, headers))
+
 
 @dataclass(frozen=True)
 class DeliveredFile:
@@ -41,7 +50,7 @@ class DeliveredFile:
 
     @cached_property
     def columns(self) -> tuple[str, ...]:
-        return tuple(map(safe_name, self.headers))
+        return _column_names(self.headers)
 
     @cached_property
     def problem(self) -> str | None:
@@ -82,23 +91,54 @@ def relative_path(path: str, entity: Entity) -> str:
     return "/".join(path.split("/")[-depth:])
 
 
-def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[DeliveredFile]:
-    """Read the header of each file, and nothing after it. Rejected files are logged."""
+def inspect_files(
+    spark: SparkSession, paths: Sequence[str], most_opened: int = MOST_FILES_OPENED
+) -> list[DeliveredFile]:
+    """Read the header of each file. Rejected files are logged."""
     if not paths:
         return []
-    storage = Storage(spark, paths[0])
-    lines = for_each_file(lambda path: storage.first_line(path, ENCODING), paths)
-    files = [DeliveredFile(path, tuple(split_header(line))) for path, line in zip(paths, lines)]
+    if len(paths) <= most_opened:
+        storage = Storage(spark, paths[0])
+        lines = for_each_file(lambda path: storage.first_line(path, ENCODING), paths)
+    else:
+        lines = _scan_first_lines(spark, paths)
+    headers = {line: tuple(split_header(line)) for line in set(lines)}
+    files = [DeliveredFile(path, headers[line]) for path, line in zip(paths, lines)]
     for path, problem in rejections(files).items():
         log.warning("Rejected %s: %s", path, problem)
     return files
 
 
+def _scan_first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Find the first lines by a scan, which reads the files whole but on the entire cluster."""
+
+    def ending(path: str) -> tuple[str, ...]:
+        return tuple(path.split("/")[-3:])
+
+    firsts = (
+        spark.read.text([literal_path(path) for path in paths])
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.decode(F.min_by("value", "place").cast("binary"), ENCODING))
+    )
+    lines = {ending(unquote(uri)): line for uri, line in firsts.collect()}
+    return [lines.get(ending(path), "") for path in paths]
+
+
 def rejections(files: Sequence[DeliveredFile]) -> dict[str, str]:
     """Map the path of each file that cannot be loaded to the reason."""
     return {file.path: file.problem for file in files if file.problem}
 
 
+def rejection_report(files: Sequence[DeliveredFile], entity: Entity) -> list[dict[str, str]]:
+    """List each rejected file's ``path`` below the source folder with its ``problem``."""
+    return [
+        {"path": relative_path(path, entity), "problem": problem}
+        for path, problem in rejections(files).items()
+    ]
+
+
 def read_files(
     spark: SparkSession, files: Sequence[DeliveredFile], entity: Entity, ingested_at: datetime
 ) -> DataFrame:

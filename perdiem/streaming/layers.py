@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from perdiem.incremental.bronze_history import BronzeHistory
-from perdiem.operators.dedup import RECORD_KEY, record_key, thin_copies
+from perdiem.operators.dedup import RECORD_KEY, thin_copies, with_record_key
 from perdiem.plans.silver import business_columns, typed
 from perdiem.schema import Entity
 from perdiem.sources.deliveries import PART_PREFIX, delivery_pattern
@@ -53,7 +53,7 @@ def stream_bronze(
 def keyed_records(raw: DataFrame, entity: Entity) -> DataFrame:
     """Type raw rows and add the compact key by which state remembers having seen them."""
     rows = typed(raw, entity)
-    return rows.withColumn(RECORD_KEY, record_key(rows, business_columns(rows)))
+    return with_record_key(rows, business_columns(rows))
 
 
 def first_sightings(keyed: DataFrame) -> DataFrame:

@@ -60,9 +60,7 @@ def stream_balances(
         _keyed_trips(raw_trips, c.TRIP_ID, c.VALUE).withColumnRenamed(c.VALUE, "declared_total"),
         payments.select(RECORD_KEY, c.TRIP_ID, or_zero(c.PAID).alias("paid_total")),
     ]
-    entries = union_all(
-        first_sightings(side.dropna(subset=c.TRIP_ID)).drop(RECORD_KEY) for side in sides
-    )
+    entries = first_sightings(union_all(sides).dropna(subset=c.TRIP_ID))
     balances = entries.groupBy(c.TRIP_ID).agg(
         *(round_cents(F.sum(total)).alias(total) for total in ("declared_total", "paid_total"))
     )

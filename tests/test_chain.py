@@ -57,6 +57,12 @@ def test_a_failed_stage_blocks_the_next_until_the_run_is_resumed(spark, stages,
     assert len(started) == 5
 
 
+def test_retries_for_a_mistyped_stage_are_refused(spark, stages, started, tmp_path):
+    with pytest.raises(ValueError, match="sliver"):
+        run_stages(spark, stages(), str(tmp_path), {"sliver": 1})
+    assert started == []
+
+
 def test_a_stage_that_was_cut_off_starts_again(spark, stages, started, tmp_path):
     def cut_off():
         raise KeyboardInterrupt

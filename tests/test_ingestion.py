@@ -6,6 +6,7 @@ import pytest
 
 from perdiem import schema as c
 from perdiem.plans.bronze import Ingested, build_bronze, ingest
+from perdiem.sources.deliveries import inspect_files, list_files
 from perdiem.sources.line_archive import restore_files
 from tests.odd_data import FILES
 from tests.support import archive_table, deliver, tuples
@@ -64,10 +65,24 @@ def test_files_with_unusable_headers_are_rejected_and_reported(source, load_paym
     assert tuples(result.rows.drop(*c.LINEAGE)) == [("1,00",)]
 
 
-def test_a_file_that_spark_would_skip_is_reported(source, load_payments):
+def test_a_file_that_spark_would_skip_is_reported(spark, source, tmp_path, load_payments):
     deliver(source, "2011/_Pagamento.csv", "Valor", "1,00")
     (reason,) = load_payments().rejected.values()
     assert "skip files" in reason
+    report = spark.read.json(f"{tmp_path}/bronze/rejected")
+    assert tuples(report) == [("2011/_Pagamento.csv", reason)]
+
+
+def test_headers_of_many_files_are_found_by_a_scan(spark, configure, source):
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    deliver(source, "2011/2011_a b+%20_Pagamento.csv", "Órgão;Valor", *["A;1,00"] * 100)
+    deliver(source, "2012/2012_Pagamento.csv/part-0", "Valor", "1,00", line_end="\r\n")
+    deliver(source, "2012/blank_Pagamento.csv", "", "Valor")
+    deliver(source, "2012/empty_Pagamento.csv")
+    paths = list_files(spark, str(source), c.PAYMENTS)
+    scanned = inspect_files(spark, paths, most_opened=0)
+    assert [file.headers for file in scanned] == [("Órgão", "Valor"), (), (), ("Valor",)]
+    assert scanned == inspect_files(spark, paths)
 
 
 def test_a_delivered_column_cannot_pose_as_lineage(source, load_payments):

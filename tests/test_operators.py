@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 
 import numpy as np
 import pytest
@@ -32,12 +32,22 @@ def test_the_digest_keeps_apart_text_that_would_blend(spark):
     assert dedup.narrowed(rows, []).distinct().count() == len(pairs)
 
 
+def test_record_keys_tell_typed_values_apart_in_any_time_zone(spark, configure):
+    amounts, days = [None, 0.0, 1.0, 11.0, 1.0000000000000002], [None, date(1970, 1, 2)]
+    records = list(product(amounts, amounts, days, [None, datetime(1970, 1, 1, tzinfo=UTC)]))
+    rows = frame(spark, "a double, b double, day date, time timestamp", records)
+    keys = tuples(dedup.with_record_key(rows, rows.columns), dedup.RECORD_KEY)
+    assert len(set(keys)) == len(records)
+    configure({"spark.sql.session.timeZone": "America/Sao_Paulo"})
+    assert tuples(dedup.with_record_key(rows, rows.columns), dedup.RECORD_KEY) == keys
+
+
 def test_thinning_leaves_every_record_and_few_of_its_copies(spark):
     number = F.when(F.col("id") % 3 > 0, F.col("id"))
     rows = spark.range(0, 30_000, numPartitions=2).select(
         F.lit("a").alias("text"), number.cast("double").alias("amount")
     )
-    keyed = rows.withColumn(dedup.RECORD_KEY, dedup.record_key(rows, rows.columns))
+    keyed = dedup.with_record_key(rows, rows.columns)
     thinned = Counter(tuples(dedup.thin_copies(keyed), "amount"))
     assert thinned.keys() == set(tuples(rows, "amount"))
     assert thinned[(None,)] <= 4
