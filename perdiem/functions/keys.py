@@ -7,19 +7,25 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_HASH = "_key_hash"
+SORT_KEY = "_sort_key"
 
 # As numbers, dates and times read the same in every time zone.
 _AS_NUMBER = {"date": F.unix_date, "timestamp": F.unix_micros}
 
 
-def key_hash(*keys: Column | str) -> Column:
-    """Return a hash to put before ``keys`` in a grouping or join that sorts its rows.
+def sort_key(rows: DataFrame, key: str) -> Column:
+    """Return eight telling bytes of ``key``, to put before it in a grouping or join that sorts.
 
-    It changes no group and no match. But Spark sorts by the first eight bytes of the first key
-    and fetches whole rows only to settle ties, and ids with leading zeros always tie there.
+    They change no group and no match. But Spark sorts by the first eight bytes of the first key
+    and fetches whole rows only to settle ties, and structs and zero-padded ids always tie there.
+    An id gives its last characters rather than a hash, since rows in id order compress better.
     """
-    return F.xxhash64(*keys).alias(KEY_HASH)
+    is_text = dict(rows.dtypes)[key] == "string"
+    return (F.substring(key, -8, 8) if is_text else F.xxhash64(key)).alias(SORT_KEY)
+
+
+def with_sort_key(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select("*", sort_key(rows, key))
 
 
 def digest(rows: DataFrame, columns: Iterable[str]) -> Column:

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perdiem.functions.keys import digest, key_hash
+from perdiem.functions.keys import digest, sort_key
 
 TEXT_DIGEST = "text_digest"
 RECORD_KEY = "record_key"
@@ -26,7 +26,7 @@ def drop_copies(rows: DataFrame, provenance: Sequence[str]) -> DataFrame:
     Copies collapse before the shuffle, and a task that is run again keeps the same one.
     """
     stated = [name for name in rows.columns if name not in provenance]
-    records = rows.groupBy(key_hash(*stated), *stated)
+    records = rows.groupBy(sort_key(rows, stated[0]), *stated)
     first = records.agg(F.min(F.struct(*provenance)).alias("_first"))
     return first.select(*stated, "_first.*").select(*rows.columns)
 
@@ -73,5 +73,6 @@ def absent_from(rows: DataFrame, known: DataFrame, ignore: Sequence[str] = ()) -
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
     """Keep each key's greatest row, comparing ``first`` and then the other columns in order."""
     rest = [name for name in rows.columns if name not in (*keys, *first)]
-    best = rows.groupBy(key_hash(*keys), *keys).agg(F.max(F.struct(*first, *rest)).alias("_best"))
+    groups = rows.groupBy(sort_key(rows, keys[0]), *keys)
+    best = groups.agg(F.max(F.struct(*first, *rest)).alias("_best"))
     return best.select(*keys, "_best.*").select(*rows.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perdiem.functions.keys import KEY_HASH, key_hash
+from perdiem.functions.keys import SORT_KEY, with_sort_key
 from perdiem.operators.joins import HotKeys, find_hot_keys, fits_broadcast, salted_join
 from perdiem.workspace import cut_lineage
 
@@ -22,9 +22,9 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     Returns each member of a group of two or more, with the group's ``least`` member and its
     ``group_size``. A link joins its members to one of them, not each to each.
     """
-    memberships = cut_lineage(memberships.select(member, link)).select("*", key_hash(link))
+    memberships = with_sort_key(cut_lineage(memberships.select(member, link)), link)
     anchors = (
-        memberships.groupBy(KEY_HASH, link)
+        memberships.groupBy(SORT_KEY, link)
         .agg(F.min(member).alias("target"), F.count("*").alias("uses"))
         .where(F.col("uses") > 1)
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from perdiem.functions.keys import key_hash
+from perdiem.functions.keys import with_sort_key
 from perdiem.operators.joins import find_hot_keys, hot_key_rows, salted_join
 from perdiem.workspace import cut_lineage
 
@@ -38,11 +38,11 @@ def overlapping_pairs(
 
     periods = cut_lineage(periods.select(*keys, label, start, end))
     period = F.struct(F.col(start).alias("start"), F.col(label).alias("label"), F.col(end))
-    slot = F.struct(*keys, "cell")
+    slot = F.struct(*keys, "cell").alias("slot")
 
     def placed(cells: Column, role: str) -> DataFrame:
         in_cells = periods.withColumn("cell", cells)
-        return in_cells.select(key_hash(slot), slot.alias("slot"), period.alias(role))
+        return with_sort_key(in_cells.select(slot, period.alias(role)), "slot")
 
     running = placed(F.explode(F.sequence(cell(start), cell(end))), "earlier")
     starting = placed(cell(start), "later")

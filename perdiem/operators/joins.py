@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdiem.functions.keys import KEY_HASH
+from perdiem.functions.keys import SORT_KEY
 
 BROADCAST_BYTES_SETTING = "spark.perdiem.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -69,9 +69,9 @@ def salted_join(
 
     A hot key's rows are spread over ``hot.salts`` tasks and its table rows are copied to each. The
     salt is a hash of the row, so a task that is run again sends every row to the same place.
-    Where both sides carry the ``key_hash`` of their key, it leads the join and is then dropped.
+    Where both sides carry the ``sort_key`` of their key, it leads the join and is then dropped.
     """
-    leading = [KEY_HASH] if KEY_HASH in rows.columns and KEY_HASH in table.columns else []
+    leading = [SORT_KEY] if SORT_KEY in rows.columns and SORT_KEY in table.columns else []
     if not hot.hashes:
         return rows.join(table, [*leading, key], how).drop(*leading)
     is_hot = F.xxhash64(key).isin(*hot.hashes)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdiem import schema as c
-from perdiem.functions.keys import KEY_HASH, key_hash
+from perdiem.functions.keys import SORT_KEY, sort_key, with_sort_key
 from perdiem.functions.money import or_zero
 from perdiem.operators.joins import HotKeys, find_hot_keys, salted_join
 
@@ -40,20 +40,20 @@ def summarize_legs(legs: DataFrame, order: Column) -> DataFrame:
     Nulls come first. One aggregation does both and combines before its shuffle, so a placeholder
     id with any number of legs costs one row per task.
     """
-    return _hashed_summary(legs, order).drop(KEY_HASH)
+    return _summary_by_sort_key(legs, order).drop(SORT_KEY)
 
 
-def _hashed_summary(legs: DataFrame, order: Column) -> DataFrame:
+def _summary_by_sort_key(legs: DataFrame, order: Column) -> DataFrame:
     principal = [F.col(name).alias(alias) for name, alias in PRINCIPAL_LEG_COLUMNS.items()]
     return (
         legs.where(F.col(c.TRIP_ID).isNotNull())
-        .groupBy(key_hash(c.TRIP_ID), c.TRIP_ID)
+        .groupBy(sort_key(legs, c.TRIP_ID), c.TRIP_ID)
         .agg(
             F.min(F.struct(order.alias("first_number"), *principal)).alias("first"),
             F.count("*").alias("leg_count"),
             F.sum(c.ALLOWANCES).alias(c.LEG_ALLOWANCES),
         )
-        .select(KEY_HASH, c.TRIP_ID, "first.*", "leg_count", c.LEG_ALLOWANCES)
+        .select(SORT_KEY, c.TRIP_ID, "first.*", "leg_count", c.LEG_ALLOWANCES)
     )
 
 
@@ -69,9 +69,9 @@ def trip_fact(
     ``leg_order`` for another rule. Pass ``hot_ids`` if ``trips`` is costly to compute twice.
     """
     measured = with_measures(trips)
-    hashed = measured.select("*", key_hash(c.TRIP_ID))
-    per_trip = _hashed_summary(legs, F.col(c.SEQUENCE) if leg_order is None else leg_order)
+    keyed = with_sort_key(measured, c.TRIP_ID)
+    per_trip = _summary_by_sort_key(legs, F.col(c.SEQUENCE) if leg_order is None else leg_order)
     hot_ids = hot_ids or find_hot_keys(trips, c.TRIP_ID)
-    return salted_join(hashed, per_trip, c.TRIP_ID, hot_ids, "left").select(
+    return salted_join(keyed, per_trip, c.TRIP_ID, hot_ids, "left").select(
         *measured.columns, *PRINCIPAL_LEG_COLUMNS.values(), c.LEG_ALLOWANCES
     )
