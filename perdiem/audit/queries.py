@@ -142,7 +142,7 @@ def urgency_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long it took until each year's trips had all been delivered."""
-    return trends.delivery_delays(with_measures(Records(spark, data_dir).silver(c.TRIPS)))
+    return trends.delivery_delays(Records(spark, data_dir).trips_as_first_loaded())
 
 
 def agency_ranking_merged(spark: SparkSession, data_dir: str) -> DataFrame:

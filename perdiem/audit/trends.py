@@ -108,7 +108,7 @@ def delivery_delays(trips: DataFrame) -> DataFrame:
     """Show how many calendar years later each year's trips were first loaded.
 
     ``known_share`` is the part of the year's trips that had arrived by then. That of old years
-    tells how far the figures of recent years will still grow. ``trips`` need their lineage.
+    tells how far the figures of recent years will still grow. ``trips`` need their ``ingested_at``.
     """
     loaded_in = F.year(F.to_utc_timestamp(c.INGESTED_AT, F.current_timezone()))
     dated = trips.where(F.col(c.YEAR).isNotNull())

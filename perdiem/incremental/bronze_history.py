@@ -12,6 +12,7 @@ from perdiem.operators.frames import union_all
 from perdiem.schema import ENTITIES, RUN_NO, SOURCE_PATH, SOURCE_YEAR, Entity
 from perdiem.session import run_concurrently
 from perdiem.sources.deliveries import (
+    DeliveredFile,
     inspect_files,
     list_files,
     read_files,
@@ -53,12 +54,21 @@ class BronzeHistory:
         """Store the given files as an entity's run ``run_no``."""
         files = inspect_files(self._spark, paths)
         loaded = [relative_path(file.path, entity) for file in files if not file.problem]
-        if loaded or not self._tables.exists(entity.table):
-            rows = read_files(self._spark, files, entity, datetime.now(UTC))
-            self._tables.overwrite_partition(entity.table, rows, RUN_NO, run_no)
+        if loaded:
+            self._store(entity, files, run_no)
+        self.create_if_missing(entity)
         entry = {RUN_NO: run_no, "loaded": loaded, "rejected": rejection_report(files, entity)}
         self.journal(entity).record(run_no, entry)
 
+    def create_if_missing(self, entity: Entity) -> None:
+        """Give an entity without files an empty table, so that later jobs can open it."""
+        if not self._tables.exists(entity.table):
+            self._store(entity, [], run_no=0)
+
+    def _store(self, entity: Entity, files: Sequence[DeliveredFile], run_no: int) -> None:
+        rows = read_files(self._spark, files, entity, datetime.now(UTC))
+        self._tables.overwrite_partition(entity.table, rows, RUN_NO, run_no)
+
     def read(self, entity: Entity) -> DataFrame:
         """Return the rows of all runs; a column that came later is null in earlier rows."""
         return self._tables.read(entity.table)

@@ -99,7 +99,7 @@ def lookup(
     how: str = "inner",
     key_census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a usually small, stored or checkpointed ``table`` with one row per key.
+    """Join ``rows`` to a stored and usually small ``table`` with one row per key.
 
     The table is measured first. Within the limit it is broadcast and ``rows`` do not move; beyond
     it the join is salted, by the key frequencies in ``key_census`` or else in ``rows``.

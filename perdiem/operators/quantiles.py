@@ -16,7 +16,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A bucket spans 0.8% of its values' size; amounts up to a million take 1,800 buckets.
+# A bucket spans 0.8% of its values' size. Amounts up to a million take 1,800 buckets, and the one
+# around 10,000.00 has room for 7,800 different amounts in cents, however many rows have them.
 _BUCKETS_PER_LOG_UNIT = 128
 
 

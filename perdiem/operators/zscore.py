@@ -35,9 +35,8 @@ def _z_score(value: Column, norm: Column) -> Column:
 
 
 def group_norms(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Compute and checkpoint each non-null key's ``norm``: the mean and deviation of its values."""
-    keyed = rows.where(F.col(key).isNotNull())
-    return cut_lineage(keyed.groupBy(key).agg(_norm(value).alias("norm")))
+    """Return each non-null key's ``norm``: the mean and deviation of its values."""
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(_norm(value).alias("norm"))
 
 
 def beyond_norms(
@@ -51,7 +50,8 @@ def beyond_norms(
     """Return the rows, with their ``z_score``, over ``threshold`` deviations from their norm.
 
     Both tails count. Without a norm or without spread there is no score and so no outlier.
-    ``rows`` may be a stream if ``key_census`` is a table with similar key frequencies.
+    ``norms`` should be a stored table. ``rows`` may be a stream if ``key_census`` is a table with
+    similar key frequencies.
     """
     z_score = _z_score(F.col(value), F.col("norm")).alias(Z_SCORE)
     scored = lookup(rows, norms, key, key_census=key_census).select(*rows.columns, z_score)
@@ -59,8 +59,8 @@ def beyond_norms(
 
 
 def z_outliers(rows: DataFrame, key: str, value: str, threshold: float) -> DataFrame:
-    """Test stored or checkpointed rows against the norms of their own groups."""
-    return beyond_norms(rows, group_norms(rows, key, value), key, value, threshold)
+    """Test stored rows against the norms of their own groups."""
+    return beyond_norms(rows, cut_lineage(group_norms(rows, key, value)), key, value, threshold)
 
 
 def iterated_z_outliers(
@@ -68,8 +68,8 @@ def iterated_z_outliers(
 ) -> DataFrame:
     """Repeat the z-score test without the outliers found so far; ``pass_no`` counts from 1.
 
-    A pass scans the stored or checkpointed ``rows`` without shuffling or rewriting them. Its only
-    result is one more norm per group, and a row is out from the first norm that it breaks.
+    A pass scans the stored ``rows`` without shuffling or rewriting them. Its only result is one
+    more norm per group, and a row is out from the first norm that it breaks.
     """
 
     def first_break(tested: Column, passes: int) -> Column:

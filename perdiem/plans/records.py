@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perdiem.operators.dedup import narrowed
 from perdiem.operators.joins import HotKeys, find_hot_keys
 from perdiem.plans.fact import trip_fact, with_measures
-from perdiem.plans.silver import clean, is_typed, typed
-from perdiem.schema import LEGS, LINEAGE, PAYMENTS, TICKETS, TRIP_ID, TRIPS, Entity
+from perdiem.plans.silver import business_columns, clean, is_typed, typed
+from perdiem.schema import INGESTED_AT, LEGS, LINEAGE, PAYMENTS, TICKETS, TRIP_ID, TRIPS, Entity
 from perdiem.sources.layer import Layer
 
 
@@ -48,8 +49,7 @@ class Records:
 
     def with_repeats(self, entity: Entity) -> DataFrame:
         """Return typed rows that may repeat. This spares a shuffle where repeats do not matter."""
-        rows = self.stored(entity) if self._is_silver(entity) else typed(self.raw(entity), entity)
-        return rows.drop(*LINEAGE)
+        return self._typed(entity).drop(*LINEAGE)
 
     def payments(self) -> DataFrame:
         return self._once(self.with_repeats(PAYMENTS), PAYMENTS)
@@ -64,6 +64,13 @@ class Records:
         """Return the rows of the fact without the columns that come from legs."""
         return with_measures(self._narrow_trips(text_columns))
 
+    def trips_as_first_loaded(self) -> DataFrame:
+        """Return the rows of :meth:`trips`, each with the time of its first delivery."""
+        rows = self._typed(TRIPS)
+        copies = narrowed(rows.select(*business_columns(rows), INGESTED_AT), keep_text=())
+        records = copies.groupBy(*business_columns(copies))
+        return with_measures(records.agg(F.min(INGESTED_AT).alias(INGESTED_AT)))
+
     def fact(self, *text_columns: str) -> DataFrame:
         """Return the rows of the fact, with the trip id and the given text columns."""
         trips = self._narrow_trips((TRIP_ID, *text_columns))
@@ -72,6 +79,9 @@ class Records:
     def hot_trip_ids(self) -> HotKeys:
         return find_hot_keys(self.stored(TRIPS), TRIP_ID)
 
+    def _typed(self, entity: Entity) -> DataFrame:
+        return self.stored(entity) if self._is_silver(entity) else typed(self.raw(entity), entity)
+
     def _narrow_trips(self, text_columns: Sequence[str]) -> DataFrame:
         return self._once(narrowed(self.with_repeats(TRIPS), text_columns), TRIPS)
 

@@ -20,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The jobs run many alike stages. With these three, each is compiled once for all of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

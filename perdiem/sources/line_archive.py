@@ -24,6 +24,7 @@ FILE_PATH = "file_path"
 LINE_NO = "line_no"
 LINE_BYTES = "line_bytes"
 LINES_PER_PART = 250_000
+MOST_PARTS = 50_000
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,10 @@ def restore_files(lines: DataFrame, source_dir: str, lines_per_part: int = LINES
     """Lay archived files out in ``source_dir``, byte for byte. Existing files are an error.
 
     Tasks write the files to a hidden folder, from which each is moved into place whole. A file
-    of more than ``lines_per_part`` lines is written by many tasks, as a folder of parts.
+    of more than ``lines_per_part`` lines is written by many tasks, as a folder of parts. In a
+    very large archive the parts grow, so that their number stays small enough to list and move.
     """
+    lines_per_part = max(lines_per_part, lines.count() // MOST_PARTS)
     part = F.floor((F.col(LINE_NO) - 1) / lines_per_part).alias("part")
     parts = lines.select(FILE_PATH, part).distinct()
     targets = _targets(parts.collect())

@@ -33,6 +33,7 @@ def stream_bronze(
     must be the only writer of the entity's table, and keep its checkpoint as long as the table.
     """
     history = BronzeHistory(spark, bronze_dir)
+    history.create_if_missing(entity)
 
     def load(announced: DataFrame, batch_id: int) -> None:
         history.load(entity, [file.path for file in announced.collect()], run_no=batch_id + 1)

@@ -13,6 +13,7 @@ from perdiem.operators.frames import union_all
 from perdiem.operators.zscore import beyond_norms, group_norms
 from perdiem.plans.fact import with_measures
 from perdiem.plans.metrics import OUTLIER_COLUMNS, Z_THRESHOLD, spend_by
+from perdiem.sources.journal import Journal
 from perdiem.sources.layer import Layer
 from perdiem.streaming.layers import first_sightings, keyed_records
 from perdiem.streaming.runner import Progress, append_stream
@@ -22,6 +23,8 @@ MONTHLY_SPEND_TABLE = "gasto_mensal"
 BALANCES_TABLE = "saldo_viagem"
 ALERTS_TABLE = "alerta_outlier"
 
+_NORMS_TABLE = "norms"
+_KNOWN_TABLE = "known_outliers"
 _BATCH_ID = "batch_id"
 _BALANCE_SCHEMA = (
     f"{c.TRIP_ID} string, declared_total double, paid_total double, {_BATCH_ID} bigint"
@@ -92,13 +95,27 @@ def stream_outlier_alerts(
     Trips are scored before anything else. Only the few outliers are then remembered in state, and
     only the history's own outliers can be repeats of them.
     """
-    history = cut_lineage(_keyed_trips(raw_history, c.AGENCY, c.VALUE).distinct())
-    norms = group_norms(history, c.AGENCY, c.VALUE)
+    norms, known = _baseline(raw_history, f"{progress.checkpoint_dir}/baseline", threshold)
+    arriving = _keyed_trips(raw_trips, *OUTLIER_COLUMNS)
+    outliers = beyond_norms(arriving, norms, c.AGENCY, c.VALUE, threshold, key_census=raw_history)
+    alerts = first_sightings(outliers).join(known, RECORD_KEY, "left_anti").drop(RECORD_KEY)
+    return append_stream(alerts, target, ALERTS_TABLE, progress)
 
-    def outliers(trips: DataFrame) -> DataFrame:
-        return beyond_norms(trips, norms, c.AGENCY, c.VALUE, threshold, key_census=history)
 
-    known = cut_lineage(outliers(history).select(RECORD_KEY))
-    arriving = outliers(_keyed_trips(raw_trips, *OUTLIER_COLUMNS))
-    alerts = first_sightings(arriving).join(known, RECORD_KEY, "left_anti").drop(RECORD_KEY)
-    return append_stream(alerts, target, ALERTS_TABLE, progress)
+def _baseline(raw_history: DataFrame, folder: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Return the history's norms and the keys of its outliers, as the first start stored them.
+
+    A restart thus neither cleans the history again nor judges a repeated batch differently.
+    """
+    spark = raw_history.sparkSession
+    tables, journal = Layer(spark, folder), Journal(spark, folder)
+    settings, stored = {"threshold": threshold}, journal.entries()
+    if not stored:
+        history = cut_lineage(_keyed_trips(raw_history, c.AGENCY, c.VALUE).distinct())
+        norms = tables.overwrite(_NORMS_TABLE, group_norms(history, c.AGENCY, c.VALUE))
+        outliers = beyond_norms(history, norms, c.AGENCY, c.VALUE, threshold)
+        tables.overwrite(_KNOWN_TABLE, outliers.select(RECORD_KEY))
+        journal.record(1, settings)
+    elif stored != [settings]:
+        raise ValueError(f"This stream began with the threshold {stored[0]['threshold']}.")
+    return tables.read(_NORMS_TABLE), tables.read(_KNOWN_TABLE)

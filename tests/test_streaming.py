@@ -123,3 +123,14 @@ def test_only_new_trips_far_from_a_known_norm_raise_an_alert(spark, arrive, targ
         arriving = arrive(c.TRIPS, *rows)
         monitors.stream_outlier_alerts(arriving, history, target, progress).awaitTermination()
     assert tuples(target.read(monitors.ALERTS_TABLE), c.TRIP_ID) == [("cheap",), ("dear",)]
+
+
+def test_alerts_keep_the_norms_of_the_first_start(spark, at_scale, arrive, target, progress):
+    history = raw_rows(spark, c.TRIPS, *(trip(str(n), f"{100 + n % 3},00") for n in range(40)))
+    for name, known in (("first", history), ("second", history.limit(0))):
+        arriving = arrive(c.TRIPS, trip(name, "900,00"))
+        monitors.stream_outlier_alerts(arriving, known, target, progress).awaitTermination()
+    assert tuples(target.read(monitors.ALERTS_TABLE), c.TRIP_ID) == [("first",), ("second",)]
+
+    with pytest.raises(ValueError, match="threshold 3.0"):
+        monitors.stream_outlier_alerts(arriving, history, target, progress, threshold=2.0)
