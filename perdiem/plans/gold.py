@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perdiem.operators.frames import row_counts
 from perdiem.plans.fact import trip_fact
-from perdiem.plans.metrics import METRICS, Metric
+from perdiem.plans.metrics import METRICS, Metric, summarize
 from perdiem.schema import LEGS, TRIPS
 from perdiem.session import run_concurrently
 from perdiem.sources.catalog import DEFAULT_SCHEMA, GoldSchema
 from perdiem.sources.layer import Layer
+from perdiem.workspace import cut_lineage
 
 FACT_TABLE = "fato_viagem"
 
@@ -26,14 +27,17 @@ def build_gold(
 ) -> DataFrame:
     """Replace the fact and the metric tables, and report the size of each.
 
-    The join runs once. Every metric then reads just its own few columns of the stored fact, which
-    also guarantees that all of them describe the same rows.
+    The join runs once. The metrics come from the stored fact, which guarantees that all describe
+    the same rows. Most share a small summary of it, and the others read just their own columns.
     """
     silver, gold = Layer(spark, silver_dir), GoldSchema(spark, catalog, schema)
     fact = gold.publish(FACT_TABLE, trip_fact(silver.read(TRIPS.table), silver.read(LEGS.table)))
 
-    def publish(metric: Metric) -> tuple[str, DataFrame]:
-        return metric.table, gold.publish(metric.table, metric.compute(fact))
+    def publish_from(keys: tuple[str, ...]) -> None:
+        source = cut_lineage(summarize(fact, keys)) if keys else fact
+        tables = {m.table: m.compute for m in metrics if m.summary_keys == keys}
+        run_concurrently(spark, lambda table: gold.publish(table, tables[table](source)), tables)
 
-    tables = {FACT_TABLE: fact, **dict(run_concurrently(spark, publish, metrics))}
-    return row_counts({gold.table_name(table): rows for table, rows in tables.items()})
+    run_concurrently(spark, publish_from, {metric.summary_keys for metric in metrics})
+    published = (FACT_TABLE, *(metric.table for metric in metrics))
+    return row_counts({gold.table_name(table): gold.read(table) for table in published})

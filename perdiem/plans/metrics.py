@@ -6,7 +6,7 @@ the functions do not sort; :data:`METRICS` tells in which order each table is to
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +27,28 @@ MEAN_COST = "custo_medio"
 MEAN_DURATION = "duracao_media_dias"
 PER_CAPITA = "gasto_per_capita"
 
+# The keys of two summaries of the fact. Each has few enough groups for any task to hold them all.
+BY_AGENCY_AND_YEAR = (c.AGENCY, c.YEAR)
+BY_KIND_OF_TRIP = (c.MONTH, c.URGENT, c.MAIN_MODE)
+
+
+def summarize(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the fact up by ``keys``. Metrics that group by some of them accept this in its place."""
+    measures = (c.VALUE, c.DURATION)
+    return fact.groupBy(*keys).agg(
+        *(F.sum(measure).alias(measure) for measure in measures),
+        *(F.count(measure).alias(f"{measure}_count") for measure in measures),
+    )
+
+
+def _trips_with(fact: DataFrame, measure: str) -> Column:
+    counted = f"{measure}_count"
+    return F.sum(counted) if counted in fact.columns else F.count(measure)
+
 
 def spend_by(fact: DataFrame, *keys: str, mean_as: str | None = None) -> DataFrame:
     """Total the spend and count the trips per group, optionally with the mean per trip."""
-    measures = [F.sum(c.VALUE).alias(c.SPEND), F.count("*").alias(c.TRIP_COUNT)]
+    measures = [F.sum(c.VALUE).alias(c.SPEND), _trips_with(fact, c.VALUE).alias(c.TRIP_COUNT)]
     totals = fact.groupBy(*keys).agg(*measures)
     return totals.withColumn(mean_as, F.try_divide(c.SPEND, c.TRIP_COUNT)) if mean_as else totals
 
@@ -97,8 +115,10 @@ def top_destinations(fact: DataFrame, size: int = TOP_LIST_SIZE) -> DataFrame:
 
 def agency_duration(fact: DataFrame) -> DataFrame:
     """Each agency's mean duration over its dated trips, and the number of all its trips."""
-    measures = [F.avg(c.DURATION).alias(MEAN_DURATION), F.count("*").alias(c.TRIP_COUNT)]
-    return fact.groupBy(c.AGENCY).agg(*measures)
+    return fact.groupBy(c.AGENCY).agg(
+        F.try_divide(F.sum(c.DURATION), _trips_with(fact, c.DURATION)).alias(MEAN_DURATION),
+        _trips_with(fact, c.VALUE).alias(c.TRIP_COUNT),
+    )
 
 
 def spend_per_traveler(fact: DataFrame) -> DataFrame:
@@ -118,11 +138,15 @@ def zscore_outliers(fact: DataFrame, threshold: float = Z_THRESHOLD) -> DataFram
 
 @dataclass(frozen=True)
 class Metric:
-    """A Gold table: its name, how it follows from the fact, and the order to read it in."""
+    """A Gold table: its name, how it follows from the fact, and the order to read it in.
+
+    With ``summary_keys`` it also follows from the fact's summary by those keys.
+    """
 
     table: str
     compute: Callable[[DataFrame], DataFrame]
     order: Callable[[], list[Column]] | None = None
+    summary_keys: tuple[str, ...] = ()
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*self.order()) if self.order else rows
@@ -136,15 +160,21 @@ def _falling(column: str) -> Callable[[], list[Column]]:
     return lambda: [F.desc(column)]
 
 
-SPEND_BY_AGENCY_YEAR = Metric("gasto_por_orgao_ano", spend_by_agency_year)
-YEARLY_TREND = Metric("evolucao_anual", yearly_trend, _rising(c.YEAR))
-AGENCY_RANKING = Metric("ranking_orgaos", agency_ranking, _falling(c.SPEND))
-AVERAGE_TRIP_COST = Metric("custo_medio_por_viagem", average_trip_cost, _falling(MEAN_COST))
+SPEND_BY_AGENCY_YEAR = Metric("gasto_por_orgao_ano", spend_by_agency_year, None, BY_AGENCY_AND_YEAR)
+YEARLY_TREND = Metric("evolucao_anual", yearly_trend, _rising(c.YEAR), BY_AGENCY_AND_YEAR)
+AGENCY_RANKING = Metric("ranking_orgaos", agency_ranking, _falling(c.SPEND), BY_AGENCY_AND_YEAR)
+AVERAGE_TRIP_COST = Metric(
+    "custo_medio_por_viagem", average_trip_cost, _falling(MEAN_COST), BY_AGENCY_AND_YEAR
+)
 TOP_TRAVELERS = Metric("top_viajantes", top_travelers, traveler_order)
-URGENT_VS_REGULAR = Metric("urgente_vs_normal", urgent_vs_regular)
-MONTHLY_SEASONALITY = Metric("sazonalidade_mensal", monthly_seasonality, _rising(c.MONTH))
-TRANSPORT_MODES = Metric("meio_transporte", transport_modes, _falling(c.SPEND))
-AGENCY_DURATION = Metric("duracao_media_por_orgao", agency_duration, _falling(MEAN_DURATION))
+URGENT_VS_REGULAR = Metric("urgente_vs_normal", urgent_vs_regular, None, BY_KIND_OF_TRIP)
+MONTHLY_SEASONALITY = Metric(
+    "sazonalidade_mensal", monthly_seasonality, _rising(c.MONTH), BY_KIND_OF_TRIP
+)
+TRANSPORT_MODES = Metric("meio_transporte", transport_modes, _falling(c.SPEND), BY_KIND_OF_TRIP)
+AGENCY_DURATION = Metric(
+    "duracao_media_por_orgao", agency_duration, _falling(MEAN_DURATION), BY_AGENCY_AND_YEAR
+)
 TOP_DESTINATIONS = Metric("top_destinos", top_destinations, destination_order)
 SPEND_PER_TRAVELER = Metric("gasto_per_capita_orgao", spend_per_traveler, _falling(PER_CAPITA))
 OUTLIERS = Metric("outliers", zscore_outliers, _falling(Z_SCORE))

@@ -45,19 +45,20 @@ def restore_files(lines: DataFrame, source_dir: str, lines_per_part: int = LINES
     of more than ``lines_per_part`` lines is written by many tasks, as a folder of parts. In a
     very large archive the parts grow, so that their number stays small enough to list and move.
     """
+    spark = lines.sparkSession
     lines_per_part = max(lines_per_part, lines.count() // MOST_PARTS)
     part = F.floor((F.col(LINE_NO) - 1) / lines_per_part).alias("part")
-    parts = lines.select(FILE_PATH, part).distinct()
-    targets = _targets(parts.collect())
+    parts = lines.select(FILE_PATH, part).distinct().toArrow()
+    targets = _targets(list(zip(*parts.to_pydict().values())))
 
     is_header = F.col(LINE_NO) == 1
-    headers = parts.join(lines.where(is_header), FILE_PATH, "left")
+    headers = spark.createDataFrame(parts).join(lines.where(is_header), FILE_PATH, "left")
     content = lines.where(~is_header).select("*", part).unionByName(headers)
     piece = F.concat_ws("-", F.sha2(FILE_PATH, 256), "part").alias("piece")
     # Casting relabels the bytes without decoding them, and the text writer passes them through.
     text = F.coalesce(F.col(LINE_BYTES).cast("string"), F.lit("")).alias("text")
 
-    storage = Storage(lines.sparkSession, source_dir)
+    storage = Storage(spark, source_dir)
     with storage.staging_folder(source_dir) as staging:
         (
             content.select(piece, LINE_NO, text)
