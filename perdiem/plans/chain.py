@@ -1,7 +1,7 @@
 """Bronze, Silver and Gold in one run that can be retried and resumed.
 
 Every stage replaces its tables whole and reads only the stored tables of the stage before. To
-repeat a stage is therefore always safe, and a finished stage never needs repeating.
+repeat a stage is therefore always safe, and a finished one is skipped while its tables last.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perdiem.operators.dedup import greatest_per_key
 from perdiem.plans.bronze import build_bronze
-from perdiem.plans.gold import build_gold
+from perdiem.plans.gold import FACT_TABLE, build_gold
 from perdiem.plans.silver import build_silver
-from perdiem.sources.catalog import DEFAULT_SCHEMA
+from perdiem.sources.catalog import DEFAULT_SCHEMA, GoldSchema
 from perdiem.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,7 @@ class Stage:
 
     name: str
     run: Callable[[], DataFrame]
+    still_stored: Callable[[], bool] = lambda: True
 
 
 def layer_stages(
@@ -53,10 +56,14 @@ def layer_stages(
         report = build_silver(spark, bronze_dir, silver_dir)
         return report.withColumnRenamed("rows_after", "row_count")
 
+    def still_published() -> bool:
+        # Spark's default catalog forgets its tables when the session ends.
+        return GoldSchema(spark, catalog, schema).exists(FACT_TABLE)
+
     return [
         Stage("bronze", lambda: build_bronze(spark, source_dir, bronze_dir)),
         Stage("silver", silver),
-        Stage("gold", lambda: build_gold(spark, silver_dir, catalog, schema)),
+        Stage("gold", lambda: build_gold(spark, silver_dir, catalog, schema), still_published),
     ]
 
 
@@ -66,7 +73,7 @@ def run_stages(
     journal_dir: str,
     retries: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Run in order the stages that the journal does not show as done, and report all tables.
+    """Run the stages in order from the first one that is not done, and report all tables.
 
     ``retries`` allows each named stage that many further attempts in this call. When they are
     used up its error is raised, and later stages do not start.
@@ -77,7 +84,9 @@ def run_stages(
 
     journal = Journal(spark, journal_dir)
     earlier = journal.entries()
-    done = {entry["stage"] for entry in earlier if entry["outcome"] == SUCCEEDED}
+    outcomes = {entry["stage"]: entry["outcome"] for entry in earlier}
+    finished = takewhile(lambda s: outcomes.get(s.name) == SUCCEEDED and s.still_stored(), stages)
+    done = {stage.name for stage in finished}
     attempts = Counter(entry["stage"] for entry in earlier)
 
     for stage in stages:
@@ -93,12 +102,13 @@ def run_stages(
                 retries_left -= 1
                 log.warning("Stage %s failed and starts again: %r", stage.name, error)
 
-    return (
+    stored = (
         read_attempts(spark, journal_dir)
         .where(F.col("outcome") == SUCCEEDED)
         .select("*", F.explode("row_counts").alias("table_name", "row_count"))
         .select("stage", "table_name", F.col("attempt").alias("stage_attempts"), "row_count")
     )
+    return greatest_per_key(stored, ["stage", "table_name"])
 
 
 def _attempt(stage: Stage, attempt: int, journal: Journal, entry_no: int) -> None:

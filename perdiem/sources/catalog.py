@@ -31,6 +31,9 @@ class GoldSchema:
     def full_name(self, table: str) -> str:
         return _quoted(self.catalog, self.schema, self.table_name(table))
 
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.full_name(table))
 

@@ -57,6 +57,15 @@ def test_a_failed_stage_blocks_the_next_until_the_run_is_resumed(spark, stages,
     assert len(started) == 5
 
 
+def test_a_stage_whose_tables_are_gone_runs_again_with_later_ones(spark, stages, started, tmp_path):
+    bronze, silver, gold = stages()
+    run_stages(spark, [bronze, silver, gold], str(tmp_path))
+    emptied = Stage("silver", silver.run, still_stored=lambda: False)
+    report = run_stages(spark, [bronze, emptied, gold], str(tmp_path))
+    assert started[3:] == ["silver", "gold"]
+    assert tuples(report, "stage", "stage_attempts") == [("bronze", 1), ("gold", 2), ("silver", 2)]
+
+
 def test_retries_for_a_mistyped_stage_are_refused(spark, stages, started, tmp_path):
     with pytest.raises(ValueError, match="sliver"):
         run_stages(spark, stages(), str(tmp_path), {"sliver": 1})
