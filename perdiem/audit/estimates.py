@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from perdiem import schema as c
 from perdiem.audit.outliers import PROFILE_LEVELS
 
+# The sketches of all tasks are first merged in this many groups, so that no task gets them all.
+_MERGE_GROUPS = 256
+
 
 def distinct_travelers(trips: DataFrame, precision_bits: int = 15) -> DataFrame:
     """Estimate each agency's yearly number of travellers, and the spend per traveller.
@@ -48,11 +51,20 @@ def frequent_destinations(
     margin = tolerance / 2
     candidates, tracked = math.ceil(1 / (share - tolerance)), math.ceil(3.5 / margin)
     places = legs.where(F.col(c.TO_CITY).isNotNull()).select(c.TO_CITY, c.TO_STATE)
+    items = places.select(F.to_json(F.struct("*")).alias("place"))
+    partial = [
+        F.count("*").alias("legs"),
+        F.expr(f"approx_top_k_accumulate(place, {tracked})").alias("sketch"),
+    ]
+    sketches = items.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(*partial)
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        places.select(F.to_json(F.struct("*")).alias("place"))
+        sketches.select("legs", "sketch")
+        # Spark fails to merge no sketches at all, so there is always an empty one.
+        .union(items.limit(0).agg(*partial))
         .agg(
-            F.count("*").alias("all_legs"),
-            F.expr(f"approx_top_k(place, {candidates}, {tracked})").alias("leading"),
+            F.sum("legs").alias("all_legs"),
+            F.expr(f"approx_top_k_estimate({merged}, {candidates})").alias("leading"),
         )
         .select("all_legs", F.inline("leading"))
         .where(F.col("count") >= (share - margin) * F.col("all_legs"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -103,7 +104,12 @@ def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the listed queries on a Bronze or Silver folder."""
-    return QUERIES[args.query](spark, args.data)
+    query = QUERIES[args.query]
+    if args.year is None:
+        return query(spark, args.data)
+    if "year" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.query} covers all years and takes no --year.")
+    return query(spark, args.data, year=args.year)
 
 
 def _append(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -194,6 +200,7 @@ _ARGUMENTS = {
     "--retries": {**_PAIRS, "metavar": "STAGE=N", "help": "further attempts allowed to a stage"},
     "--run-id": {"help": "name of the run; that of a stopped run resumes it"},
     "--export": {"metavar": "FOLDER", "help": "also export the metrics to this folder"},
+    "--year": {"type": int, "help": "the first year that a model judges, or the one to forecast"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '5 minutes'"},
     "--conf": {**_PAIRS, "metavar": "KEY=VALUE", "help": "a Spark setting"},
     "--output": {"metavar": "FOLDER", "help": "write the result as Parquet to this new folder"},
@@ -214,7 +221,7 @@ _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {
     "store": (_store, ("bronze", "target")),
     "history": (_history, ("bronze", "target")),
     "chart": (_chart, ("chart", *_CATALOG, *_RESULT)),
-    "query": (_query, ("query", "data", *_RESULT)),
+    "query": (_query, ("query", "data", "--year", *_RESULT)),
     "append": (_append, ("source", "bronze", *_RESULT)),
     "merge": (_merge, ("table", "load", "silver")),
     "upsert": (_upsert, ("load", "target")),

@@ -16,15 +16,16 @@ FIRST_JUDGED_YEAR = 2024
 FORECAST_YEAR = 2026
 
 
-def trip_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each recent trip the cost that earlier years would lead one to expect."""
-    return expected_costs(Records(spark, data_dir).fact(c.AGENCY, c.JOB_TITLE), FIRST_JUDGED_YEAR)
+def trip_cost_model(spark: SparkSession, data_dir: str, year: int = FIRST_JUDGED_YEAR) -> DataFrame:
+    """Give each trip from a year on the cost that earlier years would lead one to expect."""
+    return expected_costs(Records(spark, data_dir).fact(c.AGENCY, c.JOB_TITLE), year)
 
 
-def urgent_trip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each recent trip its probability of being declared urgent."""
-    fact = Records(spark, data_dir).fact(c.AGENCY, c.JOB_TITLE)
-    return urgency_probabilities(fact, FIRST_JUDGED_YEAR)
+def urgent_trip_model(
+    spark: SparkSession, data_dir: str, year: int = FIRST_JUDGED_YEAR
+) -> DataFrame:
+    """Give each trip from a year on its probability of being declared urgent."""
+    return urgency_probabilities(Records(spark, data_dir).fact(c.AGENCY, c.JOB_TITLE), year)
 
 
 def traveler_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,11 @@ def traveler_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_travelers(Records(spark, data_dir).trips(c.CPF, c.NAME))
 
 
-def agency_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def agency_spend_forecast(
+    spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR
+) -> DataFrame:
     """Forecast each agency's monthly spend for a year, beside what it really spent."""
-    return forecast_monthly_spend(Records(spark, data_dir).trips(c.AGENCY), FORECAST_YEAR)
+    return forecast_monthly_spend(Records(spark, data_dir).trips(c.AGENCY), year)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

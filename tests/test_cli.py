@@ -72,6 +72,14 @@ def test_reports_and_the_gate_run_on_silver(spark, run, bronze, tmp_path):
     assert tuples(sizes) == [("viagem_aprovada", 1), ("viagem_quarentena", 1)]
 
 
+def test_only_models_take_a_year(spark, run, bronze, tmp_path):
+    run("query", "agency_spend_forecast", bronze, "--year", 2021, "--output", tmp_path / "forecast")
+    months = tuples(spark.read.parquet(f"{tmp_path}/forecast"), c.MONTH, "forecast_spend")
+    assert {month: spend for month, spend in months if spend} == pytest.approx({3: 1000, 4: 50})
+    with pytest.raises(SystemExit, match="takes no --year"):
+        run("query", "route_flows", bronze, "--year", 2021)
+
+
 def test_a_load_is_folded_into_stored_tables(spark, run, bronze, tmp_path):
     target = Layer(spark, str(tmp_path))
     run("merge", c.PAYMENTS.table, bronze, tmp_path)
