@@ -28,10 +28,11 @@ def with_sort_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.select("*", sort_key(rows, key))
 
 
-def digest(rows: DataFrame, columns: Iterable[str]) -> Column:
+def digest(rows: DataFrame, columns: Iterable[str], optional: Iterable[str] = ()) -> Column:
     """Return a SHA-256 of whole values that is equal in two rows when all ``columns`` are.
 
-    Text is preceded by its length, so that no value can blend into the next or pose as null.
+    Text is preceded by its length, so that no value can blend into the next or pose as null. The
+    ``optional`` text columns count too, but where one is null the digest is as if it were absent.
     """
 
     def written(value: Column) -> Column:
@@ -43,5 +44,7 @@ def digest(rows: DataFrame, columns: Iterable[str]) -> Column:
             parts += [written(F.octet_length(name)), F.col(name)]
         else:
             parts.append(written(_AS_NUMBER.get(types[name], F.col)(name)))
+    for name in sorted(optional):
+        parts.append(F.concat(F.lit(f"{name}="), written(F.octet_length(name)), F.lit(":"), name))
     # Known to be non-null, it is not computed a second time for the null check of a join.
     return F.coalesce(F.unhex(F.sha2(F.concat_ws(":", *parts), 256)), F.lit(b""))

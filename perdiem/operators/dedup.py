@@ -15,9 +15,14 @@ TEXT_DIGEST = "text_digest"
 RECORD_KEY = "record_key"
 
 
-def with_record_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the ``record_key``: 32 bytes that stand in for ``columns`` in shuffles and in state."""
-    return rows.withColumn(RECORD_KEY, digest(rows, columns))
+def with_record_key(
+    rows: DataFrame, columns: Sequence[str], optional: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``record_key``: 32 bytes that stand in for the columns in shuffles and in state.
+
+    A stored key stays valid when the table later gains one of the ``optional`` columns.
+    """
+    return rows.withColumn(RECORD_KEY, digest(rows, columns, optional))
 
 
 def drop_copies(rows: DataFrame, provenance: Sequence[str]) -> DataFrame:

@@ -54,7 +54,8 @@ def stream_bronze(
 def keyed_records(raw: DataFrame, entity: Entity) -> DataFrame:
     """Type raw rows and add the compact key by which state remembers having seen them."""
     rows = typed(raw, entity)
-    return with_record_key(rows, business_columns(rows))
+    further = [name for name in business_columns(rows) if name not in entity.columns]
+    return with_record_key(rows, list(entity.columns), optional=further)
 
 
 def first_sightings(keyed: DataFrame) -> DataFrame:

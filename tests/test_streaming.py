@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from perdiem import schema as c
 from perdiem.incremental.bronze_history import BronzeHistory
@@ -84,6 +85,16 @@ def test_a_copy_is_dropped_however_late_and_a_late_record_is_not(spark, arrive,
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_copy_is_still_known_after_bronze_has_gained_a_column(arrive, target, progress):
+    first = arrive(c.PAYMENTS, payment("1", "1,00"))
+    stream_silver(first, c.PAYMENTS, target, progress).awaitTermination()
+
+    remarks = F.explode(F.array(F.lit(None), F.lit(""), F.lit("nova")))
+    wider = arrive(c.PAYMENTS, payment("1", "1,00")).withColumn(c.REMARK, remarks)
+    stream_silver(wider, c.PAYMENTS, target, progress).awaitTermination()
+    assert tuples(target.read(c.PAYMENTS.table), c.REMARK) == [(None,), ("",), ("nova",)]
+
+
 def test_monthly_spend_follows_late_and_repeated_trips(arrive, target, progress):
     def after(*rows: dict) -> list[tuple]:
         monitors.stream_monthly_spend(arrive(c.TRIPS, *rows), target, progress).awaitTermination()
