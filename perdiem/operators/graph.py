@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perdiem.functions.keys import SORT_KEY, with_sort_key
 from perdiem.operators.joins import HotKeys, find_hot_keys, fits_broadcast, salted_join
-from perdiem.workspace import cut_lineage
+from perdiem.workspace import Scratch, cut_lineage
 
 _POOL = -1
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -20,9 +20,10 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     """Group the members that share a ``link`` value, directly or through chains of any length.
 
     Returns each member of a group of two or more, with the group's ``least`` member and its
-    ``group_size``. A link joins its members to one of them, not each to each.
+    ``group_size``. A link joins its members to one of them, not each to each. Repeated memberships
+    collapse before the first shuffle, since equal rows would all get the same salt.
     """
-    memberships = with_sort_key(cut_lineage(memberships.select(member, link)), link)
+    memberships = with_sort_key(cut_lineage(memberships.select(member, link).distinct()), link)
     anchors = (
         memberships.groupBy(SORT_KEY, link)
         .agg(F.min(member).alias("target"), F.count("*").alias("uses"))
@@ -45,22 +46,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pseudo-random order. A star collapses at once and any other shape shrinks by a constant factor,
     so even a long chain takes a logarithmic number of steps. The merges are then traced back.
     """
-    links = cut_lineage(_both_directions(edges))
-    steps: list[tuple[DataFrame, int]] = []
-    while size := links.count():
-        hubs = find_hot_keys(links, "node", size)
-        leaders = cut_lineage(_choose_leaders(links, hubs, seed=len(steps)))
-        steps.append((leaders, size))
-        links = cut_lineage(_links_between_leaders(links, leaders, hubs))
-
+    spark = edges.sparkSession
+    links = _both_directions(edges)
     components = links.select("node", F.col("neighbor").alias("component")).limit(0)
-    for leaders, size in reversed(steps):
-        of_leader = components.withColumnRenamed("node", "leader")
-        crowded = find_hot_keys(leaders, "leader", size)
-        components = salted_join(leaders, of_leader, "leader", crowded, "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return cut_lineage(components)
+    steps: list[tuple[DataFrame, int]] = []
+    with Scratch(spark) as merges:
+        current = Scratch(spark)
+        links = current.store(links)
+        while size := links.count():
+            hubs = find_hot_keys(links, "node", size)
+            leaders = merges.store(_choose_leaders(links, hubs, seed=len(steps)))
+            steps.append((leaders, size))
+            superseded, current = current, Scratch(spark)
+            links = current.store(_links_between_leaders(links, leaders, hubs))
+            superseded.release()
+        current.release()
+
+        for leaders, size in reversed(steps):
+            of_leader = components.withColumnRenamed("node", "leader")
+            crowded = find_hot_keys(leaders, "leader", size)
+            components = salted_join(leaders, of_leader, "leader", crowded, "left").select(
+                "node", F.coalesce("component", "leader").alias("component")
+            )
+        return cut_lineage(components)
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:

@@ -89,12 +89,21 @@ class Storage:
         overwrite = getattr(self._hadoop, "Options$Rename").values()[1:]
         self._hadoop.FileUtil.rename(self._fs, self._path(source), self._path(target), overwrite)
 
-    def scratch_folder(self, parent: str) -> str:
-        """Make a new folder in ``parent`` that is removed when the application ends."""
+    def scratch_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Make a new folder in ``parent`` that is removed when the application ends.
+
+        Returns it with a function that removes it sooner.
+        """
         folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+        made = self._path(folder)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+
+        def remove() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return folder, remove
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,20 +32,39 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+class Scratch:
+    """A new folder in the shared folder, removed when released or else when the application ends.
+
+    As a context manager it is released at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession):
+        shared = shared_folder(spark)
+        self.folder, self.release = Storage(spark, shared).scratch_folder(shared)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release()
+
+    def store(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+        """Compute ``rows`` once into a Parquet table and continue from there.
+
+        Unlike a checkpoint, a table can be read column by column, and Spark knows its true size.
+        A checkpoint keeps the estimate of its plan, which joins in a loop multiply until planning
+        stalls.
+        """
+        table = f"{self.folder}/rows-{uuid.uuid4().hex}"
+        rows.write.options(**(options or {})).parquet(table)
+        return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path below the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder that is removed when the application ends."""
+    return f"{Scratch(spark).folder}/{label}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder and continue from there.
-
-    Unlike a checkpoint, a table can be read column by column, and Spark knows its true size. A
-    checkpoint keeps the estimate of its plan, which joins in a loop multiply until planning stalls.
-    The table is removed when the application ends.
-    """
-    spark = rows.sparkSession
-    shared = shared_folder(spark)
-    folder = f"{Storage(spark, shared).scratch_folder(shared)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Store ``rows`` in the shared folder until the application ends and continue from there."""
+    return Scratch(rows.sparkSession).store(rows)
