@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perdiem.llm import arrays
+
 ROW = "row"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -39,3 +43,13 @@ def lower_ascii(value: Column) -> Column:
     """Lower-case A-Z and nothing else. Pure ASCII takes the much faster built-in."""
     by_letter = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
     return F.when(F.octet_length(value) == F.length(value), F.lower(value)).otherwise(by_letter)
+
+
+def per_text(judge: Callable[[pa.Array], pa.Array], result_type: str, texts: Column) -> Column:
+    """Apply a vectorised function to whole texts, in slices that bound its working memory."""
+
+    def in_slices(values: pa.Array) -> pa.Array:
+        parts = arrays.slices([pa.record_batch({"text": values})])
+        return pa.concat_arrays([judge(part["text"]) for part in parts])
+
+    return F.arrow_udf(in_slices, result_type)(F.coalesce(texts, F.lit("")))

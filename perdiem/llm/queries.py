@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from perdiem.llm import exact_dedup, mixing
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from perdiem.llm import (
+    corpus,
+    exact_dedup,
+    jaccard,
+    language,
+    mixing,
+    pieces,
+    quality,
+    repeats,
+    token_store,
+    toxicity,
+)
+from perdiem.workspace import new_folder
+
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 0
 
 _SOURCE_NUMBERS = {"web": range(0, 10), "news": range(10, 16), "books": range(16, 20)}
 
@@ -25,6 +44,49 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """Return the path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Tell whether the CRC-32 of a row's id, as text, leaves this remainder; false without an id."""
+    return (F.crc32(corpus.doc_id().cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Fit the quality classifier on two thirds of the labels, sparing the rest to measure it."""
+    return quality.fit_quality(docs, labels.where(~in_fold(1, 3)))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles, or are chained by such."""
+    similarity = jaccard.Similarity(words=4, jaccard=0.85)
+    return jaccard.near_duplicate_groups(read_documents(spark, data_dir), similarity)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what each document loses when all passages that occur twice are removed."""
+    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, and mark those whose labels the model has not seen."""
+    docs = read_documents(spark, data_dir)
+    model = quality_model(docs, read_labels(spark, data_dir))
+    return _predictions(docs, in_fold(1, 3), model.score(corpus.text()))
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which of its exact copies stays."""
     return exact_dedup.copy_groups(read_documents(spark, data_dir))
@@ -33,3 +95,45 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every use of a document in the mixture of the training recipe."""
     return mixing.mixture(read_documents(spark, data_dir), TRAINING_RECIPE)
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with SentencePiece, and check that it decodes to its text."""
+    model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return pieces.encode_documents(read_documents(spark, data_dir), model_file)
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store all documents as token ids, and describe each as it is read back from the files."""
+    folder, tokenizer = new_folder(spark, "tokens"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    token_store.write_tokens(read_documents(spark, data_dir), folder, tokenizer, END_ID)
+    checksum = token_store.ids_crc32(F.col("token_ids")).alias("ids_crc32")
+    return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's language, having learned from two thirds of them."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
+    found = language.fit_languages(docs.where(~held_out)).identify(corpus.text())
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learned from four fifths of them.
+
+    Their toxic labels are the confirmed examples. The other labels only tell the toxic share.
+    """
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    labels = read_labels(spark, data_dir).where(~held_out & F.col("toxic").isin(0, 1))
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.fit_toxicity(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    return _predictions(docs, held_out, model.score(corpus.text()))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
