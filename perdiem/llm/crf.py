@@ -12,8 +12,8 @@ import numpy as np
 from perdiem.llm import arrays
 from perdiem.llm.training import adam, sigmoid
 
-_STEPS = 150
-_RATE = 0.1
+_STEPS = 80
+_RATE = 0.2
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def _beliefs(evidence: np.ndarray, passage: np.ndarray, place: np.ndarray) -> np
     products = np.where(place > 0, passage[:, :, None], 1.0) * evidence.T
     span, later = 1, np.flatnonzero(place > 0)
     while len(later):
-        before, own = products[:, :, later - span], products[:, :, later]
+        before, own = products.take(later - span, axis=2), products.take(later, axis=2)
         joined = before[:, :1] * own[0] + before[:, 1:] * own[1]
         products[:, :, later] = joined / (joined[0, 0] + joined[0, 1])
         span *= 2

@@ -8,6 +8,7 @@ come out as they went in, and an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from perdiem.llm import arrays, corpus
+from perdiem.llm import arrays, corpus, word_cache
 from perdiem.llm.viterbi import StreamingViterbi, Vocabulary
 
 _BLANK_MARK = "▁"
@@ -29,20 +30,18 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     it, or where it holds U+2581, the mark for a blank. No start or end id is added. Only this
     process reads ``model_file``.
     """
-    model = Path(model_file).read_bytes()
+    codec = word_cache.per_worker(docs.sparkSession, PieceCodec, Path(model_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
-        for batch in arrays.slices(batches):
-            codec = codec or PieceCodec(model)
+        for batch in arrays.slices(batches, word_cache.SLICE_BYTES):
             texts = arrays.strings(batch["text"])
-            ids = codec.encode(texts)
+            ids = codec().encode(texts)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "token_ids": ids,
                     "n_tokens": ids.value_lengths().cast(pa.int64()),
-                    "round_trip": [text == back for text, back in zip(texts, codec.decode(ids))],
+                    "round_trip": [text == back for text, back in zip(texts, codec().decode(ids))],
                 }
             )
 
@@ -56,12 +55,11 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     Control ids give nothing, null ids and those outside the model give the unknown piece, and
     bytes that form no character give U+FFFD.
     """
-    model = Path(model_file).read_bytes()
+    codec = word_cache.per_worker(encoded.sparkSession, PieceCodec, Path(model_file).read_bytes())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
         for batch in batches:
-            texts = pa.array(codec.decode(batch["token_ids"]), pa.string())
+            texts = pa.array(codec().decode(batch["token_ids"]), pa.string())
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array()).alias("token_ids")
@@ -75,14 +73,20 @@ class PieceCodec:
     def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model)
         self._pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
-        self._search = StreamingViterbi(self._vocabulary())
         self._surfaces = pa.array(map(self._surface, range(len(self._pieces))), pa.large_binary())
         self._adds_blank = self._model.normalize("a").startswith(_BLANK_MARK)
 
+        vocabulary = self._vocabulary()
+        search = StreamingViterbi(vocabulary)
+        self._words = word_cache.WordCache(lambda words: list(map(search.encode, words)))
+        self._parting = _parting_pairs(vocabulary)
+
     def encode(self, texts: list[str]) -> pa.ListArray:
-        encoded = [self._search.encode(self._model.normalize(text)) for text in texts]
-        offsets = arrays.offsets_of([len(ids) for ids in encoded]) // 4
-        return arrays.lists(np.frombuffer(b"".join(encoded), np.int32), offsets)
+        """Between two bytes that no piece joins all paths meet, so the search can start afresh."""
+        normalised = [self._model.normalize(text).replace(_BLANK_MARK, " ") for text in texts]
+        data, offsets = arrays.flat_bytes(pa.array(normalised, pa.large_string()))
+        parted = self._parting[np.roll(data, 1).astype(np.uint16) << 8 | data]
+        return arrays.lists(*self._words.ids(data, offsets, parted))
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -90,7 +94,7 @@ class PieceCodec:
         data, byte_offsets = arrays.flat_bytes(self._surfaces.take(ids))
         offsets = arrays.offsets_of(lists.value_lengths().to_numpy()).tolist()
         texts = []
-        for start, end in zip(offsets, offsets[1:]):
+        for start, end in pairwise(offsets):
             first = np.searchsorted(byte_offsets, byte_offsets[start], "right") - 1
             added = self._adds_blank and first < end and self._pieces[ids[first]][0] == _BLANK_MARK
             content = data[byte_offsets[start] + added : byte_offsets[end]]
@@ -108,7 +112,8 @@ class PieceCodec:
         model, numbers = self._model, list(range(len(self._pieces)))
         tests = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         special = np.any([test(numbers) for test in tests], axis=0)
-        ids = {self._pieces[number]: number for number in np.flatnonzero(~special).tolist()}
+        ordinary = np.flatnonzero(~special).tolist()
+        ids = {self._pieces[number].replace(_BLANK_MARK, " "): number for number in ordinary}
         scores = dict(zip(ids, model.get_score(list(ids.values()))))
         byte_ids = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
         byte_ids = byte_ids if all(model.is_byte(byte_ids)) else ()
@@ -121,3 +126,11 @@ class PieceCodec:
         except RuntimeError:
             return True
         return False
+
+
+def _parting_pairs(vocabulary: Vocabulary) -> np.ndarray:
+    """Mark the pairs of bytes that occur in no piece and whose second starts a character."""
+    parting = np.tile((np.arange(256) & 0xC0) != 0x80, 256)
+    pairs = (pair for piece in vocabulary.ids for pair in pairwise(piece.encode()))
+    parting[[first << 8 | second for first, second in pairs]] = False
+    return parting

@@ -27,6 +27,8 @@ from perdiem.llm.training import SampleBound, labelled_sample
 GOOD_FROM = 0.5
 
 _PENALTY = 1.0
+# Each line counts as having this much plain text more, so that a short one gives no extreme shares.
+_PLAIN_BYTES, _PLAIN_WORDS = 30, 5
 _LINES = "doc_id long, lines array<struct<start: long, end: long, good: double>>"
 
 # The kinds of byte whose shares describe a line. The rest of ASCII counts as symbols.
@@ -94,7 +96,7 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(rows=3_000)
 ) -> QualityModel:
     """Learn from a sample, within ``bound``, of the documents with a ``quality`` of 0 or 1.
 
@@ -118,11 +120,15 @@ def fit_quality(
 
 
 def _with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Add the features of the lines before and after, or the line's own at an end, and a bias."""
+    """Add the features of the lines before and after, or the line's own at an end.
+
+    Two biases follow: one for every line, and one that a chain gets once.
+    """
     line, owner = np.arange(len(features)), arrays.owners(offsets)
     before = np.maximum(line - 1, offsets[owner])
     after = np.minimum(line + 1, offsets[owner + 1] - 1)
-    return np.hstack([features, features[before], features[after], np.ones((len(line), 1))])
+    biases = [np.ones(len(line)), before == line]
+    return np.column_stack([features, features[before], features[after], *biases])
 
 
 def _lines(texts: pa.Array) -> _Lines:
@@ -132,16 +138,18 @@ def _lines(texts: pa.Array) -> _Lines:
     filled = visible[ends] > visible[starts]
     starts, ends = starts[filled], ends[filled]
 
+    offsets = np.searchsorted(starts, text_offsets)
+    owner = arrays.owners(offsets)
     features = np.column_stack(
         [
             np.log(ends - starts),
+            1 / np.diff(offsets)[owner],
             np.isin(data[ends - 1], _SENTENCE_ENDS),
             _kind_shares(data, starts, ends),
             *_word_features(data, text_offsets, starts),
         ]
     )
-    offsets = np.searchsorted(starts, text_offsets)
-    text_start = text_offsets[arrays.owners(offsets)]
+    text_start = text_offsets[owner]
     return _Lines(starts - text_start, ends - text_start, features, offsets)
 
 
@@ -151,7 +159,8 @@ def _kind_shares(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     kinds = len(_KINDS) + 1
     cells = arrays.owners(bounds) * kinds + _KIND_OF_BYTE[data]
     counts = np.bincount(cells, minlength=(len(bounds) - 1) * kinds).reshape(-1, kinds)
-    return counts[1::2] / (ends - starts)[:, None]
+    counts[:, 0] += _PLAIN_BYTES
+    return counts[1::2] / (ends - starts + _PLAIN_BYTES)[:, None]
 
 
 def _word_features(
@@ -176,6 +185,6 @@ def _word_features(
     echoes[third] = 1 - 1 / uses[trigram]
 
     line = arrays.owners(np.append(np.searchsorted(starts, line_starts), len(starts)))
-    n_words = np.maximum(np.bincount(line, minlength=len(line_starts)), 1)
+    n_words = np.bincount(line, minlength=len(line_starts)) + _PLAIN_WORDS
     values = [np.log(ends - starts), is_common, stutters, echoes]
     return [np.bincount(line, value, len(line_starts)) / n_words for value in values]

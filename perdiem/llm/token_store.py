@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perdiem.llm import arrays, corpus
+from perdiem.llm import arrays, corpus, word_cache
 from perdiem.llm.tokenizing import TextEncoder
 from perdiem.operators.joins import lookup
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, shard_start long"
-_ENCODED_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -59,13 +58,13 @@ def write_tokens(
     alone. Null ids come first, rows with one id follow a hash of their text, and repeated rows are
     all stored. An empty table gives an empty store. Only this process reads ``tokenizer_file``.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    spark = docs.sparkSession
+    encoder = word_cache.per_worker(spark, TextEncoder, Path(tokenizer_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
-        for batch in arrays.slices(batches, _ENCODED_BYTES):
-            encoder = encoder or TextEncoder(definition)
-            ids, offsets = encoder.encode(batch["text"])
+        written = 0
+        for batch in arrays.slices(batches, word_cache.SLICE_BYTES):
+            ids, offsets = encoder().encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch(
                 {
@@ -88,7 +87,7 @@ def write_tokens(
         .write.options(**layout.options())
         .orc(f"{folder}/tokens")
     )
-    sizes = _stored(docs.sparkSession, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    sizes = _stored(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     sizes.select("shard", start.alias("shard_start")).write.orc(f"{folder}/shards")
 

@@ -1,4 +1,4 @@
-"""Token ids from a file of the ``tokenizers`` library, asking it only once about each word."""
+"""Token ids from a file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
@@ -10,10 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from perdiem.llm import arrays
-
-_REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 150
-_WORDS_PER_CALL = 512
+from perdiem.llm.word_cache import WordCache
 
 _IS_ASCII_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 # White space is an ASCII byte up to the blank, or starts with one of these four bytes in UTF-8.
@@ -23,48 +20,30 @@ _STARTS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 class TextEncoder:
     """Gives the library's ids for whole texts, with no special tokens added or recognised.
 
-    A plain byte-level tokenizer never joins words, so for it each distinct word is encoded once
-    and remembered, within a bounded memory. Any other tokenizer gets the texts as they are.
+    A plain byte-level tokenizer never joins words, so it is asked only once about each distinct
+    word. Any other tokenizer gets the texts as they are.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes):
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = WordCache(self._encode_words) if _keeps_words_apart(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the 32-bit ids of all texts, end to end, and their offsets."""
-        if not self._by_word:
-            encode = self._tokenizer.encode
-            each = [encode(text, add_special_tokens=False).ids for text in arrays.strings(texts)]
-            return np.fromiter(chain(*each), np.int32), arrays.offsets_of(list(map(len, each)))
-
-        data, offsets = arrays.flat_bytes(texts)
-        cuts = _word_bounds(data, offsets)
-        words = arrays.binaries(data, cuts).dictionary_encode()
-        of_distinct = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = arrays.flat_bytes(of_distinct.take(words.indices))
-        return ids.view(np.int32), word_offsets[np.searchsorted(cuts, offsets)] // 4
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [self._known[word] for word in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
+        if self._words:
+            data, offsets = arrays.flat_bytes(texts)
+            return self._words.ids(data, offsets, _word_starts(data))
+        encode = self._tokenizer.encode
+        each = [encode(text, add_special_tokens=False).ids for text in arrays.strings(texts)]
+        return np.fromiter(chain(*each), np.int32), arrays.offsets_of(list(map(len, each)))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, arrays.binaries(ids, offsets).to_pylist()))
-        self._known_bytes += sum(map(len, words)) + ids.nbytes + _BYTES_PER_ENTRY * len(words)
+        return arrays.binaries(np.array(encoding.ids, np.int32), offsets).to_pylist()
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -76,14 +55,13 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     return plain.items() <= splitter.items() and all(token.special for token in added)
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Find places where the byte-level pattern splits, whatever comes before or after.
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Mark places where the byte-level pattern splits, whatever comes before or after.
 
     These are a blank before a visible character, and the step from a letter to other ASCII.
     """
     letter = _IS_ASCII_LETTER[data]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
-    cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    cut[offsets] = True
-    return np.flatnonzero(cut)
+    starts = np.zeros(len(data), bool)
+    starts[:-1] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
+    starts[1:] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    return starts

@@ -5,8 +5,8 @@ from the loss on unlabelled text estimates the loss on clean text. A model can d
 below zero by memorising, so it is kept non-negative (Kiryo et al., 2017).
 
 The classifier is linear in the words and word stems that toxic texts use markedly more often.
-A null or empty text has none and gets the score of harmless text. Each row is scored alone, so
-null ids and repeated rows need no rule. Without confirmed examples every text scores 0.
+A null, empty or wordless text scores 0, as does every text if there were no confirmed examples.
+Each row is scored alone, so null ids and repeated rows need no rule.
 """
 
 from __future__ import annotations
@@ -67,7 +67,9 @@ class ToxicityModel:
         return corpus.per_text(self._scores, "double", text)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_vectors(texts).over(self.vocabulary).margins(self.weights)))
+        vectors = _vectors(texts)
+        has_words = np.bincount(vectors.rows, minlength=vectors.size) > 0
+        return pa.array(has_words * sigmoid(vectors.over(self.vocabulary).margins(self.weights)))
 
 
 def fit_toxicity(

@@ -15,12 +15,12 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
+from os.path import commonprefix
 
 import numpy as np
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_STEPS = 400_000
+_REMEMBERED_STEPS = 500_000
 _REMEMBERED_TEXT = 64
 
 
@@ -53,7 +53,8 @@ class Vocabulary:
         return parts
 
 
-class _Path(NamedTuple):
+@dataclass(slots=True, eq=False)
+class _Path:
     """The best way from the last committed boundary to a later one, as a chain of backpointers."""
 
     score: float = 0.0
@@ -61,9 +62,6 @@ class _Path(NamedTuple):
     before: _Path | None = None
     first: str = ""
 
-    def then(self, piece: str, gain: float) -> _Path:
-        return _Path(self.score + gain, piece, self, self.first or piece)
-
     def pieces(self) -> list[str]:
         pieces, path = [], self
         while path.before is not None:
@@ -72,21 +70,21 @@ class _Path(NamedTuple):
         return pieces[::-1]
 
 
-class _Window(NamedTuple):
-    """The state of the search.
-
-    ``survivors`` pairs the text read since each open boundary with the path to it. The whole
-    uncommitted ``text`` determines them, so while it is short it names the window, and ``steps``
-    remembers the next window and the committed ids for each character seen to follow.
-    """
+# The text read since each boundary that is still open, and the path to that boundary.
+_Survivors = list[tuple[str, _Path]]
 
-    text: str | None
-    survivors: list[tuple[str, _Path]]
-    steps: dict[str, tuple[_Window, bytes]]
+# The state of the search. Under _STATE it has the uncommitted text, if that is short, and the
+# survivors. Under each character seen to follow, it has the next window and the ids committed on
+# the way. As a plain dictionary, a known step costs one lookup.
+_Window = dict[str, tuple]
+_STATE = ""
 
 
 class StreamingViterbi:
-    """An encoder that gets faster with use, as it remembers a bounded number of its steps."""
+    """An encoder that gets faster with use, as it remembers a bounded number of its steps.
+
+    The uncommitted text determines the survivors, so equal texts share one window.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -94,6 +92,7 @@ class StreamingViterbi:
         self._unknown_score = min(vocabulary.scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._windows: dict[str, _Window] = {}
         self._neighbours: dict[tuple[str, str], bool] = {}
+        self._packed_ids: dict[tuple[str, ...], bytes] = {}
         self._steps_taken = 0
 
     def encode(self, text: str) -> bytes:
@@ -106,22 +105,22 @@ class StreamingViterbi:
         for chunk in chunks:
             committed = bytearray()
             for char in chunk:
-                try:
-                    window, ids = window.steps[char]
-                except KeyError:
-                    window, ids = self._step(window, char)
-                committed += ids
+                window, ids = window.get(char) or self._step(window, char)
+                if ids:
+                    committed += ids
             yield committed
-        yield self._packed(window.survivors[-1][1].pieces())
+        _, survivors = window[_STATE]
+        yield self._packed(survivors[-1][1].pieces())
 
-    def _step(self, window: _Window, char: str) -> tuple[_Window, bytes]:
+    def _step(self, window: _Window, char: str) -> tuple[_Window, bytes | None]:
+        text, earlier = window[_STATE]
         best, survivors = None, []
-        for read, path in window.survivors:
+        for read, path in earlier:
             piece = read + char
             if piece in self._vocabulary.ids or not read:
-                gain = self._gain(path.piece, piece)
-                if best is None or path.score + gain > best.score:
-                    best = path.then(piece, gain)
+                score = path.score + self._gain(path.piece, piece, best)
+                if best is None or score > best.score:
+                    best = _Path(score, piece, path, path.first or piece)
             if piece in self._unfinished:
                 survivors.append((piece, path))
         survivors.append(("", best))
@@ -129,47 +128,57 @@ class StreamingViterbi:
         if all(path.first == best.first for _, path in survivors):
             step = self._commit(survivors)
         else:
-            step = self._window(None if window.text is None else window.text + char, survivors), b""
-        if step[0].text is not None:
-            window.steps[char] = step
+            step = self._window(None if text is None else text + char, survivors), None
+        if step[0][_STATE][0] is not None:
+            window[char] = step
         self._steps_taken += 1
         if self._steps_taken % _REMEMBERED_STEPS == 0:
             self._forget()
         return step
 
-    def _gain(self, previous: str, piece: str) -> float:
+    def _gain(self, previous: str, piece: str, rival: _Path | None = None) -> float:
+        """Score a step. Only one byte-pair step reaches a boundary, so a valid rival excludes it."""
         if not self._vocabulary.byte_pair:
             return self._vocabulary.scores.get(piece, self._unknown_score)
+        if rival is not None and rival.score == 0:
+            return -math.inf
         if (previous, piece) not in self._neighbours:
             alone = self._vocabulary.merge_pairs(previous + piece)
             self._neighbours[previous, piece] = alone[-1] == piece
         return 0.0 if self._neighbours[previous, piece] else -math.inf
 
-    def _commit(self, survivors: list[tuple[str, _Path]]) -> tuple[_Window, bytes]:
+    def _commit(self, survivors: _Survivors) -> tuple[_Window, bytes]:
         """Commit the pieces on which all paths agree, and restart the paths from there."""
         routes = [path.pieces() for _, path in survivors]
-        forks = (at for at, pieces in enumerate(zip(*routes)) if len(set(pieces)) > 1)
-        agreed = next(forks, min(map(len, routes)))
+        agreed = commonprefix(routes)
+        text = "".join(routes[-1][len(agreed) :])
+        if text in self._windows:
+            return self._windows[text], self._packed(agreed)
         restarted = []
         for (read, _), route in zip(survivors, routes):
             path = _Path()
-            for piece in route[agreed:]:
-                path = path.then(piece, self._gain(path.piece, piece))
+            for piece in route[len(agreed) :]:
+                score = path.score + self._gain(path.piece, piece)
+                path = _Path(score, piece, path, path.first or piece)
             restarted.append((read, path))
-        window = self._window("".join(routes[-1][agreed:]), restarted)
-        return window, self._packed(routes[-1][:agreed])
+        return self._window(text, restarted), self._packed(agreed)
 
-    def _window(self, text: str | None, survivors: list[tuple[str, _Path]]) -> _Window:
+    def _window(self, text: str | None, survivors: _Survivors) -> _Window:
         if text is None or len(text) > _REMEMBERED_TEXT:
-            return _Window(None, survivors, {})
-        return self._windows.setdefault(text, _Window(text, survivors, {}))
+            return {_STATE: (None, survivors)}
+        return self._windows.setdefault(text, {_STATE: (text, survivors)})
 
-    def _packed(self, pieces: list[str]) -> bytes:
-        ids = [number for piece in pieces for number in self._vocabulary.ids_of(piece)]
-        return np.array(ids, np.int32).tobytes()
+    def _packed(self, pieces: Iterable[str]) -> bytes:
+        pieces = tuple(pieces)
+        if pieces not in self._packed_ids:
+            ids = [number for piece in pieces for number in self._vocabulary.ids_of(piece)]
+            self._packed_ids[pieces] = np.array(ids, np.int32).tobytes()
+        return self._packed_ids[pieces]
 
     def _forget(self) -> None:
         for window in self._windows.values():
-            window.steps.clear()
-        self._windows.clear()
-        self._neighbours.clear()
+            state = window[_STATE]
+            window.clear()
+            window[_STATE] = state
+        for memory in (self._windows, self._neighbours, self._packed_ids):
+            memory.clear()
