@@ -31,19 +31,18 @@ def spend_profile(trips: DataFrame) -> DataFrame:
     return profile.select("agency.*", *profile.columns[1:])
 
 
-def above_p99(trips: DataFrame) -> DataFrame:
+def above_p99(trips: DataFrame, stored: bool = False) -> DataFrame:
     """Flag the trips that cost more, in whole cents, than their agency's 99th percentile.
 
-    Unlike a standard deviation, this threshold is not dragged up by the long tail itself.
+    Unlike a standard deviation, this threshold is not dragged up by the long tail itself. The
+    trips are read twice, so unless they are ``stored`` already, what is needed is stored first.
     """
-    priced = cut_lineage(
-        trips.where(F.col(c.AGENCY).isNotNull())
-        .select(*OUTLIER_COLUMNS)
-        .withColumn(c.VALUE, round_cents(F.col(c.VALUE)))
-    )
+    priced = trips.where(F.col(c.AGENCY).isNotNull()).select(*OUTLIER_COLUMNS)
+    priced = priced.withColumn(c.VALUE, round_cents(F.col(c.VALUE)))
+    priced = priced if stored else cut_lineage(priced)
     thresholds = exact_percentiles(priced, [c.AGENCY], c.VALUE, {"agency_p99": 0.99})
     return (
-        lookup(priced, cut_lineage(thresholds), c.AGENCY)
+        lookup(priced, cut_lineage(thresholds), c.AGENCY, repeats=True)
         .where(F.col(c.VALUE) > F.col("agency_p99"))
         .select(*OUTLIER_COLUMNS, "agency_p99")
     )

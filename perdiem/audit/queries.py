@@ -178,7 +178,9 @@ def agency_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_above_p99(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the trips that cost more than their agency's 99th percentile."""
-    return outliers.above_p99(Records(spark, data_dir).trips(c.TRIP_ID, c.AGENCY, c.NAME))
+    records = Records(spark, data_dir)
+    trips = records.trips(c.TRIP_ID, c.AGENCY, c.NAME)
+    return outliers.above_p99(trips, stored=records.is_silver(c.TRIPS))
 
 
 def outliers_iterated_zscore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def allowance_overclaims(fact: DataFrame, tolerance: float = 0.1) -> DataFrame:
     rates = cut_lineage(exact_percentiles(claims, ["peers"], "daily_rate", {"usual_rate": 0.5}))
     justified = F.least(allowances, F.col(c.DURATION) + 1) * F.col("usual_rate")
     return (
-        lookup(claims, rates, "peers")
+        lookup(claims, rates, "peers", repeats=True)
         .where(claimed > (1 + tolerance) * justified)
         .select(*shown, claimed, "daily_rate", "usual_rate", (claimed - justified).alias("excess"))
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perdiem.functions.keys import SORT_KEY
+from perdiem.operators.frames import repeat_rows
 
 BROADCAST_BYTES_SETTING = "spark.perdiem.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -16,17 +19,24 @@ HOT_KEY_ROWS_SETTING = "spark.perdiem.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 10_000
+_HOT_KEYS_PER_PARTITION = 10
+_COPIES = "_copies"
 _BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys too frequent for one task, and the number of ways to split each."""
+    """Hashes of the keys too frequent for one task, by the number of ways to split them."""
 
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    by_salts: Mapping[int, Sequence[int]] = field(default_factory=dict)
+
+    def salts(self, key: str) -> Column:
+        """The number of ways in which a row's key is split."""
+        tiers = (
+            f"WHEN xxhash64(`{key}`) IN ({', '.join(map(str, hashes))}) THEN {salts}"
+            for salts, hashes in self.by_salts.items()
+        )
+        return F.expr(f"CASE {' '.join(tiers)} ELSE 1 END")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -39,10 +49,12 @@ def find_hot_keys(
 ) -> HotKeys:
     """Estimate from a sample which keys, null included, have over ``limit`` rows to split.
 
-    The estimate only steers where rows go, never which rows match. Keys beyond the thousand
-    most frequent hold under a thousandth of the rows each and are joined unsplit. Where the rows
-    are known to number ``most_rows`` at most, and one task can take them all, no job is run.
+    The estimate only steers where rows go, never which rows match. A larger cluster has more
+    partitions and gets more keys split: any key left whole is within the limit, or under a tenth
+    of an average partition. Where no key is known to have over ``most_rows`` rows, and one task can
+    take that many, no job is run.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = limit or hot_key_rows(rows.sparkSession)
     if most_rows is not None and most_rows <= limit:
         return HotKeys()
@@ -54,31 +66,40 @@ def find_hot_keys(
         .agg((F.count("*") / fraction).alias("rows"))
         .where(F.col("rows") > limit)
         .orderBy(F.desc("rows"))
-        .take(_MAX_HOT_KEYS)
+        .take(_HOT_KEYS_PER_PARTITION * partitions)
     )
-    if not hottest:
-        return HotKeys()
-    salts = min(_MAX_SALTS, math.ceil(4 * hottest[0].rows / limit))
-    return HotKeys(tuple(row.key_hash for row in hottest), salts)
+    by_salts = defaultdict(list)
+    for key_hash, size in hottest:
+        by_salts[2 ** math.ceil(math.log2(4 * size / limit))].append(key_hash)
+    return HotKeys(by_salts)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    hot: HotKeys,
+    how: str = "inner",
+    repeats: bool = False,
 ) -> DataFrame:
     """Inner- or left-join ``rows`` to a ``table``, splitting the keys that are hot in ``rows``.
 
-    A hot key's rows are spread over ``hot.salts`` tasks and its table rows are copied to each. The
-    salt is a hash of the row, so a task that is run again sends every row to the same place.
+    A hot key's rows are spread over many tasks and its table rows are copied to each. The salt is
+    a hash of the row, so a task that is run again sends every row to the same place. Equal rows
+    thus share a salt: if ``rows`` has such ``repeats``, those of hot keys are joined as one.
     Where both sides carry the ``sort_key`` of their key, it leads the join and is then dropped.
     """
     leading = [SORT_KEY] if SORT_KEY in rows.columns and SORT_KEY in table.columns else []
-    if not hot.hashes:
+    if not hot.by_salts:
         return rows.join(table, [*leading, key], how).drop(*leading)
-    is_hot = F.xxhash64(key).isin(*hot.hashes)
-    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(hot.salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0)))
+    salts = hot.salts(key)
+    if repeats:
+        counted = rows.where(salts > 1).groupBy(*rows.columns).agg(F.count("*").alias(_COPIES))
+        of_hot_keys = repeat_rows(salted_join(counted, table, key, hot, how), _COPIES)
+        return salted_join(rows.where(salts == 1), table, key, HotKeys(), how).union(of_hot_keys)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        rows.withColumn("_salt", own_salt)
+        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         .join(table.withColumn("_salt", every_salt), [*leading, key, "_salt"], how)
         .drop(*leading, "_salt")
     )
@@ -98,6 +119,7 @@ def lookup(
     key: str,
     how: str = "inner",
     key_census: DataFrame | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a stored and usually small ``table`` with one row per key.
 
@@ -107,4 +129,4 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = find_hot_keys(rows if key_census is None else key_census, key)
-    return salted_join(rows, table, key, hot, how)
+    return salted_join(rows, table, key, hot, how, repeats and not rows.isStreaming)

@@ -54,7 +54,8 @@ def beyond_norms(
     similar key frequencies.
     """
     z_score = _z_score(F.col(value), F.col("norm")).alias(Z_SCORE)
-    scored = lookup(rows, norms, key, key_census=key_census).select(*rows.columns, z_score)
+    with_norms = lookup(rows, norms, key, key_census=key_census, repeats=True)
+    scored = with_norms.select(*rows.columns, z_score)
     return scored.where(F.abs(Z_SCORE) > threshold)
 
 
@@ -92,7 +93,8 @@ def iterated_z_outliers(
                 F.max(value).alias("_greatest"),
             )
         )
-        tested = lookup(rows, norms, key).withColumn("_break", first_break(F.col(value), passes))
+        tested = lookup(rows, norms, key, repeats=True)
+        tested = tested.withColumn("_break", first_break(F.col(value), passes))
         extremes = (first_break(F.col(end), passes) for end in ("_least", "_greatest"))
         if passes == max_passes or norms.where(F.coalesce(*extremes).isNotNull()).isEmpty():
             break

@@ -38,14 +38,14 @@ class Records:
 
     def raw(self, entity: Entity) -> DataFrame:
         """Return a Bronze table, for a report about what cleaning removes."""
-        if self._is_silver(entity):
+        if self.is_silver(entity):
             path = self._layer.path(entity.table)
             raise ValueError(f"{path} is cleaned, but raw rows are needed.")
         return self.stored(entity)
 
     def silver(self, entity: Entity) -> DataFrame:
         """Return each record once, with all its columns and its lineage."""
-        return self.stored(entity) if self._is_silver(entity) else clean(self.raw(entity), entity)
+        return self.stored(entity) if self.is_silver(entity) else clean(self.raw(entity), entity)
 
     def with_repeats(self, entity: Entity) -> DataFrame:
         """Return typed rows that may repeat. This spares a shuffle where repeats do not matter."""
@@ -80,13 +80,13 @@ class Records:
         return find_hot_keys(self.stored(TRIPS), TRIP_ID)
 
     def _typed(self, entity: Entity) -> DataFrame:
-        return self.stored(entity) if self._is_silver(entity) else typed(self.raw(entity), entity)
+        return self.stored(entity) if self.is_silver(entity) else typed(self.raw(entity), entity)
 
     def _narrow_trips(self, text_columns: Sequence[str]) -> DataFrame:
         return self._once(narrowed(self.with_repeats(TRIPS), text_columns), TRIPS)
 
     def _once(self, rows: DataFrame, entity: Entity) -> DataFrame:
-        return rows if self._is_silver(entity) else rows.distinct()
+        return rows if self.is_silver(entity) else rows.distinct()
 
-    def _is_silver(self, entity: Entity) -> bool:
+    def is_silver(self, entity: Entity) -> bool:
         return is_typed(self.stored(entity), entity)

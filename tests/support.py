@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -148,6 +149,21 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return the most rows that any of its stages wrote to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [status.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.shuffleWriteRecords() for stage in stages)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Collect some or all columns in ascending order, nulls first."""
     selected = rows.select(*columns) if columns else rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perdiem.operators.graph import connected_components, linked_groups, pagerank
 from tests import brute_force
-from tests.support import frame, tuples
+from tests.support import frame, rows_shuffled, tuples
 
 EDGE_SCHEMA = "source int, target int"
 
@@ -49,3 +49,15 @@ def test_pagerank_matches_brute_force_without_broadcasts(spark, at_scale, dead_e
     weighted = frame(spark, EDGE_SCHEMA, edges).withColumn("weight", F.lit(1))
     scores = dict(tuples(pagerank(weighted, 0.85, iterations=6)))
     assert scores == pytest.approx(brute_force.pagerank(edges, 0.85, 6), rel=1e-12)
+
+
+def test_a_third_of_the_rows_being_one_membership_reaches_no_task(spark, at_scale, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [(0, 0)] * 3_000 + [(n % 200, n % 100) for n in range(6_000)]
+    memberships, groups = frame(spark, "member int, link int", rows), []
+
+    def job() -> None:
+        groups.extend(tuples(linked_groups(memberships, "member", "link")))
+
+    assert rows_shuffled(spark, job) < 3_000
+    assert groups == [(n, n % 100, 2) for n in range(200)]

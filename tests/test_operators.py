@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from perdiem.operators import dedup, frames, intervals, joins, quantiles, sampling, zscore
 from tests import brute_force
-from tests.support import executed_plan, frame, largest_partition_share, tuples
+from tests.support import executed_plan, frame, largest_partition_share, rows_shuffled, tuples
 
 
 def test_the_least_provenance_of_a_record_survives(spark):
@@ -82,6 +82,21 @@ def test_a_salted_join_matches_a_plain_one_and_spreads_hot_keys(spark, at_scale,
     assert largest_partition_share(joined) < 0.4
 
 
+def test_equal_rows_of_a_hot_key_are_joined_once_and_all_come_back(spark, at_scale):
+    others = [(1, "hot"), (2, "k"), (3, None)]
+    rows = frame(spark, "n int, key string", [(0, "hot")] * 3000 + others)
+    table = frame(spark, "key string, label int", [("hot", 1), ("k", 2)])
+    joined = joins.lookup(rows, table, "key", "left", repeats=True)
+    assert tuples(joined) == tuples(rows.join(table, "key", "left"))
+    assert rows_shuffled(spark, joined.collect) < 3000
+
+
+def test_more_partitions_get_more_keys_split(spark, at_scale, configure):
+    configure({"spark.sql.shuffle.partitions": 150})
+    hot = joins.find_hot_keys(spark.range(1_200 * 30).selectExpr("id % 1200 AS key"), "key")
+    assert sum(map(len, hot.by_salts.values())) == 1_200
+
+
 @pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (5000, False)])
 def test_a_lookup_table_is_broadcast_only_within_the_limit(
     spark, configure, text_length, broadcast
