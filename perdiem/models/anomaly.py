@@ -9,7 +9,7 @@ things seen in one trip of 100 weigh as much as one thing seen in one of 10,000.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +22,10 @@ from perdiem.operators.joins import find_hot_keys, lookup, salted_join
 from perdiem.plans.fact import is_abroad
 from perdiem.workspace import cut_lineage
 
-SIGNALS = ("cost", "duration", "route", "tickets", "payments")
+SIGNALS = ("cost", "duration", "route", "tickets", "payments", "missing_details")
 
 # Deviations are natural logarithms of ratios, and are compared in steps of about 6%.
 _STEPS_PER_UNIT = 16
-_STEPS = 512
 
 # Keeps a gap of a few reais between two small amounts from looking like a large ratio.
 _MATERIAL_AMOUNT = 50.0
@@ -40,16 +39,27 @@ def _log_amount(column: str) -> Column:
     return _signed_log(or_zero(column), _MATERIAL_AMOUNT)
 
 
+def _gap(details: str, declared: str) -> Column:
+    distance = F.abs(_log_amount(details) - _log_amount(declared))
+    return F.when(F.isnull(details), 0.0).otherwise(distance)
+
+
+def _lacks(details: str, declared: str) -> Column:
+    return (F.isnull(details) & (or_zero(declared) != 0)).cast("double")
+
+
 def _with_group_figure(trips: DataFrame, base: DataFrame, key: str, figure: Column) -> DataFrame:
-    return lookup(trips, cut_lineage(base.groupBy(key).agg(figure)), key, key_census=base)
+    figures = cut_lineage(base.groupBy(key).agg(figure))
+    return lookup(trips, figures, key, key_census=base)
 
 
 def deviations(fact: DataFrame, payments: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Measure the five signals for every row of the fact.
+    """Measure the signals for every row of the fact.
 
     ``cost`` is the distance from trips of like mode, length, reach and year, and ``duration`` from
     the agency's usual length. ``route`` is the rarity of the destination. ``tickets`` and
-    ``payments`` are the gaps between what the trip declares and what its details add up to.
+    ``payments`` are the gaps between what the trip declares and what its details add up to. Where
+    an amount is declared but has no details at all, that counts under ``missing_details`` instead.
     """
     log_days = _signed_log(F.col(c.DURATION))
     base = cut_lineage(
@@ -63,6 +73,8 @@ def deviations(fact: DataFrame, payments: DataFrame, tickets: DataFrame) -> Data
             F.struct(c.MAIN_MODE, F.floor(3 * log_days), is_abroad(), c.YEAR).alias("peers"),
             F.struct(c.AGENCY).alias("sender"),
             F.struct(c.MAIN_CITY, c.MAIN_STATE).alias("place"),
+            # Trips that are alike in all of the above still get different salts.
+            F.monotonically_increasing_id().alias("row"),
         )
     )
     details = (
@@ -83,33 +95,31 @@ def deviations(fact: DataFrame, payments: DataFrame, tickets: DataFrame) -> Data
         F.abs(_log_amount(c.VALUE) - F.col("usual_cost")).alias("cost"),
         or_zero(F.abs(F.col("log_days") - F.col("usual_days"))).alias("duration"),
         F.log(base.count() / F.col("visits")).alias("route"),
-        F.abs(_log_amount(c.FARE) - _log_amount(c.TICKET_COST)).alias("tickets"),
-        F.abs(_log_amount(c.PAID) - _log_amount(c.VALUE)).alias("payments"),
+        _gap(c.FARE, c.TICKET_COST).alias("tickets"),
+        _gap(c.PAID, c.VALUE).alias("payments"),
+        (_lacks(c.FARE, c.TICKET_COST) + _lacks(c.PAID, c.VALUE)).alias("missing_details"),
     )
 
 
-def _surprise_per_step(histogram: Sequence[int]) -> list[float]:
-    at_least = list(accumulate(reversed(histogram)))[::-1]
-    return [math.log10(at_least[0] / trips) for trips in at_least if trips] or [0.0]
+def _surprise(step: Column, histogram: Mapping[int, int]) -> Column:
+    """Look a step up among those that occur; as logarithms of doubles they are only so many."""
+    steps = sorted(histogram, reverse=True)
+    at_least = list(accumulate(histogram[step] for step in steps))
+    surprises = [math.log10(at_least[-1] / trips) for trips in at_least]
+    return F.map_from_arrays(F.lit(steps or [0]), F.lit(surprises or [0.0]))[step]
 
 
 def anomaly_scores(fact: DataFrame, payments: DataFrame, tickets: DataFrame) -> DataFrame:
     """Give each row of the fact a surprise per signal, their sum, and the ``main_reason``."""
-    steps = {
-        name: F.least(F.floor(F.col(name) * _STEPS_PER_UNIT), F.lit(_STEPS - 1)).cast("int")
-        for name in SIGNALS
-    }
+    steps = {name: F.floor(F.col(name) * _STEPS_PER_UNIT).cast("int") for name in SIGNALS}
     trips = cut_lineage(deviations(fact, payments, tickets).withColumns(steps))
 
-    histograms = {name: [0] * _STEPS for name in SIGNALS}
+    histograms = {name: {} for name in SIGNALS}
     tally = trips.unpivot([], list(SIGNALS), "signal", "step").groupBy("signal", "step").count()
     for name, step, count in tally.collect():
         histograms[name][step] = count
 
-    surprises = {
-        f"{name}_surprise": F.get(F.lit(_surprise_per_step(histograms[name])), F.col(name))
-        for name in SIGNALS
-    }
+    surprises = {f"{name}_surprise": _surprise(F.col(name), histograms[name]) for name in SIGNALS}
     strongest = F.greatest(
         *(
             F.struct(F.col(f"{name}_surprise").alias("surprise"), F.lit(name).alias("signal"))

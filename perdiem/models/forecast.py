@@ -2,16 +2,17 @@
 
 One agency's months are dominated by a few dear trips, and say little on their own. The forecast
 therefore goes top-down: the trend and the seasons come from all agencies together, and each
-agency gets its share of recent years.
+agency gets its share of all years, of which recent ones weigh most.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping
+from itertools import accumulate
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdiem import schema as c
@@ -21,7 +22,6 @@ from perdiem.workspace import cut_lineage
 
 MONTHS = range(1, 13)
 
-_YEARS_REMEMBERED = 12
 _WEIGHT_KEPT_PER_YEAR = 0.8
 _TREND_DAMPING = 0.5
 
@@ -36,6 +36,10 @@ def _next_total(totals_by_age: Mapping[int, float]) -> float:
     return totals_by_age.get(0, 0.0) * median(growth or [1.0]) ** _TREND_DAMPING
 
 
+def _of_age(values: Mapping[int, float], age: Column) -> Column:
+    return F.try_element_at(F.map_from_arrays(F.lit([*values]), F.lit([*values.values()])), age)
+
+
 def forecast_monthly_spend(trips: DataFrame, year: int) -> DataFrame:
     """Forecast the twelve months of ``year`` for each agency that travelled in the year before.
 
@@ -45,12 +49,13 @@ def forecast_monthly_spend(trips: DataFrame, year: int) -> DataFrame:
     monthly = cut_lineage(
         spend_by(trips.where(F.col(c.AGENCY).isNotNull()), c.AGENCY, c.YEAR, c.MONTH)
         .withColumn("age", year - 1 - F.col(c.YEAR))
-        .where(age.between(-1, _YEARS_REMEMBERED - 1))
+        .where(age >= -1)
     )
 
-    weights = [_WEIGHT_KEPT_PER_YEAR**years_ago for years_ago in range(_YEARS_REMEMBERED)]
-    totals, seasons = defaultdict(float), defaultdict(float)
     overall = monthly.where(age >= 0).groupBy(age, c.MONTH).sum(c.SPEND).collect()
+    ages = sorted({0, *(years_ago for years_ago, _, _ in overall)})
+    weights = {years_ago: _WEIGHT_KEPT_PER_YEAR**years_ago for years_ago in ages}
+    totals, seasons = defaultdict(float), defaultdict(float)
     for years_ago, month, spend in sorted(overall):
         totals[years_ago] += max(spend, 0.0)
         seasons[month] += max(spend, 0.0) * weights[years_ago]
@@ -58,10 +63,9 @@ def forecast_monthly_spend(trips: DataFrame, year: int) -> DataFrame:
     expected = [seasons[month] * scale for month in MONTHS]
 
     # An agency's share is of the years since its first trip, so a new one is not underrated.
-    weighted = [totals.get(years_ago, 0.0) * weight for years_ago, weight in enumerate(weights)]
-    total_since = [sum(weighted[: years_ago + 1]) for years_ago in range(_YEARS_REMEMBERED)]
-    own_total = F.sum(F.col(c.SPEND) * F.get(F.lit(weights), age))
-    share = F.try_divide(own_total, F.get(F.lit(total_since), F.max(age)))
+    total_since = dict(zip(ages, accumulate(totals[past] * weights[past] for past in ages)))
+    own_total = F.sum(F.col(c.SPEND) * _of_age(weights, age))
+    share = F.try_divide(own_total, _of_age(total_since, F.max(age)))
     actual = F.when(age == -1, F.struct(c.MONTH, c.SPEND))
     return (
         monthly.groupBy(c.AGENCY)

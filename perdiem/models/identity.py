@@ -9,6 +9,8 @@ Neither clue suffices alone: masked numbers are shared, and so are names. The ru
     The digits agree and the names are one typing error apart, directly or through other spellings.
 ``only_person_with_name``, ``only_person_with_number``
     One clue is missing, and just one person has the other: in the record's agency, or else at all.
+``only_person_with_similar_name``
+    The number is missing and nobody has the name, but just one person's is a typing error away.
 ``unmatched``
     One clue is missing and the other fits nobody or several people. It stands for its own person.
 ``anonymous``
@@ -17,6 +19,8 @@ Neither clue suffices alone: masked numbers are shared, and so are names. The ru
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +36,6 @@ from perdiem.workspace import cut_lineage
 # What the publisher writes in place of a name, in comparable form.
 PLACEHOLDER_NAMES = ("", "identidade reservada", "sem informacao")
 
-# Between shorter names one letter is a real difference.
-_SHORTEST_NAME_WITH_TYPOS = 8
-
 
 def _clues() -> Column:
     digits = F.regexp_replace(c.CPF, "[^0-9]", "")
@@ -45,6 +46,13 @@ def _clues() -> Column:
     )
 
 
+def _with_remainders(rows: DataFrame) -> DataFrame:
+    """Repeat each row with every ``remainder`` of its name: itself, or itself less one letter."""
+    name = F.col("clues.name")
+    dropped = rows.withColumn("dropped", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+    return dropped.withColumn("remainder", F.overlay(name, F.lit(""), "dropped", 1)).drop("dropped")
+
+
 def _misspellings(complete: DataFrame) -> DataFrame:
     """Map the ``clues`` that are typing errors of each other to the ``least`` of them.
 
@@ -53,13 +61,13 @@ def _misspellings(complete: DataFrame) -> DataFrame:
     compared pair by pair, however many share a number.
     """
     number, name = F.col("clues.number"), F.col("clues.name")
-    spellings = complete.where(F.length(name) >= _SHORTEST_NAME_WITH_TYPOS).select("clues", number)
+    spellings = complete.select("clues", number).distinct()
     several = (F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))).alias("several")
     contested = spellings.groupBy("number").agg(several).where("several")
     candidates = salted_join(spellings, contested, "number", find_hot_keys(spellings, "number"))
-    remainders = candidates.select(
-        "clues", F.explode(F.sequence(F.lit(1), F.length(name) + 1)).alias("dropped")
-    ).select("clues", F.struct(number, F.overlay(name, F.lit(""), "dropped", 1)).alias("remainder"))
+    remainders = _with_remainders(candidates).select(
+        "clues", F.struct(number, "remainder").alias("remainder")
+    )
     return linked_groups(remainders, "clues", "remainder").select("clues", "least")
 
 
@@ -73,29 +81,44 @@ def _match_complete(complete: DataFrame) -> DataFrame:
     )
 
 
+def _owners(claims: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Reduce the claims in each scope to their ``first`` and ``last`` person."""
+    key = F.struct(*scope).alias("scope")
+    return claims.groupBy(key).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _similar_claims(partial: DataFrame, claims: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Give each name without a number the people whose name is at most a typing error away."""
+    named = partial.where(F.col("clues.name").isNotNull()).select("clues", *within).distinct()
+    probes = _with_remainders(named).withColumn("scope", F.struct("remainder", *within))
+    owners = _owners(_with_remainders(claims), ["remainder", *within])
+    return salted_join(probes, owners, "scope", find_hot_keys(probes, "scope"))
+
+
 def _match_partial(partial: DataFrame, people: DataFrame) -> DataFrame:
+    """The first of four searches that finds anybody decides, so rivals are never passed over."""
+    claims = people.selectExpr("clues", c.AGENCY, "person AS first", "person AS last")
     nothing = F.lit(None).cast("string")
     halves = F.array(*(F.col("clues").withField(lost, nothing) for lost in ("number", "name")))
-    by_half = people.withColumn("clues", F.explode(halves))
+    by_half = claims.withColumn("clues", F.explode(halves))
 
     matched = partial
-    for owner, scope in {"in_agency": ("clues", c.AGENCY), "anywhere": ("clues",)}.items():
-        key = F.struct(*scope).alias("scope")
-        sole_owners = (
-            by_half.groupBy(key)
-            .agg(F.min("person").alias(owner), F.max("person").alias("rival"))
-            .where(F.col(owner) == F.col("rival"))
-            .drop("rival")
-        )
-        hot = find_hot_keys(partial.select(key), "scope")
-        matched = salted_join(matched.select("*", key), sole_owners, "scope", hot, "left")
-        matched = matched.drop("scope")
-
-    owner = F.coalesce("in_agency", "anywhere")
+    for reach, within in {"in_agency": [c.AGENCY], "anywhere": []}.items():
+        key = F.struct("clues", *within).alias("scope")
+        hot, matched = find_hot_keys(partial.select(key), "scope"), matched.withColumn("scope", key)
+        searches = {"same": by_half, "similar": _similar_claims(partial, claims, within)}
+        for kind, found in searches.items():
+            owners = _owners(found, ["clues", *within])
+            owners = owners.select("scope", F.struct("first", "last").alias(f"{kind}_{reach}"))
+            matched = salted_join(matched, owners, "scope", hot, "left")
+
+    owners = F.coalesce("same_in_agency", "same_anywhere", "similar_in_agency", "similar_anywhere")
+    owner = F.when(owners["first"] == owners["last"], owners["first"])
     no_number, no_name = F.col("clues.number").isNull(), F.col("clues.name").isNull()
     rule = (
         F.when(no_number & no_name, "anonymous")
         .when(owner.isNull(), "unmatched")
+        .when(F.isnull("same_anywhere"), "only_person_with_similar_name")
         .when(no_number, "only_person_with_name")
         .otherwise("only_person_with_number")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -134,6 +135,16 @@ def test_the_forecast_ignores_the_year_that_it_forecasts(spark, sample_dir):
     assert with_future == [pytest.approx(row) for row in without]
 
 
+def test_the_earliest_years_shape_the_forecast_too(spark, sample_dir):
+    trips = Records(spark, sample_dir).trips(c.AGENCY)
+    dearer = F.when((F.col(c.YEAR) == 2011) & (F.col(c.MONTH) == 1), 50).otherwise(1)
+    plain, changed = (
+        forecast_monthly_spend(rows, 2026).where("mes = 1").agg(F.sum("forecast_spend")).first()[0]
+        for rows in (trips, trips.withColumn(c.VALUE, dearer * F.col(c.VALUE)))
+    )
+    assert changed > 1.05 * plain
+
+
 def test_each_planted_anomaly_is_found_for_its_own_reason(spark):
     trips, legs, payments, tickets = [], [], [], []
     for name in [*SIGNALS, *map(str, range(300))]:
@@ -142,7 +153,8 @@ def test_each_planted_anomaly_is_found_for_its_own_reason(spark):
         trips.append(trip(name, str(cost), **{c.TICKET_COST: "200", c.END: end}))
         city = "Longínqua" if name == "route" else "Alfa"
         legs.append({c.TRIP_ID: name, c.TO_CITY: city, c.TO_STATE: "AA", c.MODE: "Aéreo"})
-        payments.append(payment(name, "9000" if name == "payments" else str(cost + 200)))
+        if name != "missing_details":
+            payments.append(payment(name, "9000" if name == "payments" else str(cost + 200)))
         tickets.append({c.TRIP_ID: name, c.FARE: "5000" if name == "tickets" else "200"})
 
     tables = {c.TRIPS: trips, c.LEGS: legs, c.PAYMENTS: payments, c.TICKETS: tickets}
@@ -152,6 +164,37 @@ def test_each_planted_anomaly_is_found_for_its_own_reason(spark):
     assert tuples(highest, c.TRIP_ID, "main_reason") == [(name, name) for name in sorted(SIGNALS)]
 
 
+def test_irregularities_planted_in_the_sample_rise_to_the_top(spark, sample_dir):
+    records = Records(spark, sample_dir)
+    fact, payments, tickets = records.fact(c.AGENCY), records.payments(), records.tickets()
+    # One flight in fifty is made to declare, and to be paid, far more than its tickets cost.
+    flights = fact.where((F.col(c.TICKET_COST) > 100) & (F.pmod(F.hash(c.TRIP_ID), F.lit(50)) == 0))
+    planted = {trip_id for (trip_id,) in tuples(flights.dropna(subset=c.TRIP_ID), c.TRIP_ID)}
+
+    def times(factor: int, *columns: str) -> dict:
+        scale = F.when(F.col(c.TRIP_ID).isin(planted), factor).otherwise(1)
+        return {column: scale * F.col(column) for column in columns}
+
+    inflated = fact.withColumns(times(12, c.VALUE, c.TICKET_COST))
+    scores = anomaly_scores(inflated, payments.withColumns(times(60, c.PAID)), tickets)
+    ranked = scores.groupBy(c.TRIP_ID).agg(F.max("anomaly_score").alias("score"))
+    ranking = [trip_id for trip_id, _ in ranked.orderBy(F.desc("score")).collect()]
+    precision = len(planted.intersection(ranking[: len(planted)])) / len(planted)
+    recall = len(planted.intersection(ranking[: len(ranking) // 50])) / len(planted)
+    assert len(planted) > 30 and precision >= 0.7 and recall >= 0.9
+
+
+def test_no_deviation_is_too_large_to_tell_apart(spark):
+    amounts = {"usual": "100", "absurd": "1" + "0" * 20, "more absurd": "1" + "0" * 40}
+    rows = {c.TRIPS: map(trip, amounts), c.PAYMENTS: map(payment, amounts, amounts.values())}
+    trips, payments, tickets, legs = (
+        clean(raw_rows(spark, entity, *rows.get(entity, [])), entity) for entity in c.ENTITIES
+    )
+    scores = anomaly_scores(trip_fact(trips, legs), payments, tickets)
+    surprises, names = zip(*tuples(scores, "anomaly_score", c.TRIP_ID))
+    assert list(names) == list(amounts) and len(set(surprises)) == 3
+
+
 def test_every_trip_gets_a_finite_anomaly_score(spark, at_scale, odd_dir):
     scores = queries.trip_anomaly_scores(spark, odd_dir).toPandas()
     assert len(scores) == sql_result("silver_trips", odd_dir).num_rows
@@ -189,6 +232,40 @@ def test_spellings_join_but_namesakes_and_sharers_of_a_number_do_not(identities)
     assert sorted(labels.values()) == [[1.0] * 5, [2.0], [3.0] * 3, [4.0], [5.0]]
 
 
+def test_short_names_and_misspelled_names_without_a_number_find_their_owner(spark):
+    one, two, three = "***.111.111-11", "***.222.222-22", "***.333.333-33"
+    rows = [(one, "ANA LIMA"), (one, "ANA LIM"), (None, "ANA ILMA")]
+    rows += [(two, "RUI SOUSA"), (three, "RUI SOUZA"), (None, "RUI SOUA")]
+    records = frame(spark, f"{c.CPF} string, {c.NAME} string", rows)
+    matched = match_identities(records.withColumns({c.AGENCY: F.lit("A"), c.VALUE: F.lit(1.0)}))
+    found = {name: rest for name, *rest in tuples(matched, c.NAME, "person_id", "match_rule")}
+    assert found["ANA LIM"] == [found["ANA LIMA"][0], "similar_name"]
+    assert found["ANA ILMA"] == [found["ANA LIMA"][0], "only_person_with_similar_name"]
+    assert found["RUI SOUA"][1] == "unmatched"
+    assert len({person for person, _ in found.values()}) == 4
+
+
+def test_typos_and_lost_numbers_planted_in_the_sample_are_traced(spark, fact):
+    make, columns = random.Random(0), [c.CPF, c.NAME, c.AGENCY]
+    records = list(fact[columns].drop_duplicates().itertuples(index=False, name=None))
+    known = fact[fact[c.CPF].str.contains("[0-9]", na=False) & fact[c.NAME].str.isupper()]
+    sources = {}
+    for number, name, agency in make.sample(sorted({*zip(*map(known.dropna().get, columns))}), 300):
+        at = make.randrange(1, len(name) - 2)
+        dropped, wrong, swapped = name[at + 1], "X" + name[at + 1], name[at + 1] + name[at]
+        misspelled = name[:at] + make.choice([dropped, wrong, swapped]) + name[at + 2 :]
+        clues = make.choice([(number, misspelled), (None, misspelled), (None, name)])
+        sources[*clues, agency] = number, name, agency
+
+    schema = ", ".join(f"{column} string" for column in columns)
+    trips = frame(spark, schema, [*records, *sources]).withColumn(c.VALUE, F.lit(1.0))
+    person = {row[:3]: row[3] for row in tuples(match_identities(trips), *columns, "person_id")}
+    people = {person[record] for record in records if record[0]}
+    linked = [record for record in sources if person[record] in people]
+    right = [record for record in sources if person[record] == person[sources[record]]]
+    assert len(right) / len(linked) >= 0.98 and len(right) / len(sources) >= 0.9
+
+
 def test_people_are_ranked_by_their_spend_under_all_spellings(identities):
     ranked = tuples(top_people(identities), "position", c.SPEND, "spellings")
     assert [row[1] for row in ranked] == [9.0, 5.0, 5.0, 4.0, 2.0]
