@@ -54,7 +54,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Tell whether the CRC-32 of a row's id, as text, leaves this remainder; false without an id."""
+    """Tell whether the CRC-32 of an id, as text, leaves this remainder; false without an id."""
     return (F.crc32(corpus.doc_id().cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 

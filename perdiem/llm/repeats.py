@@ -93,7 +93,7 @@ def remove_repeats(
 
 
 def _in_buckets(pieces: DataFrame) -> DataFrame:
-    """Bring each bucket together with equal pieces adjacent; of a crowded one, only equal pieces."""
+    """Bring each bucket together, equal pieces adjacent; of a crowded one, just equal pieces."""
     bucket = F.when(F.col("crowded"), F.xxhash64("content")).otherwise(F.col("anchor"))
     return (
         pieces.withColumn("anchor", bucket)
@@ -209,7 +209,8 @@ def _parts(
 ) -> Iterator[_Piece]:
     """Turn ranges of the pieces' joined contents into pieces of their own."""
     owners = np.searchsorted(offsets, starts, "right") - 1
-    for owner, shift, size in np.stack([owners, starts - offsets[owners], ends - starts]).T.tolist():
+    ranges = np.column_stack([owners, starts - offsets[owners], ends - starts])
+    for owner, shift, size in ranges.tolist():
         whole = pieces[owner]
         shifted = [start + shift for start in whole.starts]
         yield _Piece(None, whole.content[shift : shift + size], whole.block, shifted, size)
@@ -223,10 +224,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool],
 
 
 def _batch(pieces: list[_Piece]) -> pa.RecordBatch:
-    columns = [
-        pa.array([piece[field] for piece in pieces], kind) for field, kind in enumerate(_PIECE_TYPES)
-    ]
-    return pa.record_batch(columns, names=_Piece._fields)
+    columns = ([piece[field] for piece in pieces] for field in range(len(_PIECE_TYPES)))
+    return pa.record_batch(list(map(pa.array, columns, _PIECE_TYPES)), names=_Piece._fields)
 
 
 def _cut_out(rows: pa.RecordBatch, repeats: pa.Table) -> pa.Table:

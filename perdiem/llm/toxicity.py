@@ -143,7 +143,7 @@ def _matrix(sample: pa.Table, vocabulary: np.ndarray) -> _Vectors:
 
 
 def _vectors(texts: pa.Array) -> _Vectors:
-    """Count each text's lower-cased words and stems. A long text needs more of them to stand out."""
+    """Count each text's lower-cased words and stems. In a long text each counts for less."""
     lowered = pa.array([text.lower() for text in arrays.strings(texts)], pa.large_string())
     data, offsets = arrays.flat_bytes(lowered)
     starts, ends = arrays.runs(arrays.IS_WORD_BYTE[data], offsets)

@@ -137,7 +137,7 @@ class StreamingViterbi:
         return step
 
     def _gain(self, previous: str, piece: str, rival: _Path | None = None) -> float:
-        """Score a step. Only one byte-pair step reaches a boundary, so a valid rival excludes it."""
+        """Score a step. One byte-pair step reaches a boundary, so a valid rival excludes it."""
         if not self._vocabulary.byte_pair:
             return self._vocabulary.scores.get(piece, self._unknown_score)
         if rival is not None and rival.score == 0:

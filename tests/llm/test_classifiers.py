@@ -146,7 +146,8 @@ def test_every_odd_row_gets_a_score_with_or_without_labels(spark, tmp_path, quer
 
 @pytest.mark.parametrize("query", SCORING)
 def test_no_documents_get_no_scores(spark, sample_dir, tmp_path, query):
-    queries.read_documents(spark, sample_dir).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = queries.read_documents(spark, sample_dir)
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     queries.read_labels(spark, sample_dir).write.parquet(f"{tmp_path}/labels.parquet")
     assert query(spark, str(tmp_path)).collect() == []
 

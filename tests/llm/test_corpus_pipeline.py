@@ -38,7 +38,8 @@ def test_each_stage_decides_on_what_the_one_before_kept(
     assert distinct == lowered.drop_duplicates(keep="last").index.tolist()
 
     pairs = similar_pairs([shingle_set(text, 5) for text in sample.text[distinct]], "0.8")
-    assert pairs and unlike == sorted({distinct[at] for at in least_reachable(len(distinct), pairs)})
+    firsts = {distinct[at] for at in least_reachable(len(distinct), pairs)}
+    assert pairs and unlike == sorted(firsts)
 
     assert set(mixed) < set(unlike) and len(set(mixed)) < len(mixed)
     assert tuples(pieces.decode_documents(encoded, piece_model)) == list(sample.text[mixed].items())

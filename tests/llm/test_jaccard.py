@@ -25,7 +25,7 @@ from tests.support import tuples
 
 @pytest.fixture(scope="module")
 def families() -> list[str | None]:
-    """Chains and stars of edited texts from few words, so that many pairs lie near the threshold."""
+    """Families of edited texts from few words, so that many pairs lie near the threshold."""
     make, texts = random.Random(1), list(ODD_TEXTS)
     for size in (1, 3, 8, 20, 20, 45, 45, 120):
         family = [prose(make, size, vocabulary=30)]

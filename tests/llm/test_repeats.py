@@ -81,11 +81,10 @@ def test_a_match_never_crosses_texts(spark):
 
 
 def test_the_sample_corpus_loses_what_brute_force_finds(spark, sample_dir, sample):
+    sizes, cuts = sample.text.str.encode("utf-8").map(len), without_repeats(sample.text, 200)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, (spans, kept) in zip(
-            sample.index, sample.text.str.encode("utf-8").map(len), without_repeats(sample.text, 200)
-        )
+        for doc_id, size, (spans, kept) in zip(sample.index, sizes, cuts)
     ]
     assert tuples(queries.repeated_passages(spark, sample_dir)) == expected
 
