@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perdiem.audit.quality import PASSED_TABLE, QUARANTINE_TABLE, gate_trips
 from perdiem.incremental.bronze_history import BronzeHistory
+from perdiem.incremental.lake import Lake
 from perdiem.incremental.merge import merge_load
 from perdiem.incremental.trip_versions import store_version_history, upsert_trips
 from perdiem.incremental.yearly_refresh import in_years, read_yearly_spend, refresh_changed_years
@@ -22,9 +23,9 @@ from perdiem.plans.chain import build_all_layers
 from perdiem.plans.control import control_totals
 from perdiem.plans.export import export_metrics
 from perdiem.plans.fact import with_measures
-from perdiem.plans.gold import build_gold
+from perdiem.plans.gold import build_gold, reopen_gold
 from perdiem.plans.silver import build_silver
-from perdiem.plans.trip_store import write_trip_store
+from perdiem.plans.trip_store import read_trip_store, write_trip_store
 from perdiem.reports import QUERY_MODULES, purpose, queries_of
 from perdiem.schema import ENTITIES, PAYMENTS, TRIPS
 from perdiem.session import build_session
@@ -52,7 +53,15 @@ def _silver(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _gold(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the trip fact and its twelve metrics in the catalog."""
-    return build_gold(spark, args.silver, args.catalog, args.schema)
+    if not args.lake and GoldSchema(spark, args.catalog).ends_with_session():
+        raise SystemExit("This catalog ends with the process. Name a --lake to keep the tables in.")
+    return build_gold(spark, args.silver, args.catalog, args.schema, args.lake)
+
+
+def _published(spark: SparkSession, args: Namespace) -> GoldSchema:
+    if args.lake:
+        return reopen_gold(spark, args.lake, args.catalog, args.schema)
+    return GoldSchema(spark, args.catalog, args.schema)
 
 
 def _all(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -66,14 +75,24 @@ def _all(spark: SparkSession, args: Namespace) -> DataFrame:
     return report
 
 
+def _apply(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Carry the files that are new through Bronze, Silver and Gold."""
+    return Lake(spark, args.lake, args.catalog, args.schema).apply_new_files(args.source)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take one year's delivery back out of Bronze, Silver and Gold."""
+    return Lake(spark, args.lake, args.catalog, args.schema).withdraw(args.delivery)
+
+
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write each published metric as one Parquet file."""
-    return export_metrics(GoldSchema(spark, args.catalog, args.schema), args.target)
+    return export_metrics(_published(spark, args), args.target)
 
 
 def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fail unless the published metrics add up to the published fact."""
-    totals = control_totals(GoldSchema(spark, args.catalog, args.schema))
+    totals = control_totals(_published(spark, args))
     stale = [table.table_name for table in totals.collect() if not table.agrees]
     if stale:
         raise SystemExit(f"These tables do not add up to the fact: {', '.join(stale)}")
@@ -92,6 +111,11 @@ def _store(spark: SparkSession, args: Namespace) -> None:
     write_trip_store(Layer(spark, args.bronze).read(TRIPS.table), Layer(spark, args.target))
 
 
+def _read_store(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read from that store the raw trips of some source years or agencies, opening no others."""
+    return read_trip_store(Layer(spark, args.store), args.source_year, args.agency)
+
+
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Store each trip's versions with the period during which each was valid."""
     store_version_history(Layer(spark, args.bronze).read(TRIPS.table), Layer(spark, args.target))
@@ -99,7 +123,7 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 
 def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
     """Serve one dashboard result from the published metrics."""
-    return CHARTS[args.chart](GoldSchema(spark, args.catalog, args.schema))
+    return CHARTS[args.chart](_published(spark, args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -184,7 +208,9 @@ def _key_and_value(text: str) -> tuple[str, str]:
 _PAIRS = {"type": _key_and_value, "action": "append", "default": []}
 _ARGUMENTS = {
     "source": {"help": "folder with the delivered files, one subfolder per year"},
-    "lake": {"help": "folder for the Bronze and Silver layers and the run journal"},
+    "lake": {"help": "folder of the Bronze, Silver and Gold layers and the run journal"},
+    "delivery": {"help": "the source year of the delivery"},
+    "store": {"help": "folder that 'store' wrote to"},
     "bronze": {"help": "folder of the Bronze tables"},
     "silver": {"help": "folder of the Silver tables"},
     "data": {"help": "folder of Bronze or Silver tables"},
@@ -195,6 +221,9 @@ _ARGUMENTS = {
     "table": {"choices": TABLES},
     "chart": {"choices": CHARTS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by 'list'"},
+    "--lake": {"help": "lake that holds the Gold files (default: the catalog manages them)"},
+    "--source-year": {"action": "append", "help": "a source year to read (default: all)"},
+    "--agency": {"action": "append", "help": "an agency to read (default: all)"},
     "--catalog": {"help": "catalog of the Gold tables (default: the current one)"},
     "--schema": {"default": DEFAULT_SCHEMA, "help": "their schema (default: %(default)s)"},
     "--retries": {**_PAIRS, "metavar": "STAGE=N", "help": "further attempts allowed to a stage"},
@@ -212,15 +241,18 @@ _STREAM = ("progress", "--every")
 _RESULT = ("--output", "--show")
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {
     "all": (_all, ("source", "lake", *_CATALOG, "--retries", "--run-id", "--export", *_RESULT)),
+    "apply": (_apply, ("source", "lake", *_CATALOG, *_RESULT)),
+    "withdraw": (_withdraw, ("delivery", "lake", *_CATALOG, *_RESULT)),
     "bronze": (_bronze, ("source", "bronze", *_RESULT)),
     "silver": (_silver, ("bronze", "silver", *_RESULT)),
-    "gold": (_gold, ("silver", *_CATALOG, *_RESULT)),
-    "export": (_export, ("target", *_CATALOG, *_RESULT)),
-    "verify": (_verify, (*_CATALOG, *_RESULT)),
+    "gold": (_gold, ("silver", "--lake", *_CATALOG, *_RESULT)),
+    "export": (_export, ("target", "--lake", *_CATALOG, *_RESULT)),
+    "verify": (_verify, ("--lake", *_CATALOG, *_RESULT)),
     "gate": (_gate, ("silver", "target", *_RESULT)),
     "store": (_store, ("bronze", "target")),
+    "read-store": (_read_store, ("store", "--source-year", "--agency", *_RESULT)),
     "history": (_history, ("bronze", "target")),
-    "chart": (_chart, ("chart", *_CATALOG, *_RESULT)),
+    "chart": (_chart, ("chart", "--lake", *_CATALOG, *_RESULT)),
     "query": (_query, ("query", "data", "--year", *_RESULT)),
     "append": (_append, ("source", "bronze", *_RESULT)),
     "merge": (_merge, ("table", "load", "silver")),

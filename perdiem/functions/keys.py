@@ -28,6 +28,21 @@ def with_sort_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.select("*", sort_key(rows, key))
 
 
+def listed(values: Iterable[object]) -> Column:
+    """A constant array of the values as text without commas, made in one call however long."""
+    return F.split(F.lit(",".join(map(str, values))), ",")
+
+
+def last_not_above(bounds: Column, size: int, value: Column) -> Column:
+    """Find by bisection the last of ``size`` sorted bounds that is not above ``value``, or 0."""
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(size.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(bounds, at + step) <= value, at + step).otherwise(at),
+    )
+
+
 def digest(rows: DataFrame, columns: Iterable[str], optional: Iterable[str] = ()) -> Column:
     """Return a SHA-256 of whole values that is equal in two rows when all ``columns`` are.
 

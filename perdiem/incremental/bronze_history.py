@@ -21,6 +21,7 @@ from perdiem.sources.deliveries import (
 )
 from perdiem.sources.journal import Journal
 from perdiem.sources.layer import Layer
+from perdiem.workspace import Scratch
 
 
 class BronzeHistory:
@@ -66,8 +67,16 @@ class BronzeHistory:
             self._store(entity, [], run_no=0)
 
     def _store(self, entity: Entity, files: Sequence[DeliveredFile], run_no: int) -> None:
-        rows = read_files(self._spark, files, entity, datetime.now(UTC))
-        self._tables.overwrite_partition(entity.table, rows, RUN_NO, run_no)
+        table = self._tables.path(entity.table)
+        if self._tables.storage.files(table, "part-*"):
+            raise ValueError(f"{table} was written whole, so no run can be added to it.")
+        with Scratch(self._spark) as scratch:
+            rows = read_files(scratch, files, entity, datetime.now(UTC))
+            self._tables.overwrite_partition(entity.table, rows, RUN_NO, run_no)
+
+    def last_run(self, entity: Entity) -> int:
+        """Return the number of the last run that loaded a file, or 0."""
+        return max(map(int, self._tables.partitions(entity.table, RUN_NO)), default=0)
 
     def read(self, entity: Entity) -> DataFrame:
         """Return the rows of all runs; a column that came later is null in earlier rows."""

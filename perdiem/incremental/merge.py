@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from perdiem.incremental.ranges import RangeTable
 from perdiem.operators.dedup import absent_from
-from perdiem.plans.silver import clean
+from perdiem.plans.silver import clean, typed
 from perdiem.schema import LINEAGE, Entity
 from perdiem.sources.layer import Layer
+from perdiem.workspace import Scratch
 
 
 def merge_load(load: DataFrame, entity: Entity, silver: Layer) -> None:
-    """Append the load's records that the table lacks; stored rows and files stay as they are."""
-    records = clean(load, entity)
-    stored = silver.read_like(entity.table, records)
-    silver.append(entity.table, absent_from(records, stored, ignore=LINEAGE))
+    """Append the load's records that the table lacks; stored rows stay as they are.
+
+    Copies share their trip id, so only the ranges of ids that the load touches are read.
+    """
+    table = RangeTable(silver, entity.table)
+    new = absent_from(clean(load, entity), table.near(typed(load, entity)), ignore=LINEAGE)
+    with Scratch(silver.spark) as scratch:
+        table.add(scratch.store(new))

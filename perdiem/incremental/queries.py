@@ -1,17 +1,51 @@
-"""The history of corrections as a self-contained query over one data folder."""
+"""Corrections to stored layers as self-contained queries over one data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from perdiem.incremental.lake import Lake
 from perdiem.incremental.trip_versions import store_version_history
+from perdiem.operators.frames import union_all
+from perdiem.plans.gold import build_gold
 from perdiem.plans.records import Records
-from perdiem.schema import TRIPS
+from perdiem.plans.silver import build_silver
+from perdiem.schema import ENTITIES, SPEND, TRIPS, VALUE
+from perdiem.session import run_concurrently
 from perdiem.sources.layer import Layer
-from perdiem.workspace import new_folder
+from perdiem.workspace import cut_lineage, new_folder
+
+WITHDRAWN_YEAR = 2022
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each trip's versions with the period during which each was the current one."""
     target = Layer(spark, new_folder(spark, "history"))
     return store_version_history(Records(spark, data_dir).raw(TRIPS), target)
+
+
+def layers_withdraw_delivery(
+    spark: SparkSession, data_dir: str, year: int = WITHDRAWN_YEAR
+) -> DataFrame:
+    """Show, on a copy of the layers, what withdrawing one year's delivery does to each table."""
+    folder, records = new_folder(spark, "lake"), Records(spark, data_dir)
+    lake = Lake(spark, folder)
+    run_concurrently(spark, lambda of: lake.bronze.overwrite(of.table, records.raw(of)), ENTITIES)
+    build_silver(spark, lake.bronze.folder, lake.silver.folder)
+    build_gold(spark, lake.silver.folder, lake_dir=folder)
+    before = cut_lineage(lake.sizes().withColumnRenamed("row_count", "rows_before"))
+    lake.withdraw(str(year))
+
+    def described(stage: str, name: str, rows: DataFrame) -> DataFrame:
+        spends = (F.coalesce(F.sum(of), F.lit(0.0)) for of in (SPEND, VALUE) if of in rows.columns)
+        return rows.agg(
+            F.lit(stage).alias("stage"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("rows_after"),
+            next(spends, F.lit(None).cast("double")).alias("spend_after"),
+        )
+
+    stages = lake.tables().items()
+    after = union_all(described(stage, *table) for stage, own in stages for table in own.items())
+    return before.join(after, ["stage", "table_name"])

@@ -6,10 +6,11 @@ valid one; among rows loaded together, the greatest by its typed columns in tabl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perdiem import schema as c
+from perdiem.incremental.ranges import RangeTable
 from perdiem.operators.dedup import RECORD_KEY, greatest_per_key, with_record_key
 from perdiem.plans.fact import with_measures
 from perdiem.plans.silver import business_columns, typed
@@ -18,11 +19,6 @@ from perdiem.sources.layer import Layer
 CURRENT_TABLE = "viagem_atual"
 HISTORY_TABLE = "viagem_historico"
 
-# The layout of the current table. Changing either number requires rebuilding it.
-_ID_BLOCK = "id_block"
-_ID_BLOCKS = 1024
-_DIGITS_WITHIN_BLOCK = 5
-
 
 def _identified(raw_trips: DataFrame) -> DataFrame:
     trips = typed(raw_trips, c.TRIPS).drop(c.SOURCE_PATH, c.SOURCE_YEAR)
@@ -34,33 +30,20 @@ def current_trips(raw_trips: DataFrame) -> DataFrame:
     return greatest_per_key(_identified(raw_trips), [c.TRIP_ID], first=[c.INGESTED_AT])
 
 
-def _id_block() -> Column:
-    """Keep ids issued in sequence together, so that a small load touches few blocks."""
-    leading_digits = F.left(c.TRIP_ID, F.length(c.TRIP_ID) - _DIGITS_WITHIN_BLOCK)
-    return F.pmod(F.hash(leading_digits), F.lit(_ID_BLOCKS))
-
-
 def upsert_trips(load: DataFrame, target: Layer) -> None:
-    """Insert a raw load's new trips and replace those it corrects, in the blocks that it touches.
+    """Insert a raw load's new trips and replace those it corrects, in the ranges that it touches.
 
     An older row never replaces a newer one, so loads may come in any order and more than once.
-    Lost executors do no harm. Should the application itself die in the moment when the new blocks
-    are swapped in, a block may be missing; upserting all of Bronze restores it.
+    After a failure at any point the next load finds all that was stored.
     """
-    arriving = _identified(load).withColumn(_ID_BLOCK, _id_block())
-    touched = arriving.agg(F.collect_set(_ID_BLOCK)).first()[0]
-    if touched:
-        stored = target.read_like(CURRENT_TABLE, arriving).where(F.col(_ID_BLOCK).isin(touched))
-        candidates = stored.unionByName(arriving, allowMissingColumns=True)
-        latest = greatest_per_key(candidates, [c.TRIP_ID, _ID_BLOCK], first=[c.INGESTED_AT])
-        target.overwrite_touched(CURRENT_TABLE, latest, [_ID_BLOCK])
-    elif not target.exists(CURRENT_TABLE):
-        target.overwrite_partition(CURRENT_TABLE, arriving.drop(_ID_BLOCK), _ID_BLOCK, 0)
+    table, arriving = RangeTable(target, CURRENT_TABLE), _identified(load)
+    candidates = table.near(arriving).unionByName(arriving, allowMissingColumns=True)
+    table.replace(arriving, greatest_per_key(candidates, [c.TRIP_ID], first=[c.INGESTED_AT]))
 
 
 def read_current_trips(target: Layer) -> DataFrame:
     """Return the one current row of each trip id."""
-    return target.read(CURRENT_TABLE).drop(_ID_BLOCK)
+    return target.read(CURRENT_TABLE)
 
 
 def version_history(raw_trips: DataFrame) -> DataFrame:

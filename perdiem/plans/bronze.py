@@ -21,7 +21,7 @@ from perdiem.sources.deliveries import (
     rejections,
 )
 from perdiem.sources.layer import Layer
-from perdiem.sources.storage import Storage
+from perdiem.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -40,14 +40,14 @@ def ingest(
 
     The files that were kept out are listed in ``rejected/<table>.json`` beside the tables.
     """
-    bronze, storage = Layer(spark, bronze_dir), Storage(spark, bronze_dir)
-    started_at = datetime.now(UTC)
+    bronze, started_at = Layer(spark, bronze_dir), datetime.now(UTC)
 
     def load(entity: Entity) -> Ingested:
         files = inspect_files(spark, list_files(spark, source_dir, entity))
-        stored = bronze.overwrite(entity.table, read_files(spark, files, entity, started_at))
+        with Scratch(spark) as scratch:
+            stored = bronze.overwrite(entity.table, read_files(scratch, files, entity, started_at))
         report = json.dumps(rejection_report(files, entity))
-        storage.write_line(f"{bronze_dir}/rejected/{entity.table}.json", report)
+        bronze.storage.write_line(f"{bronze_dir}/rejected/{entity.table}.json", report)
         return Ingested(entity.table, stored, rejections(files))
 
     return run_concurrently(spark, load, entities)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from perdiem.operators.dedup import greatest_per_key
 from perdiem.plans.bronze import build_bronze
-from perdiem.plans.gold import FACT_TABLE, build_gold
+from perdiem.plans.gold import build_gold, reopen_gold
 from perdiem.plans.silver import build_silver
-from perdiem.sources.catalog import DEFAULT_SCHEMA, GoldSchema
+from perdiem.sources.catalog import DEFAULT_SCHEMA
 from perdiem.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -49,21 +49,27 @@ def layer_stages(
     catalog: str | None = None,
     schema: str = DEFAULT_SCHEMA,
 ) -> list[Stage]:
-    """Return the three stages, which keep their folders ``bronze`` and ``silver`` in the lake."""
+    """Return the three stages, each of which keeps a folder of its name in the lake."""
     bronze_dir, silver_dir = f"{lake_dir}/bronze", f"{lake_dir}/silver"
 
     def silver() -> DataFrame:
         report = build_silver(spark, bronze_dir, silver_dir)
         return report.withColumnRenamed("rows_after", "row_count")
 
-    def still_published() -> bool:
-        # Spark's default catalog forgets its tables when the session ends.
-        return GoldSchema(spark, catalog, schema).exists(FACT_TABLE)
+    def gold() -> DataFrame:
+        return build_gold(spark, silver_dir, catalog, schema, lake_dir)
+
+    def can_be_reopened() -> bool:
+        try:
+            reopen_gold(spark, lake_dir, catalog, schema)
+        except FileNotFoundError:
+            return False
+        return True
 
     return [
         Stage("bronze", lambda: build_bronze(spark, source_dir, bronze_dir)),
         Stage("silver", silver),
-        Stage("gold", lambda: build_gold(spark, silver_dir, catalog, schema), still_published),
+        Stage("gold", gold, can_be_reopened),
     ]
 
 

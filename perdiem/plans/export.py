@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perdiem.operators.frames import union_all
@@ -19,16 +19,16 @@ def export_metrics(
 ) -> DataFrame:
     """Write each stored metric to ``<table>.parquet`` and describe the files as read back.
 
-    An executor writes each file to a hidden folder, from which it replaces the last export whole.
+    Rankings and series are in their reading order. An executor writes each file to a hidden
+    folder, from which it replaces the last export whole.
     """
     spark, storage = gold.spark, Storage(gold.spark, export_dir)
 
     def export(metric: Metric) -> DataFrame:
         file_name = f"{metric.table}.parquet"
-        with storage.staging_folder(export_dir) as staging:
-            gold.read(metric.table).coalesce(1).write.parquet(f"{staging}/table")
-            (written,) = storage.files(staging, "table/part-*")
-            storage.replace(written, f"{export_dir}/{file_name}")
+        rows = gold.read(metric.table).coalesce(1)
+        rows = rows.sortWithinPartitions(*metric.order()) if metric.order else rows
+        storage.publish(rows.write.format("parquet"), f"{export_dir}/{file_name}", export_dir)
         exported = spark.read.parquet(f"{export_dir}/{file_name}")
         return exported.agg(
             F.lit(metric.table).alias("table_name"),
@@ -38,3 +38,16 @@ def export_metrics(
         )
 
     return union_all(run_concurrently(spark, export, metrics))
+
+
+def exported_order(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Give every row of the ordered files its ``position`` there and the value it is sorted by."""
+    return union_all(
+        spark.read.parquet(f"{export_dir}/{metric.table}.parquet").select(
+            F.lit(metric.table).alias("table_name"),
+            (F.col("_metadata.row_index") + 1).alias("position"),
+            F.col(metric.order.measure).cast("double").alias("sort_value"),
+        )
+        for metric in METRICS
+        if metric.order
+    )

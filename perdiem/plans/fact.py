@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from perdiem import schema as c
 from perdiem.functions.keys import SORT_KEY, sort_key, with_sort_key
-from perdiem.functions.money import or_zero
+from perdiem.functions.money import or_zero, round_cents
+from perdiem.operators.dedup import RECORD_KEY, with_record_key
 from perdiem.operators.joins import HotKeys, find_hot_keys, salted_join
 
 # What makes up a trip's net value, and with which sign.
@@ -75,3 +76,18 @@ def trip_fact(
     return salted_join(keyed, per_trip, c.TRIP_ID, hot_ids, "left").select(
         *measured.columns, *PRINCIPAL_LEG_COLUMNS.values(), c.LEG_ALLOWANCES
     )
+
+
+def with_changes(fact: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add each row's ``change`` since an ``earlier`` fact: ``new``, ``revised`` or ``kept``.
+
+    A trip is revised if it states the same, but its legs now give it other columns.
+    """
+    from_legs = (*PRINCIPAL_LEG_COLUMNS.values(), c.LEG_ALLOWANCES)
+    legs = F.struct(*PRINCIPAL_LEG_COLUMNS.values(), round_cents(F.col(c.LEG_ALLOWANCES)))
+    stated = [name for name in fact.columns if name not in (*from_legs, *c.LINEAGE)]
+    earlier = earlier.unionByName(fact.limit(0), allowMissingColumns=True)
+    known = with_record_key(earlier, stated).select(RECORD_KEY, legs.alias("_legs"))
+    change = F.when(F.isnull("_legs"), "new").when(F.col("_legs") == legs, "kept")
+    compared = with_record_key(fact, stated).join(known, RECORD_KEY, "left")
+    return compared.select(*fact.columns, change.otherwise("revised").alias("change"))

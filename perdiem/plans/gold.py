@@ -1,21 +1,36 @@
-"""Gold: the trip fact and its metrics as managed catalog tables."""
+"""Gold: the trip fact and its metrics as catalog tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from perdiem.operators.frames import row_counts
 from perdiem.plans.fact import trip_fact
-from perdiem.plans.metrics import METRICS, Metric, summarize
+from perdiem.plans.metrics import METRICS, summarize
 from perdiem.schema import LEGS, TRIPS
 from perdiem.session import run_concurrently
 from perdiem.sources.catalog import DEFAULT_SCHEMA, GoldSchema
 from perdiem.sources.layer import Layer
-from perdiem.workspace import cut_lineage
+from perdiem.workspace import Scratch
 
 FACT_TABLE = "fato_viagem"
+GOLD_TABLES = (FACT_TABLE, *(metric.table for metric in METRICS))
+
+
+def lake_gold(
+    spark: SparkSession, lake_dir: str, catalog: str | None = None, schema: str = DEFAULT_SCHEMA
+) -> GoldSchema:
+    """Return the Gold schema whose files lie in a lake's folder ``gold``."""
+    return GoldSchema(spark, catalog, schema, Layer(spark, f"{lake_dir}/gold"))
+
+
+def reopen_gold(
+    spark: SparkSession, lake_dir: str, catalog: str | None = None, schema: str = DEFAULT_SCHEMA
+) -> GoldSchema:
+    """Make the Gold tables that any process stored in a lake readable by name in this one."""
+    gold = lake_gold(spark, lake_dir, catalog, schema)
+    gold.reopen(GOLD_TABLES)
+    return gold
 
 
 def build_gold(
@@ -23,21 +38,31 @@ def build_gold(
     silver_dir: str,
     catalog: str | None = None,
     schema: str = DEFAULT_SCHEMA,
-    metrics: Sequence[Metric] = METRICS,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Replace the fact and the metric tables, and report the size of each.
 
-    The join runs once. The metrics come from the stored fact, which guarantees that all describe
-    the same rows. Most share a small summary of it, and the others read just their own columns.
+    The tables are stored in the lake, if one is given, and else managed by the catalog.
     """
     silver, gold = Layer(spark, silver_dir), GoldSchema(spark, catalog, schema)
-    fact = gold.publish(FACT_TABLE, trip_fact(silver.read(TRIPS.table), silver.read(LEGS.table)))
+    if lake_dir:
+        gold = lake_gold(spark, lake_dir, catalog, schema)
+    gold.publish(FACT_TABLE, trip_fact(silver.read(TRIPS.table), silver.read(LEGS.table)))
+    publish_metrics(gold)
+    return row_counts({gold.table_name(table): gold.read(table) for table in GOLD_TABLES})
+
+
+def publish_metrics(gold: GoldSchema) -> None:
+    """Replace the metrics. They come from the stored fact, so that all describe the same rows.
+
+    Most share a small summary of it, and the others read just their own columns.
+    """
+    spark, fact = gold.spark, gold.read(FACT_TABLE)
 
     def publish_from(keys: tuple[str, ...]) -> None:
-        source = cut_lineage(summarize(fact, keys)) if keys else fact
-        tables = {m.table: m.compute for m in metrics if m.summary_keys == keys}
+        source = scratch.store(summarize(fact, keys)) if keys else fact
+        tables = {m.table: m.compute for m in METRICS if m.summary_keys == keys}
         run_concurrently(spark, lambda table: gold.publish(table, tables[table](source)), tables)
 
-    run_concurrently(spark, publish_from, {metric.summary_keys for metric in metrics})
-    published = (FACT_TABLE, *(metric.table for metric in metrics))
-    return row_counts({gold.table_name(table): gold.read(table) for table in published})
+    with Scratch(spark) as scratch:
+        run_concurrently(spark, publish_from, {metric.summary_keys for metric in METRICS})

@@ -136,6 +136,17 @@ def zscore_outliers(fact: DataFrame, threshold: float = Z_THRESHOLD) -> DataFram
     return z_outliers(fact.select(*OUTLIER_COLUMNS), c.AGENCY, c.VALUE, threshold)
 
 
+@dataclass(frozen=True)
+class Order:
+    """The ``measure`` that a table is read by. Calling it gives the sort keys."""
+
+    measure: str
+    keys: Callable[[], list[Column]]
+
+    def __call__(self) -> list[Column]:
+        return self.keys()
+
+
 @dataclass(frozen=True)
 class Metric:
     """A Gold table: its name, how it follows from the fact, and the order to read it in.
@@ -145,19 +156,19 @@ class Metric:
 
     table: str
     compute: Callable[[DataFrame], DataFrame]
-    order: Callable[[], list[Column]] | None = None
+    order: Order | None = None
     summary_keys: tuple[str, ...] = ()
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*self.order()) if self.order else rows
 
 
-def _rising(column: str) -> Callable[[], list[Column]]:
-    return lambda: [F.asc(column)]
+def _rising(column: str) -> Order:
+    return Order(column, lambda: [F.asc(column)])
 
 
-def _falling(column: str) -> Callable[[], list[Column]]:
-    return lambda: [F.desc(column)]
+def _falling(column: str) -> Order:
+    return Order(column, lambda: [F.desc(column)])
 
 
 SPEND_BY_AGENCY_YEAR = Metric("gasto_por_orgao_ano", spend_by_agency_year, None, BY_AGENCY_AND_YEAR)
@@ -166,7 +177,7 @@ AGENCY_RANKING = Metric("ranking_orgaos", agency_ranking, _falling(c.SPEND), BY_
 AVERAGE_TRIP_COST = Metric(
     "custo_medio_por_viagem", average_trip_cost, _falling(MEAN_COST), BY_AGENCY_AND_YEAR
 )
-TOP_TRAVELERS = Metric("top_viajantes", top_travelers, traveler_order)
+TOP_TRAVELERS = Metric("top_viajantes", top_travelers, Order(c.SPEND, traveler_order))
 URGENT_VS_REGULAR = Metric("urgente_vs_normal", urgent_vs_regular, None, BY_KIND_OF_TRIP)
 MONTHLY_SEASONALITY = Metric(
     "sazonalidade_mensal", monthly_seasonality, _rising(c.MONTH), BY_KIND_OF_TRIP
@@ -175,7 +186,7 @@ TRANSPORT_MODES = Metric("meio_transporte", transport_modes, _falling(c.SPEND),
 AGENCY_DURATION = Metric(
     "duracao_media_por_orgao", agency_duration, _falling(MEAN_DURATION), BY_AGENCY_AND_YEAR
 )
-TOP_DESTINATIONS = Metric("top_destinos", top_destinations, destination_order)
+TOP_DESTINATIONS = Metric("top_destinos", top_destinations, Order(c.TRIP_COUNT, destination_order))
 SPEND_PER_TRAVELER = Metric("gasto_per_capita_orgao", spend_per_traveler, _falling(PER_CAPITA))
 OUTLIERS = Metric("outliers", zscore_outliers, _falling(Z_SCORE))
 

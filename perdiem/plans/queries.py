@@ -13,9 +13,9 @@ from perdiem.plans import dashboard, metrics
 from perdiem.plans.bronze import build_bronze, ingest
 from perdiem.plans.chain import build_all_layers
 from perdiem.plans.control import control_totals
-from perdiem.plans.export import export_metrics
+from perdiem.plans.export import export_metrics, exported_order
 from perdiem.plans.fact import trip_fact
-from perdiem.plans.gold import FACT_TABLE, build_gold
+from perdiem.plans.gold import FACT_TABLE, build_gold, reopen_gold
 from perdiem.plans.records import Records
 from perdiem.plans.silver import build_silver, with_text_columns
 from perdiem.plans.trip_store import partition_sizes, read_trip_store, write_trip_store
@@ -95,6 +95,15 @@ def gold_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_metrics(GoldSchema(spark), new_folder(spark, "export"))
 
 
+def gold_reopen_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Gold in a lake, reopen it from that folder alone, and export the rankings in order."""
+    lake_dir, export_dir = new_folder(spark, "lake"), new_folder(spark, "export")
+    build_silver(spark, data_dir, f"{lake_dir}/silver", [c.TRIPS, c.LEGS])
+    build_gold(spark, f"{lake_dir}/silver", lake_dir=lake_dir)
+    export_metrics(reopen_gold(spark, lake_dir, schema="reopened_spend"), export_dir)
+    return exported_order(spark, export_dir)
+
+
 def gold_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the published metrics add up to the trips and the spend of the fact."""
     gold_run_all(spark, data_dir)

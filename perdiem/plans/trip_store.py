@@ -7,35 +7,28 @@ and the folders are named by keys derived from them.
 
 from __future__ import annotations
 
-import json
 import re
 import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from perdiem.schema import AGENCY, SOURCE_YEAR, TRIP_ID
 from perdiem.sources.layer import Layer, table_format
-from perdiem.sources.storage import Storage, literal_path
+from perdiem.sources.storage import literal_path
 
 STORE_TABLE = "viagem_por_ano_orgao"
 
-# With the schema kept apart, a reader opens no file of a partition that it does not ask for.
-_SCHEMA_FILE = "_schema.json"
+_FOLDER_KEYS = ("year_key", "agency_key")
 _YEAR_DIGITS = "^[0-9]{0,4}"
 
 
 def write_trip_store(raw_trips: DataFrame, layer: Layer) -> None:
     """Replace the store with the given rows, repeats and lineage included."""
-    keys = {
-        "year_key": F.concat(F.lit("y"), F.regexp_extract(SOURCE_YEAR, _YEAR_DIGITS, 0)),
-        "agency_key": F.coalesce(F.crc32(AGENCY), F.lit(-1)),
-    }
-    layer.overwrite_all(STORE_TABLE, raw_trips.withColumns(keys), partition_by=list(keys))
-    root = layer.path(STORE_TABLE)
-    Storage(layer.spark, root).write_line(f"{root}/{_SCHEMA_FILE}", raw_trips.schema.json())
+    year = F.concat(F.lit("y"), F.regexp_extract(SOURCE_YEAR, _YEAR_DIGITS, 0))
+    keys = dict(zip(_FOLDER_KEYS, (year, F.coalesce(F.crc32(AGENCY), F.lit(-1)))))
+    layer.overwrite_all(STORE_TABLE, raw_trips.withColumns(keys), partition_by=_FOLDER_KEYS)
 
 
 def _year_folder(year: str) -> str:
@@ -56,12 +49,10 @@ def read_trip_store(
     agencies: Sequence[str | None] | None = None,
 ) -> DataFrame:
     """Read all stored trips, or list and open only the files of some source years or agencies."""
-    root = layer.path(STORE_TABLE)
-    storage = Storage(layer.spark, root)
-    schema = StructType.fromJson(json.loads(storage.first_line(f"{root}/{_SCHEMA_FILE}")))
     pattern = f"{_glob(_year_folder, years)}/{_glob(_agency_folder, agencies)}"
-    folders = [literal_path(folder) for folder in storage.folders(root, pattern)]
-    rows = layer.spark.read.load(folders, table_format(layer.spark), schema)
+    folders = list(map(literal_path, layer.storage.folders(layer.path(STORE_TABLE), pattern)))
+    schema = layer.recorded_schema(STORE_TABLE)
+    rows = layer.spark.read.load(folders, table_format(layer.spark), schema).drop(*_FOLDER_KEYS)
 
     # Different values may share a folder.
     for column, wanted in ((F.col(SOURCE_YEAR), years), (F.col(AGENCY), agencies)):

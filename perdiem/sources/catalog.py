@@ -1,12 +1,13 @@
-"""Managed catalog tables, as the Gold layer publishes them."""
+"""Catalog tables, as the Gold layer publishes them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perdiem.sources.layer import table_format
+from perdiem.sources.layer import RANGE_COLUMN, Layer, table_format
 from perdiem.workspace import new_folder
 
 DEFAULT_SCHEMA = "travel_spend"
@@ -17,13 +18,22 @@ def _quoted(*parts: str | None) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts if part)
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class GoldSchema:
-    """The schema that holds each table as ``gold_<name>``; by default in the current catalog."""
+    """The schema that holds each table as ``gold_<name>``; by default in the current catalog.
+
+    Without a ``layer`` the catalog manages the tables' files. With one they lie in its folder,
+    from which any later process can :meth:`reopen` them, even if its own catalog starts empty.
+    """
 
     spark: SparkSession
     catalog: str | None = None
     schema: str = DEFAULT_SCHEMA
+    layer: Layer | None = None
 
     def table_name(self, table: str) -> str:
         return TABLE_PREFIX + table
@@ -38,20 +48,50 @@ class GoldSchema:
         return self.spark.table(self.full_name(table))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a managed table, schema and all, and return it as stored."""
-        self._create_if_missing()
-        writer = rows.write.format(table_format(self.spark)).option("overwriteSchema", True)
-        writer.saveAsTable(self.full_name(table), mode="overwrite")
+        """Replace a table, schema and all, and return it as stored."""
+        if self.layer:
+            self.layer.overwrite_all(self.table_name(table), rows, partition_by=())
+            self.reopen([table])
+        else:
+            self._create_if_missing()
+            writer = rows.write.format(table_format(self.spark)).option("overwriteSchema", True)
+            writer.saveAsTable(self.full_name(table), mode="overwrite")
         return self.read(table)
 
-    def _create_if_missing(self) -> None:
-        statement = f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.catalog, self.schema)}"
-        if self._ends_with_session():
-            # Such a catalog would trip over the files that earlier sessions left in the warehouse.
-            folder = new_folder(self.spark, "catalog").replace("\\", "\\\\").replace("'", "\\'")
-            statement += f" LOCATION '{folder}'"
-        self.spark.sql(statement)
-
-    def _ends_with_session(self) -> bool:
+    def reopen(self, tables: Iterable[str]) -> None:
+        """Point the catalog names at the layer's files as they are now. No row is read or moved."""
+        self._create_if_missing()
+        for table in tables:
+            name, stored = self.full_name(table), self.table_name(table)
+            if not (columns := self.layer.recorded_schema(stored)):
+                raise FileNotFoundError(f"There is no finished table {self.layer.path(stored)}.")
+            location = _text(self.layer.storage.full_path(self.layer.path(stored)))
+            source = f"({columns.toDDL()}) USING {table_format(self.spark)} LOCATION {location}"
+            self._forget(name)
+            if not self.layer.partitions(stored, RANGE_COLUMN):
+                self.spark.sql(f"CREATE TABLE {name} {source}")
+                continue
+            # A view keeps the partition column out of a table that is stored in ranges.
+            ranges = _quoted(self.catalog, self.schema, f"ranges_of_{stored}")
+            self._forget(ranges)
+            self.spark.sql(f"CREATE TABLE {ranges} {source} PARTITIONED BY ({RANGE_COLUMN} string)")
+            self.spark.catalog.recoverPartitions(ranges)
+            self.spark.sql(f"CREATE VIEW {name} AS SELECT * EXCEPT ({RANGE_COLUMN}) FROM {ranges}")
+
+    def ends_with_session(self) -> bool:
+        """Tell whether the catalog forgets its tables when this process ends."""
         built_in = (self.catalog or self.spark.catalog.currentCatalog()) == "spark_catalog"
         return built_in and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+    def _forget(self, name: str) -> None:
+        if self.spark.catalog.tableExists(name):
+            is_view = self.spark.catalog.getTable(name).tableType == "VIEW"
+            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+
+    def _create_if_missing(self) -> None:
+        name = _quoted(self.catalog, self.schema)
+        if not self.spark.catalog.databaseExists(name):
+            # Managed files of a catalog that forgets them would be in the way of later sessions.
+            scratch = self.ends_with_session() and new_folder(self.spark, "catalog")
+            location = f" LOCATION {_text(scratch)}" if scratch else ""
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}{location}")

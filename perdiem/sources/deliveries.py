@@ -4,8 +4,8 @@ Headers change over the years: columns come, go, move and are respelled. Spark's
 would apply one file's header to all files by position and silently swap columns. So each file's
 first line is looked up beforehand, and files with the same columns are scanned together.
 
-A file too large for one writer may also be delivered the way Spark writes CSV: as a folder of
-that name whose ``part-*`` files each start with the header.
+A file too large for one writer may also be delivered as a folder of that name whose ``part-*``
+files each start with the header. Such a folder counts only if it holds the marker ``_PARTS``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,44 +24,59 @@ from pyspark.sql.types import StringType, StructField, StructType
 from perdiem.functions.delimited import ENCODING, SEPARATOR, split_header
 from perdiem.functions.names import file_year, safe_name
 from perdiem.operators.frames import union_all
-from perdiem.schema import INGESTED_AT, LINEAGE, SOURCE_PATH, SOURCE_YEAR, Entity
+from perdiem.schema import INGESTED_AT, LINEAGE, RUN_NO, SOURCE_PATH, SOURCE_YEAR, Entity
+from perdiem.sources.first_lines import first_lines
 from perdiem.sources.storage import Storage, for_each_file, literal_path
+from perdiem.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
 PART_PREFIX = "part-"
+PARTS_MARKER = "_PARTS"
 
-# Up to this many files are opened one by one for their header. More are left to the executors.
-MOST_FILES_OPENED = 2_000
+# Spark's readers skip the files whose names start with one of these.
+HIDDEN_PREFIXES = ("_", ".")
+
+# Put before a delivered column that is named like lineage. No safe name has a double underscore.
+DELIVERED_PREFIX = "delivered__"
 
 
 @cache
-def _column_names(headers: tuple[str, ...]) -> tuple[str, ...]:
-    return tuple(map(safe_name, headers))
+def _headers_and_names(first_line: bytes) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    headers = tuple(split_header(first_line.decode(ENCODING).removesuffix("\r")))
+    return headers, tuple(map(safe_name, headers))
 
 
 @dataclass(frozen=True)
 class DeliveredFile:
-    """A file and the fields of its first line."""
+    """A file and its bytes before the first line feed."""
 
     path: str
-    headers: tuple[str, ...]
+    first_line: bytes
 
-    @cached_property
+    @property
     def columns(self) -> tuple[str, ...]:
-        return _column_names(self.headers)
+        _, names = _headers_and_names(self.first_line)
+        return tuple(DELIVERED_PREFIX * (name in (*LINEAGE, RUN_NO)) + name for name in names)
+
+    @property
+    def is_hidden(self) -> bool:
+        return self.path.rpartition("/")[2].startswith(HIDDEN_PREFIXES)
+
+    @property
+    def has_crlf(self) -> bool:
+        return self.first_line.endswith(b"\r")
 
     @cached_property
     def problem(self) -> str | None:
         """Say why the file cannot be loaded, if it cannot."""
-        if self.path.rpartition("/")[2].startswith(("_", ".")):
-            return "Spark's readers skip files whose names start with '_' or '.'"
-        if not self.headers:
+        headers, names = _headers_and_names(self.first_line)
+        if not headers:
             return "it has no header"
-        uses = Counter(self.columns)
+        uses = Counter(names)
         clashes = [
             f"{header!r} as {name!r}"
-            for header, name in zip(self.headers, self.columns)
+            for header, name in zip(headers, names)
             if not name or uses[name] > 1
         ]
         return f"empty or repeated column names: {', '.join(clashes)}" if clashes else None
@@ -81,8 +95,35 @@ def list_files(spark: SparkSession, source_dir: str, entity: Entity) -> list[str
     storage, pattern = Storage(spark, source_dir), delivery_pattern(entity)
     if not storage.exists(source_dir):
         raise FileNotFoundError(f"There is no source folder {source_dir}.")
-    parts = storage.files(source_dir, f"{pattern}/{PART_PREFIX}*")
-    return storage.files(source_dir, pattern) + parts
+    markers = storage.files(source_dir, f"{pattern}/{PARTS_MARKER}")
+    folders = (marker.rpartition("/")[0] for marker in markers)
+    parts = for_each_file(lambda folder: storage.files(folder, f"{PART_PREFIX}*"), folders)
+    return [*storage.files(source_dir, pattern), *(part for own in parts for part in own)]
+
+
+def list_hidden_files(storage: Storage, source_dir: str, entity: Entity) -> list[str]:
+    """Return those of an entity's files that Spark's own listings pass over."""
+    names = [f"{prefix}*{entity.file_suffix}" for prefix in HIDDEN_PREFIXES]
+    names += [entity.file_suffix] * entity.file_suffix.startswith(HIDDEN_PREFIXES)
+    return storage.files(source_dir, "*/{" + ",".join(names) + "}")
+
+
+def delivered_among(
+    storage: Storage, source_dir: str, entity: Entity, paths: Sequence[str]
+) -> list[str]:
+    """Keep those of the full ``paths`` that :func:`list_files` would return."""
+    root = storage.full_path(source_dir)
+    is_marked = cache(lambda folder: storage.exists(f"{folder}/{PARTS_MARKER}"))
+
+    def is_delivered(path: str) -> bool:
+        match path.removeprefix(root).strip("/").split("/"):
+            case [_, name]:
+                return name.endswith(entity.file_suffix)
+            case [_, name, part] if name.endswith(entity.file_suffix):
+                return part.startswith(PART_PREFIX) and is_marked(path.rpartition("/")[0])
+        return False
+
+    return list(filter(is_delivered, paths))
 
 
 def relative_path(path: str, entity: Entity) -> str:
@@ -91,41 +132,14 @@ def relative_path(path: str, entity: Entity) -> str:
     return "/".join(path.split("/")[-depth:])
 
 
-def inspect_files(
-    spark: SparkSession, paths: Sequence[str], most_opened: int = MOST_FILES_OPENED
-) -> list[DeliveredFile]:
+def inspect_files(spark: SparkSession, paths: Sequence[str]) -> list[DeliveredFile]:
     """Read the header of each file. Rejected files are logged."""
-    if not paths:
-        return []
-    if len(paths) <= most_opened:
-        storage = Storage(spark, paths[0])
-        lines = for_each_file(lambda path: storage.first_line(path, ENCODING), paths)
-    else:
-        lines = _scan_first_lines(spark, paths)
-    headers = {line: tuple(split_header(line)) for line in set(lines)}
-    files = [DeliveredFile(path, headers[line]) for path, line in zip(paths, lines)]
+    files = list(map(DeliveredFile, paths, first_lines(spark, paths)))
     for path, problem in rejections(files).items():
         log.warning("Rejected %s: %s", path, problem)
     return files
 
 
-def _scan_first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """Find the first lines by a scan, which reads the files whole but on the entire cluster."""
-
-    def ending(path: str) -> tuple[str, ...]:
-        return tuple(path.split("/")[-3:])
-
-    firsts = (
-        spark.read.text([literal_path(path) for path in paths])
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.decode(F.min_by("value", "place").cast("binary"), ENCODING))
-    )
-    lines = {ending(unquote(uri)): line for uri, line in firsts.collect()}
-    return [lines.get(ending(path), "") for path in paths]
-
-
 def rejections(files: Sequence[DeliveredFile]) -> dict[str, str]:
     """Map the path of each file that cannot be loaded to the reason."""
     return {file.path: file.problem for file in files if file.problem}
@@ -140,25 +154,32 @@ def rejection_report(files: Sequence[DeliveredFile], entity: Entity) -> list[dic
 
 
 def read_files(
-    spark: SparkSession, files: Sequence[DeliveredFile], entity: Entity, ingested_at: datetime
+    scratch: Scratch, files: Sequence[DeliveredFile], entity: Entity, ingested_at: datetime
 ) -> DataFrame:
     """Read the accepted files as untrimmed text under safe column names, then add lineage.
 
     Empty and missing fields are null, surplus fields are dropped and blank lines are skipped.
+    Files that Spark would skip for their names are read from copies in ``scratch``.
     """
-    paths_by_layout = defaultdict(list)
+    spark, scans, alike = scratch.spark, [], defaultdict(list)
     for file in files:
-        if not file.problem:
-            paths_by_layout[file.columns].append(literal_path(file.path))
+        if file.problem:
+            continue
+        if file.is_hidden:
+            copy = f"{scratch.folder}/visible-{len(scans)}.csv"
+            Storage(spark, file.path).copy(file.path, copy)
+            own_path = F.lit(relative_path(file.path, entity))
+            scans.append(_scan(spark, [copy], file).withColumn(SOURCE_PATH, own_path))
+        else:
+            alike[file.columns, file.has_crlf].append(file)
 
     source_path = _path_below_source(entity)
-    scans = [
-        _scan(spark, paths, columns).withColumn(SOURCE_PATH, source_path)
-        for columns, paths in paths_by_layout.items()
-    ]
+    for group in alike.values():
+        scan = _scan(spark, [file.path for file in group], group[0])
+        scans.append(scan.withColumn(SOURCE_PATH, source_path))
     rows = union_all(scans or [spark.range(0).select(F.lit("").alias(SOURCE_PATH))])
 
-    found = set(rows.columns) - set(LINEAGE)
+    found = set(rows.columns) - {SOURCE_PATH}
     return rows.select(
         *(name for name in entity.columns if name in found),
         *sorted(found - set(entity.columns)),
@@ -168,9 +189,27 @@ def read_files(
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.csv(paths, schema, sep=SEPARATOR, encoding=ENCODING, header=True)
+def _scan(spark: SparkSession, paths: Sequence[str], like: DeliveredFile) -> DataFrame:
+    """Only a line feed ends a line. A carriage return is data, unless it is half of a CRLF."""
+    names = like.columns
+    rows = spark.read.csv(
+        [literal_path(path) for path in paths],
+        StructType([StructField(name, StringType()) for name in names]),
+        sep=SEPARATOR,
+        lineSep="\n",
+        encoding=ENCODING,
+        header=True,
+    )
+    if not like.has_crlf:
+        return rows
+
+    def without_line_end(place: int, name: str) -> Column:
+        is_last = F.coalesce(*names[place + 1 :], F.lit(None)).isNull()
+        ends_line = F.col(name).endswith("\r") & is_last
+        shortened = F.nullif(F.left(name, F.length(name) - 1), F.lit(""))
+        return F.when(ends_line, shortened).otherwise(F.col(name)).alias(name)
+
+    return rows.select(*(without_line_end(*column) for column in enumerate(names)))
 
 
 def _path_below_source(entity: Entity) -> Column:

@@ -1,18 +1,26 @@
-"""Tables addressed by folder, as the Bronze and Silver layers keep them."""
+"""Tables addressed by folder, as the layers of a lake keep them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from perdiem.sources.storage import Storage
+from perdiem.sources.storage import Storage, literal_path
 
 FORMAT_SETTING = "spark.perdiem.tableFormat"
 
+# The partition column of a table that is kept in ranges of ids. It is no part of the records.
+RANGE_COLUMN = "_ids_from"
+
+_SCHEMA_FILE = "_schema.json"
+_PENDING = "pending"
+
 
 def table_format(spark: SparkSession) -> str:
     """Return the data source in which tables are stored: Parquet unless configured otherwise."""
@@ -21,59 +29,148 @@ def table_format(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Layer:
-    """A folder that holds each table as ``<name>.<format>``, be that a file or a folder."""
+    """A folder that holds each table as ``<name>.<format>``, be that a file or a folder.
+
+    Each write records the table's columns beside its files, so a read need not open them all.
+    """
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def storage(self) -> Storage:
+        return Storage(self.spark, self.folder)
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.{table_format(self.spark)}"
 
     def exists(self, table: str) -> bool:
-        return Storage(self.spark, self.folder).exists(self.path(table))
+        return self.storage.exists(self.path(table))
+
+    def recorded_schema(self, table: str) -> StructType | None:
+        """Return the columns of a table, unless it was written by other means."""
+        recorded = self.storage.read_json(f"{self.path(table)}/{_SCHEMA_FILE}")
+        return recorded and StructType.fromJson(recorded)
+
+    def partitions(self, table: str, column: str) -> list[str]:
+        """Return the values of a partition column as the folder names spell them, in order."""
+        folders = self.storage.folders(self.path(table), f"{column}=*")
+        return [folder.rpartition("=")[2] for folder in folders]
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table with the given schema, or else with every column that any file has."""
-        reader = self.spark.read.format(table_format(self.spark))
-        if schema is not None:
-            return reader.schema(schema).load(self.path(table))
-        return reader.option("mergeSchema", True).load(self.path(table))
+        if self._unfinished(table):
+            raise RuntimeError(f"{self.path(table)} is half replaced. Repeat the job that stopped.")
+        return self._load(table, schema).drop(RANGE_COLUMN)
+
+    def read_partitions(self, table: str, column: str, values: Iterable[int | str]) -> DataFrame:
+        """Read some partitions, without their ``column``. No other is listed or opened."""
+        folders = [f"{literal_path(self.path(table))}/{column}={value}" for value in values]
+        return self.spark.read.load(folders, table_format(self.spark), self.recorded_schema(table))
 
     def read_like(self, table: str, rows: DataFrame) -> DataFrame:
         """Read a table that is to take ``rows``; until it has data it is empty and shaped alike."""
-        try:
-            return self.read(table) if self.exists(table) else rows.limit(0)
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return rows.limit(0)
+        schema = self._schema(table)
+        return self.read(table, schema) if schema else rows.limit(0)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, schema and all, and return it as stored."""
         self.overwrite_all(table, rows, partition_by=())
-        return self.read(table, rows.schema)
+        return self._load(table, rows.schema)
 
     def overwrite_all(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace a table, also those of its partitions that do not occur in ``rows``."""
         self._writer(rows, partition_by).options(
             overwriteSchema=True, partitionOverwriteMode="static"
         ).save(self.path(table), mode="overwrite")
-
-    def overwrite_partition(self, table: str, rows: DataFrame, column: str, value: int) -> None:
+        self._record(table, rows.schema)
+        if self._unfinished(table):
+            self._note(table, None)
+
+    def overwrite_at_once(self, table: str, rows: DataFrame) -> None:
+        """Replace a small table, kept as one file, so that no reader ever finds it missing."""
+        file = f"{self.path(table)}/part-00000.{table_format(self.spark)}"
+        self.storage.publish(self._writer(rows.repartition(1), ()), file, self.folder)
+        self._record(table, rows.schema)
+
+    def overwrite_partition(
+        self, table: str, rows: DataFrame, column: str, value: int | str
+    ) -> None:
         """Store ``rows``, without a shuffle, as the partition in which ``column`` has ``value``."""
+        self.widen(table, rows.schema)
         self._writer(rows, ()).save(f"{self.path(table)}/{column}={value}", mode="overwrite")
 
     def overwrite_touched(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others' files alone.
-
-        The new files are swapped in after all tasks have ended, so ``rows`` may read the table.
-        """
+        """Replace the partitions that occur in ``rows`` and leave the others' files alone."""
+        self.widen(table, rows.schema)
         writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(table), mode="overwrite")
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self.widen(table, rows.schema)
         self._writer(rows, partition_by).save(self.path(table), mode="append")
 
+    def widen(self, table: str, schema: StructType) -> None:
+        """Record the columns that a table is about to gain."""
+        known = self._schema(table) or StructType()
+        new = [field for field in schema if field.name not in known.names]
+        self._record(table, StructType([*known, *new]))
+
+    def revise(
+        self, table: str, rows: DataFrame, column: str | None = None, values: Sequence[str] = ()
+    ) -> None:
+        """Replace a table by ``rows`` made from it, so that no failure loses what it held.
+
+        The table is partitioned by ``column``, if given. With ``values`` only those partitions
+        go, and those that occur in ``rows``. The rows are stored beside the table before it is
+        touched, and :meth:`finish_revision` completes the work from there after a failure.
+        """
+        self.overwrite(f"{_PENDING}/{table}", rows)
+        self._note(table, {"column": column, "values": list(values)})
+        self.finish_revision(table)
+
+    def finish_revision(self, table: str) -> None:
+        """Complete a revision that was cut off, if there is one."""
+        if not (note := self._unfinished(table)):
+            return
+        pending = self.path(f"{_PENDING}/{table}")
+        column, rows = note["column"], self.spark.read.load(pending, table_format(self.spark))
+        if note["values"]:
+            self.overwrite_touched(table, rows, [column])
+            refilled = {str(value) for (value,) in rows.select(column).distinct().collect()}
+            for value in set(note["values"]) - refilled:
+                self.overwrite_partition(table, rows.drop(column).limit(0), column, value)
+            self._note(table, None)
+        else:
+            self.overwrite_all(table, rows, [column] if column else [])
+        self.overwrite(f"{_PENDING}/{table}", self.spark.range(0))
+
+    def _unfinished(self, table: str) -> dict | None:
+        return self.storage.read_json(f"{self.folder}/{_PENDING}/{table}.json")
+
+    def _note(self, table: str, revision: dict | None) -> None:
+        self.storage.write_line(f"{self.folder}/{_PENDING}/{table}.json", json.dumps(revision))
+
+    def _record(self, table: str, schema: StructType) -> None:
+        fields = StructType([field for field in schema if field.name != RANGE_COLUMN])
+        self.storage.write_line(f"{self.path(table)}/{_SCHEMA_FILE}", fields.toNullable().json())
+
+    def _schema(self, table: str) -> StructType | None:
+        if not self.exists(table):
+            return None
+        try:
+            return self.recorded_schema(table) or self._load(table).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
+    def _load(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        reader = self.spark.read.format(table_format(self.spark))
+        schema = schema or self.recorded_schema(table)
+        reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
+        return reader.load(self.path(table))
+
     def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
         if not partition_by:
             return rows.write.format(table_format(self.spark))

@@ -5,14 +5,13 @@ Its columns are ``file_path`` (below the source folder), ``line_no`` (from 1) an
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from collections import Counter
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdiem.sources.deliveries import PART_PREFIX
+from perdiem.sources.deliveries import PART_PREFIX, PARTS_MARKER
 from perdiem.sources.layer import Layer
 from perdiem.sources.storage import Storage, for_each_file
 from perdiem.workspace import new_folder
@@ -41,50 +40,51 @@ def restored_source(spark: SparkSession, data_dir: str) -> str:
 def restore_files(lines: DataFrame, source_dir: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Lay archived files out in ``source_dir``, byte for byte. Existing files are an error.
 
-    Tasks write the files to a hidden folder, from which each is moved into place whole. A file
-    of more than ``lines_per_part`` lines is written by many tasks, as a folder of parts. In a
-    very large archive the parts grow, so that their number stays small enough to list and move.
+    Tasks write the files to a hidden folder, from which one rename puts each in place whole. A file
+    of more than ``lines_per_part`` lines is written by many tasks, as a marked folder of parts that
+    gives the same rows. In a very large archive the parts grow, so that they can still be listed.
     """
-    spark = lines.sparkSession
     lines_per_part = max(lines_per_part, lines.count() // MOST_PARTS)
     part = F.floor((F.col(LINE_NO) - 1) / lines_per_part).alias("part")
-    parts = lines.select(FILE_PATH, part).distinct().toArrow()
-    targets = _targets(list(zip(*parts.to_pydict().values())))
-
+    file = F.sha2(FILE_PATH, 256)
     is_header = F.col(LINE_NO) == 1
-    headers = spark.createDataFrame(parts).join(lines.where(is_header), FILE_PATH, "left")
+    pieces = lines.select(FILE_PATH, part).distinct()
+    headers = pieces.join(lines.where(is_header), FILE_PATH, "left")
     content = lines.where(~is_header).select("*", part).unionByName(headers)
-    piece = F.concat_ws("-", F.sha2(FILE_PATH, 256), "part").alias("piece")
     # Casting relabels the bytes without decoding them, and the text writer passes them through.
     text = F.coalesce(F.col(LINE_BYTES).cast("string"), F.lit("")).alias("text")
 
-    storage = Storage(spark, source_dir)
+    storage = Storage(lines.sparkSession, source_dir)
     with storage.staging_folder(source_dir) as staging:
         (
-            content.select(piece, LINE_NO, text)
+            content.select(F.concat_ws("-", file, "part").alias("piece"), LINE_NO, text)
             .repartition("piece")
             .sortWithinPartitions("piece", LINE_NO)
             .drop(LINE_NO)
             .write.partitionBy("piece")
             .text(f"{staging}/pieces")
         )
-
-        def move_into_place(written: str) -> None:
-            target = targets.get(written.split("/")[-2].removeprefix("piece="))
-            if target:
-                storage.move(written, f"{source_dir}/{target}")
-
-        for_each_file(move_into_place, storage.files(staging, "pieces/piece=*/part-*"))
-
-
-def _targets(parts: list[tuple[str, int]]) -> dict[str, str]:
-    """Map the name of each written piece to its path below the source folder."""
-    part_counts = Counter(path for path, _ in parts)
-    targets = {}
-    for path, part in parts:
-        if {"", ".", ".."} & set(path.split("/")):
-            log.warning("Not restoring %r: it is no plain path below the source folder.", path)
-            continue
-        piece = f"{hashlib.sha256(path.encode()).hexdigest()}-{part}"
-        targets[piece] = path if part_counts[path] == 1 else f"{path}/{PART_PREFIX}{part:05d}"
-    return targets
+        parts = defaultdict(dict)
+        for written in storage.files(staging, "pieces/piece=*/part-*"):
+            name, number = written.split("/")[-2].removeprefix("piece=").split("-", 1)
+            parts[name][int(number)] = written
+
+        def move_into_place(named: tuple[str, str]) -> None:
+            path, name = named
+            if {"", ".", ".."} & set(path.split("/")):
+                log.warning("Not restoring %r: it is no plain path below the source folder.", path)
+            else:
+                whole = _assembled(storage, parts[name], f"{staging}/{name}")
+                storage.move(whole, f"{source_dir}/{path}")
+
+        for_each_file(move_into_place, lines.groupBy(FILE_PATH).agg(file).collect())
+
+
+def _assembled(storage: Storage, parts: dict[int, str], folder: str) -> str:
+    """Return a file's only part, or else gather its parts in a marked ``folder``."""
+    if len(parts) == 1:
+        return next(iter(parts.values()))
+    for number, written in parts.items():
+        storage.move(written, f"{folder}/{PART_PREFIX}{number:05d}")
+    storage.write_line(f"{folder}/{PARTS_MARKER}", str(len(parts)))
+    return folder

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from py4j.java_gateway import is_instance_of
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_REQUESTS = 16
+_BYTE_FOR_BYTE = "ISO-8859-1"
 _WITH_CHECKSUM_FILES = "org.apache.hadoop.fs.ChecksumFileSystem"
 
 
@@ -37,10 +39,9 @@ class Storage:
         jvm = spark._jvm
         self._hadoop = jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
-        self._buffered = jvm.java.io.BufferedReader
-        self._decoder = jvm.java.io.InputStreamReader
-        conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(location).getFileSystem(conf)
+        self._jvm = jvm
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(self._conf)
         # On a local disk Hadoop would put a hidden checksum file beside each file published.
         if is_instance_of(spark.sparkContext._gateway, self._fs, _WITH_CHECKSUM_FILES):
             self._fs = self._fs.getRawFileSystem()
@@ -48,6 +49,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def full_path(self, path: str) -> str:
+        """Return a path as listings spell it: absolute, and with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def files(self, folder: str, pattern: str) -> list[str]:
         """Return the full paths of the files below ``folder`` that match a glob, in order."""
         return self._matches(folder, pattern, files=True)
@@ -60,11 +65,15 @@ class Storage:
         matches = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches if match.isFile() == files)
 
-    def first_line(self, path: str, encoding: str = "UTF-8") -> str:
-        """Read a file up to its first line end; an empty file gives ``''``."""
+    def first_line(self, path: str) -> bytes:
+        """Read a file's bytes before its first line feed."""
         stream = self._fs.open(self._path(path))
-        with closing(self._buffered(self._decoder(stream, encoding))) as reader:
-            return reader.readLine() or ""
+        with closing(self._jvm.java.util.Scanner(stream, _BYTE_FOR_BYTE)) as scanner:
+            return (scanner.findWithinHorizon(r"[^\n]*", 0) or "").encode(_BYTE_FOR_BYTE)
+
+    def read_json(self, path: str) -> Any:
+        """Return the value on a file's first line, or None if there is no such file."""
+        return json.loads(self.first_line(path)) if self.exists(path) else None
 
     def write_line(self, path: str, line: str) -> None:
         """Store one line of text so that readers see either all of it or no file."""
@@ -74,8 +83,14 @@ class Storage:
             stream.write(f"{line}\n".encode())
         self.replace(draft, path)
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new path, which may be in another file system."""
+        original, copy = self._path(source), self._path(target)
+        store = copy.getFileSystem(self._conf)
+        self._hadoop.FileUtil.copy(self._fs, original, store, copy, False, self._conf)
+
     def move(self, source: str, target: str) -> None:
-        """Move a file to a path that is still free, making the folders above it."""
+        """Move a file or folder to a path that is still free, making the folders above it."""
         destination = self._path(target)
         if self._fs.exists(destination):
             raise FileExistsError(target)
@@ -89,6 +104,14 @@ class Storage:
         overwrite = getattr(self._hadoop, "Options$Rename").values()[1:]
         self._hadoop.FileUtil.rename(self._fs, self._path(source), self._path(target), overwrite)
 
+    def publish(self, writer: DataFrameWriter, target: str, staging_parent: str) -> None:
+        """Write a single partition to a hidden folder, from which its file replaces ``target``."""
+        with self.staging_folder(staging_parent) as staging:
+            writer.save(f"{staging}/table")
+            (written,) = self.files(staging, "table/part-*")
+            self._fs.mkdirs(self._path(target).getParent())
+            self.replace(written, target)
+
     def scratch_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
         """Make a new folder in ``parent`` that is removed when the application ends.
 

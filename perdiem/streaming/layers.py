@@ -9,10 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from perdiem.incremental.bronze_history import BronzeHistory
 from perdiem.operators.dedup import RECORD_KEY, thin_copies, with_record_key
 from perdiem.plans.silver import business_columns, typed
-from perdiem.schema import Entity
-from perdiem.sources.deliveries import PART_PREFIX, delivery_pattern
+from perdiem.schema import RUN_NO, Entity
+from perdiem.sources.deliveries import (
+    delivered_among,
+    delivery_pattern,
+    list_hidden_files,
+    relative_path,
+)
 from perdiem.sources.layer import Layer
-from perdiem.sources.storage import literal_path
+from perdiem.sources.storage import Storage, literal_path
 from perdiem.streaming.runner import Progress, append_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,22 +36,35 @@ def stream_bronze(
     The stream only announces new paths and reads no content. Each batch is then scanned in
     parallel under the files' own headers, and a repeated batch replaces its own run. The stream
     must be the only writer of the entity's table, and keep its checkpoint as long as the table.
+
+    Spark never announces a file whose name starts with '_' or '.'. A tick at every trigger makes a
+    batch even then, in which such files are looked for among those that no earlier run has seen.
     """
-    history = BronzeHistory(spark, bronze_dir)
+    history, storage = BronzeHistory(spark, bronze_dir), Storage(spark, source_dir)
     history.create_if_missing(entity)
 
-    def load(announced: DataFrame, batch_id: int) -> None:
-        history.load(entity, [file.path for file in announced.collect()], run_no=batch_id + 1)
+    def unannounced(run_no: int) -> list[str]:
+        hidden, seen = list_hidden_files(storage, source_dir, entity), set()
+        for run in history.journal(entity).entries() if hidden else []:
+            if run[RUN_NO] < run_no:
+                seen.update(run["loaded"], (file["path"] for file in run["rejected"]))
+        return [path for path in hidden if relative_path(path, entity) not in seen]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        announced, run_no = [path for (path,) in batch.collect() if path], batch_id + 1
+        if paths := delivered_among(storage, source_dir, entity, announced) + unannounced(run_no):
+            history.load(entity, paths, run_no)
 
-    name = F.substring_index("path", "/", -1)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     new_paths = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         # The default age limit would skip a late file that kept an old modification time.
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .option("recursiveFileLookup", True)
         .load(f"{literal_path(source_dir)}/{delivery_pattern(entity)}")
-        .where(name.endswith(entity.file_suffix) | name.startswith(PART_PREFIX))
         .select("path")
+        .union(ticks.load().select(F.lit("")))
     )
     return progress.start(spark, new_paths.writeStream.foreachBatch(load))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +28,9 @@ ALERTS_TABLE = "alerta_outlier"
 _NORMS_TABLE = "norms"
 _KNOWN_TABLE = "known_outliers"
 _BATCH_ID = "batch_id"
-_BALANCE_SCHEMA = (
-    f"{c.TRIP_ID} string, declared_total double, paid_total double, {_BATCH_ID} bigint"
-)
+_SLOT = "slot"
+_LAST_BATCH_FILE = "_last_batch.json"
+_BATCHES_PER_COMPACTION = 8
 
 
 def _keyed_trips(raw_trips: DataFrame, *columns: str) -> DataFrame:
@@ -38,13 +40,13 @@ def _keyed_trips(raw_trips: DataFrame, *columns: str) -> DataFrame:
 def stream_monthly_spend(raw_trips: DataFrame, target: Layer, progress: Progress) -> StreamingQuery:
     """Keep each agency's monthly spend stored; repeats count once, late trips in their own month.
 
-    The table has one row per agency and month, so every batch simply stores it whole.
+    The table has one row per agency and month, so every batch swaps in a whole new one.
     """
     trips = first_sightings(_keyed_trips(raw_trips, c.AGENCY, c.YEAR, c.MONTH, c.VALUE))
     totals = spend_by(trips, c.AGENCY, c.YEAR, c.MONTH)
 
     def store(current: DataFrame, _batch_id: int) -> None:
-        target.overwrite(MONTHLY_SPEND_TABLE, current)
+        target.overwrite_at_once(MONTHLY_SPEND_TABLE, current)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     return progress.start(target.spark, writer)
@@ -56,7 +58,7 @@ def stream_balances(
     """Keep per trip id what was declared and what was paid, whichever arrives first.
 
     The streams are stacked rather than joined, so an id's state is two running totals however
-    many rows it has. A batch stores just the balances that it changed.
+    many rows it has.
     """
     payments = keyed_records(raw_payments, c.PAYMENTS)
     sides = [
@@ -67,20 +69,41 @@ def stream_balances(
     balances = entries.groupBy(c.TRIP_ID).agg(
         *(round_cents(F.sum(total)).alias(total) for total in ("declared_total", "paid_total"))
     )
+    writer = balances.writeStream.outputMode("update").foreachBatch(partial(store_balances, target))
+    return progress.start(target.spark, writer)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        target.overwrite_partition(BALANCES_TABLE, changed, _BATCH_ID, batch_id)
 
-    writer = balances.writeStream.outputMode("update").foreachBatch(store)
-    return progress.start(target.spark, writer)
+def store_balances(target: Layer, changed: DataFrame, batch_id: int) -> None:
+    """Store the balances that a batch changed; every eighth batch stores all open ones instead.
+
+    Batches take turns in sixteen partitions, so none replaces what it or a reader still needs. A
+    batch counts once its number is recorded, and repeating it gives the same partition again.
+    """
+    rows = changed.withColumn(_BATCH_ID, F.lit(batch_id).cast("long"))
+    if batch_id and batch_id % _BATCHES_PER_COMPACTION == 0:
+        rows = _still_open(_balances_until(target, batch_id - 1).unionByName(rows))
+    target.overwrite_partition(BALANCES_TABLE, rows, _SLOT, _slot(batch_id))
+    target.storage.write_line(f"{target.path(BALANCES_TABLE)}/{_LAST_BATCH_FILE}", str(batch_id))
 
 
 def read_open_balances(target: Layer) -> DataFrame:
     """Return the trip ids whose latest totals differ, or that so far have only one of them."""
-    latest = greatest_per_key(
-        target.read(BALANCES_TABLE, _BALANCE_SCHEMA), [c.TRIP_ID], first=[_BATCH_ID]
-    )
-    return latest.where(~F.col("declared_total").eqNullSafe(F.col("paid_total"))).drop(_BATCH_ID)
+    last = int(target.storage.first_line(f"{target.path(BALANCES_TABLE)}/{_LAST_BATCH_FILE}"))
+    return _still_open(_balances_until(target, last)).drop(_BATCH_ID)
+
+
+def _slot(batch_id: int) -> int:
+    return batch_id % (2 * _BATCHES_PER_COMPACTION)
+
+
+def _balances_until(target: Layer, last: int) -> DataFrame:
+    batches = range(last - last % _BATCHES_PER_COMPACTION, last + 1)
+    return target.read_partitions(BALANCES_TABLE, _SLOT, map(_slot, batches))
+
+
+def _still_open(balances: DataFrame) -> DataFrame:
+    latest = greatest_per_key(balances, [c.TRIP_ID], first=[_BATCH_ID])
+    return latest.where(~F.col("declared_total").eqNullSafe(F.col("paid_total")))
 
 
 def stream_outlier_alerts(

@@ -61,5 +61,6 @@ def read_stream(
 
 def append_stream(rows: DataFrame, layer: Layer, table: str, progress: Progress) -> StreamingQuery:
     """Append a stream to a table, whose log shows readers each batch exactly once."""
+    layer.widen(table, rows.schema)
     writer = rows.writeStream.format(table_format(layer.spark)).option("path", layer.path(table))
     return progress.start(layer.spark, writer)

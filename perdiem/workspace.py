@@ -39,7 +39,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        shared = shared_folder(spark)
+        self.spark, shared = spark, shared_folder(spark)
         self.folder, self.release = Storage(spark, shared).scratch_folder(shared)
 
     def __enter__(self) -> Scratch:

@@ -8,7 +8,6 @@ from perdiem import schema as c
 from perdiem.cli import QUERIES, main
 from perdiem.incremental.trip_versions import HISTORY_TABLE, read_current_trips
 from perdiem.plans import metrics
-from perdiem.plans.trip_store import read_trip_store
 from perdiem.sources.catalog import GoldSchema
 from perdiem.sources.layer import Layer
 from perdiem.streaming import monitors
@@ -90,7 +89,20 @@ def test_a_load_is_folded_into_stored_tables(spark, run, bronze, tmp_path):
     assert tuples(read_current_trips(target), c.TRIP_ID) == [("1",), ("2",)]
     assert tuples(target.read(metrics.SPEND_BY_AGENCY_YEAR.table), c.SPEND) == [(1050.0,)]
     assert tuples(target.read(HISTORY_TABLE), "version") == [(1,), (1,)]
-    assert read_trip_store(target, years=["2020"]).count() == 3
+    run("read-store", tmp_path, "--source-year", 2020, "--agency", "A", "--output", tmp_path / "a")
+    assert spark.read.parquet(f"{tmp_path}/a").count() == 3
+
+
+def test_a_delivery_is_applied_and_withdrawn(spark, run, source, tmp_path):
+    for command, argument, trips in (("apply", source, 2), ("withdraw", 2020, 0)):
+        run(command, argument, tmp_path / "lake", "--output", tmp_path / command)
+        sizes = tuples(spark.read.parquet(f"{tmp_path}/{command}"))
+        assert len(sizes) == 21 and ("gold", "gold_fato_viagem", trips) in sizes
+
+
+def test_gold_is_not_published_where_nobody_could_read_it(run, tmp_path):
+    with pytest.raises(SystemExit, match="Name a --lake"):
+        run("gold", tmp_path)
 
 
 def test_streams_stop_once_they_have_caught_up(spark, run, source, bronze, tmp_path):

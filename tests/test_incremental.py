@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from perdiem import schema as c
 from perdiem.incremental.bronze_history import BronzeHistory
 from perdiem.incremental.merge import merge_load
-from perdiem.incremental.trip_versions import read_current_trips, upsert_trips, version_history
+from perdiem.incremental.ranges import RANGE_ROWS_SETTING
+from perdiem.incremental.trip_versions import (
+    CURRENT_TABLE,
+    read_current_trips,
+    upsert_trips,
+    version_history,
+)
 from perdiem.incremental.yearly_refresh import read_yearly_spend, refresh_changed_years
-from perdiem.plans.silver import build_silver
+from perdiem.plans.silver import build_silver, clean
 from perdiem.sources.journal import Journal
 from perdiem.sources.layer import Layer
 from tests.support import data_files, deliver, failing, loaded_in, payment, raw_rows, trip, tuples
@@ -83,18 +92,54 @@ def test_a_merge_inserts_only_what_is_new(spark, target):
     assert first_files.items() <= data_files(target.folder).items()
 
 
-def test_an_upsert_keeps_the_latest_row_and_leaves_other_blocks_alone(spark, target):
-    near, far = "0000000000001000001", "0000000000099000001"
-    upsert_trips(raw_rows(spark, c.TRIPS, trip(far, "9,00"), trip(None)), target)
-    far_files = data_files(target.folder)
+def test_a_small_merge_opens_only_the_ranges_that_it_touches(spark, configure, target):
+    configure({RANGE_ROWS_SETTING: 20})
+    payments = [payment(f"{n**5:019d}", "1,00") for n in range(200)]
+    built_whole = clean(raw_rows(spark, c.PAYMENTS, *payments[:50]), c.PAYMENTS)
+    target.overwrite(c.PAYMENTS.table, built_whole)
+    for load in (payments[40:100], payments[100:]):
+        merge_load(raw_rows(spark, c.PAYMENTS, *load), c.PAYMENTS, target)
+    ranges = sorted({Path(file).parent for file in data_files(target.path(c.PAYMENTS.table))})
+    assert len(ranges) >= 200 / 20
+
+    others = {file: file.read_bytes() for folder in ranges[1:-1] for file in folder.glob("part-*")}
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    load = [payments[0], payments[-1], payment(None, "2,00"), payment("z", "3,00")]
+    merge_load(raw_rows(spark, c.PAYMENTS, *load), c.PAYMENTS, target)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert tuples(target.read(c.PAYMENTS.table), c.PAID) == [(1.0,)] * 200 + [(2.0,), (3.0,)]
+
+
+def test_an_upsert_keeps_the_latest_row_and_leaves_other_ranges_alone(spark, configure, target):
+    configure({RANGE_ROWS_SETTING: 10})
+    near, *far = (f"{n:019d}" for n in range(60))
+    upsert_trips(raw_rows(spark, c.TRIPS, *(trip(n, "9,00") for n in far), trip(None)), target)
+    files = data_files(target.path(CURRENT_TABLE))
 
     newer = [trip(near, None, **loaded_in(2023)), trip(near, "5,00", **loaded_in(2022))]
     for load in (newer, [trip(near, "7,00", **loaded_in(2021))]):
         upsert_trips(raw_rows(spark, c.TRIPS, *load), target)
 
     current = read_current_trips(target)
-    assert tuples(current, c.TRIP_ID, c.ALLOWANCE_COST) == [(near, None), (far, 9.0)]
-    assert far_files.items() <= data_files(target.folder).items()
+    assert tuples(current, c.TRIP_ID, c.ALLOWANCE_COST) == [(near, None), *((n, 9.0) for n in far)]
+    assert len(files) > 5 and len(files.items() - data_files(target.folder).items()) == 1
+
+
+def test_an_upsert_that_died_while_swapping_files_loses_no_range(spark, target):
+    upsert_trips(raw_rows(spark, c.TRIPS, trip("1", "1,00"), trip("2", "2,00")), target)
+    load = raw_rows(spark, c.TRIPS, trip("2", "5,00", **loaded_in(2023)))
+    with failing(Layer, "overwrite_touched"):
+        upsert_trips(load, target)
+    (swapped,) = Path(target.path(CURRENT_TABLE)).glob("*=*")
+    shutil.rmtree(swapped)
+    with pytest.raises(RuntimeError, match="half replaced"):
+        read_current_trips(target)
+
+    upsert_trips(load, target)
+    current = read_current_trips(target)
+    assert tuples(current, c.TRIP_ID, c.ALLOWANCE_COST) == [("1", 1.0), ("2", 5.0)]
 
 
 def test_a_return_to_earlier_values_is_a_version_but_a_repeat_is_not(spark):

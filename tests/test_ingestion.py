@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import io
+
 import pytest
 
 from perdiem import schema as c
+from perdiem.audit.files import file_statuses, header_names
+from perdiem.incremental.bronze_history import BronzeHistory
 from perdiem.plans.bronze import Ingested, build_bronze, ingest
-from perdiem.sources.deliveries import inspect_files, list_files
+from perdiem.plans.silver import business_columns
+from perdiem.sources.first_lines import first_line, first_lines
+from perdiem.sources.layer import Layer
 from perdiem.sources.line_archive import restore_files
+from perdiem.sources.storage import Storage
+from perdiem.streaming.layers import stream_bronze
+from perdiem.streaming.runner import Progress
 from tests.odd_data import FILES
-from tests.support import archive_table, deliver, tuples
+from tests.support import archive_table, deliver, failing, tuples
+
+BYTE_ORDER_MARK = "\xef\xbb\xbf"
 
 
 @pytest.fixture
@@ -65,30 +76,86 @@ def test_files_with_unusable_headers_are_rejected_and_reported(source, load_paym
     assert tuples(result.rows.drop(*c.LINEAGE)) == [("1,00",)]
 
 
-def test_a_file_that_spark_would_skip_is_reported(spark, source, tmp_path, load_payments):
-    deliver(source, "2011/_Pagamento.csv", "Valor", "1,00")
+@pytest.mark.parametrize("way", ["batch", "append", "stream"])
+def test_every_way_of_loading_agrees_with_the_file_audit(spark, source, tmp_path, way):
+    bronze, progress = f"{tmp_path}/bronze", Progress(f"{tmp_path}/progress")
+    deliveries = [
+        {
+            "2011/_Pagamento.csv": ["Valor", "1,00"],
+            "2011/_twice_Pagamento.csv": ["Valor;VALOR", "1;2"],
+            "_old/2011_Pagamento.csv": ["Valor", "2,00"],
+            "2012/old_Pagamento.csv/part-1.bak": ["Valor", "9,00"],
+            "2012/old_Pagamento.csv/deep_Pagamento.csv": ["Valor", "9,00"],
+            "2013/2013_Pagamento.csv": ["Valor;Nota", '3,00;"a\rb"', "4,00;c\rd"],
+            "2014/2014_Pagamento.csv": [f"{BYTE_ORDER_MARK}Marca;Valor", "x;5,00"],
+        },
+        {"2015/.late_Pagamento.csv": ["Valor", "6,00", "7,00"]},
+    ]
+    for files in deliveries:
+        restore_files(spark.createDataFrame(archive_table(files)), str(source))
+        if way == "batch":
+            ingest(spark, str(source), bronze, [c.PAYMENTS])
+        elif way == "append":
+            BronzeHistory(spark, bronze).append_new_files(str(source), [c.PAYMENTS])
+        else:
+            stream_bronze(spark, str(source), bronze, c.PAYMENTS, progress).awaitTermination()
+
+    lines = spark.createDataFrame(archive_table({**deliveries[0], **deliveries[1]}))
+    audited = tuples(file_statuses(lines).where("status = 'loaded'"), "file_path", "row_count")
+    stored = Layer(spark, bronze).read(c.PAYMENTS.table)
+    assert len(audited) == 5 and tuples(stored.groupBy(c.SOURCE_PATH).count()) == audited
+    assert set(business_columns(stored)) == {*header_names(lines).toPandas()["column_name"]}
+    assert tuples(stored.dropna(subset="nota"), "nota") == [("a\rb",), ("c\rd",)]
+
+
+def test_only_the_carriage_return_that_ends_a_line_is_dropped(source, load_payments):
+    lines = ["a;b", '"c";"d"', "short", "e;", "", '"f\r";g\rh', "i;j;surplus"]
+    deliver(source, "2011/2011_Pagamento.csv", '"A";"B"', *lines, line_end="\r\n")
+    expected = [("a", "b"), ("c", "d"), ("e", None), ("f\r", "g\rh"), ("i", "j"), ("short", None)]
+    assert tuples(load_payments().rows, "a", "b") == expected
+
+
+def test_rejected_files_are_listed_beside_the_tables(spark, source, tmp_path, load_payments):
+    deliver(source, "2011/empty_Pagamento.csv")
     (reason,) = load_payments().rejected.values()
-    assert "skip files" in reason
     report = spark.read.json(f"{tmp_path}/bronze/rejected")
-    assert tuples(report) == [("2011/_Pagamento.csv", reason)]
+    assert tuples(report) == [("2011/empty_Pagamento.csv", reason)]
+
+
+def test_finding_a_header_reads_no_more_of_a_longer_file():
+    class Watched(io.BytesIO):
+        def close(self) -> None:
+            self.bytes_read = self.tell()
 
+    files = [Watched(b"Valor\n" + b"1,00\n" * lines) for lines in (100_000, 5_000_000)]
+    assert [first_line(file) for file in files] == [b"Valor"] * 2
+    assert files[0].bytes_read == files[1].bytes_read < 200_000
 
-def test_headers_of_many_files_are_found_by_a_scan(spark, configure, source):
-    configure({"spark.sql.files.maxPartitionBytes": 200})
-    deliver(source, "2011/2011_a b+%20_Pagamento.csv", "Órgão;Valor", *["A;1,00"] * 100)
-    deliver(source, "2012/2012_Pagamento.csv/part-0", "Valor", "1,00", line_end="\r\n")
-    deliver(source, "2012/blank_Pagamento.csv", "", "Valor")
-    deliver(source, "2012/empty_Pagamento.csv")
-    paths = list_files(spark, str(source), c.PAYMENTS)
-    scanned = inspect_files(spark, paths, most_opened=0)
-    assert [file.headers for file in scanned] == [("Órgão", "Valor"), (), (), ("Valor",)]
-    assert scanned == inspect_files(spark, paths)
 
+def test_executors_and_hadoop_read_the_same_first_lines(spark, configure, monkeypatch, tmp_path):
+    source = tmp_path / "source"
+    lines = [f"{BYTE_ORDER_MARK}Órgão;Valor\r", "", "x" * 100_000, *map(str, range(450))]
+    for number, line in enumerate(lines):
+        deliver(source, f"{number:03d} a+%20?#.csv.gz", line, "more")
+    expected = [line.encode("latin-1") for line in lines]
 
-def test_a_delivered_column_cannot_pose_as_lineage(source, load_payments):
+    configure({"fs.viewfs.mounttable.store.link./in": source.as_uri()})
+    mounted = Storage(spark, "viewfs://store/in").files("viewfs://store/in", "00[0-2]*")
+    assert first_lines(spark, mounted) == expected[:3]
+
+    monkeypatch.delattr(Storage, "first_line")
+    assert first_lines(spark, Storage(spark, str(source)).files(str(source), "*")) == expected
+
+
+def test_a_delivered_column_is_kept_but_cannot_pose_as_lineage(source, load_payments):
     deliver(source, "2011/2011_Pagamento.csv", "Valor;Source path;Source year", "1,00;other;1999")
-    rows = load_payments().rows.drop(c.INGESTED_AT)
-    assert tuples(rows) == [("1,00", "2011/2011_Pagamento.csv", "2011")]
+    assert load_payments().rows.drop(c.INGESTED_AT).first().asDict() == {
+        c.PAID: "1,00",
+        "delivered__source_path": "other",
+        "delivered__source_year": "1999",
+        c.SOURCE_PATH: "2011/2011_Pagamento.csv",
+        c.SOURCE_YEAR: "2011",
+    }
 
 
 def test_a_second_run_replaces_rows_and_columns(spark, source, tmp_path):
@@ -127,6 +194,10 @@ def test_archived_files_are_restored_byte_for_byte(spark, source):
 def test_a_long_file_is_restored_in_parts_and_ingested_as_one(spark, source, load_payments):
     path, amounts = "2020/2020_Pagamento.csv", [f"{n},00" for n in range(10, 35)]
     lines = spark.createDataFrame(archive_table({path: ["Valor", *amounts]}))
+    with failing(Storage, "write_line"):
+        restore_files(lines, str(source), lines_per_part=10)
+    assert not (source / path).exists()
+
     restore_files(lines, str(source), lines_per_part=10)
     assert len(list((source / path).glob("part-*"))) == 3
     assert tuples(load_payments().rows, c.PAID, c.SOURCE_PATH, c.SOURCE_YEAR) == [

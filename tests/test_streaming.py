@@ -12,10 +12,11 @@ from perdiem import schema as c
 from perdiem.incremental.bronze_history import BronzeHistory
 from perdiem.sources.journal import Journal
 from perdiem.sources.layer import Layer
+from perdiem.sources.storage import Storage
 from perdiem.streaming import monitors
 from perdiem.streaming.layers import stream_bronze, stream_silver
 from perdiem.streaming.runner import STATE_SETTINGS, Progress, read_stream
-from tests.support import deliver, failing, loaded_in, payment, raw_rows, trip, tuples
+from tests.support import deliver, failing, frame, loaded_in, payment, raw_rows, trip, tuples
 
 
 @pytest.fixture
@@ -101,8 +102,9 @@ def test_monthly_spend_follows_late_and_repeated_trips(arrive, target, progress)
         return tuples(target.read(monitors.MONTHLY_SPEND_TABLE), c.MONTH, c.SPEND, c.TRIP_COUNT)
 
     assert after(trip("1", "10,00")) == [(3, 10.0, 1)]
-    with failing(Layer, "overwrite", raises=StreamingQueryException):
+    with failing(Storage, "replace", raises=StreamingQueryException):
         after(trip("1", "10,0"), trip("2", "5,00"), trip("3", "1,00", **{c.START: "?"}))
+    assert tuples(target.read(monitors.MONTHLY_SPEND_TABLE), c.SPEND) == [(10.0,)]
     assert after() == [(None, 1.0, 1), (3, 15.0, 2)]
 
 
@@ -120,6 +122,27 @@ def test_a_trip_leaves_the_open_balances_once_it_is_paid(arrive, target, progres
     assert after([trip("2", None), trip("1", "0,3")], payments) == [("3", 7.0, 5.0)]
 
 
+def test_balances_stay_in_few_partitions_and_survive_a_failed_compaction(spark, target):
+    schema, expected = f"{c.TRIP_ID} string, declared_total double, paid_total double", {}
+    for batch_id in range(20):
+        rows = [(f"{batch_id:02d}", 1.0, None), ("running", 0.0, batch_id + 1.0)]
+        rows += [(f"{batch_id - 5:02d}", 1.0, 1.0)] * (batch_id % 3 == 2 and batch_id >= 5)
+        changed = frame(spark, schema, rows)
+        if batch_id == 16:
+            with failing(Storage, "write_line"):
+                monitors.store_balances(target, changed, batch_id)
+            assert tuples(monitors.read_open_balances(target)) == sorted(expected.values())
+            monitors.store_balances(target, changed, batch_id)
+        monitors.store_balances(target, changed, batch_id)
+        latest = expected | {row[0]: row for row in rows}
+        expected = {trip_id: row for trip_id, row in latest.items() if row[1] != row[2]}
+
+    balances = monitors.read_open_balances(target)
+    assert tuples(balances) == sorted(expected.values())
+    assert len({file.split("/")[-2] for file in balances.inputFiles()}) == 4
+    assert len(target.partitions(monitors.BALANCES_TABLE, "slot")) == 16
+
+
 def test_only_new_trips_far_from_a_known_norm_raise_an_alert(spark, arrive, target, progress):
     usual = [trip(str(n), f"{100 + n % 3},00") for n in range(40)]
     equal = [trip(str(n), "0,10", **{c.AGENCY: "Iguais"}) for n in range(5)]
