@@ -25,7 +25,8 @@ from perdiem.llm.training import SampleBound, adam, labelled_sample, sigmoid
 _FEATURE_BITS = 48
 _STEM_BYTES = (5, 7)
 _SHORT_TEXT_WORDS = 100
-_LEAST_EVIDENCE = 15.0
+# The G statistic that chance exceeds once in a thousand times.
+_LEAST_EVIDENCE = 10.83
 _STEPS = 300
 _RATE = 0.2
 _PENALTY = 1e-6
@@ -95,7 +96,7 @@ def fit_samples(toxic: pa.Table, unlabelled: pa.Table, prior: float) -> Toxicity
     """Minimise the non-negative risk, with the sigmoid loss, on two tables of ``text``."""
     if not (len(toxic) and len(unlabelled) and prior):
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf]))
-    vocabulary = _telling_features(toxic, unlabelled, prior)
+    vocabulary = _telling_features(_distinct(toxic), _distinct(unlabelled), prior)
     positive, mixed = _matrix(toxic, vocabulary), _matrix(unlabelled, vocabulary)
 
     def mean_score(vectors: _Vectors, weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -110,7 +111,14 @@ def fit_samples(toxic: pa.Table, unlabelled: pa.Table, prior: float) -> Toxicity
             return -clean_slope
         return clean_slope - prior * toxic_slope + _PENALTY * weights
 
-    return ToxicityModel(vocabulary, adam(gradient, np.zeros(len(vocabulary) + 1), _STEPS, _RATE))
+    # No weight but the bias may be negative, or harmless words would excuse the insults among them.
+    least = np.append(np.zeros(len(vocabulary)), -np.inf)
+    return ToxicityModel(vocabulary, adam(gradient, np.zeros(len(least)), _STEPS, _RATE, least))
+
+
+def _distinct(sample: pa.Table) -> pa.Table:
+    """Copies of one text are no further evidence about its words."""
+    return pa.table({"text": sample["text"].unique()})
 
 
 def _telling_features(toxic: pa.Table, unlabelled: pa.Table, prior: float) -> np.ndarray:

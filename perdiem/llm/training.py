@@ -67,16 +67,20 @@ def labelled_sample(
 
 
 def adam(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    steps: int,
+    rate: float,
+    least: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Descend from ``start`` with Adam (Kingma and Ba, 2015), at a rate that falls to zero."""
+    """Descend with Adam (Kingma and Ba, 2015) at a falling rate, but never below ``least``."""
     weights, mean, square = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(weights)
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        weights = weights - rate * (1 - (step - 1) / steps) * direction
+        weights = np.maximum(weights - rate * (1 - (step - 1) / steps) * direction, least)
     return weights
 
 
