@@ -41,11 +41,12 @@ def _log_amount(column: str) -> Column:
 
 def _gap(details: str, declared: str) -> Column:
     distance = F.abs(_log_amount(details) - _log_amount(declared))
-    return F.when(F.isnull(details), 0.0).otherwise(distance)
+    return F.when(F.isnull(details) | F.isnull(declared), 0.0).otherwise(distance)
 
 
 def _lacks(details: str, declared: str) -> Column:
-    return (F.isnull(details) & (or_zero(declared) != 0)).cast("double")
+    one_sided = F.isnull(details) | F.isnull(declared)
+    return (one_sided & (or_zero(F.coalesce(details, declared)) != 0)).cast("double")
 
 
 def _with_group_figure(trips: DataFrame, base: DataFrame, key: str, figure: Column) -> DataFrame:
@@ -59,7 +60,7 @@ def deviations(fact: DataFrame, payments: DataFrame, tickets: DataFrame) -> Data
     ``cost`` is the distance from trips of like mode, length, reach and year, and ``duration`` from
     the agency's usual length. ``route`` is the rarity of the destination. ``tickets`` and
     ``payments`` are the gaps between what the trip declares and what its details add up to. Where
-    an amount is declared but has no details at all, that counts under ``missing_details`` instead.
+    one side has an amount and the other none at all, that counts under ``missing_details`` instead.
     """
     log_days = _signed_log(F.col(c.DURATION))
     base = cut_lineage(

@@ -102,7 +102,7 @@ def test_monthly_spend_follows_late_and_repeated_trips(arrive, target, progress)
         return tuples(target.read(monitors.MONTHLY_SPEND_TABLE), c.MONTH, c.SPEND, c.TRIP_COUNT)
 
     assert after(trip("1", "10,00")) == [(3, 10.0, 1)]
-    with failing(Storage, "replace", raises=StreamingQueryException):
+    with failing(Storage, "files", raises=StreamingQueryException):
         after(trip("1", "10,0"), trip("2", "5,00"), trip("3", "1,00", **{c.START: "?"}))
     assert tuples(target.read(monitors.MONTHLY_SPEND_TABLE), c.SPEND) == [(10.0,)]
     assert after() == [(None, 1.0, 1), (3, 15.0, 2)]
