@@ -2,7 +2,8 @@
 
 Most n-grams and substrings of a corpus occur once and can match nothing. The census tells each
 block which of its keys occur again, for about four shuffled bytes a key, so that only those go on.
-A block counts its own keys first, so even a key that every document has is sent once per block.
+A block counts its own keys first, so even a key that every document has is sent once per block,
+and the counts of very many blocks are added up in a tree.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ Counts = Callable[[np.ndarray], np.ndarray]
 
 _KEYS_PER_BUCKET = 1 << 20
 _BUCKETS_PER_PARTITION = 4
+_BLOCKS_PER_SUM = 1 << 20
 _TALLIES = "bucket long, block long, names binary, counts binary"
 _LARGE_ROWS = {
     "compression": "none",
@@ -91,8 +93,9 @@ def map_with_census(
     the shuffle, so about one count in 4,000 includes another key's. A count is never too low, and
     all blocks see the same one. ``keys_per_byte`` is an estimate that only sizes the tasks.
     """
-    keys = (blocks.agg(F.sum("size")).first()[0] or 0) * keys_per_byte
+    n_blocks, size = blocks.agg(F.count("*"), F.sum("size")).first()
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = (size or 0) * keys_per_byte
     buckets = max(partitions * _BUCKETS_PER_PARTITION, keys / _KEYS_PER_BUCKET)
     dropped_bits = 32 - math.ceil(math.log2(buckets))
 
@@ -100,8 +103,21 @@ def map_with_census(
         return work(block, rows, lambda keys: _counts(tallies, keys >> dropped_bits))
 
     tallies = blocks.mapInArrow(partial(_tally, keys_of, dropped_bits), _TALLIES)
-    repeated = tallies.groupBy("bucket").applyInArrow(_repeated_names, _TALLIES)
-    return map_blocks(blocks, repeated, with_counts, schema)
+    return map_blocks(blocks, _replies(tallies, n_blocks), with_counts, schema)
+
+
+def _replies(tallies: DataFrame, n_blocks: int) -> DataFrame:
+    """Answer each tally with the totals of those of its names that occur twice.
+
+    If one task could not hear from all blocks, groups of them speak as one and pass the answer on.
+    """
+    if n_blocks <= _BLOCKS_PER_SUM:
+        return tallies.groupBy("bucket").applyInArrow(_answer_from_own_totals, _TALLIES)
+    n_groups = math.ceil(n_blocks / _BLOCKS_PER_SUM)
+    group = F.pmod(F.xxhash64("block"), F.lit(n_groups))
+    groups = tallies.withColumn("group", group).groupBy("bucket", "group")
+    answers = _replies(groups.applyInArrow(_as_one_block, _TALLIES), n_groups)
+    return groups.cogroup(answers.groupBy("bucket", "block")).applyInArrow(_pass_on, _TALLIES)
 
 
 def _tally(
@@ -115,47 +131,61 @@ def _tally(
             rows = pa.ipc.open_stream(content.as_buffer()).read_next_batch()
             keys, counts = np.unique(keys_of(rows) >> dropped_bits, return_counts=True)
             starts = np.flatnonzero(arrays.changes(keys >> 32))
-            offsets = np.append(starts, len(keys))
-            yield pa.record_batch(
-                {
-                    "bucket": (keys[starts] >> 32).astype(np.int64),
-                    "block": pa.repeat(block, len(starts)),
-                    "names": arrays.binaries(keys.astype(np.uint32), offsets),
-                    "counts": arrays.binaries(counts.astype(np.uint32), offsets),
-                }
-            )
-
-
-def _repeated_names(tallies: pa.Table) -> pa.Table:
-    """Add up one bucket, and return to each block the totals of its names that occur twice."""
-    names, counts, offsets = _unpacked(tallies)
-    order = np.argsort(names)
-    group = np.empty(len(names), np.int64)
-    group[order] = np.cumsum(arrays.changes(names[order]))
-    totals = np.minimum(np.bincount(group, counts), 2**32 - 1).astype(np.uint32)[group]
+            buckets = (keys[starts] >> 32).astype(np.int64)
+            senders = pa.table({"bucket": buckets, "block": pa.repeat(block, len(starts))})
+            yield from _packed(senders, keys, counts, np.append(starts, len(keys))).to_batches()
+
+
+def _answer_from_own_totals(tallies: pa.Table) -> pa.Table:
+    names, counts, _ = _unpacked(tallies)
+    _, name = np.unique(names, return_inverse=True)
+    return _answer(tallies, _summed(name, counts)[name])
+
+
+def _as_one_block(tallies: pa.Table) -> pa.Table:
+    names, counts, _ = _unpacked(tallies)
+    distinct, name = np.unique(names, return_inverse=True)
+    sender = tallies.select(["bucket", "group"]).rename_columns(["bucket", "block"]).slice(0, 1)
+    return _packed(sender, distinct, _summed(name, counts), np.array([0, len(distinct)]))
+
 
+def _pass_on(tallies: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answer(tallies, _counts(answers, _keys(tallies)))
+
+
+def _answer(tallies: pa.Table, totals: np.ndarray) -> pa.Table:
+    names, _, offsets = _unpacked(tallies)
     repeated = np.flatnonzero(totals > 1)
     offsets = np.searchsorted(repeated, offsets)
-    replies = {
-        "bucket": tallies["bucket"],
-        "block": tallies["block"],
-        "names": arrays.binaries(names[repeated], offsets),
-        "counts": arrays.binaries(totals[repeated], offsets),
-    }
-    return pa.table(replies).filter(np.diff(offsets) > 0)
+    senders = tallies.select(["bucket", "block"])
+    return _packed(senders, names[repeated], totals[repeated], offsets).filter(np.diff(offsets) > 0)
+
+
+def _summed(name: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.bincount(name, counts), 2**32 - 1)
 
 
 def _counts(tallies: pa.Table, keys: np.ndarray) -> np.ndarray:
     if not len(tallies):
         return np.ones(len(keys), np.uint32)
     tallies = tallies.sort_by("bucket")
-    names, counts, offsets = _unpacked(tallies)
-    buckets = np.repeat(tallies["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
-    repeated = buckets << 32 | names
+    repeated, (_, counts, _) = _keys(tallies), _unpacked(tallies)
     nearest = np.searchsorted(repeated[:-1], keys)
     return np.where(repeated[nearest] == keys, counts[nearest], 1)
 
 
+def _keys(tallies: pa.Table) -> np.ndarray:
+    names, _, offsets = _unpacked(tallies)
+    return np.repeat(tallies["bucket"].to_numpy().astype(np.uint64), np.diff(offsets)) << 32 | names
+
+
+def _packed(
+    senders: pa.Table, names: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+) -> pa.Table:
+    named = senders.append_column("names", arrays.binaries(names.astype(np.uint32), offsets))
+    return named.append_column("counts", arrays.binaries(counts.astype(np.uint32), offsets))
+
+
 def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     names, offsets = arrays.flat_bytes(tallies["names"])
     counts, _ = arrays.flat_bytes(tallies["counts"])

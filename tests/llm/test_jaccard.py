@@ -106,7 +106,10 @@ def test_no_documents_give_no_groups(spark):
     assert jaccard.near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_the_census_counts_a_key_across_blocks(spark):
+@pytest.mark.parametrize("blocks_per_sum", [3, 1_000])
+def test_the_census_counts_a_key_across_blocks(spark, monkeypatch, blocks_per_sum):
+    monkeypatch.setattr(blocks, "_BLOCKS_PER_SUM", blocks_per_sum)
+
     def keys_of(rows):
         return shingles.shingle_sets(rows["text"], 1)[0]
 
