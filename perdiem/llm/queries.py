@@ -16,6 +16,7 @@ from perdiem.llm import (
     pieces,
     quality,
     repeats,
+    spotsigs,
     token_store,
     toxicity,
 )
@@ -80,6 +81,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its spot signatures."""
+    return spotsigs.fingerprints(read_documents(spark, data_dir))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and mark those whose labels the model has not seen."""
     docs = read_documents(spark, data_dir)
