@@ -8,6 +8,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from perdiem.llm import arrays
 from perdiem.llm.word_cache import WordCache
@@ -30,6 +31,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = WordCache(self._encode_words) if _keeps_words_apart(self._tokenizer) else None
+        # A byte-level token is spelled with one character for each of its bytes.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the 32-bit ids of all texts, end to end, and their offsets."""
@@ -41,18 +45,33 @@ class TextEncoder:
         return np.fromiter(chain(*each), np.int32), arrays.offsets_of(list(map(len, each)))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return arrays.binaries(np.array(encoding.ids, np.int32), offsets).to_pylist()
+        """Words that start with a blank split off by themselves, and are faster in one text."""
+        texts = [""]
+        for word in words:
+            if word[0] == " " and word[1:2].isalnum():
+                texts[-1] += word
+            else:
+                texts.append(word)
+        encode = self._tokenizer.encode_batch_fast
+        ids = np.array(encode([texts], is_pretokenized=True, add_special_tokens=False)[0].ids)
+        word_offsets = arrays.offsets_of([len(word.encode()) for word in words])
+        offsets = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), word_offsets)
+        return arrays.binaries(ids.astype(np.int32), offsets).to_pylist()
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Tell whether it splits by the byte-level pattern alone, into tokens that spell just bytes."""
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
     plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     added = tokenizer.get_added_tokens_decoder().values()
-    return plain.items() <= splitter.items() and all(token.special for token in added)
+    return (
+        plain.items() <= splitter.items()
+        and all(token.special for token in added)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and "".join(tokenizer.encode("xqzj", add_special_tokens=False).tokens) == "xqzj"
+    )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
