@@ -105,7 +105,7 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame, bound: SampleBound = SampleBound(), learner: Ftrl = Ftrl()
 ) -> LanguageModel:
-    """Learn the non-null ``lang`` values. The sample within ``bound`` takes languages in turns."""
+    """Learn the non-null ``lang`` values. The sample within ``bound`` has them in equal parts."""
     labelled = docs.where(F.col("lang").isNotNull())
     idf = _inverse_frequencies(corpus.ids_and_texts(labelled).select("text"))
     labels = labelled.select("doc_id", F.col("lang").cast("string").alias("label"))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perdiem.llm import corpus
-from perdiem.operators.frames import leaderboard, leaderboard_per_group
-from perdiem.session import overridden
+from perdiem.operators.frames import leaderboard
+from perdiem.operators.joins import lookup
 from perdiem.workspace import Scratch
 
 
@@ -35,7 +35,8 @@ def labelled_sample(
     """Fetch the ``text`` and ``label`` of a sample of documents, in a random but fixed order.
 
     ``labels`` has ``doc_id`` and ``label``. Null ids and labels are ignored, and of rows with one
-    id the least label and text count. A ``balanced`` sample takes the labels in turns.
+    id the least label and text count. A ``balanced`` sample has about as many rows of each label,
+    or all of a rare one.
     """
     spark, texts = docs.sparkSession, corpus.ids_and_texts(docs)
     known = (
@@ -45,14 +46,16 @@ def labelled_sample(
         .agg(F.min("label").alias("label"))
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    order = [F.xxhash64(F.lit(bound.seed), "doc_id"), "doc_id"]
-    if balanced:
-        known = leaderboard_per_group(known, ["label"], order, bound.rows)
-        known, order = known.withColumnRenamed("position", "turn"), ["turn", *order]
-    # Only up to this limit does Spark cut each label's rows before it shuffles them.
-    cut_early = {"spark.sql.optimizer.windowGroupLimitThreshold": str(bound.rows)}
-    with overridden(spark, cut_early), Scratch(spark) as scratch:
-        drawn = scratch.store(leaderboard(known, order, bound.rows))
+    with Scratch(spark) as scratch:
+        known = scratch.store(known.withColumn("stratum", F.col("label") if balanced else F.lit(0)))
+        # A row's turn is its expected rank in a random order of its stratum, found without a sort.
+        draw = F.xxhash64(F.lit(bound.seed), "doc_id") / 2.0**64 + 0.5
+        early = (
+            lookup(known, scratch.store(known.groupBy("stratum").count()), "stratum")
+            .select("doc_id", "label", (draw * F.col("count")).alias("turn"))
+            .where(F.col("turn") < 2 * bound.rows + 100)
+        )
+        drawn = scratch.store(leaderboard(early, ["turn", "doc_id"], bound.rows))
         sample = scratch.store(
             texts.join(F.broadcast(drawn), "doc_id")
             .groupBy("position", "label")
