@@ -184,17 +184,32 @@ def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = [f" {text.lower()} " for text in arrays.strings(texts)]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    numbers = np.arange(len(padded), dtype=np.uint32) << _FEATURE_BITS
-    owner = np.repeat(numbers, [len(text) for text in padded])
+    if len(padded) > 1:
+        entries, counts = np.unique(_gram_keys(padded), return_counts=True)
+        return entries >> _FEATURE_BITS, entries & (_FEATURES - 1), counts
+
+    # A text that is alone in its slice may be of any length, so it is counted stretch by stretch.
+    counts, stretch = np.zeros(_FEATURES, np.int64), arrays.SLICE_BYTES
+    for start in range(0, len(padded[0]), stretch):
+        overlapping = padded[0][start : start + stretch + _LONGEST_GRAM - 1]
+        counts += np.bincount(_gram_keys([overlapping], stretch), minlength=_FEATURES)
+    features = np.flatnonzero(counts)
+    return np.zeros_like(features), features, counts[features]
+
+
+def _gram_keys(texts: list[str], starts: int | None = None) -> np.ndarray:
+    """The text and feature of each n-gram, or of those at the first ``starts`` positions."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    numbers = np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS
+    owner = np.repeat(numbers, [len(text) for text in texts])
 
     keys, hashes = [], np.ones(len(points) + 1, np.uint32)
     for last in range(_LONGEST_GRAM):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ points[last:]) * _MULTIPLIER
         within_one_text = owner[: len(hashes)] == owner[last:]
-        keys.append((owner[last:] | hashes >> (32 - _FEATURE_BITS))[within_one_text])
-    entries, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return entries >> _FEATURE_BITS, entries & (_FEATURES - 1), counts
+        grams = owner[last:] | hashes >> (32 - _FEATURE_BITS)
+        keys.append(grams[:starts][within_one_text[:starts]])
+    return np.concatenate(keys)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

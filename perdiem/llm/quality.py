@@ -39,7 +39,7 @@ _KINDS = (
     string.whitespace.encode(),
     b".,;:?'\"()-",
 )
-_KIND_OF_BYTE = np.array(
+_KIND_OF_BYTE = np.uint8(
     [next((n for n, kind in enumerate(_KINDS) if code in kind), len(_KINDS)) for code in range(256)]
 )
 _SENTENCE_ENDS = np.frombuffer(b'.?"', np.uint8)
@@ -134,9 +134,10 @@ def _with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _lines(texts: pa.Array) -> _Lines:
     data, text_offsets = arrays.flat_bytes(texts)
     starts, ends = arrays.runs((data != ord("\n")) & (data != ord("\r")), text_offsets)
-    visible = arrays.offsets_of(~arrays.IS_SPACE[data])
-    filled = visible[ends] > visible[starts]
-    starts, ends = starts[filled], ends[filled]
+    kinds = _kind_counts(data, starts, ends)
+    filled = kinds[:, _KIND_OF_BYTE[ord(" ")]] < ends - starts
+    starts, ends, kinds = starts[filled], ends[filled], kinds[filled]
+    kinds[:, _KIND_OF_BYTE[ord("a")]] += _PLAIN_BYTES
 
     offsets = np.searchsorted(starts, text_offsets)
     owner = arrays.owners(offsets)
@@ -145,7 +146,7 @@ def _lines(texts: pa.Array) -> _Lines:
             np.log(ends - starts),
             1 / np.diff(offsets)[owner],
             np.isin(data[ends - 1], _SENTENCE_ENDS),
-            _kind_shares(data, starts, ends),
+            kinds / kinds.sum(axis=1, keepdims=True),
             *_word_features(data, text_offsets, starts),
         ]
     )
@@ -153,14 +154,13 @@ def _lines(texts: pa.Array) -> _Lines:
     return _Lines(starts - text_start, ends - text_start, features, offsets)
 
 
-def _kind_shares(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _kind_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # Gaps and lines alternate, so the lines are the odd segments.
     bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     kinds = len(_KINDS) + 1
-    cells = arrays.owners(bounds) * kinds + _KIND_OF_BYTE[data]
-    counts = np.bincount(cells, minlength=(len(bounds) - 1) * kinds).reshape(-1, kinds)
-    counts[:, 0] += _PLAIN_BYTES
-    return counts[1::2] / (ends - starts + _PLAIN_BYTES)[:, None]
+    cells = np.repeat(np.arange(len(bounds) - 1) * kinds, np.diff(bounds))
+    cells += _KIND_OF_BYTE[data]
+    return np.bincount(cells, minlength=(len(bounds) - 1) * kinds).reshape(-1, kinds)[1::2]
 
 
 def _word_features(

@@ -7,10 +7,11 @@ import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from perdiem.llm import language, quality, queries, toxicity
+from perdiem.llm import arrays, language, quality, queries, toxicity
 from perdiem.llm.crf import ChainCrf
 from perdiem.llm.training import SampleBound, labelled_sample
 from tests.llm.support import documents, odd_rows, prose, runs_of
@@ -71,6 +72,16 @@ def test_languages_are_right_and_calibrated_on_held_out_documents(spark, sample_
     assert rows.score.mean() == pytest.approx(accuracy, abs=0.05)
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 7, 1_000])
+def test_a_text_has_the_same_grams_alone_and_among_others(monkeypatch, stretch):
+    monkeypatch.setattr(arrays, "SLICE_BYTES", stretch)
+    text = "Straße über 漢字, the theme then"
+    owner, *among = language._gram_counts(pa.array(["before", text, ""]))
+    _, *alone = language._gram_counts(pa.array([text]))
+    assert [column[owner == 1].tolist() for column in among] == [own.tolist() for own in alone]
+    assert alone[1].sum() == 3 * len(text) + 3
+
+
 def test_the_lasso_penalty_leaves_useless_features_at_zero():
     make = np.random.default_rng(0)
     classes = make.integers(0, 3, 300)
