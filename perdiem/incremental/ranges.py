@@ -57,7 +57,8 @@ class RangeTable:
         """Append stored ``rows`` to their ranges. Only a range that is then split is rewritten."""
         starts = self._starts()
         if not starts:
-            self.replace(rows, self.near(rows).unionByName(rows, allowMissingColumns=True))
+            whole = self.near(rows).unionByName(rows, allowMissingColumns=True)
+            self._rewrite([], whole, [_FIRST], self._splits(whole, [_FIRST]))
         elif touched := list(_sizes(rows, starts)):
             self._layer.append(self._table, _in_ranges(rows, starts), [RANGE_COLUMN])
             if splits := self._splits(self._read(touched), starts):

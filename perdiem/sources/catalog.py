@@ -84,9 +84,12 @@ class GoldSchema:
         return built_in and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
 
     def _forget(self, name: str) -> None:
-        if self.spark.catalog.tableExists(name):
-            is_view = self.spark.catalog.getTable(name).tableType == "VIEW"
-            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+        if not self.spark.catalog.tableExists(name):
+            return
+        kind = self.spark.catalog.getTable(name).tableType
+        if kind == "MANAGED" and not self.ends_with_session():
+            raise ValueError(f"{name} would lose its files. Choose another schema for the lake.")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
     def _create_if_missing(self) -> None:
         name = _quoted(self.catalog, self.schema)

@@ -49,6 +49,8 @@ class Layer:
 
     def recorded_schema(self, table: str) -> StructType | None:
         """Return the columns of a table, unless it was written by other means."""
+        if not self.storage.is_folder(self.path(table)):
+            return None
         recorded = self.storage.read_json(f"{self.path(table)}/{_SCHEMA_FILE}")
         return recorded and StructType.fromJson(recorded)
 
@@ -125,6 +127,9 @@ class Layer:
         go, and those that occur in ``rows``. The rows are stored beside the table before it is
         touched, and :meth:`finish_revision` completes the work from there after a failure.
         """
+        if not self.exists(table):
+            self.overwrite_all(table, rows, [column] if column else [])
+            return
         self.overwrite(f"{_PENDING}/{table}", rows)
         self._note(table, {"column": column, "values": list(values)})
         self.finish_revision(table)

@@ -42,13 +42,17 @@ class Storage:
         self._jvm = jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(self._conf)
+        self._is_local = is_instance_of(spark.sparkContext._gateway, self._fs, _WITH_CHECKSUM_FILES)
         # On a local disk Hadoop would put a hidden checksum file beside each file published.
-        if is_instance_of(spark.sparkContext._gateway, self._fs, _WITH_CHECKSUM_FILES):
+        if self._is_local:
             self._fs = self._fs.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
     def full_path(self, path: str) -> str:
         """Return a path as listings spell it: absolute, and with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -100,9 +104,13 @@ class Storage:
 
     def replace(self, source: str, target: str) -> None:
         """Publish a newly written file as ``target``, in place of its earlier version."""
+        new, old = self._path(source), self._path(target)
+        # On a local disk only the plain rename is atomic; elsewhere it refuses to overwrite.
+        if self._is_local and not self.is_folder(target) and self._fs.rename(new, old):
+            return
         # The options are NONE and OVERWRITE, and a slice gives the Java array that rename takes.
         overwrite = getattr(self._hadoop, "Options$Rename").values()[1:]
-        self._hadoop.FileUtil.rename(self._fs, self._path(source), self._path(target), overwrite)
+        self._hadoop.FileUtil.rename(self._fs, new, old, overwrite)
 
     def publish(self, writer: DataFrameWriter, target: str, staging_parent: str) -> None:
         """Write a single partition to a hidden folder, from which its file replaces ``target``."""

@@ -21,6 +21,7 @@ from perdiem.plans.chain import build_all_layers
 from perdiem.plans.fact import with_changes
 from perdiem.plans.gold import FACT_TABLE, reopen_gold
 from perdiem.plans.queries import gold_reopen_and_export
+from perdiem.sources.catalog import GoldSchema
 from perdiem.sources.layer import Layer
 from perdiem.workspace import cut_lineage
 from tests import odd_data
@@ -103,6 +104,7 @@ def test_a_lake_follows_deliveries_and_withdrawals_despite_failures(spark, confi
     lake.withdraw("2022")
     lake.withdraw("1999")
     lake.apply_new_files(str(source))
+    assert GoldSchema(spark, schema="followed").publish(FACT_TABLE, spark.range(2)).count() == 2
     assert data_files(tmp_path / "lake") == files
 
 
@@ -175,3 +177,13 @@ def test_another_process_serves_gold_from_the_lake_and_leaves_no_scratch(spark,
 def test_a_lake_without_gold_cannot_be_reopened(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no finished table"):
         reopen_gold(spark, str(tmp_path), schema="nothing")
+
+
+def test_reopening_never_drops_a_lasting_managed_table(spark, monkeypatch, tmp_path):
+    in_lake = Lake(spark, str(tmp_path), schema="lasting").gold
+    in_lake.publish(FACT_TABLE, spark.range(1))
+    GoldSchema(spark, schema="lasting").publish(FACT_TABLE, spark.range(3))
+    monkeypatch.setattr(GoldSchema, "ends_with_session", lambda _: False)
+    with pytest.raises(ValueError, match="would lose its files"):
+        in_lake.reopen([FACT_TABLE])
+    assert in_lake.read(FACT_TABLE).count() == 3

@@ -66,6 +66,18 @@ def test_layers_can_be_kept_in_another_format(spark, configure, tmp_path):
     assert list(tmp_path.glob("silver/pagamento.orc/part-*.orc"))
 
 
+def test_a_table_is_opened_without_reading_its_files_and_can_gain_columns(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    for column in ("a", "b"):
+        spark.range(1).toDF(column).write.parquet(layer.path("table"), mode="append")
+    assert sorted(layer.read("table").columns) == ["a", "b"]
+
+    layer.append("table", spark.range(1).toDF("c"))
+    for file in tmp_path.rglob("part-*"):
+        file.write_bytes(b"made unreadable for the test")
+    assert sorted(layer.read("table").columns) == ["a", "b", "c"]
+
+
 def test_the_principal_leg_goes_by_text_unless_numbers_are_asked_for(spark):
     trips = clean(raw_rows(spark, c.TRIPS, trip("1"), trip("2"), trip(None)), c.TRIPS)
     stops = [("1", "2", "Beta"), ("1", "10", "Gama"), ("1", "10", "Alfa"), (None, "1", "Delta")]
