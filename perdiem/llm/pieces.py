@@ -21,6 +21,7 @@ from perdiem.llm import arrays, corpus, word_cache
 from perdiem.llm.viterbi import StreamingViterbi, Vocabulary
 
 _BLANK_MARK = "▁"
+_CACHE_BYTES = 32 << 20
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -78,7 +79,7 @@ class PieceCodec:
 
         vocabulary = self._vocabulary()
         search = StreamingViterbi(vocabulary)
-        self._words = word_cache.WordCache(lambda words: list(map(search.encode, words)))
+        self._words = word_cache.WordCache(lambda new: [*map(search.encode, new)], _CACHE_BYTES)
         self._parting = _parting_pairs(vocabulary)
 
     def encode(self, texts: list[str]) -> pa.ListArray:

@@ -13,6 +13,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from perdiem.llm import arrays
 from perdiem.llm.word_cache import WordCache
 
+_CACHE_BYTES = 96 << 20
+
 _IS_ASCII_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 # White space is an ASCII byte up to the blank, or starts with one of these four bytes in UTF-8.
 _STARTS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -30,14 +32,15 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(self._encode_words) if _keeps_words_apart(self._tokenizer) else None
+        self._by_word = _keeps_words_apart(self._tokenizer)
+        self._words = WordCache(self._encode_words, _CACHE_BYTES)
         # A byte-level token is spelled with one character for each of its bytes.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the 32-bit ids of all texts, end to end, and their offsets."""
-        if self._words:
+        if self._by_word:
             data, offsets = arrays.flat_bytes(texts)
             return self._words.ids(data, offsets, _word_starts(data))
         encode = self._tokenizer.encode

@@ -12,16 +12,19 @@ out as themselves. Allowing only such steps makes the same search find the byte-
 from __future__ import annotations
 
 import math
+import sys
+from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
-from os.path import commonprefix
-
-import numpy as np
+from itertools import chain, pairwise
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_STEPS = 500_000
-_REMEMBERED_TEXT = 64
+_REMEMBERED_STEPS = 450_000
+
+# Below a window's number, these bits hold a code point in a question and a commit in its answer.
+_LOW_BITS = 21
+_LOW = (1 << _LOW_BITS) - 1
+_TOO_LONG = 0
 
 
 @dataclass(frozen=True)
@@ -53,132 +56,170 @@ class Vocabulary:
         return parts
 
 
-@dataclass(slots=True, eq=False)
-class _Path:
-    """The best way from the last committed boundary to a later one, as a chain of backpointers."""
-
-    score: float = 0.0
-    piece: str = ""
-    before: _Path | None = None
-    first: str = ""
-
-    def pieces(self) -> list[str]:
-        pieces, path = [], self
-        while path.before is not None:
-            pieces.append(path.piece)
-            path = path.before
-        return pieces[::-1]
+@dataclass(slots=True)
+class _Window:
+    """The best path from the last committed boundary, number 0, to each later one.
 
+    For each there is its last piece, which is also its backpointer, its score, and the first
+    boundary that it reaches. Of the text itself only the ``tail`` is needed.
+    """
 
-# The text read since each boundary that is still open, and the path to that boundary.
-_Survivors = list[tuple[str, _Path]]
-
-# The state of the search. Under _STATE it has the uncommitted text, if that is short, and the
-# survivors. Under each character seen to follow, it has the next window and the ids committed on
-# the way. As a plain dictionary, a known step costs one lookup.
-_Window = dict[str, tuple]
-_STATE = ""
+    tail: str
+    pieces: list[str]
+    scores: list[float]
+    firsts: list[int]
+
+    def extend(self, piece: str, gain: float) -> None:
+        end = len(self.pieces)
+        start = max(end - len(piece), 0)
+        self.pieces.append(piece)
+        self.scores.append(self.scores[start] + gain)
+        self.firsts.append(self.firsts[start] or end)
+
+    def meeting_point(self, boundaries: set[int]) -> int:
+        """The last boundary that the paths to all of these pass through."""
+        if len({self.firsts[boundary] for boundary in boundaries}) > 1:
+            return 0
+        while len(boundaries) > 1:
+            last = max(boundaries)
+            boundaries = boundaries - {last} | {last - len(self.pieces[last])}
+        return min(boundaries)
+
+    def path_to(self, boundary: int) -> list[str]:
+        path = []
+        while boundary:
+            path.append(self.pieces[boundary])
+            boundary -= len(path[-1])
+        return path[::-1]
 
 
 class StreamingViterbi:
-    """An encoder that gets faster with use, as it remembers a bounded number of its steps.
+    """An encoder of one text at a time. It gets faster with use, in a memory of under 100 MB.
 
-    The uncommitted text determines the survivors, so equal texts share one window.
+    The uncommitted text determines a window, so the short ones are numbered, and each step from
+    one by a character is worked out only once.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+        self._longest = max(map(len, vocabulary.ids), default=1)
         self._unfinished = {piece[:end] for piece in vocabulary.ids for end in range(len(piece))}
         self._unknown_score = min(vocabulary.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._windows: dict[str, _Window] = {}
-        self._neighbours: dict[tuple[str, str], bool] = {}
-        self._packed_ids: dict[tuple[str, ...], bytes] = {}
-        self._steps_taken = 0
+        self._long_window = self._window("", ())
+        self._steps: dict[int, int] = {}
+        self._commits: list[bytes] = []
+        self._forget()
 
     def encode(self, text: str) -> bytes:
         """Return the ids of a whole text as 32-bit integers."""
-        return b"".join(self.stream([text]))
+        state, committed = self._read(self._start, text)
+        return bytes(committed) + self._rest(state)
 
     def stream(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Yield the ids that become final with each chunk of one text, and then the rest."""
-        window = self._window("", [("", _Path())])
+        state = self._start
         for chunk in chunks:
-            committed = bytearray()
-            for char in chunk:
-                window, ids = window.get(char) or self._step(window, char)
-                if ids:
-                    committed += ids
-            yield committed
-        _, survivors = window[_STATE]
-        yield self._packed(survivors[-1][1].pieces())
-
-    def _step(self, window: _Window, char: str) -> tuple[_Window, bytes | None]:
-        text, earlier = window[_STATE]
-        best, survivors = None, []
-        for read, path in earlier:
-            piece = read + char
-            if piece in self._vocabulary.ids or not read:
-                score = path.score + self._gain(path.piece, piece, best)
-                if best is None or score > best.score:
-                    best = _Path(score, piece, path, path.first or piece)
-            if piece in self._unfinished:
-                survivors.append((piece, path))
-        survivors.append(("", best))
-
-        if all(path.first == best.first for _, path in survivors):
-            step = self._commit(survivors)
-        else:
-            step = self._window(None if text is None else text + char, survivors), None
-        if step[0][_STATE][0] is not None:
-            window[char] = step
-        self._steps_taken += 1
-        if self._steps_taken % _REMEMBERED_STEPS == 0:
+            state, committed = self._read(state, chunk)
+            yield bytes(committed)
+        yield self._rest(state)
+
+    def _read(self, state: int, text: str) -> tuple[int, bytearray]:
+        known, commits, committed = self._steps.get, self._commits, bytearray()
+        for point in map(ord, text):
+            step = known(state | point) or self._step(state, point)
+            commit = step & _LOW
+            committed += commits[commit]
+            state = step - commit
+        return state, committed
+
+    def _rest(self, state: int) -> bytes:
+        if state in self._rests:
+            return self._rests[state]
+        window = self._opened(state)
+        rest = self._packed(window.path_to(len(window.pieces) - 1))
+        return rest if state == _TOO_LONG else self._rests.setdefault(state, rest)
+
+    def _step(self, state: int, point: int) -> int:
+        window, commit = self._opened(state), 0
+        if len(self._steps) + len(self._commits) >= _REMEMBERED_STEPS:
             self._forget()
+            state = _TOO_LONG
+
+        meeting = window.meeting_point(self._advance(window, chr(point)))
+        if meeting:
+            ids = self._packed(window.path_to(meeting))
+            commit = self._commit_numbers.setdefault(ids, len(self._commits))
+            if commit == len(self._commits):
+                self._commits.append(ids)
+
+        length = len(window.pieces) - 1 - meeting
+        tail = window.tail[max(len(window.tail) - length, 0) :]
+        if length > len(tail):
+            rest = self._window(tail, window.pieces[meeting + 1 :]) if meeting else window
+            self._long_window = rest
+            return _TOO_LONG | commit
+        step = self._numbered(tail, window.pieces[meeting + 1 :]) | commit
+        if state != _TOO_LONG:
+            self._steps[state | point] = step
         return step
 
-    def _gain(self, previous: str, piece: str, rival: _Path | None = None) -> float:
-        """Score a step. One byte-pair step reaches a boundary, so a valid rival excludes it."""
+    def _advance(self, window: _Window, char: str) -> set[int]:
+        """Find the best path to one more character, and return the boundaries that are open."""
+        window.tail = tail = (window.tail + char)[-2 * self._longest :]
+        end = len(window.pieces)
+        still_open, best, choice = {end}, -math.inf, (char, 0.0)
+        for start in range(max(end - self._longest, 0), end):
+            piece = tail[start - end :]
+            if piece in self._unfinished:
+                still_open.add(start)
+            if piece in self._vocabulary.ids or piece == char:
+                gain = self._gain(piece)
+                score = window.scores[start] + gain
+                if score > best and self._may_follow(window.pieces[start], piece):
+                    best, choice = score, (piece, gain)
+        window.extend(*choice)
+        return still_open
+
+    def _gain(self, piece: str) -> float:
+        if self._vocabulary.byte_pair:
+            return 0.0
+        return self._vocabulary.scores.get(piece, self._unknown_score)
+
+    def _may_follow(self, previous: str, piece: str) -> bool:
         if not self._vocabulary.byte_pair:
-            return self._vocabulary.scores.get(piece, self._unknown_score)
-        if rival is not None and rival.score == 0:
-            return -math.inf
-        if (previous, piece) not in self._neighbours:
-            alone = self._vocabulary.merge_pairs(previous + piece)
-            self._neighbours[previous, piece] = alone[-1] == piece
-        return 0.0 if self._neighbours[previous, piece] else -math.inf
-
-    def _commit(self, survivors: _Survivors) -> tuple[_Window, bytes]:
-        """Commit the pieces on which all paths agree, and restart the paths from there."""
-        routes = [path.pieces() for _, path in survivors]
-        agreed = commonprefix(routes)
-        text = "".join(routes[-1][len(agreed) :])
-        if text in self._windows:
-            return self._windows[text], self._packed(agreed)
-        restarted = []
-        for (read, _), route in zip(survivors, routes):
-            path = _Path()
-            for piece in route[len(agreed) :]:
-                score = path.score + self._gain(path.piece, piece)
-                path = _Path(score, piece, path, path.first or piece)
-            restarted.append((read, path))
-        return self._window(text, restarted), self._packed(agreed)
-
-    def _window(self, text: str | None, survivors: _Survivors) -> _Window:
-        if text is None or len(text) > _REMEMBERED_TEXT:
-            return {_STATE: (None, survivors)}
-        return self._windows.setdefault(text, {_STATE: (text, survivors)})
+            return True
+        both = previous + piece
+        if both not in self._last_lengths:
+            self._last_lengths[both] = len(self._vocabulary.merge_pairs(both)[-1])
+        return self._last_lengths[both] == len(piece)
+
+    def _numbered(self, text: str, pieces: Sequence[str]) -> int:
+        if text not in self._states:
+            self._states[text] = len(self._windows) << _LOW_BITS
+            self._windows.append((text, *map(sys.intern, pieces)))
+        return self._states[text]
+
+    def _opened(self, state: int) -> _Window:
+        if state == _TOO_LONG:
+            return self._long_window
+        text, *pieces = self._windows[state >> _LOW_BITS]
+        return self._window(text, pieces)
+
+    def _window(self, tail: str, pieces: Sequence[str]) -> _Window:
+        window = _Window(tail, [""], [0.0], [0])
+        for piece in pieces:
+            window.extend(piece, self._gain(piece))
+        return window
 
     def _packed(self, pieces: Iterable[str]) -> bytes:
-        pieces = tuple(pieces)
-        if pieces not in self._packed_ids:
-            ids = [number for piece in pieces for number in self._vocabulary.ids_of(piece)]
-            self._packed_ids[pieces] = np.array(ids, np.int32).tobytes()
-        return self._packed_ids[pieces]
+        return array("i", chain.from_iterable(map(self._vocabulary.ids_of, pieces))).tobytes()
 
     def _forget(self) -> None:
-        for window in self._windows.values():
-            state = window[_STATE]
-            window.clear()
-            window[_STATE] = state
-        for memory in (self._windows, self._neighbours, self._packed_ids):
-            memory.clear()
+        self._steps.clear()
+        self._commits[:] = [b""]
+        self._commit_numbers: dict[bytes, int] = {}
+        self._rests: dict[int, bytes] = {}
+        self._last_lengths: dict[str, int] = {}
+        self._states: dict[str, int] = {}
+        self._windows: list[tuple[str, ...]] = [()]
+        self._start = self._numbered("", ())

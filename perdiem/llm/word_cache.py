@@ -13,18 +13,17 @@ from perdiem.llm import arrays
 
 Encoder = TypeVar("Encoder")
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
-_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 110
 _WORDS_PER_CALL = 512
 
 
 class WordCache:
-    """Remembers, within a bounded memory, the packed 32-bit ids that ``encode`` gives to words."""
+    """Remembers, in about ``max_bytes``, the packed 32-bit ids that ``encode`` gives words."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_bytes: int):
+        self._encode, self._max_bytes = encode, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -41,7 +40,7 @@ class WordCache:
         return ids.view(np.int32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
+        if self._known_bytes > self._max_bytes:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from perdiem.llm import pieces, queries, viterbi, word_cache
+from perdiem.llm import pieces, queries, viterbi
 from perdiem.llm.viterbi import StreamingViterbi, Vocabulary
 from tests.llm.support import documents, in_order, odd_rows
 from tests.support import frame, tuples
@@ -74,7 +74,7 @@ def test_any_text_gets_the_ids_of_the_library(library, codec, texts):
 
 def test_forgetting_changes_no_id(monkeypatch, library, piece_model, sample):
     monkeypatch.setattr(viterbi, "_REMEMBERED_STEPS", 50)
-    monkeypatch.setattr(word_cache, "_REMEMBERED_BYTES", 1_000)
+    monkeypatch.setattr(pieces, "_CACHE_BYTES", 1_000)
     codec = pieces.PieceCodec(Path(piece_model).read_bytes())
     for text in sample.text[:10]:
         assert codec.encode([text]).to_pylist() == [library.encode(text)]
