@@ -111,14 +111,14 @@ def list_hidden_files(storage: Storage, source_dir: str, entity: Entity) -> list
 def delivered_among(
     storage: Storage, source_dir: str, entity: Entity, paths: Sequence[str]
 ) -> list[str]:
-    """Keep those of the full ``paths`` that :func:`list_files` would return."""
+    """Keep those of the full ``paths`` that :func:`list_files` would return, unless hidden."""
     root = storage.full_path(source_dir)
     is_marked = cache(lambda folder: storage.exists(f"{folder}/{PARTS_MARKER}"))
 
     def is_delivered(path: str) -> bool:
         match path.removeprefix(root).strip("/").split("/"):
             case [_, name]:
-                return name.endswith(entity.file_suffix)
+                return name.endswith(entity.file_suffix) and not name.startswith(HIDDEN_PREFIXES)
             case [_, name, part] if name.endswith(entity.file_suffix):
                 return part.startswith(PART_PREFIX) and is_marked(path.rpartition("/")[0])
         return False

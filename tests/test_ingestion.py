@@ -83,6 +83,7 @@ def test_every_way_of_loading_agrees_with_the_file_audit(spark, source, tmp_path
         {
             "2011/_Pagamento.csv": ["Valor", "1,00"],
             "2011/_twice_Pagamento.csv": ["Valor;VALOR", "1;2"],
+            "2011/_ano=2011_Pagamento.csv": ["Valor", "8,00"],
             "_old/2011_Pagamento.csv": ["Valor", "2,00"],
             "2012/old_Pagamento.csv/part-1.bak": ["Valor", "9,00"],
             "2012/old_Pagamento.csv/deep_Pagamento.csv": ["Valor", "9,00"],
@@ -103,7 +104,7 @@ def test_every_way_of_loading_agrees_with_the_file_audit(spark, source, tmp_path
     lines = spark.createDataFrame(archive_table({**deliveries[0], **deliveries[1]}))
     audited = tuples(file_statuses(lines).where("status = 'loaded'"), "file_path", "row_count")
     stored = Layer(spark, bronze).read(c.PAYMENTS.table)
-    assert len(audited) == 5 and tuples(stored.groupBy(c.SOURCE_PATH).count()) == audited
+    assert len(audited) == 6 and tuples(stored.groupBy(c.SOURCE_PATH).count()) == audited
     assert set(business_columns(stored)) == {*header_names(lines).toPandas()["column_name"]}
     assert tuples(stored.dropna(subset="nota"), "nota") == [("a\rb",), ("c\rd",)]
 
