@@ -22,6 +22,7 @@ from perdiem.llm.viterbi import StreamingViterbi, Vocabulary
 
 _BLANK_MARK = "▁"
 _CACHE_BYTES = 32 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
@@ -34,7 +35,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     codec = word_cache.per_worker(docs.sparkSession, PieceCodec, Path(model_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, word_cache.SLICE_BYTES):
+        for batch in arrays.slices(batches, _SLICE_BYTES):
             texts = arrays.strings(batch["text"])
             ids = codec().encode(texts)
             yield pa.record_batch(

@@ -26,6 +26,7 @@ from perdiem.operators.joins import lookup
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, shard_start long"
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in arrays.slices(batches, word_cache.SLICE_BYTES):
+        for batch in arrays.slices(batches, _SLICE_BYTES):
             ids, offsets = encoder().encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch(

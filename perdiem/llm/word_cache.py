@@ -13,8 +13,6 @@ from perdiem.llm import arrays
 
 Encoder = TypeVar("Encoder")
 
-SLICE_BYTES = 1 << 20
-
 _BYTES_PER_ENTRY = 110
 _WORDS_PER_CALL = 512
 
