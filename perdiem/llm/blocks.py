@@ -3,7 +3,8 @@
 Most n-grams and substrings of a corpus occur once and can match nothing. The census tells each
 block which of its keys occur again, for about four shuffled bytes a key, so that only those go on.
 A block counts its own keys first, so even a key that every document has is sent once per block,
-and the counts of very many blocks are added up in a tree.
+and the counts of very many blocks are added up in a tree. A large corpus has more buckets than a
+block has keys, so there keys reach their bucket by way of a wider one, and still travel in bulk.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ BLOCK_BYTES = 2 << 20
 
 Counts = Callable[[np.ndarray], np.ndarray]
 
+_NAME_BITS = 32
+_KEYS_PER_ROW = 16
 _KEYS_PER_BUCKET = 1 << 20
 _BUCKETS_PER_PARTITION = 4
 _BLOCKS_PER_SUM = 1 << 20
@@ -97,96 +100,115 @@ def map_with_census(
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = (size or 0) * keys_per_byte
     buckets = max(partitions * _BUCKETS_PER_PARTITION, keys / _KEYS_PER_BUCKET)
-    dropped_bits = 32 - math.ceil(math.log2(buckets))
+    bucket_bits = math.ceil(math.log2(buckets))
+    dropped_bits = 64 - _NAME_BITS - bucket_bits
+    level = _Level(_NAME_BITS + bucket_bits).narrowed(BLOCK_BYTES * keys_per_byte)
 
-    def with_counts(block: int, rows: pa.RecordBatch, tallies: pa.Table) -> pa.Table:
-        return work(block, rows, lambda keys: _counts(tallies, keys >> dropped_bits))
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, content in zip(batch["block"], batch["content"]):
+                rows = pa.ipc.open_stream(content.as_buffer()).read_next_batch()
+                own, counts = np.unique(keys_of(rows) >> dropped_bits, return_counts=True)
+                yield from level.tallies(block, own, counts).to_batches()
 
-    tallies = blocks.mapInArrow(partial(_tally, keys_of, dropped_bits), _TALLIES)
-    return map_blocks(blocks, _replies(tallies, n_blocks), with_counts, schema)
+    def with_counts(block: int, rows: pa.RecordBatch, answers: pa.Table) -> pa.Table:
+        return work(block, rows, lambda own: level.counts(answers, own >> dropped_bits))
 
+    answers = _replies(blocks.mapInArrow(tally, _TALLIES), level, n_blocks)
+    return map_blocks(blocks, answers, with_counts, schema)
 
-def _replies(tallies: DataFrame, n_blocks: int) -> DataFrame:
+
+def _replies(tallies: DataFrame, level: _Level, n_blocks: int) -> DataFrame:
     """Answer each tally with the totals of those of its names that occur twice.
 
-    If one task could not hear from all blocks, groups of them speak as one and pass the answer on.
+    If one task could not take a whole bucket, or hear from all blocks, groups of them speak as one
+    to narrower buckets and pass the answer on.
     """
-    if n_blocks <= _BLOCKS_PER_SUM:
-        return tallies.groupBy("bucket").applyInArrow(_answer_from_own_totals, _TALLIES)
-    n_groups = math.ceil(n_blocks / _BLOCKS_PER_SUM)
-    group = F.pmod(F.xxhash64("block"), F.lit(n_groups))
-    groups = tallies.withColumn("group", group).groupBy("bucket", "group")
-    answers = _replies(groups.applyInArrow(_as_one_block, _TALLIES), n_groups)
-    return groups.cogroup(answers.groupBy("bucket", "block")).applyInArrow(_pass_on, _TALLIES)
-
-
-def _tally(
-    keys_of: Callable[[pa.RecordBatch], np.ndarray],
-    dropped_bits: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Count each block's shortened keys: the low 32 bits are the name, the rest the bucket."""
-    for batch in batches:
-        for block, content in zip(batch["block"], batch["content"]):
-            rows = pa.ipc.open_stream(content.as_buffer()).read_next_batch()
-            keys, counts = np.unique(keys_of(rows) >> dropped_bits, return_counts=True)
-            starts = np.flatnonzero(arrays.changes(keys >> 32))
-            buckets = (keys[starts] >> 32).astype(np.int64)
-            senders = pa.table({"bucket": buckets, "block": pa.repeat(block, len(starts))})
-            yield from _packed(senders, keys, counts, np.append(starts, len(keys))).to_batches()
-
-
-def _answer_from_own_totals(tallies: pa.Table) -> pa.Table:
-    names, counts, _ = _unpacked(tallies)
-    _, name = np.unique(names, return_inverse=True)
-    return _answer(tallies, _summed(name, counts)[name])
-
-
-def _as_one_block(tallies: pa.Table) -> pa.Table:
-    names, counts, _ = _unpacked(tallies)
-    distinct, name = np.unique(names, return_inverse=True)
-    sender = tallies.select(["bucket", "group"]).rename_columns(["bucket", "block"]).slice(0, 1)
-    return _packed(sender, distinct, _summed(name, counts), np.array([0, len(distinct)]))
-
-
-def _pass_on(tallies: pa.Table, answers: pa.Table) -> pa.Table:
-    return _answer(tallies, _counts(answers, _keys(tallies)))
+    n_groups = max(math.ceil(n_blocks / _BLOCKS_PER_SUM), 2 ** (level.name_bits - _NAME_BITS))
+    if n_groups == 1:
+        return tallies.groupBy("bucket").applyInArrow(lambda own: level.totalled(own), _TALLIES)
+    narrower = level.narrowed(_KEYS_PER_BUCKET)
 
+    def as_one_block(own: pa.Table) -> pa.Table:
+        keys, totals, _ = level.summed(own)
+        return narrower.tallies(own["group"][0], keys, totals)
 
-def _answer(tallies: pa.Table, totals: np.ndarray) -> pa.Table:
-    names, _, offsets = _unpacked(tallies)
-    repeated = np.flatnonzero(totals > 1)
-    offsets = np.searchsorted(repeated, offsets)
-    senders = tallies.select(["bucket", "block"])
-    return _packed(senders, names[repeated], totals[repeated], offsets).filter(np.diff(offsets) > 0)
+    def pass_on(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return level.answer(own, narrower.counts(answers, level.keys(own)))
 
-
-def _summed(name: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.bincount(name, counts), 2**32 - 1)
-
-
-def _counts(tallies: pa.Table, keys: np.ndarray) -> np.ndarray:
-    if not len(tallies):
-        return np.ones(len(keys), np.uint32)
-    tallies = tallies.sort_by("bucket")
-    repeated, (_, counts, _) = _keys(tallies), _unpacked(tallies)
-    nearest = np.searchsorted(repeated[:-1], keys)
-    return np.where(repeated[nearest] == keys, counts[nearest], 1)
-
-
-def _keys(tallies: pa.Table) -> np.ndarray:
-    names, _, offsets = _unpacked(tallies)
-    return np.repeat(tallies["bucket"].to_numpy().astype(np.uint64), np.diff(offsets)) << 32 | names
-
-
-def _packed(
-    senders: pa.Table, names: np.ndarray, counts: np.ndarray, offsets: np.ndarray
-) -> pa.Table:
-    named = senders.append_column("names", arrays.binaries(names.astype(np.uint32), offsets))
-    return named.append_column("counts", arrays.binaries(counts.astype(np.uint32), offsets))
-
-
-def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    names, offsets = arrays.flat_bytes(tallies["names"])
-    counts, _ = arrays.flat_bytes(tallies["counts"])
-    return names.view(np.uint32), counts.view(np.uint32), offsets // 4
+    group = F.pmod(F.xxhash64("block"), F.lit(n_groups))
+    groups = tallies.withColumn("group", group).groupBy("bucket", "group")
+    answers = _replies(groups.applyInArrow(as_one_block, _TALLIES), narrower, n_groups)
+    wider = F.shiftright("bucket", level.name_bits - narrower.name_bits)
+    by_group = answers.withColumn("wider", wider).groupBy("wider", "block")
+    return groups.cogroup(by_group).applyInArrow(pass_on, _TALLIES)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Rows of tallies in which the low ``name_bits`` of a key are its name, the rest its bucket."""
+
+    name_bits: int
+
+    def narrowed(self, keys_per_sender: float) -> _Level:
+        """The narrowest buckets for which a sender still has enough keys to be worth a row."""
+        gained_bits = max(1, math.floor(math.log2(keys_per_sender / _KEYS_PER_ROW)))
+        return _Level(max(_NAME_BITS, self.name_bits - gained_bits))
+
+    def tallies(self, sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Pack sorted, distinct keys into one row for each bucket."""
+        starts = np.flatnonzero(arrays.changes(keys >> self.name_bits))
+        buckets = (keys[starts] >> self.name_bits).astype(np.int64)
+        senders = pa.table({"bucket": buckets, "block": pa.repeat(sender, len(starts))})
+        names = keys & (2**self.name_bits - 1)
+        return self._packed(senders, names, counts, np.append(starts, len(keys)))
+
+    def keys(self, tallies: pa.Table) -> np.ndarray:
+        names, _, offsets = self._unpacked(tallies)
+        buckets = tallies["bucket"].to_numpy().astype(np.uint64)
+        return np.repeat(buckets, np.diff(offsets)) << self.name_bits | names
+
+    def summed(self, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return one bucket's distinct keys, their totals, and which of them each name is."""
+        names, counts, _ = self._unpacked(tallies)
+        distinct, which = np.unique(names, return_inverse=True)
+        first_key = np.uint64(tallies["bucket"][0].as_py() << self.name_bits)
+        return first_key | distinct, np.minimum(np.bincount(which, counts), 2**32 - 1), which
+
+    def totalled(self, tallies: pa.Table) -> pa.Table:
+        """Answer all the tallies of a bucket from their own totals."""
+        _, totals, which = self.summed(tallies)
+        return self.answer(tallies, totals[which])
+
+    def answer(self, tallies: pa.Table, totals: np.ndarray) -> pa.Table:
+        names, _, offsets = self._unpacked(tallies)
+        repeated = np.flatnonzero(totals > 1)
+        offsets = np.searchsorted(repeated, offsets)
+        senders = tallies.select(["bucket", "block"])
+        answers = self._packed(senders, names[repeated], totals[repeated], offsets)
+        return answers.filter(np.diff(offsets) > 0)
+
+    def counts(self, answers: pa.Table, keys: np.ndarray) -> np.ndarray:
+        """Look keys up in the answers to one sender. Those not answered occur once."""
+        if not len(answers):
+            return np.ones(len(keys), np.uint32)
+        answers = answers.sort_by("bucket")
+        repeated, (_, counts, _) = self.keys(answers), self._unpacked(answers)
+        nearest = np.searchsorted(repeated[:-1], keys)
+        return np.where(repeated[nearest] == keys, counts[nearest], 1)
+
+    @property
+    def _name_type(self) -> np.dtype:
+        return np.min_scalar_type(2**self.name_bits - 1)
+
+    def _packed(
+        self, senders: pa.Table, names: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+    ) -> pa.Table:
+        names, counts = names.astype(self._name_type), counts.astype(np.uint32)
+        named = senders.append_column("names", arrays.binaries(names, offsets))
+        return named.append_column("counts", arrays.binaries(counts, offsets))
+
+    def _unpacked(self, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        names, _ = arrays.flat_bytes(tallies["names"])
+        counts, offsets = arrays.flat_bytes(tallies["counts"])
+        return names.view(self._name_type), counts.view(np.uint32), offsets // 4
