@@ -68,7 +68,9 @@ def allowance_overclaims(fact: DataFrame, tolerance: float = 0.1) -> DataFrame:
             F.struct(c.JOB_TITLE, c.YEAR, is_abroad().alias("abroad")).alias("peers"),
         )
     )
-    rates = cut_lineage(exact_percentiles(claims, ["peers"], "daily_rate", {"usual_rate": 0.5}))
+    rates = cut_lineage(
+        exact_percentiles(claims, ["peers"], "daily_rate", {"usual_rate": 0.5}, in_cents=False)
+    )
     justified = F.least(allowances, F.col(c.DURATION) + 1) * F.col("usual_rate")
     return (
         lookup(claims, rates, "peers", repeats=True)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perdiem.functions.keys import with_sort_key
-from perdiem.operators.joins import find_hot_keys, hot_key_rows, salted_join
+from perdiem.operators.joins import hot_key_rows, tiled_join
 from perdiem.workspace import cut_lineage
 
 _CELL_DAYS = 8
@@ -30,7 +30,7 @@ def overlapping_pairs(
     Two periods overlap exactly when one starts during the other. The join therefore matches the
     short calendar cells that a period covers with the one cell where another starts. That spreads
     a busy key over the calendar and keeps the work in proportion to the pairs returned. A cell in
-    which very many of one key's periods start is shared among tasks as well.
+    which very many of one key's periods start or are under way is shared among tasks as well.
     """
 
     def cell(day: str) -> Column:
@@ -51,7 +51,7 @@ def overlapping_pairs(
     earlier, later = F.col("earlier"), F.col("later")
     last_shared_day = F.least(earlier[end], later[end])
     return (
-        salted_join(starting, running, "slot", find_hot_keys(starting, "slot", limit=limit))
+        tiled_join(starting, running, "slot", limit)
         .where((earlier < later) & (later["start"] <= earlier[end]))
         .select(
             *(F.col("slot")[key].alias(key) for key in keys),

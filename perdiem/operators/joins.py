@@ -89,7 +89,7 @@ def salted_join(
     thus share a salt: if ``rows`` has such ``repeats``, those of hot keys are joined as one.
     Where both sides carry the ``sort_key`` of their key, it leads the join and is then dropped.
     """
-    leading = [SORT_KEY] if SORT_KEY in rows.columns and SORT_KEY in table.columns else []
+    leading = _leading(rows, table)
     if not hot.by_salts:
         return rows.join(table, [*leading, key], how).drop(*leading)
     salts = hot.salts(key)
@@ -97,11 +97,37 @@ def salted_join(
         counted = rows.where(salts > 1).groupBy(*rows.columns).agg(F.count("*").alias(_COPIES))
         of_hot_keys = repeat_rows(salted_join(counted, table, key, hot, how), _COPIES)
         return salted_join(rows.where(salts == 1), table, key, HotKeys(), how).union(of_hot_keys)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    rows, table = _with_salt(rows, table, salts, "_salt")
+    return rows.join(table, [*leading, key, "_salt"], how).drop(*leading, "_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, limit: int) -> DataFrame:
+    """Inner-join two sides of distinct rows, in either of which a key may have very many.
+
+    A key with over ``limit`` rows on a side is split there, so its pairs fall into tiles that
+    different tasks take. A ``sort_key`` is treated as in :func:`salted_join`.
+    """
+    hot_left, hot_right = (find_hot_keys(side, key, limit=limit) for side in (left, right))
+    leading, tile = _leading(left, right), []
+    if hot_left.by_salts:
+        left, right = _with_salt(left, right, hot_left.salts(key), "_left_salt")
+        tile.append("_left_salt")
+    if hot_right.by_salts:
+        right, left = _with_salt(right, left, hot_right.salts(key), "_right_salt")
+        tile.append("_right_salt")
+    return left.join(right, [*leading, key, *tile]).drop(*leading, *tile)
+
+
+def _leading(one: DataFrame, other: DataFrame) -> list[str]:
+    return [SORT_KEY] if SORT_KEY in one.columns and SORT_KEY in other.columns else []
+
+
+def _with_salt(
+    spread: DataFrame, copied: DataFrame, salts: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-        .join(table.withColumn("_salt", every_salt), [*leading, key, "_salt"], how)
-        .drop(*leading, "_salt")
+        spread.withColumn(name, F.pmod(F.hash(*spread.columns), salts)),
+        copied.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 

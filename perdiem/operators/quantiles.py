@@ -20,20 +20,24 @@ from pyspark.sql import functions as F
 # around 10,000.00 has room for 7,800 different amounts in cents, however many rows have them.
 _BUCKETS_PER_LOG_UNIT = 128
 
+# Cut twice into this many parts, a bucket has room for some 20,000 doubles of size 1 or more.
+_PARTS_PER_CUT = 1 << 16
+_CUTS_FOR_ANY_DOUBLE = 2
+
+
+def _bucket(cuts: int) -> Column:
+    per_log_unit = _BUCKETS_PER_LOG_UNIT * _PARTS_PER_CUT**cuts
+    scaled = F.signum("value") * F.log1p(F.abs("value")) * per_log_unit
+    # Known to be non-null, it adds no filter to one reader of the shared shuffle.
+    return F.coalesce(F.floor(scaled), F.lit(0))
+
 
 def _count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    scaled = F.signum("value") * F.log1p(F.abs("value")) * _BUCKETS_PER_LOG_UNIT
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("value"))
         .agg(F.count("*").alias("copies"))
-        .select(
-            F.struct(*keys).alias("group"),
-            # Known to be non-null, it adds no filter to one reader of the shared shuffle.
-            F.coalesce(F.floor(scaled), F.lit(0)).alias("bucket"),
-            "value",
-            "copies",
-        )
+        .select(F.struct(*keys).alias("group"), _bucket(0).alias("bucket"), "value", "copies")
     )
 
 
@@ -55,6 +59,18 @@ def _place_buckets(counts: DataFrame) -> DataFrame:
     )
 
 
+def _cut_buckets(counts: DataFrame, buckets: DataFrame, part: Column) -> DataFrame:
+    """Replace each placed bucket by its placed parts."""
+    bucket = Window.partitionBy("group", "bucket").orderBy("part")
+    return (
+        counts.groupBy("group", "bucket", part.alias("part"))
+        .agg(F.sum("copies").alias("part_size"))
+        .join(buckets, ["group", "bucket"])
+        .withColumn("bucket_start", F.col("bucket_start") + _sum_before("part_size", bucket))
+        .selectExpr("group", "part AS bucket", "part_size AS bucket_size", "bucket_start", "size")
+    )
+
+
 def _place_values(counts: DataFrame, buckets: DataFrame) -> DataFrame:
     bucket = Window.partitionBy("group", "bucket").orderBy("value")
     start = F.col("bucket_start") + _sum_before("copies", bucket)
@@ -79,12 +95,18 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    in_cents: bool = True,
 ) -> DataFrame:
     """Return one row per group, null keys included, with a column for each named level.
 
     Level p interpolates linearly at position p * (n - 1) of the n sorted non-null values. The
     position is found in integers, so a percentile that falls on a value is exactly that value.
+    Values that are not ``in_cents``, such as quotients, may all differ and still share a bucket.
+    For them the buckets are cut finer before any is sorted.
     """
     positions, percentiles = [], []
     for name, level in levels.items():
@@ -103,5 +125,9 @@ def exact_percentiles(
 
     counts = _count_values(rows, keys, value)
     needed = reduce(or_, (_holds(p, "bucket_start", "bucket_size") for p in positions))
-    placed = _place_values(counts, _place_buckets(counts).where(needed))
+    buckets = _place_buckets(counts).where(needed)
+    for done in range(0 if in_cents else _CUTS_FOR_ANY_DOUBLE):
+        buckets = _cut_buckets(counts, buckets, _bucket(done + 1)).where(needed)
+        counts = counts.withColumn("bucket", _bucket(done + 1))
+    placed = _place_values(counts, buckets)
     return placed.groupBy("group").agg(*percentiles).select("group.*", *levels)

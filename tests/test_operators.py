@@ -129,15 +129,31 @@ def grouped(spark, groups):
     return frame(spark, "n int, key string, amount double", rows)
 
 
-def test_percentiles_are_exact(grouped, groups):
+@pytest.mark.parametrize("in_cents", [True, False])
+def test_percentiles_are_exact(grouped, groups, in_cents):
     levels = {"least": 0, "median": 0.5, "p99": 0.99, "greatest": 1}
-    rows = quantiles.exact_percentiles(grouped, ["key"], "amount", levels)
+    rows = quantiles.exact_percentiles(grouped, ["key"], "amount", levels, in_cents)
     assert {key: found for key, *found in rows.collect()} == {
         key: pytest.approx(list(np.quantile(values, list(levels.values()))), rel=1e-12)
         for key, values in groups.items()
     }
 
 
+def test_quotients_that_differ_by_less_than_a_cent_are_not_sorted_together(spark, monkeypatch):
+    place_values, sorted_rows = quantiles._place_values, []
+
+    def counting(counts, buckets):
+        placed = place_values(counts, buckets)
+        sorted_rows.append(placed.count())
+        return placed
+
+    monkeypatch.setattr(quantiles, "_place_values", counting)
+    rates = spark.range(20_001).selectExpr("'a' AS key", "177 + id / 1e11 AS rate")
+    found = quantiles.exact_percentiles(rates, ["key"], "rate", {"median": 0.5}, in_cents=False)
+    assert tuples(found) == [("a", 177 + 10_000 / 1e11)]
+    assert max(sorted_rows) < 100
+
+
 def test_ranks_are_exact(grouped, groups):
     ranked = quantiles.ranked_values(grouped, ["key"], "amount")
     assert set(tuples(ranked)) == {
@@ -224,6 +240,23 @@ def test_the_pairs_of_one_crowded_day_are_found_by_many_tasks(spark, at_scale):
     assert largest_partition_share(found) < 0.5
 
 
+def test_a_day_that_many_long_periods_cover_is_shared_among_tasks(spark, at_scale):
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(330)]
+    long_ones = [("a", label, days[label], days[-1]) for label in range(300)]
+    rows = frame(spark, PERIOD_SCHEMA, [*long_ones, ("a", 300, days[-1], days[-1])])
+    found = intervals.overlapping_pairs(rows, ["key"], "label", "first_day", "last_day")
+    assert tuples(found, "label_a", "label_b") == list(combinations(range(301), 2))
+    assert largest_partition_share(found.where("label_b = 300")) < 0.6
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, at_scale):
+    left = spark.range(90).selectExpr("id AS a", "greatest(id, 70) AS key")
+    right = spark.range(80).selectExpr("id AS b", "greatest(id, 70) AS key")
+    tiled = joins.tiled_join(left, right, "key", limit=20)
+    assert tuples(tiled) == tuples(left.join(right, "key"))
+    assert largest_partition_share(tiled) < 0.4
+
+
 def test_days_covered_match_brute_force(spark, periods):
     days = defaultdict(set)
     for key, _, start, end in periods:
