@@ -46,12 +46,17 @@ def leaderboard_per_group(
 
 def repeat_rows(rows: DataFrame, copies: str, per_task: int = _COPIES_PER_TASK) -> DataFrame:
     """Undo a count: emit each row ``copies`` times, sharing large counts among tasks."""
+    return numbered_copies(rows, copies, per_task).drop(copies)
+
+
+def numbered_copies(rows: DataFrame, copies: str, per_task: int = _COPIES_PER_TASK) -> DataFrame:
+    """Like :func:`repeat_rows`, but replace the count by the number of each copy, from 0."""
     offsets = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(per_task))
     share = F.least(F.col(copies) - F.col("_offset"), F.lit(per_task))
     return (
         rows.where(F.col(copies) > 0)
         .withColumn("_offset", F.explode(offsets))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_offset")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), share)))
-        .drop(copies, "_offset", "_copy")
+        .withColumn(copies, F.explode(F.sequence("_offset", F.col("_offset") + share - 1)))
+        .drop("_offset")
     )
