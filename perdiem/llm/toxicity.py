@@ -27,6 +27,8 @@ _STEM_BYTES = (5, 7)
 _SHORT_TEXT_WORDS = 100
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
+# A text that keeps using a word says more than one that uses it once, but not without end.
+_MOST_USES_PER_TEXT = 4
 _STEPS = 300
 _RATE = 0.2
 _PENALTY = 1e-6
@@ -122,14 +124,15 @@ def _distinct(sample: pa.Table) -> pa.Table:
 
 
 def _telling_features(toxic: pa.Table, unlabelled: pa.Table, prior: float) -> np.ndarray:
-    """The features that toxic texts have far more often than chance explains, by a G-test."""
+    """The features that toxic texts use far more often than chance explains, by a G-test.
+
+    Counting uses rather than texts lets a language with a handful of examples be heard. A feature
+    must still occur in two of them.
+    """
     found = [_vectors(batch["text"]).features for batch in arrays.slices(toxic.to_batches())]
-    features, in_toxic = np.unique(np.concatenate(found), return_counts=True)
-    features, in_toxic = features[in_toxic > 1], in_toxic[in_toxic > 1]
-    in_mixed = np.zeros(len(features))
-    for batch in arrays.slices(unlabelled.to_batches()):
-        known = _vectors(batch["text"]).over(features).features
-        in_mixed += np.bincount(known, minlength=len(features))
+    features, n_texts = np.unique(np.concatenate(found), return_counts=True)
+    features = features[n_texts > 1]
+    in_toxic, in_mixed = _uses(toxic, features), _uses(unlabelled, features)
 
     toxic_rate, mixed_rate = in_toxic / len(toxic), np.maximum(in_mixed, 1e-9) / len(unlabelled)
     overall = (in_toxic + in_mixed) / (len(toxic) + len(unlabelled))
@@ -138,6 +141,15 @@ def _telling_features(toxic: pa.Table, unlabelled: pa.Table, prior: float) -> np
     return features[(2 * evidence >= _LEAST_EVIDENCE) & (toxic_rate * prior**0.5 > mixed_rate)]
 
 
+def _uses(sample: pa.Table, features: np.ndarray) -> np.ndarray:
+    uses = np.zeros(len(features))
+    for batch in arrays.slices(sample.to_batches()):
+        known = _vectors(batch["text"]).over(features)
+        counted = np.minimum(known.values, _MOST_USES_PER_TEXT)
+        uses += np.bincount(known.features, counted, len(features))
+    return uses
+
+
 def _matrix(sample: pa.Table, vocabulary: np.ndarray) -> _Vectors:
     batches = arrays.slices(sample.to_batches())
     parts = [_vectors(batch["text"]).over(vocabulary) for batch in batches]

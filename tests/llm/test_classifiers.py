@@ -113,6 +113,23 @@ def test_toxic_documents_are_found_although_most_are_unlabelled(spark):
     assert tuples(flagged, "doc_id") == [(n,) for n in range(0, 200, 5)]
 
 
+def test_a_stem_that_few_examples_keep_using_is_learned():
+    # The insults are made-up words. The second kind never has the same ending twice.
+    make = random.Random(0)
+
+    def texts(count: int, insult: str = "") -> list[str]:
+        return [
+            " ".join([prose(make, 90), *(insult.format(make.randrange(10**6)) for _ in range(4))])
+            for _ in range(count)
+        ]
+
+    confirmed = texts(38, "grawlix") + texts(3, "snarfle{}")
+    unlabelled = texts(900) + texts(92, "grawlix") + texts(8, "snarfle{}")
+    model = toxicity.fit_samples(pa.table({"text": confirmed}), pa.table({"text": unlabelled}), 0.1)
+    scores = model._scores(pa.array(texts(10, "snarfle{}") + texts(100))).to_numpy()
+    assert (scores >= 0.5).tolist() == [True] * 10 + [False] * 100
+
+
 def test_toxicity_is_learned_from_forty_examples_of_the_sample(spark, sample_dir, sample):
     rows = judged(queries.toxicity_scores(spark, sample_dir), sample, 0, 5)
     assert rows[rows.toxic == 1].predicted.mean() >= 0.6
