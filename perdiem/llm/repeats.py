@@ -7,7 +7,8 @@ text, and there bucket-pointer refinement sorts them to the depth of the window.
 
 A bucket with too many pieces, such as that of a common line, never meets in a task. Its equal
 pieces are settled, and the distinct ones are dealt again by a longer q-gram. At the full length of
-a window, a bucket has only equal windows left.
+a window, a bucket has only equal windows left. Even equal pieces are split among tasks if there
+are very many; one of each share goes on, and those meet in a later deal.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from perdiem.llm import arrays, blocks, corpus, suffixes
 from perdiem.operators.frames import union_all
-from perdiem.operators.joins import lookup
+from perdiem.operators.joins import hot_key_rows, lookup
 from perdiem.workspace import Scratch
 
 DEFAULT_LENGTH = 200
@@ -77,7 +78,7 @@ def remove_repeats(
             keys_of=deal.anchors,
             keys_per_byte=2 / (length - deal.gram + 2),
             work=deal.suspect_pieces,
-            schema=f"{_PIECES}, crowded boolean",
+            schema=f"{_PIECES}, crowd long",
         )
         found = []
         while True:
@@ -93,10 +94,16 @@ def remove_repeats(
 
 
 def _in_buckets(pieces: DataFrame) -> DataFrame:
-    """Bring each bucket together, equal pieces adjacent; of a crowded one, just equal pieces."""
-    bucket = F.when(F.col("crowded"), F.xxhash64("content")).otherwise(F.col("anchor"))
+    """Bring each bucket together, equal pieces adjacent; of a crowded one, just equal pieces.
+
+    ``crowd`` is the size of a piece's bucket if that is too large, and otherwise 0.
+    """
+    crowded = F.col("crowd") > 0
+    share = F.pmod(F.xxhash64("block"), F.ceil(F.col("crowd") / hot_key_rows(pieces.sparkSession)))
+    bucket = F.when(crowded, F.xxhash64("content", share)).otherwise(F.col("anchor"))
     return (
-        pieces.withColumn("anchor", bucket)
+        pieces.withColumns({"anchor": bucket, "crowded": crowded})
+        .drop("crowd")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "crowded", "content")
     )
@@ -104,9 +111,10 @@ def _in_buckets(pieces: DataFrame) -> DataFrame:
 
 def _mark_crowded(pieces: DataFrame, deal: _Deal, scratch: Scratch) -> DataFrame:
     if deal.is_finest:
-        return pieces.withColumn("crowded", F.lit(False))
-    crowds = pieces.groupBy("anchor").agg((F.count("*") > deal.bucket_pieces).alias("crowded"))
-    return lookup(pieces, scratch.store(crowds.where("crowded")), "anchor", "left").fillna(False)
+        return pieces.withColumn("crowd", F.lit(0))
+    sizes = pieces.groupBy("anchor").agg(F.count("*").alias("crowd"))
+    crowds = scratch.store(sizes.where(F.col("crowd") > deal.bucket_pieces))
+    return lookup(pieces, crowds, "anchor", "left").fillna({"crowd": 0})
 
 
 @dataclass(frozen=True)
@@ -138,8 +146,9 @@ class _Deal:
         for anchor, start, end in suspects.tolist():
             places[anchor, text[start:end]].append(start)
         pieces = _batch([_Piece(*key, block, at, len(key[1])) for key, at in places.items()])
-        crowded = counts(pieces["anchor"].to_numpy().view(np.uint64)) > self.bucket_pieces
-        return pa.table(pieces).append_column("crowded", pa.array(crowded & (not self.is_finest)))
+        sizes = counts(pieces["anchor"].to_numpy().view(np.uint64)).astype(np.int64)
+        crowded = (sizes > self.bucket_pieces) & (not self.is_finest)
+        return pa.table(pieces).append_column("crowd", pa.array(sizes * crowded))
 
     def settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn sorted buckets into repeats, and crowded ones into the pieces of the next deal."""

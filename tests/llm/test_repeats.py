@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from perdiem.llm import arrays, queries, repeats, suffixes
+from perdiem.llm import arrays, blocks, queries, repeats, suffixes
 from tests.llm.support import documents, edited, in_order, odd_rows, prose, without_repeats
 from tests.support import tuples
 
@@ -74,6 +75,23 @@ def test_exactly_the_repeated_bytes_go(spark, length, bucket_pieces):
     )
 
 
+def test_a_passage_that_every_block_has_is_settled_in_shares(spark, at_scale, monkeypatch):
+    in_buckets, largest = repeats._in_buckets, []
+
+    def measured(pieces):
+        dealt = in_buckets(pieces)
+        largest.append(max(tuples(dealt.groupBy("anchor").count(), "count")))
+        return dealt
+
+    monkeypatch.setattr(repeats, "_in_buckets", measured)
+    monkeypatch.setattr(blocks, "store_blocks", partial(blocks.store_blocks, block_bytes=1))
+    passage = prose(random.Random(0), 60)
+    texts = [passage] * 300 + [f"{passage} twice", f"{passage} twice", f"{passage}, once"]
+    result = repeats.remove_repeats(documents(spark, enumerate(texts)), bucket_pieces=10)
+    assert [row[1:] for row in tuples(result.drop("n_bytes"))] == without_repeats(texts, 200)
+    assert max(largest) < (100,)
+
+
 def test_a_match_never_crosses_texts(spark):
     whole = prose(random.Random(0), 100)[:300]
     docs = documents(spark, enumerate([whole[:150], whole[150:], whole])).orderBy("doc_id")
