@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from perdiem.llm import arrays, corpus, word_cache
 from perdiem.llm.tokenizing import TextEncoder
-from perdiem.operators.joins import lookup
+from perdiem.operators.frames import numbered_copies
+from perdiem.operators.joins import find_hot_keys, lookup
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, shard_start long"
@@ -78,9 +79,9 @@ def write_tokens(
             )
             written += len(ids)
 
-    order = ["doc_id", F.xxhash64("text")]
+    order = ["doc_id", F.xxhash64("text"), "copy"]
     (
-        corpus.ids_and_texts(docs)
+        _told_apart(corpus.ids_and_texts(docs))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
@@ -115,5 +116,15 @@ def ids_crc32(token_ids: Column) -> Column:
     return F.arrow_udf(checksums, "long")(token_ids)
 
 
+def _told_apart(texts: DataFrame) -> DataFrame:
+    """Number each ``copy`` of a row whose id is very frequent, so that shards can share them."""
+    hot, unnumbered = find_hot_keys(texts, "doc_id"), texts.withColumn("copy", F.lit(0))
+    if not hot.by_salts:
+        return unnumbered
+    is_hot = hot.salts("doc_id") > 1
+    counted = texts.where(is_hot).groupBy("doc_id", "text").agg(F.count("*").alias("copy"))
+    return unnumbered.where(~is_hot).unionByName(numbered_copies(counted, "copy"))
+
+
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_TOKENS).orc(f"{folder}/tokens")

@@ -61,6 +61,20 @@ def test_odd_documents_are_all_stored_without_gaps(spark, tmp_path, name):
     assert list(ids) == [doc_id for doc_id, _ in expected]
 
 
+def test_a_row_that_is_most_of_the_corpus_is_spread_over_shards(
+    spark, at_scale, encoders, byte_tokenizer, tmp_path
+):
+    rows = [*((n, f"text {n}") for n in range(100)), *[(40, "the same again")] * 900]
+    write_tokens(documents(spark, rows), str(tmp_path), byte_tokenizer, 0)
+    assert max(orc.ORCFile(file).nrows for file in tmp_path.glob("tokens/part-*")) < 400
+
+    stored = read_tokens(spark, str(tmp_path))
+    expected = in_order((doc_id, [*encoders[1](text), 0]) for doc_id, text in rows)
+    assert tuples(stored, "doc_id", "token_ids") == expected
+    starts, sizes, ids = zip(*tuples(stored, "start", "n_tokens", "doc_id"))
+    assert list(starts) == list(accumulate(sizes, initial=0))[:-1] and list(ids) == sorted(ids)
+
+
 def test_indexes_spare_a_lookup_most_of_the_file(spark, byte_tokenizer, tmp_path, sample):
     docs = documents(spark, zip(range(0, 8_000, 2), [*sample.text] * 4)).coalesce(1)
     layout = OrcLayout(stripe_bytes=1 << 18, index_rows=1_000)
