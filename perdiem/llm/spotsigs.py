@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from perdiem.llm import corpus
 from perdiem.llm.common_words import COMMON_WORDS
-from perdiem.operators.joins import find_hot_keys, salted_join
+from perdiem.operators.joins import find_hot_keys, salted_join, tiled_join
 from perdiem.workspace import cut_lineage
 
 DEFAULT_THRESHOLD = 0.8
 
 # Keeps a bound that is met exactly from being lost to floating-point rounding.
 _SLACK = 1e-9
+# A list with more sets than this is cut into tiles, on both sides of the comparison.
+_SETS_PER_TILE = 2_048
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,7 @@ def _candidates(index: DataFrame, threshold: float) -> DataFrame:
 
     own_and_next = F.explode(F.array(F.col("partition"), F.col("partition") + 1))
     probes = entries(index.withColumn("partition", own_and_next), "one")
-    met = salted_join(probes, entries(index, "other"), "list", find_hot_keys(probes, "list"))
+    met = tiled_join(probes, entries(index, "other"), "list", _SETS_PER_TILE)
     most = F.least("one.remaining", "other.remaining")
     reachable = most / (F.col("one.size") + F.col("other.size") - most) >= threshold
     return (

@@ -54,8 +54,9 @@ def test_menus_around_a_text_hardly_change_its_signatures(spark):
     assert [score for (score,) in scores.collect()] == [pytest.approx(1, abs=0.1), 0, 1, 0]
 
 
-@pytest.mark.parametrize("threshold", ["0.5", "0.8"])
-def test_pruning_loses_no_match(spark, at_scale, texts, threshold):
+@pytest.mark.parametrize(("threshold", "tile"), [("0.5", 2_048), ("0.8", 2_048), ("0.5", 4)])
+def test_pruning_loses_no_match(spark, at_scale, monkeypatch, texts, threshold, tile):
+    monkeypatch.setattr(spotsigs, "_SETS_PER_TILE", tile)
     sets = [chains(text, SpotSigs()) for text in texts]
     class_ids = [sets.index(own) for own in sets]
     expected = [
