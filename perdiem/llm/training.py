@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,8 +47,9 @@ def labelled_sample(
         .agg(F.min("label").alias("label"))
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    with Scratch(spark) as scratch:
-        known = scratch.store(known.withColumn("stratum", F.col("label") if balanced else F.lit(0)))
+    with Scratch(spark) as scratch, ExitStack() as cached:
+        known = known.withColumn("stratum", F.col("label") if balanced else F.lit(0)).persist()
+        cached.callback(known.unpersist)
         # A row's turn is its expected rank in a random order of its stratum, found without a sort.
         draw = F.xxhash64(F.lit(bound.seed), "doc_id") / 2.0**64 + 0.5
         early = (
@@ -56,12 +58,14 @@ def labelled_sample(
             .where(F.col("turn") < 2 * bound.rows + 100)
         )
         drawn = scratch.store(leaderboard(early, ["turn", "doc_id"], bound.rows))
-        sample = scratch.store(
+        sample = (
             texts.join(F.broadcast(drawn), "doc_id")
             .groupBy("position", "label")
             .agg(F.min("text").alias("text"))
             .withColumn("bytes", F.octet_length("text"))
+            .persist()
         )
+        cached.callback(sample.unpersist)
         sizes = np.sort(sample.select("bytes").toArrow()["bytes"].to_numpy())
         too_long = sizes[np.cumsum(sizes) > bound.text_bytes]
         if len(too_long):
