@@ -11,7 +11,7 @@ import re
 import zlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdiem.schema import AGENCY, SOURCE_YEAR, TRIP_ID
@@ -20,15 +20,20 @@ from perdiem.sources.storage import literal_path
 
 STORE_TABLE = "viagem_por_ano_orgao"
 
-_FOLDER_KEYS = ("year_key", "agency_key")
 _YEAR_DIGITS = "^[0-9]{0,4}"
 
 
 def write_trip_store(raw_trips: DataFrame, layer: Layer) -> None:
     """Replace the store with the given rows, repeats and lineage included."""
-    year = F.concat(F.lit("y"), F.regexp_extract(SOURCE_YEAR, _YEAR_DIGITS, 0))
-    keys = dict(zip(_FOLDER_KEYS, (year, F.coalesce(F.crc32(AGENCY), F.lit(-1)))))
-    layer.overwrite_all(STORE_TABLE, raw_trips.withColumns(keys), partition_by=_FOLDER_KEYS)
+    keys = _folder_keys()
+    layer.overwrite_all(STORE_TABLE, raw_trips.withColumns(keys), partition_by=list(keys))
+
+
+def _folder_keys() -> dict[str, Column]:
+    return {
+        "year_key": F.concat(F.lit("y"), F.regexp_extract(SOURCE_YEAR, _YEAR_DIGITS, 0)),
+        "agency_key": F.coalesce(F.crc32(AGENCY), F.lit(-1)),
+    }
 
 
 def _year_folder(year: str) -> str:
@@ -48,11 +53,18 @@ def read_trip_store(
     years: Sequence[str] | None = None,
     agencies: Sequence[str | None] | None = None,
 ) -> DataFrame:
-    """Read all stored trips, or list and open only the files of some source years or agencies."""
+    """Read all stored trips, or list and open only the files of some source years or agencies.
+
+    A later filter for one year or agency, in SQL too, likewise opens no other files.
+    """
     pattern = f"{_glob(_year_folder, years)}/{_glob(_agency_folder, agencies)}"
     folders = list(map(literal_path, layer.storage.folders(layer.path(STORE_TABLE), pattern)))
-    schema = layer.recorded_schema(STORE_TABLE)
-    rows = layer.spark.read.load(folders, table_format(layer.spark), schema).drop(*_FOLDER_KEYS)
+    schema, root = layer.recorded_schema(STORE_TABLE), layer.path(STORE_TABLE)
+    rows = layer.spark.read.load(folders, table_format(layer.spark), schema, basePath=root)
+
+    # True of every row, but from this Catalyst turns a filter on a value into one on its folder.
+    for name, key in _folder_keys().items():
+        rows = rows.where(F.col(name).eqNullSafe(key)).drop(name)
 
     # Different values may share a folder.
     for column, wanted in ((F.col(SOURCE_YEAR), years), (F.col(AGENCY), agencies)):

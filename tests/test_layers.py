@@ -187,3 +187,19 @@ def test_the_trip_store_gives_back_its_rows_and_opens_only_what_is_asked_for(spa
     one_year = read_trip_store(store, years=["2020"])
     assert tuples(one_year) == tuples(raw.where(F.col(c.SOURCE_YEAR) == "2020"))
     assert tuples(read_trip_store(store, ["2020"], ["Órgão "]), c.AGENCY) == [("Órgão ",)] * 2
+
+
+@pytest.mark.parametrize(("column", "value"), [(c.SOURCE_YEAR, "2020"), (c.AGENCY, "Órgão")])
+def test_a_plain_filter_on_the_trip_store_opens_no_other_files(spark, tmp_path, column, value):
+    rows = [
+        trip("1", **{c.AGENCY: agency, c.SOURCE_YEAR: year})
+        for agency in (None, "Órgão", "órgão")
+        for year in ("2020", "2021", "")
+    ]
+    raw, store = raw_rows(spark, c.TRIPS, *rows), Layer(spark, f"{tmp_path}/store [1]")
+    write_trip_store(raw, store)
+    for file in tmp_path.rglob("part-*"):
+        if pq.read_table(file, columns=[column], partitioning=None)[column].to_pylist() != [value]:
+            file.write_bytes(b"made unreadable for the test")
+    wanted = f"{column} = '{value}'"
+    assert tuples(read_trip_store(store).where(wanted)) == tuples(raw.where(wanted))
