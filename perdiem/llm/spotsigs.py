@@ -4,8 +4,9 @@ A spot signature is a common word, the anchor, with a chain of the content words
 Prose is full of anchors and navigation or advertising is not, so the set of signatures describes
 what a page says and not what surrounds it. Case and punctuation are ignored.
 
-The start of a text is an anchor too, so every text with a word has a signature. A null, empty or
-wordless text has none. Two empty sets count as equal, but are never reported as a match.
+The start of a text is an anchor too. A list, or a text in a language without listed anchors, would
+be known by that start alone, so where anchors are too rare every word starts a chain. A null, empty
+or wordless text has no signature. Two empty sets count as equal, but are never reported as a match.
 """
 
 from __future__ import annotations
@@ -32,11 +33,15 @@ _SETS_PER_TILE = 2_048
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """Chains take ``chain_length`` content words, every ``distance``-th after their anchor."""
+    """Chains take ``chain_length`` content words, every ``distance``-th after their anchor.
+
+    If anchors make up less than ``least_anchor_share`` of a text, its other words start chains too.
+    """
 
     anchors: Sequence[str] = COMMON_WORDS
     chain_length: int = 2
     distance: int = 1
+    least_anchor_share: float = 0.02
 
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures of a whole text. Its end cuts chains short."""
@@ -50,7 +55,10 @@ class SpotSigs:
         def chains(content: Column) -> Column:
             # An anchor's position less the anchors before it is the index of the next content word.
             after = F.transform(spots, lambda at, nth: self._chain(words[at], content, at - nth))
-            return F.array_append(after, self._chain(F.lit(""), content, F.lit(0)))
+            at_start = F.array(self._chain(F.lit(""), content, F.lit(0)))
+            between = F.transform(content, lambda word, at: self._chain(word, content, at + 1))
+            too_few = F.size(words) - F.size(content) < F.size(words) * self.least_anchor_share
+            return F.concat(at_start, after, F.when(too_few, between).otherwise(F.array()))
 
         found = _bind(F.filter(words, lambda word: ~word.isin(*self.anchors)), chains)
         return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(found))).otherwise(F.array())

@@ -17,10 +17,12 @@ from tests.support import executed_plan, frame, tuples
 def chains(text: str | None, scheme: SpotSigs) -> frozenset:
     words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
     reach, found, following = scheme.chain_length * scheme.distance, set(), ()
+    too_few = sum(word in scheme.anchors for word in words) < len(words) * scheme.least_anchor_share
     for word in [*reversed(words), ""] if words else []:
-        if word in ("", *scheme.anchors):
+        is_anchor = word in ("", *scheme.anchors)
+        if is_anchor or too_few:
             found.add((word, *following[scheme.distance - 1 :: scheme.distance]))
-        else:
+        if not is_anchor:
             following = (word, *following)[:reach]
     return frozenset(found)
 
@@ -35,7 +37,9 @@ def texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("scheme", [SpotSigs(), SpotSigs(("the", "of"), 3, 2)])
+@pytest.mark.parametrize(
+    "scheme", [SpotSigs(), SpotSigs(("the", "of"), 3, 2), SpotSigs(least_anchor_share=0.3)]
+)
 def test_signatures_are_the_chains_after_the_anchors(spark, texts, scheme):
     result = spotsigs.fingerprints(documents(spark, enumerate(texts)), scheme)
     rows = tuples(result)
@@ -54,6 +58,16 @@ def test_menus_around_a_text_hardly_change_its_signatures(spark):
     assert [score for (score,) in scores.collect()] == [pytest.approx(1, abs=0.1), 0, 1, 0]
 
 
+def test_texts_without_anchors_are_known_by_more_than_their_start(spark):
+    def made_up(first: int) -> str:
+        return "Добро пожаловать " + " ".join(f"слово{n}" for n in range(first, first + 100))
+
+    texts = [made_up(0), made_up(500), made_up(0) + " конец"]
+    members, found = spotsigs.matches(documents(spark, enumerate(texts)))
+    assert tuples(members) == [(0, 0), (1, 1), (2, 2)]
+    assert tuples(found, "first", "second") == [(0, 2)]
+
+
 @pytest.mark.parametrize(("threshold", "tile"), [("0.5", 2_048), ("0.8", 2_048), ("0.5", 4)])
 def test_pruning_loses_no_match(spark, at_scale, monkeypatch, texts, threshold, tile):
     monkeypatch.setattr(spotsigs, "_SETS_PER_TILE", tile)
