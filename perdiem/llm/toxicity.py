@@ -23,7 +23,7 @@ from perdiem.llm import arrays, corpus
 from perdiem.llm.training import SampleBound, adam, labelled_sample, sigmoid
 
 _FEATURE_BITS = 48
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = range(4, 9)
 _SHORT_TEXT_WORDS = 100
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83

@@ -113,7 +113,8 @@ def test_toxic_documents_are_found_although_most_are_unlabelled(spark):
     assert tuples(flagged, "doc_id") == [(n,) for n in range(0, 200, 5)]
 
 
-def test_a_stem_that_few_examples_keep_using_is_learned():
+@pytest.mark.parametrize("inflected", ["snarfle{}", "snarf{}", "grux{}"])
+def test_a_stem_that_few_examples_keep_using_is_learned(inflected):
     # The insults are made-up words. The second kind never has the same ending twice.
     make = random.Random(0)
 
@@ -123,10 +124,10 @@ def test_a_stem_that_few_examples_keep_using_is_learned():
             for _ in range(count)
         ]
 
-    confirmed = texts(38, "grawlix") + texts(3, "snarfle{}")
-    unlabelled = texts(900) + texts(92, "grawlix") + texts(8, "snarfle{}")
+    confirmed = texts(38, "grawlix") + texts(3, inflected)
+    unlabelled = texts(900) + texts(92, "grawlix") + texts(8, inflected)
     model = toxicity.fit_samples(pa.table({"text": confirmed}), pa.table({"text": unlabelled}), 0.1)
-    scores = model._scores(pa.array(texts(10, "snarfle{}") + texts(100))).to_numpy()
+    scores = model._scores(pa.array(texts(10, inflected) + texts(100))).to_numpy()
     assert (scores >= 0.5).tolist() == [True] * 10 + [False] * 100
 
 
