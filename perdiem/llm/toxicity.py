@@ -24,6 +24,7 @@ from perdiem.llm.training import SampleBound, adam, labelled_sample, sigmoid
 
 _FEATURE_BITS = 48
 _STEM_BYTES = range(4, 9)
+_NO_STEM = -1
 _SHORT_TEXT_WORDS = 100
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
@@ -127,18 +128,29 @@ def _telling_features(toxic: pa.Table, unlabelled: pa.Table, prior: float) -> np
     """The features that toxic texts use far more often than chance explains, by a G-test.
 
     Counting uses rather than texts lets a language with a handful of examples be heard. A feature
-    must still occur in two of them.
+    must still occur in two of them. The longer forms of a stem that only toxic texts seem to use
+    are left out, since they could only serve to memorise the examples.
     """
     found = [_vectors(batch["text"]).features for batch in arrays.slices(toxic.to_batches())]
     features, n_texts = np.unique(np.concatenate(found), return_counts=True)
-    features = features[n_texts > 1]
+    features, n_texts = features[n_texts > 1], n_texts[n_texts > 1]
     in_toxic, in_mixed = _uses(toxic, features), _uses(unlabelled, features)
 
     toxic_rate, mixed_rate = in_toxic / len(toxic), np.maximum(in_mixed, 1e-9) / len(unlabelled)
     overall = (in_toxic + in_mixed) / (len(toxic) + len(unlabelled))
     evidence = in_toxic * np.log(toxic_rate / overall) + in_mixed * np.log(mixed_rate / overall)
     # A word that only toxic texts use is 1 / prior times as frequent there; ask for half the way.
-    return features[(2 * evidence >= _LEAST_EVIDENCE) & (toxic_rate * prior**0.5 > mixed_rate)]
+    telling = (2 * evidence >= _LEAST_EVIDENCE) & (toxic_rate * prior**0.5 > mixed_rate)
+    only_toxic = toxic_rate * prior * (1 + n_texts**-0.5) >= mixed_rate
+    return np.setdiff1d(features[telling], _longer_forms(toxic, features[telling & only_toxic]))
+
+
+def _longer_forms(sample: pa.Table, stems: np.ndarray) -> np.ndarray:
+    found = []
+    for batch in arrays.slices(sample.to_batches()):
+        forms, _ = _word_forms(batch["text"])
+        found.append(np.unique(forms[1:][np.logical_or.accumulate(np.isin(forms[:-1], stems))]))
+    return np.concatenate(found)
 
 
 def _uses(sample: pa.Table, features: np.ndarray) -> np.ndarray:
@@ -164,18 +176,24 @@ def _matrix(sample: pa.Table, vocabulary: np.ndarray) -> _Vectors:
 
 def _vectors(texts: pa.Array) -> _Vectors:
     """Count each text's lower-cased words and stems. In a long text each counts for less."""
+    forms, word_offsets = _word_forms(texts)
+    text = arrays.owners(word_offsets) << _FEATURE_BITS
+    entries, counts = np.unique((text | forms)[forms != _NO_STEM], return_counts=True)
+    rows, features = np.divmod(entries, 1 << _FEATURE_BITS)
+    dilution = np.sqrt(np.maximum(np.diff(word_offsets) / _SHORT_TEXT_WORDS, 1))
+    return _Vectors(rows, features, counts / dilution[rows], len(texts))
+
+
+def _word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return a column of hashes for each word, shortest stem to whole word, and their offsets."""
     lowered = pa.array([text.lower() for text in arrays.strings(texts)], pa.large_string())
     data, offsets = arrays.flat_bytes(lowered)
     starts, ends = arrays.runs(arrays.IS_WORD_BYTE[data], offsets)
-    word_offsets = np.searchsorted(starts, offsets)
-    text = arrays.owners(word_offsets).astype(np.uint64) << _FEATURE_BITS
 
-    keys = [text | arrays.span_hashes(data, starts, ends) >> (64 - _FEATURE_BITS)]
-    for size in _STEM_BYTES:
+    forms = np.full((len(_STEM_BYTES) + 1, len(starts)), _NO_STEM, np.int64)
+    for stems, size in zip(forms, _STEM_BYTES):
         longer = ends - starts > size
-        stems = arrays.mix(arrays.leading_bytes(data, starts[longer], size))
-        keys.append(text[longer] | stems >> (64 - _FEATURE_BITS))
-    entries, counts = np.unique(np.concatenate(keys).view(np.int64), return_counts=True)
-    rows, features = np.divmod(entries, 1 << _FEATURE_BITS)
-    dilution = np.sqrt(np.maximum(np.diff(word_offsets) / _SHORT_TEXT_WORDS, 1))
-    return _Vectors(rows, features, counts / dilution[rows], len(texts))
+        hashes = arrays.mix(arrays.leading_bytes(data, starts[longer], size))
+        stems[longer] = hashes >> (64 - _FEATURE_BITS)
+    forms[-1] = arrays.span_hashes(data, starts, ends) >> (64 - _FEATURE_BITS)
+    return forms, np.searchsorted(starts, offsets)
