@@ -7,6 +7,7 @@ the work is due goes last, so a job that failed at any point is completed by rep
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from perdiem.incremental.bronze_history import BronzeHistory
 from perdiem.incremental.merge import merge_load
 from perdiem.incremental.ranges import RangeTable
 from perdiem.operators.frames import row_counts, union_all
-from perdiem.operators.joins import lookup
+from perdiem.operators.joins import find_hot_keys, fits_broadcast, salted_join
+from perdiem.operators.sieve import Sieve
 from perdiem.plans.fact import trip_fact
 from perdiem.plans.gold import FACT_TABLE, GOLD_TABLES, lake_gold, publish_metrics
 from perdiem.plans.silver import clean, with_text_columns
@@ -71,7 +73,8 @@ class Lake:
         """Leave all layers as if that year's delivery had never come, and report their sizes.
 
         A record that another delivery also brought stays, with that one's lineage. The withdrawn
-        files still count as loaded, so corrected ones must come under new names.
+        files still count as loaded, so corrected ones must come under new names. A table that was
+        built whole stays so: the rows of other trips are copied once and not shuffled.
         """
         withdrawn = F.col(c.SOURCE_YEAR) == source_year
 
@@ -79,11 +82,11 @@ class Lake:
             self.bronze.finish_revision(entity.table)
             raw = with_text_columns(self.bronze.read(entity.table), [c.TRIP_ID])
             with Scratch(self._spark) as scratch:
-                ids = scratch.store(_ids_in([raw.where(withdrawn)]))
-                if ids.isEmpty():
+                mentioned = _MentionedTrips(scratch, [raw.where(withdrawn)])
+                if mentioned.ids.isEmpty():
                     return None
-                remaining = clean(_with_ids(raw.where(~withdrawn), ids, raw=True), entity)
-                _replace_trips(RangeTable(self.silver, entity.table), ids, remaining)
+                remaining = clean(mentioned.among(raw.where(~withdrawn), repeats=True), entity)
+                mentioned.replace(RangeTable(self.silver, entity.table, keep_whole=True), remaining)
             return raw.where(withdrawn)
 
         def revise_bronze(entity: c.Entity) -> None:
@@ -96,7 +99,7 @@ class Lake:
 
         found = zip(c.ENTITIES, run_concurrently(self._spark, revise_silver, c.ENTITIES))
         losses = {entity: rows for entity, rows in found if rows is not None}
-        self._revise_gold(losses)
+        self._revise_gold(losses, keep_whole=True)
         run_concurrently(self._spark, revise_bronze, losses)
         return self.sizes()
 
@@ -116,38 +119,49 @@ class Lake:
             for stage, tables in self.tables().items()
         )
 
-    def _revise_gold(self, raw: Mapping[c.Entity, DataFrame]) -> None:
+    def _revise_gold(self, raw: Mapping[c.Entity, DataFrame], keep_whole: bool = False) -> None:
         """Join again the trips that raw trips or legs mention, then replace the metrics."""
         sources = (c.TRIPS, c.LEGS)
         if not raw.keys() & sources:
             self.gold.reopen(GOLD_TABLES)
             return
         with Scratch(self._spark) as scratch:
-            ids = scratch.store(_ids_in(raw[entity] for entity in sources if entity in raw))
-            trips, legs = (RangeTable(self.silver, entity.table).near(ids) for entity in sources)
-            rows = trip_fact(_with_ids(trips, ids), _with_ids(legs, ids))
-            _replace_trips(RangeTable(self.gold.layer, self.gold.table_name(FACT_TABLE)), ids, rows)
+            mentioned = _MentionedTrips(scratch, (raw[of] for of in sources if of in raw))
+            trips, legs = (RangeTable(self.silver, of.table).near(mentioned.ids) for of in sources)
+            fact = RangeTable(self.gold.layer, self.gold.table_name(FACT_TABLE), keep_whole)
+            mentioned.replace(fact, trip_fact(mentioned.among(trips), mentioned.among(legs)))
         self.gold.reopen([FACT_TABLE])
         publish_metrics(self.gold)
 
 
-def _ids_in(raw: Iterable[DataFrame]) -> DataFrame:
-    ids = (with_text_columns(rows, [c.TRIP_ID]).select(c.TRIP_ID) for rows in raw)
-    return union_all(ids).distinct()
-
-
-def _marked(rows: DataFrame, ids: DataFrame, raw: bool) -> DataFrame:
-    """Tell for each row whether its id, which may be null, is among the stored ``ids``."""
-    key = F.struct(c.TRIP_ID).alias(_ID)
-    mentioned = ids.select(key, F.lit(True).alias(_MENTIONED))
-    return lookup(rows.select("*", key), mentioned, _ID, "left", repeats=raw)
-
-
-def _with_ids(rows: DataFrame, ids: DataFrame, raw: bool = False) -> DataFrame:
-    return _marked(rows, ids, raw).where(_MENTIONED).select(*rows.columns)
-
-
-def _replace_trips(table: RangeTable, ids: DataFrame, rows: DataFrame) -> None:
-    """Put ``rows`` in the place of all stored rows with one of the ``ids``."""
-    others = _marked(table.near(ids), ids, raw=False).where(F.isnull(_MENTIONED))
-    table.replace(ids, rows.unionByName(others.drop(_ID, _MENTIONED), allowMissingColumns=True))
+class _MentionedTrips:
+    """The trip ``ids``, null included, that occur in some raw rows."""
+
+    def __init__(self, scratch: Scratch, raw: Iterable[DataFrame]):
+        ids = (with_text_columns(rows, [c.TRIP_ID]).select(c.TRIP_ID) for rows in raw)
+        self.ids = scratch.store(union_all(ids).distinct())
+        self._scratch, self._key = scratch, F.struct(c.TRIP_ID).alias(_ID)
+        self._marks = self.ids.select(self._key, F.lit(True).alias(_MENTIONED))
+
+    def among(self, rows: DataFrame, repeats: bool = False) -> DataFrame:
+        """Return the rows that have one of the ids."""
+        return self._marked(rows, repeats).where(_MENTIONED).select(*rows.columns)
+
+    def replace(self, table: RangeTable, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all stored rows with one of the ids."""
+        marked = self._marked(table.near(self.ids), repeats=False)
+        others = marked.where(F.isnull(_MENTIONED)).drop(_ID, _MENTIONED)
+        table.replace(self.ids, rows.unionByName(others, allowMissingColumns=True))
+
+    @cached_property
+    def _sieve(self) -> Sieve | None:
+        return None if fits_broadcast(self._marks) else Sieve(self._scratch, self.ids, [c.TRIP_ID])
+
+    def _marked(self, rows: DataFrame, repeats: bool) -> DataFrame:
+        """If the ids are too many to broadcast, only rows that may have one are shuffled."""
+        keyed = rows.select("*", self._key)
+        if self._sieve is None:
+            return keyed.join(F.broadcast(self._marks), _ID, "left")
+        likely, others = self._sieve.split(keyed)
+        hot = find_hot_keys(likely, _ID)
+        return union_all([salted_join(likely, self._marks, _ID, hot, "left", repeats), others])

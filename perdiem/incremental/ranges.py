@@ -29,11 +29,13 @@ _SAMPLES_PER_HALF_RANGE = 20
 class RangeTable:
     """A table of a layer, open for changes. One stored without ranges gets them when it changes.
 
-    Opening it completes a change that was cut off. It must have one writer at a time.
+    That shuffles all its rows, which only later loads repay, so with ``keep_whole`` a replacement
+    leaves such a table without ranges. Opening a table completes a change that was cut off. It
+    must have one writer at a time.
     """
 
-    def __init__(self, layer: Layer, table: str):
-        self._layer, self._table = layer, table
+    def __init__(self, layer: Layer, table: str, keep_whole: bool = False):
+        self._layer, self._table, self._keep_whole = layer, table, keep_whole
         self._most_rows = int(layer.spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
         layer.finish_revision(table)
 
@@ -48,7 +50,9 @@ class RangeTable:
         """Make ``rows`` the whole content of the ranges that are :meth:`near` the ``ids``."""
         starts = self._starts()
         touched = list(_sizes(ids, starts)) if starts else []
-        if touched or not starts:
+        if self._keep_whole and not starts:
+            self._layer.revise(self._table, rows)
+        elif touched or not starts:
             with Scratch(self._layer.spark) as scratch:
                 rows, starts = scratch.store(rows), starts or [_FIRST]
                 self._rewrite(touched, rows, starts, self._splits(rows, starts))

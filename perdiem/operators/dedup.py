@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perdiem.functions.keys import digest, sort_key
+from perdiem.operators.sieve import Sieve
+from perdiem.workspace import Scratch
 
 TEXT_DIGEST = "text_digest"
 RECORD_KEY = "record_key"
@@ -36,6 +38,16 @@ def drop_copies(rows: DataFrame, provenance: Sequence[str]) -> DataFrame:
     return first.select(*stated, "_first.*").select(*rows.columns)
 
 
+def drop_stored_copies(rows: DataFrame, provenance: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Like :func:`drop_copies`, for rows that are cheaper to read three times than to shuffle.
+
+    Only hashes are shuffled for all rows. Those whose hash repeats are then compared by value.
+    """
+    stated = [name for name in rows.columns if name not in provenance]
+    alike, single = Sieve(scratch, rows, stated, repeated=True).split(rows)
+    return single.union(drop_copies(alike, provenance))
+
+
 def thin_copies(keyed: DataFrame) -> DataFrame:
     """Keep one row per ``record_key`` in each Arrow batch, without a shuffle and without state.
 

@@ -131,10 +131,14 @@ def _with_salt(
     )
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Return the size up to which a table is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table and tell whether it is within the broadcast limit."""
-    conf = table.sparkSession.conf
-    limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_bytes(table.sparkSession)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perdiem.functions.parsing import parsed_column
-from perdiem.operators.dedup import drop_copies
+from perdiem.operators.dedup import drop_copies, drop_stored_copies
 from perdiem.operators.frames import row_counts
 from perdiem.schema import (
     ENTITIES,
@@ -25,6 +25,9 @@ from perdiem.schema import (
 )
 from perdiem.session import run_concurrently
 from perdiem.sources.layer import Layer
+from perdiem.workspace import Scratch
+
+_DELIVERY_ORDER = (INGESTED_AT, SOURCE_PATH, SOURCE_YEAR)
 
 
 def business_columns(rows: DataFrame) -> list[str]:
@@ -55,7 +58,7 @@ def typed(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def clean(raw: DataFrame, entity: Entity) -> DataFrame:
     """Type a raw table and keep each record once, with the lineage of its first delivery."""
-    return drop_copies(typed(raw, entity), (INGESTED_AT, SOURCE_PATH, SOURCE_YEAR))
+    return drop_copies(typed(raw, entity), _DELIVERY_ORDER)
 
 
 def build_silver(
@@ -70,7 +73,9 @@ def build_silver(
 
     def clean_table(entity: Entity) -> tuple[str, DataFrame, DataFrame]:
         raw = bronze.read(entity.table)
-        return entity.table, raw, silver.overwrite(entity.table, clean(raw, entity))
+        with Scratch(spark) as scratch:
+            records = drop_stored_copies(typed(raw, entity), _DELIVERY_ORDER, scratch)
+            return entity.table, raw, silver.overwrite(entity.table, records)
 
     results = run_concurrently(spark, clean_table, entities)
     before = row_counts({table: raw for table, raw, _ in results})

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from perdiem.sources.storage import Storage, literal_path
+from perdiem.sources.storage import Storage, for_each_file, literal_path
 
 FORMAT_SETTING = "spark.perdiem.tableFormat"
 
@@ -82,10 +82,7 @@ class Layer:
 
     def overwrite_all(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace a table, also those of its partitions that do not occur in ``rows``."""
-        self._writer(rows, partition_by).options(
-            overwriteSchema=True, partitionOverwriteMode="static"
-        ).save(self.path(table), mode="overwrite")
-        self._record(table, rows.schema)
+        self._write_all(table, rows, partition_by)
         if self._unfinished(table):
             self._note(table, None)
 
@@ -138,17 +135,46 @@ class Layer:
         """Complete a revision that was cut off, if there is one."""
         if not (note := self._unfinished(table)):
             return
-        pending = self.path(f"{_PENDING}/{table}")
-        column, rows = note["column"], self.spark.read.load(pending, table_format(self.spark))
+        pending, column = f"{_PENDING}/{table}", note["column"]
+        schema = None if column else self.recorded_schema(pending)
+        rows = self.spark.read.load(self.path(pending), table_format(self.spark), schema)
         if note["values"]:
             self.overwrite_touched(table, rows, [column])
             refilled = {str(value) for (value,) in rows.select(column).distinct().collect()}
             for value in set(note["values"]) - refilled:
                 self.overwrite_partition(table, rows.drop(column).limit(0), column, value)
             self._note(table, None)
+        elif column:
+            self.overwrite_all(table, rows, [column])
         else:
-            self.overwrite_all(table, rows, [column] if column else [])
-        self.overwrite(f"{_PENDING}/{table}", self.spark.range(0))
+            self._move_in(table, rows, note)
+        self.overwrite(pending, self.spark.range(0))
+
+    def _move_in(self, table: str, rows: DataFrame, note: dict) -> None:
+        """Empty a table and hand it the files of its pending ``rows``, not to write them twice.
+
+        The note lists the files before any moves, so a repeat does not empty the table again.
+        """
+        source, target = self.path(f"{_PENDING}/{table}"), self.path(table)
+        if "files" not in note:
+            self._write_all(table, rows.limit(0), ())
+            paths = [*self.storage.files(target, "part-*"), *self.storage.files(source, "part-*")]
+            note = {**note, "files": [path.rpartition("/")[2] for path in paths]}
+            self._note(table, note)
+
+        def move(name: str) -> None:
+            if not self.storage.exists(f"{target}/{name}"):
+                self.storage.move(f"{source}/{name}", f"{target}/{name}")
+
+        for_each_file(move, note["files"])
+        self.spark.catalog.refreshByPath(target)
+        self._note(table, None)
+
+    def _write_all(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        self._writer(rows, partition_by).options(
+            overwriteSchema=True, partitionOverwriteMode="static"
+        ).save(self.path(table), mode="overwrite")
+        self._record(table, rows.schema)
 
     def _unfinished(self, table: str) -> dict | None:
         return self.storage.read_json(f"{self.folder}/{_PENDING}/{table}.json")

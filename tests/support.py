@@ -151,6 +151,11 @@ def largest_partition_share(rows: DataFrame) -> float:
 
 def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job and return the most rows that any of its stages wrote to a shuffle."""
+    return max(stage.shuffleWriteRecords() for stage in stages_run(spark, job))
+
+
+def stages_run(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run a job and return the metrics of each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured by a test")
     try:
@@ -160,8 +165,9 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [status.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
-    return max(stage.shuffleWriteRecords() for stage in stages)
+    ids = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped.
+    return [status.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -22,6 +22,7 @@ from perdiem.incremental.yearly_refresh import read_yearly_spend, refresh_change
 from perdiem.plans.silver import build_silver, clean
 from perdiem.sources.journal import Journal
 from perdiem.sources.layer import Layer
+from perdiem.sources.storage import Storage
 from tests.support import data_files, deliver, failing, loaded_in, payment, raw_rows, trip, tuples
 
 
@@ -142,6 +143,20 @@ def test_an_upsert_that_died_while_swapping_files_loses_no_range(spark, target):
     assert tuples(current, c.TRIP_ID, c.ALLOWANCE_COST) == [("1", 1.0), ("2", 5.0)]
 
 
+def test_a_revision_that_died_while_moving_files_loses_and_doubles_nothing(spark, target):
+    rows = target.overwrite("numbers", spark.range(0, 40, numPartitions=4))
+    with failing(Storage, "move"):
+        target.revise("numbers", rows.where("id % 2 = 0").repartition(4))
+    moved, *waiting = map(Path, data_files(f"{target.folder}/pending"))
+    moved.rename(Path(target.path("numbers"), moved.name))
+    with pytest.raises(RuntimeError, match="half replaced"):
+        target.read("numbers")
+
+    target.finish_revision("numbers")
+    assert len(waiting) == 3
+    assert tuples(target.read("numbers")) == [(n,) for n in range(0, 40, 2)]
+
+
 def test_a_return_to_earlier_values_is_a_version_but_a_repeat_is_not(spark):
     costs = {2020: "1,00", 2021: "1,0", 2022: "2,00", 2023: "1,00"}
     rows = [trip("1", cost, **loaded_in(year)) for year, cost in costs.items()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import subprocess
 import sys
 from pathlib import Path
@@ -16,16 +17,29 @@ from perdiem.incremental import lake as lake_module
 from perdiem.incremental.lake import Lake
 from perdiem.incremental.queries import layers_withdraw_delivery
 from perdiem.incremental.ranges import RANGE_ROWS_SETTING
+from perdiem.operators.joins import BROADCAST_BYTES_SETTING
 from perdiem.plans import dashboard, metrics
 from perdiem.plans.chain import build_all_layers
 from perdiem.plans.fact import with_changes
-from perdiem.plans.gold import FACT_TABLE, reopen_gold
+from perdiem.plans.gold import FACT_TABLE, build_gold, reopen_gold
 from perdiem.plans.queries import gold_reopen_and_export
+from perdiem.plans.silver import build_silver
 from perdiem.sources.catalog import GoldSchema
 from perdiem.sources.layer import Layer
 from perdiem.workspace import cut_lineage
 from tests import odd_data
-from tests.support import data_files, deliver, failing, sql_result, tuples, write_data_folder
+from tests.support import (
+    data_files,
+    deliver,
+    failing,
+    loaded_in,
+    raw_rows,
+    sql_result,
+    stages_run,
+    trip,
+    tuples,
+    write_data_folder,
+)
 
 TRIP_HEADER = f"{c.TRIP_ID};{c.AGENCY};{c.START};{c.ALLOWANCE_COST}"
 LEG_HEADER = f"{c.TRIP_ID};{c.SEQUENCE};{c.TO_CITY};{c.ALLOWANCES}"
@@ -137,6 +151,40 @@ def test_a_withdrawal_leaves_what_the_other_rows_would_have_built(spark, odd_dir
     assert [spends["gold_fato_viagem"], spends["gold_ranking_orgaos"]] == pytest.approx([total] * 2)
 
 
+def test_silver_is_built_without_shuffling_the_records_that_came_once(spark, tmp_path):
+    # The reasons are noise made up for the test, which no shuffle can compress.
+    make = random.Random(0)
+    trips = [trip(str(n), motivo=make.randbytes(200).hex()) for n in range(2000)]
+    bronze = Layer(spark, f"{tmp_path}/bronze")
+    bronze.overwrite(c.TRIPS.table, raw_rows(spark, c.TRIPS, *trips, *trips[:20]))
+
+    def build() -> None:
+        report = build_silver(spark, bronze.folder, f"{tmp_path}/silver", [c.TRIPS])
+        assert tuples(report) == [("viagem", 2020, 2000, 20)]
+
+    assert sum(stage.shuffleWriteBytes() for stage in stages_run(spark, build)) < 50 * len(trips)
+
+
+def test_a_large_withdrawal_copies_other_trips_once_without_a_shuffle(spark, configure, tmp_path):
+    configure({BROADCAST_BYTES_SETTING: 4096})
+    staying = [trip(f"{n:019d}", **loaded_in(2024)) for n in range(90, 2090)]
+    faulty = [trip(f"{n:019d}" if n else None, **loaded_in(2023)) for n in range(100)]
+    lake = Lake(spark, str(tmp_path), schema="whole")
+    for entity in c.ENTITIES:
+        rows = staying + faulty if entity is c.TRIPS else []
+        lake.bronze.overwrite(entity.table, raw_rows(spark, entity, *rows))
+    build_silver(spark, lake.bronze.folder, lake.silver.folder)
+    build_gold(spark, lake.silver.folder, schema="whole", lake_dir=str(tmp_path))
+
+    stages = stages_run(spark, lambda: lake.withdraw("2022"))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(staying) / 5
+    assert 3 <= sum(stage.outputRecords() for stage in stages) / len(staying) < 3.5
+    expected = [(row[c.TRIP_ID], "2023") for row in staying]
+    raw, cleaned = (layer.read(c.TRIPS.table) for layer in (lake.bronze, lake.silver))
+    for table in (raw, cleaned, lake.gold.read(FACT_TABLE)):
+        assert tuples(table, c.TRIP_ID, c.SOURCE_YEAR) == expected
+
+
 def test_exported_rankings_read_back_in_order(spark, odd_dir):
     exported = tuples(gold_reopen_and_export(spark, odd_dir))
     for metric in metrics.METRICS:
