@@ -30,8 +30,9 @@ from perdiem.functions.names import comparable_name
 from perdiem.operators.frames import leaderboard
 from perdiem.operators.graph import linked_groups
 from perdiem.operators.joins import find_hot_keys, salted_join
+from perdiem.operators.sieve import Sieve
 from perdiem.plans.metrics import TOP_LIST_SIZE, spend_by
-from perdiem.workspace import cut_lineage
+from perdiem.workspace import Scratch, cut_lineage
 
 # What the publisher writes in place of a name, in comparable form.
 PLACEHOLDER_NAMES = ("", "identidade reservada", "sem informacao")
@@ -46,9 +47,8 @@ def _clues() -> Column:
     )
 
 
-def _with_remainders(rows: DataFrame) -> DataFrame:
+def _with_remainders(rows: DataFrame, name: str = "clues.name") -> DataFrame:
     """Repeat each row with every ``remainder`` of its name: itself, or itself less one letter."""
-    name = F.col("clues.name")
     dropped = rows.withColumn("dropped", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
     return dropped.withColumn("remainder", F.overlay(name, F.lit(""), "dropped", 1)).drop("dropped")
 
@@ -87,11 +87,30 @@ def _owners(claims: DataFrame, scope: Sequence[str]) -> DataFrame:
     return claims.groupBy(key).agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
-def _similar_claims(partial: DataFrame, claims: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Give each name without a number the people whose name is at most a typing error away."""
-    named = partial.where(F.col("clues.name").isNotNull()).select("clues", *within).distinct()
+def _near_misses(partial: DataFrame, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the records whose name nobody has, and the claims on a ``remainder`` of those names.
+
+    No other record needs a search for similar names. Remainders are many times the size of the
+    names, so they are made once per distinct name and sifted before any is shuffled.
+    """
+    name = F.col("clues.name")
+    claims = claims.select(name, c.AGENCY, "first", "last")
+    named = partial.where(name.isNotNull()).select("clues", c.AGENCY, name).distinct()
+    with Scratch(partial.sparkSession) as scratch:
+        known = scratch.store(claims.select("name").distinct())
+        unknown = cut_lineage(named.join(known, "name", "left_anti").drop("name"))
+        wanted = _with_remainders(unknown).select("remainder")
+        likely, _ = Sieve(scratch, wanted, ["remainder"]).split(_with_remainders(known, "name"))
+        near = likely.join(wanted.distinct(), "remainder", "left_semi")
+        found = salted_join(claims, near, "name", find_hot_keys(claims, "name"))
+        return unknown, cut_lineage(found.drop("name"))
+
+
+def _similar_claims(unknown: DataFrame, near: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Give each name that nobody has the people whose name is a typing error away."""
+    named = unknown.select("clues", *within).distinct()
     probes = _with_remainders(named).withColumn("scope", F.struct("remainder", *within))
-    owners = _owners(_with_remainders(claims), ["remainder", *within])
+    owners = _owners(near, ["remainder", *within])
     return salted_join(probes, owners, "scope", find_hot_keys(probes, "scope"))
 
 
@@ -101,12 +120,13 @@ def _match_partial(partial: DataFrame, people: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast("string")
     halves = F.array(*(F.col("clues").withField(lost, nothing) for lost in ("number", "name")))
     by_half = claims.withColumn("clues", F.explode(halves))
+    unknown, near = _near_misses(partial, claims)
 
     matched = partial
     for reach, within in {"in_agency": [c.AGENCY], "anywhere": []}.items():
         key = F.struct("clues", *within).alias("scope")
         hot, matched = find_hot_keys(partial.select(key), "scope"), matched.withColumn("scope", key)
-        searches = {"same": by_half, "similar": _similar_claims(partial, claims, within)}
+        searches = {"same": by_half, "similar": _similar_claims(unknown, near, within)}
         for kind, found in searches.items():
             owners = _owners(found, ["clues", *within])
             owners = owners.select("scope", F.struct("first", "last").alias(f"{kind}_{reach}"))

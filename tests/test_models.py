@@ -20,7 +20,7 @@ from perdiem.plans.fact import trip_fact
 from perdiem.plans.records import Records
 from perdiem.plans.silver import clean
 from perdiem.reports import queries_of
-from tests.support import frame, payment, raw_rows, sql_result, trip, tuples
+from tests.support import frame, payment, raw_rows, rows_shuffled, sql_result, trip, tuples
 
 
 @pytest.fixture(scope="module")
@@ -266,6 +266,26 @@ def test_typos_and_lost_numbers_planted_in_the_sample_are_traced(spark, fact):
     assert len(right) / len(linked) >= 0.98 and len(right) / len(sources) >= 0.9
 
 
+def crowd(size: int, per_number: int = 1) -> list[tuple[str, str]]:
+    """Return numbers and names that are made up for the tests."""
+    make = random.Random(0)
+    return [(str(n // per_number), "".join(make.choices("ABCDEFGHIJ", k=30))) for n in range(size)]
+
+
+def people_found(spark, rows) -> dict[str, list[str]]:
+    records = frame(spark, f"{c.CPF} string, {c.NAME} string", rows)
+    matched = match_identities(records.withColumns({c.AGENCY: F.lit("A"), c.VALUE: F.lit(1.0)}))
+    return {name: rest for name, *rest in tuples(matched, c.NAME, "person_id", "match_rule")}
+
+
+def test_the_search_for_a_misspelled_name_shuffles_no_row_per_letter(spark):
+    people, found = crowd(1000), {}
+    name = people[0][1]
+    rows = [*people, (None, name[1:])]
+    assert rows_shuffled(spark, lambda: found.update(people_found(spark, rows))) <= 2 * len(rows)
+    assert found[name[1:]] == [found[name][0], "only_person_with_similar_name"]
+
+
 def test_people_are_ranked_by_their_spend_under_all_spellings(identities):
     ranked = tuples(top_people(identities), "position", c.SPEND, "spellings")
     assert [row[1] for row in ranked] == [9.0, 5.0, 5.0, 4.0, 2.0]
