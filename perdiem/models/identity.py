@@ -50,6 +50,9 @@ def _clues() -> Column:
 def _with_remainders(rows: DataFrame, name: str = "clues.name") -> DataFrame:
     """Repeat each row with every ``remainder`` of its name: itself, or itself less one letter."""
     dropped = rows.withColumn("dropped", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+    letter, following = (F.substring(name, F.col("dropped") + ahead, 1) for ahead in (0, 1))
+    # Either of two equal letters in a row leaves the same remainder.
+    dropped = dropped.where((letter != following) | (F.col("dropped") > F.length(name)))
     return dropped.withColumn("remainder", F.overlay(name, F.lit(""), "dropped", 1)).drop("dropped")
 
 
@@ -58,17 +61,20 @@ def _misspellings(complete: DataFrame) -> DataFrame:
 
     Two names that differ by a wrong, missing or swapped letter become equal when at most one
     letter is dropped from each. They are linked through that shared remainder, so names are never
-    compared pair by pair, however many share a number.
+    compared pair by pair, however many share a number. Few remainders are shared, and of the others
+    only a hash is shuffled.
     """
     number, name = F.col("clues.number"), F.col("clues.name")
     spellings = complete.select("clues", number).distinct()
     several = (F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))).alias("several")
     contested = spellings.groupBy("number").agg(several).where("several")
     candidates = salted_join(spellings, contested, "number", find_hot_keys(spellings, "number"))
-    remainders = _with_remainders(candidates).select(
-        "clues", F.struct(number, "remainder").alias("remainder")
-    )
-    return linked_groups(remainders, "clues", "remainder").select("clues", "least")
+    with Scratch(complete.sparkSession) as scratch:
+        remainders = _with_remainders(scratch.store(candidates.select("clues"))).select(
+            "clues", F.struct(number, "remainder").alias("remainder")
+        )
+        shared, _ = Sieve(scratch, remainders, ["remainder"], repeated=True).split(remainders)
+        return linked_groups(shared, "clues", "remainder").select("clues", "least")
 
 
 def _match_complete(complete: DataFrame) -> DataFrame:
@@ -119,7 +125,8 @@ def _match_partial(partial: DataFrame, people: DataFrame) -> DataFrame:
     claims = people.selectExpr("clues", c.AGENCY, "person AS first", "person AS last")
     nothing = F.lit(None).cast("string")
     halves = F.array(*(F.col("clues").withField(lost, nothing) for lost in ("number", "name")))
-    by_half = claims.withColumn("clues", F.explode(halves))
+    sought = Sieve(Scratch(partial.sparkSession), partial, ["clues"])
+    by_half, _ = sought.split(claims.withColumn("clues", F.explode(halves)))
     unknown, near = _near_misses(partial, claims)
 
     matched = partial

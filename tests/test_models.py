@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perdiem import schema as c
-from perdiem.models import queries
+from perdiem.models import identity, queries
 from perdiem.models.anomaly import SIGNALS, anomaly_scores
 from perdiem.models.expectations import expected_costs, urgency_probabilities
 from perdiem.models.forecast import forecast_monthly_spend
@@ -286,6 +286,22 @@ def test_the_search_for_a_misspelled_name_shuffles_no_row_per_letter(spark):
     assert found[name[1:]] == [found[name][0], "only_person_with_similar_name"]
 
 
+def test_unlike_names_that_share_a_number_are_sifted_out_before_linking(spark, monkeypatch):
+    sizes, link = [], identity.linked_groups
+
+    def counted(memberships, *columns):
+        sizes.append(memberships.count())
+        return link(memberships, *columns)
+
+    monkeypatch.setattr(identity, "linked_groups", counted)
+    people = crowd(1000, per_number=2)
+    number, name = people[0]
+    found = people_found(spark, [*people, (number, name[1:])])
+    assert found[name[1:]] == [found[name][0], "similar_name"]
+    assert len({person for person, _ in found.values()}) == len(people)
+    assert 2 <= sum(sizes) < 100
+
+
 def test_people_are_ranked_by_their_spend_under_all_spellings(identities):
     ranked = tuples(top_people(identities), "position", c.SPEND, "spellings")
     assert [row[1] for row in ranked] == [9.0, 5.0, 5.0, 4.0, 2.0]
